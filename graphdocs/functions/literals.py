@@ -58,7 +58,18 @@ def date_value(text: Column, datatype: Column, vocabulary: Vocabulary) -> Column
 
 
 def decimal_text(number: Column, places: int) -> Column:
-    """A number in plain notation with halves rounded away from zero; null unless it is finite."""
-    as_double = number.cast("double")
-    beyond_decimal = F.when(F.abs(as_double) < float("inf"), F.format_string(f"%.{places}f", as_double))
-    return F.coalesce(number.try_cast(f"decimal(38, {places})").cast("string"), beyond_decimal)
+    """An exact number in plain notation, with halves rounded away from zero."""
+    return number.try_cast(f"decimal(38, {places})").cast("string")
+
+
+def float_text(number: Column, places: int) -> Column:
+    """Like ``decimal_text`` for the shortest decimal form of a double; null unless it is finite."""
+    # From 1e16 on, a double may overflow a decimal, and the JVM may print more digits than needed.
+    size = F.abs(number)
+    forms = [F.format_string(f"%.{digits}e", size) for digits in (14, 15, 16)]
+    shortest = F.coalesce(*(F.when(form.cast("double") == size, form) for form in forms))
+    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
+    whole = F.rpad(digits, F.substring_index(shortest, "e", -1).cast("int") + 1, "0")
+    sign = F.when(number < 0, "-").otherwise("")
+    large = F.concat(sign, whole, F.lit("." + "0" * places if places else ""))
+    return F.when(size < 1e16, decimal_text(number, places)).when(size < float("inf"), large)

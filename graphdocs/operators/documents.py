@@ -58,6 +58,10 @@ class Documents:
         key = feature_key(F.col("p")).alias("feature_key")
         return self.features.select("s", key, F.col("o").alias("feature_value"), "copies")
 
+    def values(self) -> DataFrame:
+        """Just the values, without types. Equal ones are not yet added up."""
+        return self._keyed_values().withColumnRenamed("s", "doc_uri")
+
     def flat(self) -> DataFrame:
         """Feature rows, one per document, key and distinct value."""
         types = self.resolved.groupBy("s").agg(
@@ -102,16 +106,17 @@ def _sorted_list(item: Column) -> Column:
     return F.sort_array(F.collect_list(item))
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """The feature rows of nested documents, without a shuffle.
+def flatten(documents: DataFrame, *carried: str) -> DataFrame:
+    """The feature rows of nested documents, with any ``carried`` columns, without a shuffle.
 
     Null or empty lists, keys and values, which older stores contain, give rows without copies. A
     value that such a store lists twice gives two rows.
     """
-    entries = documents.select("doc_uri", "doc_type", F.inline_outer("features"))
+    entries = documents.select("doc_uri", "doc_type", *carried, F.inline_outer("features"))
     values = entries.selectExpr(
         "doc_uri",
         "doc_type",
+        *carried,
         "feature_key",
         "inline_outer(arrays_zip(vals, coalesce(copies, array()))) AS (feature_value, copies)",
     )

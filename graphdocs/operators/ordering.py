@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from graphdocs.operators.joins import shuffle_width
 from graphdocs.workspace import materialize
 
 
@@ -64,3 +65,17 @@ def within_budget(bag: DataFrame, group: str, order: Sequence[str]) -> DataFrame
         .where("copies > 0")
         .select(*bag.columns)
     )
+
+
+def explode_range(rows: DataFrame, first: str, last: str, name: str, stretch: int = 10_000) -> DataFrame:
+    """Repeat each row for every number from its column ``first`` to its column ``last``.
+
+    Numbers are generated in stretches that are spread over the cluster, so one vast range neither
+    makes a vast array nor stays in one task.
+    """
+    return (
+        rows.selectExpr("*", f"explode(sequence({first}, {last}, {stretch}L)) AS _from")
+        .repartition(shuffle_width(rows), *rows.columns, "_from")
+        .selectExpr("*", f"explode(sequence(_from, _from + least({last} - _from, {stretch - 1}))) AS {name}")
+        .drop("_from")
+    )

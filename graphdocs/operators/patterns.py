@@ -86,6 +86,15 @@ class GraphPattern:
             parts.append(GraphPattern(tuple(part), filters))
         return parts
 
+    def connected(self, select: Sequence[str]) -> "GraphPattern":
+        """The pattern in join order. It must bind ``select`` and need no cross product."""
+        if unbound := [f"?{name}" for name in select if f"?{name}" not in self.variables]:
+            raise PatternError(f"the pattern does not bind {', '.join(unbound)}")
+        whole, *unconnected = self.components()
+        if unconnected:
+            raise PatternError("parts of the pattern share no variable")
+        return whole
+
     def column(self, variable: str) -> str:
         """The working name of a variable. Its own would not do, as Spark ignores case."""
         return f"v{self.variables.index(variable)}"
@@ -97,13 +106,8 @@ def match(graph: DataFrame, pattern: GraphPattern, select: Sequence[str]) -> Dat
     A variable ``x`` gives the columns ``x``, ``x_kind``, ``x_datatype`` and ``x_lang``. With
     nothing selected, the one row counts all solutions.
     """
+    pattern = pattern.connected(select)
     wanted = [f"?{name}" for name in select]
-    if unbound := [variable for variable in wanted if variable not in pattern.variables]:
-        raise PatternError(f"the pattern does not bind {', '.join(unbound)}")
-    pattern, *unconnected = pattern.components()
-    if unconnected:
-        raise PatternError("parts of the pattern share no variable")
-
     pending, solutions = list(pattern.triples), None
     while pending:
         rows = _scan(graph, pending.pop(0), pattern)

@@ -7,10 +7,14 @@ to join it.
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,3 +62,10 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     count = F.count("*") if where is None else F.count_if(where)
     table, measured = materialize_measured(rows, count=count)
     return table, measured["count"]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings, or none, as a table that is scanned without a Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
