@@ -63,8 +63,7 @@ def pattern_cycle_join(
     spark: SparkSession, data_dir: str, pattern: GraphPattern = SEATED_WHERE_CHIEF_WAS_BORN
 ) -> DataFrame:
     """Match a cyclic pattern over company, person and place: seats at the chief's birthplace."""
-    solutions = match(main_graph(spark, data_dir), pattern, ["company", "person", "place"])
-    return solutions.select("company", "person", "place", "place_kind").distinct()
+    return match(main_graph(spark, data_dir), pattern, ["company", "person", "place", "place.kind"]).drop("copies")
 
 
 def pattern_value_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_node
@@ -96,50 +96,43 @@ class GraphPattern:
         return whole
 
     def column(self, variable: str) -> str:
-        """The working name of a variable. Its own would not do, as Spark ignores case."""
-        return f"v{self.variables.index(variable)}"
+        """The working name of ``?x`` or ``?x.kind``. Its own would not do, as Spark ignores case."""
+        name, *facet = variable.split(".")
+        return "_".join([f"v{self.variables.index(name)}", *facet])
 
 
 def match(graph: DataFrame, pattern: GraphPattern, select: Sequence[str]) -> DataFrame:
-    """The distinct bindings of the variables in ``select``, and the ``copies`` of each.
+    """The distinct bindings of what ``select`` names, and the ``copies`` of each.
 
-    A variable ``x`` gives the columns ``x``, ``x_kind``, ``x_datatype`` and ``x_lang``. With
-    nothing selected, the one row counts all solutions.
+    ``x`` selects the text of the variable ``?x``. ``x.kind``, ``x.datatype`` and ``x.lang`` select
+    the rest of its term, as ``x_kind`` and so on. With nothing selected, one row counts all solutions.
     """
-    pattern = pattern.connected(select)
-    wanted = [f"?{name}" for name in select]
+    pattern = pattern.connected([name.partition(".")[0] for name in select])
+    selected = {pattern.column(f"?{name}"): name.replace(".", "_") for name in select}
     pending, solutions = list(pattern.triples), None
     while pending:
         rows = _scan(graph, pending.pop(0), pattern)
         closing = _closing_triple(solutions, rows, pending, pattern)
         if closing:
             pending.remove(closing)
-        needed = {pattern.column(variable) for variable in wanted + _variables(pending)}
+        needed = {*selected, *(name for triple in pending for name in _bindings(triple, pattern))}
         if solutions is None:
             solutions = _each_once(rows)
         elif closing:
-            other = _scan(graph, closing, pattern)
             new = [name for name in rows.columns if name not in solutions.columns]
-            solutions = common_items(solutions, rows.distinct(), other.distinct(), new)
+            solutions = common_items(solutions, rows.distinct(), _scan(graph, closing, pattern).distinct(), new)
         else:
             solutions = _extend(solutions, rows, needed)
         solutions = _sum_onto(solutions, needed)
 
-    terms = [term for name in select for term in _term_columns(solutions, pattern, name)]
-    return solutions.select(*terms, F.coalesce("copies", F.lit(0)).alias("copies"))
+    columns = (f"{name if name in solutions.columns else _of_node(name)} AS `{alias}`" for name, alias in selected.items())
+    return solutions.selectExpr(*columns, "coalesce(copies, 0) AS copies")
 
 
 def match_triples(graph: DataFrame, pattern: GraphPattern) -> DataFrame:
     """The bag of triples that ``?subject``, ``?predicate`` and ``?object`` yield."""
-    return match(graph, pattern, TRIPLE_VARIABLES).selectExpr(
-        "subject AS s",
-        "predicate AS p",
-        "object AS o",
-        "object_kind AS o_kind",
-        "object_datatype AS o_datatype",
-        "object_lang AS o_lang",
-        "copies",
-    )
+    select = [*TRIPLE_VARIABLES, "object.kind", "object.datatype", "object.lang"]
+    return match(graph, pattern, select).toDF(*TRIPLE, "copies")
 
 
 def _names_node(term: str, pattern: GraphPattern) -> bool:
@@ -152,7 +145,7 @@ def _bindings(triple: TriplePattern, pattern: GraphPattern) -> dict[str, str]:
     obj = triple[2]
     if obj.startswith("?"):
         facets = ["kind"] if _names_node(obj, pattern) else ["kind", "datatype", "lang"]
-        bound.update({f"{pattern.column(obj)}_{facet}": f"o_{facet}" for facet in facets})
+        bound.update({pattern.column(f"{obj}.{facet}"): f"o_{facet}" for facet in facets})
     return bound
 
 
@@ -205,22 +198,14 @@ def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFram
     return joined.withColumn("copies", F.col("copies") * F.col("ways")).drop("ways")
 
 
-def _sum_onto(solutions: DataFrame, variables: set[str]) -> DataFrame:
-    kept = [name for name in solutions.columns if name.split("_")[0] in variables]
-    if len(kept) == len(solutions.columns) - 1 and kept:
+def _sum_onto(solutions: DataFrame, needed: set[str]) -> DataFrame:
+    kept = [name for name in solutions.columns if name in needed]
+    if kept and len(kept) == len(solutions.columns) - 1:
         return solutions
     return solutions.groupBy(*kept).agg(F.sum("copies").alias("copies"))
 
 
-def _term_columns(solutions: DataFrame, pattern: GraphPattern, name: str) -> list[Column]:
-    text = pattern.column(f"?{name}")
-    node_facets = {
-        "kind": f"if(startswith({text}, '_:'), 'bnode', 'uri')",
-        "datatype": "string(null)",
-        "lang": "string(null)",
-    }
-    columns = [F.col(text).alias(name)]
-    for facet, of_node in node_facets.items():
-        bound = f"{text}_{facet}"
-        columns.append(F.expr(bound if bound in solutions.columns else of_node).alias(f"{name}_{facet}"))
-    return columns
+def _of_node(column: str) -> str:
+    """The kind, datatype or language of a variable that is never an object, as SQL."""
+    text, _, facet = column.partition("_")
+    return f"if(startswith({text}, '_:'), 'bnode', 'uri')" if facet == "kind" else "string(null)"
