@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join
 from graphdocs.workspace import materialize, materialize_counted
 
@@ -29,11 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     favourite = f"least(struct(xxhash64({seed}, src), src AS node), struct(xxhash64({seed}, dst), dst AS node))"
-    leaders = (
-        edges.selectExpr("explode(array(src, dst)) AS node", f"{favourite} AS favourite")
-        .groupBy("node")
-        .agg(F.min("favourite")["node"].alias("leader"))
-    )
+    ends = edges.selectExpr("explode(array(src, dst)) AS node", f"{favourite} AS favourite")
+    leaders = aggregate_by(ends, ["node"], F.expr("min(favourite).node AS leader"))
     # Going on to the leader's own leader merges more per step.
     return _follow(leaders, leaders)
 

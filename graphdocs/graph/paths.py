@@ -8,32 +8,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.operators.joins import skew_join, union_all, with_group_totals
+from graphdocs.operators.grouping import aggregate_by, with_group_totals
+from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.workspace import materialize, materialize_counted
 
 # A search merges its levels into one table when it has this many.
 _LEVELS_BEFORE_MERGE = 12
 
+# A search that is still going after this many steps is following long chains.
+_STEPS_BEFORE_STRIDING = 8
+
+# A search doubles its stride if that joins at most this many rows, or as many as the graph has edges.
+_AFFORDABLE_ROWS = 1_000_000
+
+
+def _direct_paths(edges: DataFrame) -> DataFrame:
+    return edges.where("src <> dst").select("src", "dst").distinct().selectExpr("*", "1 AS distance")
+
+
+def _doubled(paths: DataFrame, reach: int) -> DataFrame:
+    """From the shortest paths of up to ``reach`` edges, those of up to twice as many.
+
+    Each new one is a path of exactly ``reach`` edges followed by a known one.
+    """
+    farthest = paths.where(f"distance = {reach}").selectExpr("src", "dst AS via")
+    onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
+    longer = skew_join(farthest, onward, "via").where("src <> dst").drop("via")
+    return union_all([paths, longer]).groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+
+
+def _doubling_cost(paths: DataFrame, reach: int) -> float:
+    """The number of rows that the join in ``_doubled`` would yield."""
+    ends = paths.selectExpr(f"stack(2, dst, int(distance = {reach}), 0, src, 0, 1) AS (via, arrives, leaves)")
+    through = ends.groupBy("via").agg(F.expr("double(sum(arrives)) * sum(leaves) AS n_paths"))
+    return through.agg(F.sum("n_paths")).first()[0] or 0
+
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs of different nodes joined by a path, with the shortest ``distance``.
 
-    Once all pairs up to distance k are known, those up to 2k are a pair at exactly k followed by a
-    known one. So the number of steps is logarithmic in the longest distance.
+    The number of steps is logarithmic in the longest distance.
     """
-    direct = edges.where("src <> dst").selectExpr("src", "dst", "1 AS distance").distinct()
-    known, n_farthest = materialize_counted(direct)
+    paths, n_farthest = materialize_counted(_direct_paths(edges))
     reach = 1
     while n_farthest:
-        farthest = known.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
-        onward = known.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-        longer = skew_join(farthest, onward, "via").where("src <> dst").drop("via")
+        paths, n_farthest = materialize_counted(_doubled(paths, reach), where=F.expr(f"distance = {2 * reach}"))
         reach *= 2
-        known, n_farthest = materialize_counted(
-            union_all([known, longer]).groupBy("src", "dst").agg(F.min("distance").alias("distance")),
-            where=F.col("distance") == reach,
-        )
-    return known
+    return paths
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
@@ -78,22 +99,33 @@ def reachable_from_each(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _breadth_first(edges: DataFrame, origins: DataFrame, visits: Sequence[str]) -> DataFrame:
-    """Search level by level; ``visits`` are the columns that make two arrivals the same."""
-    edges = materialize(edges)
+    """Search level by level; ``visits`` are the columns that make two arrivals the same.
+
+    A long chain would take one Spark job per link. So a deep search goes on in strides, over the
+    shortest paths of up to that length, and doubles its stride whenever it can afford to.
+    """
+    paths, n_edges = materialize_counted(_direct_paths(edges))
     start = origins.toDF("origin").distinct().selectExpr("origin AS node", "origin", "0 AS hops")
-    frontier, size = materialize_counted(start)
-    levels, hops = [frontier], 0
-    while size:
-        hops += 1
-        stepped = skew_join(edges, frontier.withColumnRenamed("node", "src"), "src")
-        arrivals = stepped.selectExpr("dst AS node", "origin")
-        if "origin" in visits:
-            arrivals = arrivals.distinct()
-        else:
-            arrivals = arrivals.groupBy("node").agg(F.min("origin").alias("origin"))
-        new = skew_join(arrivals, union_all(levels).select(*visits), visits, "anti")
-        frontier, size = materialize_counted(new.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
+    level, n_farthest = materialize_counted(start)
+    levels, hops, stride = [level], 0, 1
+    steps, next_doubling = 0, _STEPS_BEFORE_STRIDING
+    while n_farthest:
+        visited = union_all(levels).select(*visits)
+        if steps >= next_doubling:
+            if "origin" not in visits:
+                paths = materialize(skew_join(paths, visited.toDF("dst"), "dst", "anti"))
+            if _doubling_cost(paths, stride) <= max(n_edges, _AFFORDABLE_ROWS):
+                paths, stride = materialize(_doubled(paths, stride)), 2 * stride
+            else:
+                next_doubling = 2 * steps
+
+        frontier = level.where(f"hops = {hops}").withColumnRenamed("node", "src")
+        arrivals = skew_join(paths, frontier, "src").selectExpr("dst AS node", "origin", "hops + distance AS hops")
+        first = aggregate_by(arrivals, visits, F.expr("min(struct(hops, origin)) AS first"))
+        new = skew_join(first.select("node", "first.origin", "first.hops"), visited, visits, "anti")
+        steps, hops = steps + 1, hops + stride
+        level, n_farthest = materialize_counted(new, where=F.expr(f"hops = {hops}"))
+        levels.append(level)
         if len(levels) >= _LEVELS_BEFORE_MERGE:
             levels = [materialize(union_all(levels))]
     return union_all(levels)
@@ -108,7 +140,7 @@ def estimate_reach(edges: DataFrame, origins: DataFrame, max_hops: int, precisio
     origins = materialize(origins.toDF("src").distinct())
     edges = materialize(edges.where("src <> dst"))
     near = union_all([edges, edges.selectExpr("src", "src AS dst"), origins.selectExpr("src", "src AS dst")])
-    sketches = near.groupBy("src").agg(F.hll_sketch_agg(F.xxhash64("dst"), precision).alias("sketch"))
+    sketches = aggregate_by(near, ["src"], F.hll_sketch_agg(F.xxhash64("dst"), precision).alias("sketch"))
 
     estimates = []
     for hops in range(1, max_hops + 1):
@@ -117,7 +149,7 @@ def estimate_reach(edges: DataFrame, origins: DataFrame, max_hops: int, precisio
             steps = edges if hops < max_hops else skew_join(edges, origins, "src", "semi")
             own = sketches if hops < max_hops else skew_join(sketches, origins, "src", "semi")
             received = skew_join(steps, sketches.toDF("dst", "sketch"), "dst").drop("dst")
-            sketches = union_all([own, received]).groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
+            sketches = aggregate_by(union_all([own, received]), ["src"], F.hll_union_agg("sketch").alias("sketch"))
         if hops < max_hops:
             sketches = materialize(sketches)
         wanted = skew_join(sketches, origins, "src", "semi")

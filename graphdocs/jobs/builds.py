@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.jobs.dataset import COMPANY_SPEC, RULES, SPECS, output_folder, table
-from graphdocs.operators.documents import Documents, count_features, flatten, largest_documents
+from graphdocs.jobs.dataset import COMPANY_SPEC, RULES, SPECS, VOCABULARY, output_folder, table
+from graphdocs.operators.documents import Documents, flatten, largest_documents, summarize_documents
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import subjects
 from graphdocs.plans.build import open_store, run_build
-from graphdocs.plans.harvest import harvest
+from graphdocs.plans.harvest import harvest, undelivered_subjects
 from graphdocs.plans.spec import load_spec
 from graphdocs.sinks.store import FileStore
+from graphdocs.sources.dumps import ingest_dump
+from graphdocs.workspace import materialize
 
 
 def _built_store(spark: SparkSession, spec_name: str, data_dir: str, output_dir: str | None) -> FileStore:
@@ -47,6 +49,13 @@ def build_from_saved_pages(spark: SparkSession, data_dir: str, output_dir: str |
     return flatten(_built_store(spark, "saved_pages.yaml", data_dir, output_dir).documents.read())
 
 
+def build_from_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the store from N-Triples dumps, for graphs too large to page through an endpoint."""
+    folder = output_folder(spark, output_dir)
+    ingest_dump(table(spark, data_dir, "dump_lines"), folder, VOCABULARY)
+    return flatten(_built_store(spark, "dumps.yaml", folder, folder).documents.read())
+
+
 def build_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build into the existing store in two runs: one that stops after the schemas, and a restart.
 
@@ -62,7 +71,7 @@ def build_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str
 
     rebuilt = subjects(report.pool, "doc_uri").withColumn("rebuilt", F.lit(True))
     return (
-        count_features(flatten(store.documents.read()))
+        summarize_documents(flatten(store.documents.read()))
         .join(rebuilt, "doc_uri", "left")
         .selectExpr("doc_uri", "doc_type", "rebuilt IS TRUE AS rebuilt", "n_keys", "n_values")
     )
@@ -70,5 +79,10 @@ def build_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str
 
 def oversized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hundred largest documents that the company build would write, storing nothing."""
-    pool = harvest(spark, COMPANY_SPEC, data_dir, output_folder(spark, None))
+    pool = materialize(harvest(spark, COMPANY_SPEC, data_dir, output_folder(spark, None)))
     return largest_documents(Documents.of_bag(pool, RULES).flat(), top=100)
+
+
+def budget_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the subjects that the budgeted build cuts short or drops, which its store does not show."""
+    return undelivered_subjects(spark, load_spec(SPECS / "companies_budgeted.yaml"), data_dir)

@@ -24,6 +24,11 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.audit_keys(both_graphs(spark, data_dir))
 
 
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each type can be found by a label in each language."""
+    return profiles.language_coverage(main_graph(spark, data_dir), VOCABULARY)
+
+
 def approx_predicate_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct subjects and objects of each predicate in one scan."""
     return profiles.estimate_cardinalities(main_graph(spark, data_dir))

@@ -5,9 +5,10 @@ from the ``stored_documents`` and ``stored_schemas`` that older runs left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import COMPANY_SPEC, RULES, VOCABULARY, main_graph, output_folder, table
-from graphdocs.operators.changes import apply_edits, latest_edits, validity_periods
+from graphdocs.operators.changes import apply_edits, editor_records, latest_edits, validity_periods
 from graphdocs.operators.documents import Documents, diff_values, flatten
 from graphdocs.operators.joins import skew_join
 from graphdocs.operators.schemas import infer_schemas
@@ -66,6 +67,17 @@ def triple_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_periods(main_graph(spark, data_dir), _changes(spark, data_dir))
 
 
+def graph_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-03-08 00:00:00") -> DataFrame:
+    """Give the main graph as it stood at ``moment``, in UTC, to repeat or explain an earlier build."""
+    so_far = _changes(spark, data_dir).where(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
+    return apply_edits(main_graph(spark, data_dir), latest_edits(so_far))
+
+
+def editor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the editors whose changes do nothing or get undone, and so cause needless reindexing."""
+    return editor_records(main_graph(spark, data_dir), _changes(spark, data_dir))
+
+
 def incremental_document_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild just the documents that the change feed affects, as ``upserts`` and ``deletes``."""
     folder = output_folder(spark, output_dir)

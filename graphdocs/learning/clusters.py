@@ -6,11 +6,12 @@ neither the number of subjects nor the size of the vocabulary has to fit one mac
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import link_by
 from graphdocs.learning.shapes import shape_predicates, with_shapes
+from graphdocs.operators.grouping import best_per_group
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.triples import resolve, subjects
 from graphdocs.vocabulary import Vocabulary
@@ -82,13 +83,11 @@ def _cluster_totals(uses: DataFrame, assigned: DataFrame, clusters: range) -> tu
 
 
 def _summarize(uses: DataFrame, assigned: DataFrame, top: int = 5) -> DataFrame:
+    placed = skew_join(uses, assigned.drop("weight"), "shape")
+    counts = placed.groupBy("cluster_no", "p").agg(F.sum("weight").alias("n"))
     commonest = (
-        skew_join(uses, assigned.drop("weight"), "shape")
-        .groupBy("cluster_no", "p")
-        .agg(F.sum("weight").alias("n"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("cluster_no").orderBy(F.desc("n"), "p")))
-        .where(F.col("place") <= top)
+        best_per_group(counts, ["cluster_no"], [F.desc("n"), "p"], top)
         .groupBy("cluster_no")
-        .agg(F.expr("sort_array(collect_list(struct(place, p))).p AS commonest"))
+        .agg(F.expr("sort_array(collect_list(struct(hit_rank, p))).p AS commonest"))
     )
     return assigned.groupBy("cluster_no").agg(F.sum("weight").alias("size")).join(commonest, "cluster_no")

@@ -9,9 +9,10 @@ Within a circle, candidates rank the same for every member. A node's best sugges
 among the first few members of its circles, and are found exactly without pairing up any circle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.operators.grouping import best_per_group
 from graphdocs.operators.joins import common_items, skew_join, union_all
 from graphdocs.operators.ordering import explode_range, with_position
 from graphdocs.workspace import materialize
@@ -57,12 +58,9 @@ def suggest_links(pairs: DataFrame, attributes: DataFrame, top: int) -> DataFram
         .groupBy("s", "candidate")
         .agg(F.max(F.col("affinity") * F.col("popularity")).alias("score"))
     )
-    best_first = Window.partitionBy("s").orderBy(F.desc("score"), "candidate")
-    return (
-        scored.join(partners, ["s", "candidate"], "anti")
-        .select("s", F.row_number().over(best_first).alias("hit_rank"), "candidate", "score")
-        .where(F.col("hit_rank") <= top)
-    )
+    allowed = scored.join(partners, ["s", "candidate"], "anti")
+    best = best_per_group(allowed, ["s"], [F.desc("score"), "candidate"], top)
+    return best.select("s", "hit_rank", "candidate", "score")
 
 
 def _rate_circles(members: DataFrame, pairs: DataFrame) -> DataFrame:

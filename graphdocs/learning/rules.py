@@ -1,10 +1,11 @@
 """Association rules between predicates, and the properties they say a subject lacks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.learning.shapes import shape_predicates, with_shapes
-from graphdocs.operators.joins import grid_join, skew_join, with_group_totals
+from graphdocs.operators.grouping import best_per_group, with_group_totals
+from graphdocs.operators.joins import grid_join, skew_join
 from graphdocs.operators.triples import resolve
 from graphdocs.workspace import materialize
 
@@ -35,14 +36,10 @@ def suggest_properties(triples: DataFrame, top: int, min_support: int, min_confi
     uses = shape_predicates(subjects)
     rules = materialize(predicate_rules(uses, min_support, min_confidence))
     present = uses.selectExpr("shape", "p AS suggested_p")
-    best_first = Window.partitionBy("shape").orderBy(F.desc("confidence"), "suggested_p")
-    suggestions = (
+    candidates = (
         skew_join(skew_join(uses, rules, "p"), present, ["shape", "suggested_p"], "anti")
         .groupBy("shape", "suggested_p")
         .agg(F.expr("min(struct(-confidence, p)).p AS because_of"), F.max("confidence").alias("confidence"))
-        .withColumn("hit_rank", F.row_number().over(best_first))
-        .where(F.col("hit_rank") <= top)
-    )
-    return skew_join(subjects, suggestions, "shape").select(
-        "s", "hit_rank", "suggested_p", "because_of", "confidence"
     )
+    suggestions = best_per_group(candidates, ["shape"], [F.desc("confidence"), "suggested_p"], top)
+    return skew_join(subjects, suggestions, "shape").select("s", "hit_rank", "suggested_p", "because_of", "confidence")

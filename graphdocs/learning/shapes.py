@@ -7,15 +7,13 @@ subject has are therefore trained on shapes, weighted by their subjects, and app
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.operators.profiles import predicate_sets
 from graphdocs.workspace import materialize
 
 
 def with_shapes(triples: DataFrame, predicate: Column, *aggregates: Column) -> DataFrame:
-    """Each subject's ``predicates``, a digest that names this ``shape``, and any ``aggregates``.
-
-    ``predicate`` may be null for triples that are not to be part of the shape.
-    """
-    subjects = triples.groupBy("s").agg(F.sort_array(F.collect_set(predicate)).alias("predicates"), *aggregates)
+    """The ``predicate_sets`` of the subjects, each with a digest that names its ``shape``."""
+    subjects = predicate_sets(triples, predicate, *aggregates)
     return subjects.withColumn("shape", F.unhex(F.sha2(F.to_json("predicates"), 224)))
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.model import TRIPLE
+from graphdocs.operators.grouping import with_group_totals
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.ordering import in_blocks, total_before
 from graphdocs.operators.triples import distinct_triples
+from graphdocs.workspace import materialize
 
 
 def edits(changes: DataFrame) -> DataFrame:
@@ -46,17 +48,17 @@ def apply_edits(graph: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def validity_periods(graph: DataFrame, changes: DataFrame) -> DataFrame:
-    """The numbered periods in which each edited triple was present.
+def effective_edits(graph: DataFrame, changes: DataFrame) -> DataFrame:
+    """The edits that changed whether their triple was present, numbered per triple by ``turn``.
 
-    ``valid_from`` is null if ``graph`` held it from the start, and ``valid_to`` if it still holds.
-    One triple may be edited without end, so its edits are scanned in blocks that are then chained.
+    Turns alternate, beginning with an add as turn 0. For an edited triple that ``graph`` holds, that
+    add has no ``change_id`` and no ``changed_at``. One triple may be edited without end, so its edits
+    are scanned in blocks that are then chained.
     """
     events = edits(changes).select(*TRIPLE, "changed_at", "change_id", "is_add")
     at_start = skew_join(graph.select(*TRIPLE), distinct_triples(events), TRIPLE, "semi")
     timeline = union_all([events, at_start.withColumn("is_add", F.lit(True))]).distinct()
 
-    # A turn is an edit that differs from the one before it. Turns alternate, beginning with an add.
     in_block = Window.partitionBy(*TRIPLE, "block").orderBy("place")
     turns = (
         in_blocks(timeline, [*TRIPLE, "changed_at", "change_id"])
@@ -81,9 +83,38 @@ def validity_periods(graph: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         skew_join(turns, chained, [*TRIPLE, "block"])
         .where("turn >= n_void")
-        .groupBy(*TRIPLE, F.expr("int((earlier_turns + turn - n_void) DIV 2 + 1)").alias("period_no"))
+        .selectExpr(*TRIPLE, "change_id", "changed_at", "is_add", "earlier_turns + turn - n_void AS turn")
+    )
+
+
+def validity_periods(graph: DataFrame, changes: DataFrame) -> DataFrame:
+    """The numbered periods in which each edited triple was present.
+
+    ``valid_from`` is null if ``graph`` held it from the start, and ``valid_to`` if it still holds.
+    """
+    return (
+        effective_edits(graph, changes)
+        .groupBy(*TRIPLE, F.expr("int(turn DIV 2 + 1)").alias("period_no"))
         .agg(
             F.expr("max(if(is_add, changed_at, NULL)) AS valid_from"),
             F.expr("max(if(is_add, NULL, changed_at)) AS valid_to"),
         )
     )
+
+
+def editor_records(graph: DataFrame, changes: DataFrame) -> DataFrame:
+    """Count each editor's edits, those that changed nothing, and those that a later edit undid."""
+    turns = materialize(effective_edits(graph, changes).where("change_id IS NOT NULL"))
+    effects = with_group_totals(turns, TRIPLE, F.max("turn").alias("last_turn"))
+    return (
+        edits(changes)
+        .select("change_id", "editor")
+        .distinct()
+        .join(effects.selectExpr("change_id", "turn < last_turn AS is_undone"), "change_id", "left")
+        .groupBy("editor")
+        .agg(
+            F.count("*").alias("n_edits"),
+            F.count_if(F.isnull("is_undone")).alias("n_idle"),
+            F.count_if("is_undone").alias("n_undone"),
+        )
+    )

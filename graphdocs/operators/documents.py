@@ -15,8 +15,8 @@ from graphdocs.functions.keys import feature_key
 from graphdocs.functions.terms import is_value
 from graphdocs.model import UNTYPED
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.records import PART_BYTES, SubjectSizes
-from graphdocs.operators.triples import distinct_triples, resolve, smallest_type
+from graphdocs.operators.records import PART_BYTES, SubjectSizes, gather_runs
+from graphdocs.operators.triples import distinct_triples, resolve, with_type_name
 from graphdocs.vocabulary import Vocabulary
 
 FEATURE = ("doc_uri", "feature_key", "feature_value")
@@ -64,46 +64,32 @@ class Documents:
 
     def flat(self) -> DataFrame:
         """Feature rows, one per document, key and distinct value."""
-        types = self.resolved.groupBy("s").agg(
-            F.coalesce(smallest_type(self.rules.vocabulary), F.lit(UNTYPED)).alias("doc_type"),
-            F.some(self.rules.is_feature()).alias("has_features"),
+        values = self._keyed_values().groupBy("s", "feature_key", "feature_value").agg(F.sum("copies").alias("copies"))
+        empty = (
+            self.resolved.groupBy("s")
+            .agg(F.count_if(self.rules.is_feature()).alias("copies"))
+            .where("copies = 0")
         )
-        values = (
-            self._keyed_values()
-            .groupBy("s", "feature_key", "feature_value")
-            .agg(F.sum("copies").alias("copies"))
-        )
-        filled = skew_join(values, types.where("has_features"), "s")
-        empty = types.where("NOT has_features").selectExpr("*", "0L AS copies")
-        return union_all([filled, empty]).selectExpr(
-            "s AS doc_uri", "doc_type", "feature_key", "feature_value", "copies"
+        return with_type_name(union_all([values, empty]), self.resolved, self.rules.vocabulary).selectExpr(
+            "s AS doc_uri", "type_name AS doc_type", "feature_key", "feature_value", "copies"
         )
 
     def nested(self) -> DataFrame:
         """Documents as the store holds them, with keys and values in sorted order."""
         rules = self.rules
         sizes = SubjectSizes(self.resolved, rules.is_feature(), rules.vocabulary, rules.part_bytes)
-        subject_type = F.max("subject_type").alias("subject_type")
-        entry = F.expr("struct(feature_key, counted.feature_value AS vals, counted.copies AS copies)")
-        return (
+        entries = (
             sizes.in_parts(self._keyed_values(), ["feature_key", "feature_value"])
-            .groupBy("s", "part", "feature_key", "feature_value")
-            .agg(subject_type, F.sum("copies").alias("copies"))
-            .groupBy("s", "part", "feature_key")
-            .agg(subject_type, _sorted_list(F.struct("feature_value", "copies")).alias("counted"))
-            .groupBy("s", "part")
-            .agg(subject_type, _sorted_list(F.when(F.isnotnull("feature_key"), entry)).alias("features"))
-            .select(
-                F.col("s").alias("doc_uri"),
-                F.coalesce("subject_type", F.lit(UNTYPED)).alias("doc_type"),
-                "part",
-                "features",
-            )
+            .groupBy("s", "part", "subject_type", "feature_key", "feature_value")
+            .agg(F.sum("copies").alias("copies"))
+        )
+        feature = "struct(run[0].feature_key AS feature_key, run.feature_value AS vals, run.copies AS copies)"
+        return gather_runs(entries, "feature_key", "feature_value", "copies").selectExpr(
+            "s AS doc_uri",
+            f"coalesce(subject_type, '{UNTYPED}') AS doc_type",
+            "part",
+            f"transform(runs, run -> {feature}) AS features",
         )
-
-
-def _sorted_list(item: Column) -> Column:
-    return F.sort_array(F.collect_list(item))
 
 
 def flatten(documents: DataFrame, *carried: str) -> DataFrame:
@@ -130,10 +116,24 @@ def flatten(documents: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def count_features(rows: DataFrame) -> DataFrame:
-    """Each document's number of keys with values, and of values including copies."""
-    return rows.groupBy("doc_uri", "doc_type").agg(
-        F.count_distinct("feature_key").alias("n_keys"), F.sum("copies").alias("n_values")
+def summarize_documents(rows: DataFrame) -> DataFrame:
+    """Each document's ``n_keys`` with values, its ``n_values`` including copies, and its ``content``.
+
+    ``content`` is the type together with a sum of hashes. It is equal for documents that have the
+    same values under the same keys equally often, however those are ordered or split into rows.
+    """
+    return (
+        rows.groupBy("doc_uri", "doc_type", "feature_key")
+        .agg(
+            F.sum("copies").alias("n_values"),
+            F.expr("sum(CAST(xxhash64(feature_key, feature_value) AS decimal(19)) * copies) AS digest"),
+        )
+        .groupBy("doc_uri", "doc_type")
+        .agg(
+            F.count("feature_key").alias("n_keys"),
+            F.sum("n_values").alias("n_values"),
+            F.expr("struct(doc_type, sum(digest) AS digest) AS content"),
+        )
     )
 
 
@@ -156,39 +156,6 @@ def largest_documents(rows: DataFrame, top: int) -> DataFrame:
     return largest.select("doc_uri", size_rank, *largest.columns[1:])
 
 
-def _side_by_side(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return union_all(
-        [
-            stored.selectExpr("*", "copies AS stored_copies", "0L AS fresh_copies", "false AS is_fresh"),
-            fresh.selectExpr("*", "0L AS stored_copies", "copies AS fresh_copies", "true AS is_fresh"),
-        ]
-    )
-
-
-def compare_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Tell for each document of two sets of feature rows where it is, and whether it differs.
-
-    Gives ``in_stored``, ``in_fresh`` and ``is_same``: the same type, and the same values under the
-    same keys equally often.
-    """
-    balances = (
-        _side_by_side(stored, fresh)
-        .groupBy(*FEATURE, "doc_type")
-        .agg(
-            F.expr("some(NOT is_fresh) AS in_stored"),
-            F.expr("some(is_fresh) AS in_fresh"),
-            F.expr("sum(fresh_copies - stored_copies) = 0 AS is_same"),
-        )
-    )
-    return balances.groupBy("doc_uri").agg(
-        F.some("in_stored").alias("in_stored"),
-        F.some("in_fresh").alias("in_fresh"),
-        F.expr(
-            "some(in_stored) AND some(in_fresh) AND every(is_same) AND min(doc_type) = max(doc_type)"
-        ).alias("is_same"),
-    )
-
-
 def diff_values(stored: DataFrame, fresh: DataFrame, doc_uris: DataFrame) -> DataFrame:
     """The values of the documents in ``doc_uris`` whose number of copies differs."""
     difference = (
@@ -196,8 +163,12 @@ def diff_values(stored: DataFrame, fresh: DataFrame, doc_uris: DataFrame) -> Dat
         .when(F.col("fresh_copies") == 0, "removed")
         .otherwise("recounted")
     )
+    sides = [
+        stored.selectExpr(*FEATURE, "copies AS stored_copies", "0L AS fresh_copies"),
+        fresh.selectExpr(*FEATURE, "0L AS stored_copies", "copies AS fresh_copies"),
+    ]
     return (
-        skew_join(_side_by_side(stored, fresh).where("copies > 0"), doc_uris, "doc_uri", "semi")
+        skew_join(union_all(sides).where("feature_key IS NOT NULL"), doc_uris, "doc_uri", "semi")
         .groupBy(*FEATURE)
         .agg(*(F.sum(side).alias(side) for side in ("stored_copies", "fresh_copies")))
         .where("stored_copies <> fresh_copies")

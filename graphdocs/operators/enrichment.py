@@ -1,6 +1,7 @@
 """Adding triples to a graph: from a second source, or by user-supplied hooks."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from graphdocs.functions.terms import link_by, value_of
 from graphdocs.model import OBJECT, TRIPLE
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.triples import distinct_triples
+from graphdocs.operators.triples import new_triples
 from graphdocs.vocabulary import Vocabulary
+from graphdocs.workspace import materialize
 
 # A step from a graph to a graph, both with exactly the triple columns. Rows may repeat.
 Hook = Callable[[DataFrame], DataFrame]
@@ -19,27 +21,48 @@ class HookError(TypeError):
     """A hook returned something other than triples."""
 
 
+@dataclass(frozen=True)
+class Adding:
+    """A hook that keeps its input and adds the triples that ``derive`` makes from it."""
+
+    derive: Hook
+
+    def __call__(self, graph: DataFrame) -> DataFrame:
+        return graph.unionByName(_run_hook(self.derive, graph))
+
+
+def _run_hook(hook: Hook, graph: DataFrame) -> DataFrame:
+    result = hook(graph)
+    if not isinstance(result, DataFrame) or sorted(result.dtypes) != sorted((name, "string") for name in TRIPLE):
+        name = getattr(hook, "__name__", repr(hook))
+        raise HookError(f"Hook {name} must return the string columns {', '.join(TRIPLE)}, not {result!r}")
+    return result.select(*TRIPLE)
+
+
 def apply_hooks(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
     """Run hooks in order, each on the output of the one before."""
     graph = triples.select(*TRIPLE)
-    expected = sorted((name, "string") for name in TRIPLE)
     for hook in hooks:
-        result = hook(graph)
-        if not isinstance(result, DataFrame) or sorted(result.dtypes) != expected:
-            name = getattr(hook, "__name__", repr(hook))
-            raise HookError(f"Hook {name} must return the string columns {', '.join(TRIPLE)}, not {result!r}")
-        graph = result.select(*TRIPLE)
+        graph = _run_hook(hook, graph)
     return graph
 
 
 def added_by_hooks(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
-    """The distinct triples that the hooks produce and ``triples`` lacks."""
-    sides = [
-        triples.selectExpr(*TRIPLE, "true AS is_known"),
-        apply_hooks(triples, hooks).selectExpr(*TRIPLE, "false AS is_known"),
-    ]
-    marked = union_all(sides).groupBy(*TRIPLE).agg(F.some("is_known").alias("is_known"))
-    return marked.where("NOT is_known").drop("is_known")
+    """The distinct triples that the hooks produce and ``triples`` lacks.
+
+    What an ``Adding`` hook passes on cannot be new. So only what it derives is looked up, and only
+    among the triples with the same predicates.
+    """
+    graph = triples.select(*TRIPLE)
+    candidates = graph.limit(0)
+    for hook in hooks:
+        if isinstance(hook, Adding):
+            derived = _run_hook(hook.derive, graph)
+            graph, candidates = graph.unionByName(derived), candidates.unionByName(derived)
+        else:
+            graph = candidates = _run_hook(hook, graph)
+    candidates = materialize(candidates)
+    return new_triples(candidates, skew_join(triples, candidates.select("p").distinct(), "p", "semi"))
 
 
 def enrich_bag(bag: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
@@ -57,11 +80,10 @@ def enrich_bag(bag: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
 def inverse_links(predicate: str, inverse: str) -> Hook:
     """A hook that adds ``b inverse a`` for every link ``a predicate b``."""
 
-    def add_inverse_links(graph: DataFrame) -> DataFrame:
-        turned = {"s": F.col("o"), "p": F.lit(inverse), "o": F.col("s")}
-        return graph.unionByName(graph.where(link_by(predicate)).withColumns(turned))
+    def turn_links(graph: DataFrame) -> DataFrame:
+        return graph.where(link_by(predicate)).withColumns({"s": F.col("o"), "p": F.lit(inverse), "o": F.col("s")})
 
-    return add_inverse_links
+    return Adding(turn_links)
 
 
 def linked_labels(predicates: Sequence[str], lang: str, vocabulary: Vocabulary) -> Hook:
@@ -70,13 +92,13 @@ def linked_labels(predicates: Sequence[str], lang: str, vocabulary: Vocabulary)
     A label goes under the link's predicate with ``_label`` appended.
     """
 
-    def add_linked_labels(graph: DataFrame) -> DataFrame:
+    def copy_labels(graph: DataFrame) -> DataFrame:
         links = graph.where(link_by(*predicates)).selectExpr("s", "p || '_label' AS p", "o AS target")
         labels = graph.where(value_of(vocabulary.label) & (F.col("o_lang") == lang))
         copied = skew_join(links.distinct(), labels.selectExpr("s AS target", *OBJECT).distinct(), "target")
-        return graph.unionByName(copied.drop("target"))
+        return copied.drop("target")
 
-    return add_linked_labels
+    return Adding(copy_labels)
 
 
 def unite(entities: DataFrame, enrichments: Sequence[DataFrame] | None = None) -> DataFrame:

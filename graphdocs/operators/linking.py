@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from graphdocs.functions.terms import is_blank, is_link, is_value, link_by, value_of
 from graphdocs.graph.components import connected_components
 from graphdocs.model import OBJECT, TRIPLE
-from graphdocs.operators.joins import (
-    common_items,
-    grid_join,
-    skew_join,
-    union_all,
-    with_group_totals,
-)
+from graphdocs.operators.grouping import with_group_totals
+from graphdocs.operators.joins import common_items, grid_join, skew_join, union_all
 from graphdocs.operators.ontology import axiom_pairs
 from graphdocs.operators.triples import distinct_triples, resolve, subjects
 from graphdocs.vocabulary import Vocabulary

@@ -6,16 +6,16 @@ however deep the hierarchy is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.functions.terms import is_literal, is_no_value, is_node, link_by
+from graphdocs.functions.terms import is_link, is_literal, is_no_value, is_node, link_by
 from graphdocs.graph.paths import transitive_closure
-from graphdocs.model import TRIPLE
+from graphdocs.model import OBJECT, TRIPLE
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.triples import distinct_triples, edges, resolve
+from graphdocs.operators.triples import edges, new_triples, resolve
 from graphdocs.vocabulary import Vocabulary
-from graphdocs.workspace import materialize, materialize_counted
+from graphdocs.workspace import materialize, materialize_counted, small_table
 
 
 def axiom_pairs(ontology: DataFrame, predicate: str) -> DataFrame:
@@ -89,15 +89,12 @@ def infer_triples(triples: DataFrame, ontology: DataFrame, vocabulary: Vocabular
     about_properties = F.col("p").isin(vocabulary.sub_property_of, vocabulary.domain, vocabulary.range)
     feeds_back = not ontology.where((F.col("s") == vocabulary.type) & about_properties).isEmpty()
 
+    super_properties = effects.where(F.col("effect") == vocabulary.sub_property_of).selectExpr("term AS p")
+    derivable = super_properties.union(small_table(triples.sparkSession, [(vocabulary.type,)], "p string"))
+
     def follow(premises: DataFrame, known: DataFrame) -> DataFrame:
         derived = _derive(premises, effects, super_classes, vocabulary)
-        return (
-            union_all([derived, known.withColumn("is_known", F.lit(True))])
-            .groupBy(*TRIPLE)
-            .agg(F.some("is_known").alias("is_known"))
-            .where("is_known IS NULL")
-            .drop("is_known")
-        )
+        return new_triples(derived, skew_join(known, derivable.distinct(), "p", "semi"))
 
     start = triples.where(~is_no_value()).select(*TRIPLE)
     if not feeds_back:
@@ -122,33 +119,35 @@ def _consequences(ontology: DataFrame, vocabulary: Vocabulary) -> tuple[DataFram
     inherited = skew_join(
         super_properties.selectExpr("s", "o AS parent"), typing.withColumnRenamed("s", "parent"), "parent"
     )
-    effects = union_all([super_properties, typing, inherited]).selectExpr("s AS p", "p AS effect", "o AS term")
-    super_classes = closed.where(F.col("p") == vocabulary.sub_class_of).selectExpr("s AS term", "o AS parent")
+    typing = union_all([typing, inherited.drop("parent")])
+    super_classes = closed.where(F.col("p") == vocabulary.sub_class_of).selectExpr("s AS o", "o AS parent")
+    widened = skew_join(typing, super_classes, "o").selectExpr("s", "p", "parent AS o")
+    effects = union_all([super_properties, typing, widened]).selectExpr("s AS p", "p AS effect", "o AS term")
     return materialize(effects.distinct()), super_classes
 
 
-def _derive(
-    premises: DataFrame, effects: DataFrame, super_classes: DataFrame, vocabulary: Vocabulary
-) -> DataFrame:
+def _derive(premises: DataFrame, effects: DataFrame, super_classes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All that follows from single premises, with repeats."""
+
+    def typed(node: str, of_class: str) -> Column:
+        nothing = F.expr("string(null)")
+        terms = (F.col(node), F.lit(vocabulary.type), F.col(of_class), F.lit("uri"), nothing, nothing)
+        return F.struct(*(term.alias(name) for term, name in zip(terms, TRIPLE)))
+
     effect = F.col("effect")
+    conclusion = (
+        F.when(effect == vocabulary.domain, typed("s", "term"))
+        .when(effect == vocabulary.range, typed("o", "term"))
+        .otherwise(F.struct("s", F.col("term").alias("p"), *OBJECT))
+    )
+    applying = skew_join(premises, effects, "p").where((effect != vocabulary.range) | is_node())
 
-    def typing(node: str, of_class: str) -> dict:
-        link = {"s": F.col(node), "p": F.lit(vocabulary.type), "o": F.col(of_class), "o_kind": F.lit("uri")}
-        return {**link, "o_datatype": F.expr("string(null)"), "o_lang": F.expr("string(null)")}
-
-    def applying(axiom: str) -> DataFrame:
-        return skew_join(premises, effects.where(effect == axiom), "p")
-
-    direct = distinct_triples(
-        union_all(
-            [
-                applying(vocabulary.sub_property_of).withColumn("p", F.col("term")),
-                applying(vocabulary.domain).withColumns(typing("s", "term")),
-                applying(vocabulary.range).where(is_node()).withColumns(typing("o", "term")),
-                premises.where(link_by(vocabulary.type)),
-            ]
-        )
+    means_type = effects.where((effect == vocabulary.sub_property_of) & (F.col("term") == vocabulary.type))
+    classes = union_all(
+        [premises.where(link_by(vocabulary.type)), skew_join(premises.where(is_link()), means_type, "p", "semi")]
     )
-    types = direct.where(link_by(vocabulary.type)).selectExpr("s", "o AS term")
-    inherited = skew_join(types, super_classes, "term").withColumns(typing("s", "parent"))
-    return union_all([direct, inherited.select(*TRIPLE)])
+    conclusions = [
+        applying.select(conclusion.alias("triple")),
+        skew_join(classes, super_classes, "o").select(typed("s", "parent").alias("triple")),
+    ]
+    return union_all(found.select("triple.*") for found in conclusions)

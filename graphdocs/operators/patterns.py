@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_node
-from graphdocs.model import TRIPLE
-from graphdocs.operators.joins import common_items, skew_join
+from graphdocs.model import OBJECT, TRIPLE
+from graphdocs.operators.joins import common_items, skew_join, union_all
 
 TriplePattern = tuple[str, str, str]
 
@@ -96,6 +96,15 @@ class GraphPattern:
             raise PatternError("parts of the pattern share no variable")
         return whole
 
+    @property
+    def description(self) -> TriplePattern | None:
+        """The triple ``?x ?predicate ?object``, if it takes all triples of whatever the others select."""
+        free = {"?predicate", "?object"}
+        using = [clause for clause in (*self.triples, *self.filters) if free & set(clause)]
+        if len(using) == 1 < len(self.triples) and using[0][1:] == ("?predicate", "?object"):
+            return None if using[0][0] in free else using[0]
+        return None
+
     def column(self, variable: str) -> str:
         """The working name of ``?x`` or ``?x.kind``. Its own would not do, as Spark ignores case."""
         name, *facet = variable.split(".")
@@ -110,30 +119,67 @@ def match(graph: DataFrame, pattern: GraphPattern, select: Sequence[str]) -> Dat
     """
     pattern = pattern.connected([name.partition(".")[0] for name in select])
     selected = {pattern.column(f"?{name}"): name.replace(".", "_") for name in select}
-    pending, solutions = list(pattern.triples), None
+    solutions = _solve(graph, pattern, pattern.triples, set(selected))
+    columns = (
+        f"{name if name in solutions.columns else _of_node(name)} AS `{alias}`" for name, alias in selected.items()
+    )
+    return solutions.selectExpr(*columns, f"coalesce({_copies(solutions)}, 0) AS copies")
+
+
+def match_triples(graph: DataFrame, *patterns: GraphPattern) -> DataFrame:
+    """The bag of triples that ``?subject``, ``?predicate`` and ``?object`` yield in all ``patterns``.
+
+    Most patterns select some nodes and then take all their triples. That last join is by far the
+    largest, so it is made once for all such patterns.
+    """
+    patterns = [pattern.connected(TRIPLE_VARIABLES) for pattern in patterns]
+    select = [*TRIPLE_VARIABLES, "object.kind", "object.datatype", "object.lang"]
+    bags = [match(graph, pattern, select).toDF(*TRIPLE, "copies") for pattern in patterns if not pattern.description]
+    if describing := [pattern for pattern in patterns if pattern.description]:
+        bags.append(_describe(graph, describing))
+    return union_all(bags)
+
+
+def _describe(graph: DataFrame, patterns: Sequence[GraphPattern]) -> DataFrame:
+    """All triples of the nodes that the patterns select, each under its ``?subject``."""
+
+    def selected_nodes(pattern: GraphPattern) -> DataFrame:
+        node, subject = pattern.column(pattern.description[0]), pattern.column("?subject")
+        selecting = [triple for triple in pattern.triples if triple != pattern.description]
+        solutions = _solve(graph, pattern, selecting, {node, subject})
+        return solutions.selectExpr(f"{node} AS s", f"{subject} AS subject", f"{_copies(solutions)} AS copies")
+
+    copies = F.sum("copies").alias("copies")
+    nodes = union_all(map(selected_nodes, patterns))
+    if len(patterns) > 1:
+        nodes = nodes.groupBy("s", "subject").agg(copies)
+    described = skew_join(graph.select(*TRIPLE), nodes, "s")
+    if all(pattern.description[0] == "?subject" for pattern in patterns):
+        return described.drop("subject").distinct()
+    return described.distinct().groupBy(F.col("subject").alias("s"), "p", *OBJECT).agg(copies)
+
+
+def _solve(graph: DataFrame, pattern: GraphPattern, triples: Sequence[TriplePattern], wanted: set[str]) -> DataFrame:
+    """Join ``triples`` in order, keeping the ``wanted`` working columns.
+
+    The solutions gain a ``copies`` column once a variable has been summed away.
+    """
+    pending, solutions = list(triples), None
     while pending:
         rows = _scan(graph, pending.pop(0), pattern)
         closing = _closing_triple(solutions, rows, pending, pattern)
         if closing:
             pending.remove(closing)
-        needed = {*selected, *(name for triple in pending for name in _bindings(triple, pattern))}
+        needed = wanted.union(*(_bindings(triple, pattern) for triple in pending))
         if solutions is None:
-            solutions = _each_once(rows)
+            solutions = rows.distinct()
         elif closing:
             new = [name for name in rows.columns if name not in solutions.columns]
             solutions = common_items(solutions, rows.distinct(), _scan(graph, closing, pattern).distinct(), new)
         else:
             solutions = _extend(solutions, rows, needed)
         solutions = _sum_onto(solutions, needed)
-
-    columns = (f"{name if name in solutions.columns else _of_node(name)} AS `{alias}`" for name, alias in selected.items())
-    return solutions.selectExpr(*columns, "coalesce(copies, 0) AS copies")
-
-
-def match_triples(graph: DataFrame, pattern: GraphPattern) -> DataFrame:
-    """The bag of triples that ``?subject``, ``?predicate`` and ``?object`` yield."""
-    select = [*TRIPLE_VARIABLES, "object.kind", "object.datatype", "object.lang"]
-    return match(graph, pattern, select).toDF(*TRIPLE, "copies")
+    return solutions
 
 
 def _names_node(term: str, pattern: GraphPattern) -> bool:
@@ -167,7 +213,8 @@ def _scan(graph: DataFrame, triple: TriplePattern, pattern: GraphPattern) -> Dat
             graph = graph.where(F.col(first_at[variable]).rlike(regex))
         elif variable not in pattern.variables:
             graph = graph.where(F.lit(False))
-    return graph.selectExpr(*(f"{at} AS {name}" for name, at in _bindings(triple, pattern).items()))
+    columns = [f"{at} AS {name}" for name, at in _bindings(triple, pattern).items()]
+    return graph.selectExpr(*columns or ["true AS holds"])
 
 
 def _closing_triple(
@@ -184,26 +231,31 @@ def _closing_triple(
     return None
 
 
-def _each_once(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copies", F.lit(1).cast("bigint")).distinct()
+def _copies(solutions: DataFrame) -> str:
+    return "copies" if "copies" in solutions.columns else "1L"
 
 
 def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFrame:
-    """Join the rows of one more triple pattern to the solutions so far."""
+    """Join the rows of one more triple pattern to the solutions so far.
+
+    Rows that are needed as they are get joined first, which leaves fewer to deduplicate. Others are
+    counted first, so that the join does not list what would then be summed away.
+    """
     shared = [name for name in rows.columns if name in solutions.columns]
-    if set(solutions.columns) == {*shared, "copies"}:
-        # Each row meets at most one solution, so the join only shrinks what must be deduplicated.
-        return skew_join(rows, solutions, shared).distinct()
-    counted = _sum_onto(_each_once(rows), needed | set(shared)).withColumnRenamed("copies", "ways")
+    new_variables = {name.partition("_")[0] for name in rows.columns} - set(shared)
+    if new_variables <= needed:
+        only_filters = len(shared) == len(solutions.columns)
+        return skew_join(rows, solutions, shared, "semi" if only_filters else "inner").distinct()
+    counted = _sum_onto(rows.distinct(), needed | set(shared)).withColumnRenamed("copies", "ways")
     joined = skew_join(counted, solutions, shared)
-    return joined.withColumn("copies", F.col("copies") * F.col("ways")).drop("ways")
+    return joined.withColumn("copies", F.expr(f"{_copies(solutions)} * ways")).drop("ways")
 
 
 def _sum_onto(solutions: DataFrame, needed: set[str]) -> DataFrame:
     kept = [name for name in solutions.columns if name in needed]
-    if kept and len(kept) == len(solutions.columns) - 1:
+    if kept and set(solutions.columns) <= {*kept, "copies"}:
         return solutions
-    return solutions.groupBy(*kept).agg(F.sum("copies").alias("copies"))
+    return solutions.groupBy(*kept).agg(F.expr(f"sum({_copies(solutions)}) AS copies"))
 
 
 def _of_node(column: str) -> str:

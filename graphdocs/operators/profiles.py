@@ -2,19 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.keys import feature_key, lacks_scheme
-from graphdocs.functions.terms import is_value
+from graphdocs.functions.terms import is_value, value_of
+from graphdocs.functions.text import has_content
 from graphdocs.model import OBJECT, TRIPLE, UNTYPED
-from graphdocs.operators.joins import shuffle_width, skew_join, union_all, with_group_totals
-from graphdocs.operators.triples import (
-    distinct_triples,
-    resolve,
-    smallest_type,
-    with_type_name,
-)
+from graphdocs.operators.grouping import aggregate_by, with_group_totals
+from graphdocs.operators.joins import shuffle_width, skew_join, union_all
+from graphdocs.operators.triples import distinct_triples, resolve, smallest_type
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize, materialize_measured
 
@@ -56,21 +53,23 @@ def profile_predicates(graphs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def predicate_sets(triples: DataFrame) -> DataFrame:
-    """Each subject's sorted distinct ``predicates``, and its number of rows, ``n_triples``.
+def predicate_sets(triples: DataFrame, predicate: Column, *aggregates: Column) -> DataFrame:
+    """Each subject's sorted distinct ``predicates``, and any ``aggregates`` over its triples.
 
-    The set is merged before the shuffle and is no larger than the vocabulary, whatever the subject.
+    ``predicate`` may be null for triples that are not to count. The set is merged before the shuffle
+    and is no larger than the vocabulary, however many triples the subject has.
     """
-    return triples.groupBy("s").agg(
-        F.sort_array(F.collect_set("p")).alias("predicates"), F.count("*").alias("n_triples")
-    )
+    return aggregate_by(triples, ["s"], F.sort_array(F.collect_set(predicate)).alias("predicates"), *aggregates)
 
 
 def summarize_shapes(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Group subjects by their ``shape``, the set of predicates they have, whatever their type."""
-    shapes = predicate_sets(distinct_triples(resolve(triples)))
+    resolved = resolve(triples)
+    type_name = F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)).alias("type_name")
+    sizes = distinct_triples(resolved).groupBy("s").agg(F.count("*").alias("n_triples"))
     return (
-        with_type_name(shapes, triples, vocabulary)
+        predicate_sets(resolved, F.col("p"), type_name)
+        .join(sizes, "s")
         .groupBy(F.concat_ws(" ", "predicates").alias("shape"), "type_name")
         .agg(F.count("*").alias("n"), F.sum("n_triples").alias("n_triples"), F.min("s").alias("s"))
         .groupBy("shape")
@@ -83,6 +82,24 @@ def summarize_shapes(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def language_coverage(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The share of each type's subjects that have a label in each ``language``.
+
+    Regional variants count for their language. Labels without a tag count under a null language.
+    """
+    type_name = F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)).alias("type_name")
+    types = materialize(aggregate_by(resolve(triples), ["s"], type_name))
+    languages = (
+        triples.where(value_of(vocabulary.label) & has_content(F.col("o")))
+        .selectExpr("s", "lower(substring_index(o_lang, '-', 1)) AS language")
+        .distinct()
+    )
+    labelled = skew_join(languages, types, "s").groupBy("type_name", "language").agg(F.count("*").alias("n_subjects"))
+    return skew_join(labelled, types.groupBy("type_name").count(), "type_name").selectExpr(
+        "type_name", "language", "n_subjects", "n_subjects / count AS coverage"
+    )
+
+
 def audit_keys(triples: DataFrame) -> DataFrame:
     """Each predicate's key, how many predicates share it, and how many subjects that affects."""
     keys = triples.select("p").distinct().withColumn("feature_key", feature_key(F.col("p")))
@@ -119,7 +136,9 @@ def estimate_record_sizes(
     triples: DataFrame, percents: Sequence[int], vocabulary: Vocabulary, accuracy: int = 2_000
 ) -> DataFrame:
     """Percentiles of the bytes per subject in each type, with a rank error of 1 / ``accuracy``."""
-    sizes = resolve(triples).groupBy("s").agg(
+    sizes = aggregate_by(
+        resolve(triples),
+        ["s"],
         F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)).alias("type_name"),
         F.sum(F.octet_length("p") + F.octet_length("o")).alias("size"),
     )

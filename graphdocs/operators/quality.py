@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from graphdocs.functions import literals
 from graphdocs.functions.terms import is_link, is_literal, link_by, value_of
 from graphdocs.functions.text import name_key
-from graphdocs.operators.joins import skew_join, union_all, with_group_totals
+from graphdocs.operators.grouping import with_group_totals
+from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import smallest_object, subjects, with_type_name
 from graphdocs.vocabulary import Vocabulary

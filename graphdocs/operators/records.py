@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_literal
+from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.triples import count_copies, resolve, smallest_type
 from graphdocs.vocabulary import Vocabulary
@@ -31,8 +32,10 @@ class SubjectSizes:
     """
 
     def __init__(self, triples: DataFrame, nested: Column, vocabulary: Vocabulary, part_bytes: int):
-        size = F.when(nested, F.octet_length("o") + _ENTRY_BYTES).otherwise(0)
-        sizes = triples.groupBy("s").agg(
+        size = F.when(nested, F.expr(f"octet_length(p) + octet_length(o) + {_ENTRY_BYTES}")).otherwise(0)
+        sizes = aggregate_by(
+            triples,
+            ["s"],
             smallest_type(vocabulary).alias("subject_type"),
             F.ceil(F.sum(size) / part_bytes).alias("n_parts"),
         )
@@ -54,9 +57,27 @@ class SubjectSizes:
         return union_all([entries, whole]).repartition("s", "part")
 
 
-def nest_records(
-    triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = PART_BYTES
-) -> DataFrame:
+def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFrame:
+    """Fold entries that are ``in_parts`` into one row per subject and part.
+
+    Its ``runs`` hold one sorted list of entries for each ``key``. Sorting the whole row once and
+    cutting it where the key changes is much cheaper than collecting a list per key.
+    """
+    entry = F.when(F.isnotnull(key), F.struct(key, *fields))
+    rows = aggregate_by(
+        entries,
+        ["s", "part"],
+        F.max("subject_type").alias("subject_type"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+    )
+    ends = f"filter(transform(entries, (entry, i) -> i), i -> NOT entries[i].{key} <=> get(entries, i + 1).{key})"
+    run = "transform(sequence(coalesce(get(ends, n - 1) + 1, 0), run_end), i -> entries[i])"
+    return rows.selectExpr("*", f"{ends} AS ends").selectExpr(
+        "s", "part", "subject_type", f"transform(ends, (run_end, n) -> {run}) AS runs"
+    )
+
+
+def nest_records(triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = PART_BYTES) -> DataFrame:
     """Each subject's resolved triples as ``properties``, a map from predicate to objects.
 
     An object has either a ``uri`` or a ``literal``, and the number of its ``copies``.
@@ -69,17 +90,9 @@ def nest_records(
         F.when(is_literal(), literal).alias("literal"),
         "copies",
     )
-    entry = F.when(F.col("p").isNotNull(), F.struct("p", "objects"))
-    return (
-        sizes.in_parts(count_copies(resolved), ["p", "o", "o_datatype", "o_lang"])
-        .groupBy("s", "part", "p")
-        .agg(F.max("subject_type").alias("subject_type"), F.collect_list(obj).alias("objects"))
-        .groupBy("s", "part")
-        .agg(
-            F.max("subject_type").alias("subject_type"),
-            F.map_from_entries(F.collect_list(entry)).alias("properties"),
-        )
-    )
+    entries = sizes.in_parts(count_copies(resolved), ["p", "o", "o_datatype", "o_lang"])
+    properties = "map_from_entries(transform(runs, run -> struct(run[0].p, run.object))) AS properties"
+    return gather_runs(entries, "p", obj.alias("object")).selectExpr("s", "part", "subject_type", properties)
 
 
 def record_literals(records: DataFrame) -> DataFrame:
@@ -104,7 +117,9 @@ def describe_properties(records: DataFrame) -> DataFrame:
         "size(objects) AS n_distinct",
         "transform(objects, o -> coalesce(o.uri, o.literal.value)) AS texts",
     )
-    return in_row.groupBy("s", "p", "subject_type").agg(
+    return aggregate_by(
+        in_row,
+        ["s", "p", "subject_type"],
         *(F.sum(name).alias(name) for name in ("n_objects", "n_literals", "n_distinct")),
         F.min(F.array_min("texts")).alias("min_text"),
         F.max(F.array_max("texts")).alias("max_text"),

@@ -11,6 +11,7 @@ from graphdocs.functions.keys import feature_key
 from graphdocs.functions.terms import is_link, is_literal, is_value, link_by
 from graphdocs.model import UNTYPED
 from graphdocs.operators.documents import DocumentRules
+from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.triples import (
     distinct_triples,
@@ -159,7 +160,7 @@ def property_coverage(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def type_links(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Which type links to which, by what predicate. Undescribed objects are ``external``."""
     links = triples.where(is_link() & (F.col("p") != vocabulary.type)).select("s", "p", "o").distinct()
-    types = triples.groupBy("s").agg(F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)))
+    types = aggregate_by(triples, ["s"], F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)))
     from_type = skew_join(links, types.toDF("s", "subject_type"), "s", "left")
     return (
         skew_join(from_type, types.toDF("o", "object_type"), "o", "left")

@@ -1,11 +1,12 @@
 """Finding documents by name. All operators take feature rows (see ``operators.documents``)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.keys import search_group
 from graphdocs.functions.text import name_key, tokens
-from graphdocs.operators.joins import grid_join, skew_join, with_group_totals
+from graphdocs.operators.grouping import best_per_group, with_group_totals
+from graphdocs.operators.joins import grid_join, skew_join
 from graphdocs.workspace import materialize
 
 # The usual BM25 parameters: how fast repeats of a token saturate, and how much length counts.
@@ -138,13 +139,11 @@ def rank_by_name(lookups: DataFrame, rows: DataFrame, top: int) -> DataFrame:
         "wanted_type IS NULL OR wanted_type = doc_type"
     )
     weights = postings.select("token", "doc_uri", "weight")
-    best_first = Window.partitionBy(*query).orderBy(F.round("score", 6).desc(), "doc_uri")
-    hits = (
+    scored = (
         skew_join(candidates.select(*query, "doc_uri", each_token), weights, ["token", "doc_uri"])
         .groupBy(*query, "doc_uri")
         .agg(F.sum("weight").alias("score"), F.count("*").alias("n_found"))
         .where("n_found = size(split(query, ' '))")
-        .withColumn("hit_rank", F.row_number().over(best_first))
-        .where(F.col("hit_rank") <= top)
     )
+    hits = best_per_group(scored, query, [F.round("score", 6).desc(), "doc_uri"], top)
     return skew_join(asked, hits, query).select("lookup_id", "hit_rank", "doc_uri", "score")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.text import trigrams
-from graphdocs.operators.joins import grid_join, skew_join, union_all, with_group_totals
+from graphdocs.operators.grouping import with_group_totals
+from graphdocs.operators.joins import grid_join, skew_join, union_all
 from graphdocs.workspace import materialize
 
 # Pairs grow with the square of a name's length, so longer names are matched on single trigrams.

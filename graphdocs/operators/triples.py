@@ -15,9 +15,13 @@ from graphdocs.functions.terms import (
     value_of,
 )
 from graphdocs.model import TRIPLE, UNTYPED
-from graphdocs.operators.joins import skew_join
+from graphdocs.operators.grouping import aggregate_by
+from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.vocabulary import Vocabulary
 
+# Up to this many subjects are listed in a filter; more are joined.
+_LISTED_SUBJECTS = 500
+
 
 def normalize(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Fill in implied datatypes, so that equal objects are equal in all their columns.
@@ -62,6 +66,12 @@ def distinct_triples(triples: DataFrame) -> DataFrame:
     return triples.select(*TRIPLE).distinct()
 
 
+def new_triples(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``candidates`` that ``known`` lacks. One shuffle also removes the repeats of both."""
+    sides = [candidates.selectExpr(*TRIPLE, "true AS is_new"), known.selectExpr(*TRIPLE, "false AS is_new")]
+    return union_all(sides).groupBy(*TRIPLE).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def count_copies(triples: DataFrame, *also_by: str) -> DataFrame:
     """Fold repeated rows into a bag."""
     return triples.groupBy(*also_by, *TRIPLE).agg(F.count("*").alias("copies"))
@@ -72,6 +82,17 @@ def subjects(triples: DataFrame, name: str = "s") -> DataFrame:
     return triples.select(F.col("s").alias(name)).distinct()
 
 
+def about_subjects(triples: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose subject is among the distinct ``wanted`` ones, which should be cheap to read.
+
+    A few subjects become a filter on the scan, which then skips the row groups that lack them.
+    """
+    few = wanted.head(_LISTED_SUBJECTS + 1)
+    if len(few) <= _LISTED_SUBJECTS:
+        return triples.where(F.col("s").isin([row.s for row in few]))
+    return skew_join(triples, wanted, "s", "semi")
+
+
 def edges(triples: DataFrame) -> DataFrame:
     """The distinct pairs of subject and object text, as ``src`` and ``dst``."""
     return triples.selectExpr("s AS src", "o AS dst").distinct()
@@ -82,7 +103,7 @@ def smallest_object(triples: DataFrame, where: Column, name: str) -> DataFrame:
 
     This is how one value is picked among several, so that every run picks the same.
     """
-    return triples.where(where).groupBy("s").agg(F.min("o").alias(name))
+    return aggregate_by(triples.where(where), ["s"], F.min("o").alias(name))
 
 
 def labels(triples: DataFrame, vocabulary: Vocabulary, lang: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_blank, is_value, value_of
 from graphdocs.functions.text import has_content
 from graphdocs.graph.paths import reachable_from_each
+from graphdocs.operators.grouping import aggregate_by, best_per_group
 from graphdocs.operators.joins import skew_join
 from graphdocs.operators.triples import distinct_triples, edges
 from graphdocs.vocabulary import Vocabulary
@@ -21,13 +22,10 @@ def property_table(
 
     Each of ``columns`` is an aggregate over the subject's distinct triples by ``predicates``.
     """
-    return (
-        distinct_triples(triples.where(membership | F.col("p").isin(*predicates)))
-        .groupBy("s")
-        .agg(F.some(membership).alias("is_member"), *(cell.alias(name) for name, cell in columns.items()))
-        .where("is_member")
-        .drop("is_member")
-    )
+    relevant = distinct_triples(triples.where(membership | F.col("p").isin(*predicates)))
+    cells = (cell.alias(name) for name, cell in columns.items())
+    rows = aggregate_by(relevant, ["s"], F.some(membership).alias("is_member"), *cells)
+    return rows.where("is_member").drop("is_member")
 
 
 def display_labels(
@@ -50,10 +48,9 @@ def display_labels(
         )
         return F.min(F.struct(level.alias("level"), "o", "o_lang", F.lit(wanted).alias("wanted_lang")))
 
+    candidates = triples.where(value_of(vocabulary.label) & has_content(F.col("o")))
     return (
-        triples.where(value_of(vocabulary.label) & has_content(F.col("o")))
-        .groupBy("s")
-        .agg(F.array(*map(best, languages)).alias("choices"))
+        aggregate_by(candidates, ["s"], F.array(*map(best, languages)).alias("choices"))
         .select("s", F.inline("choices"))
         .selectExpr("s", "wanted_lang", "o AS label", "o_lang AS label_lang", "level AS fallback_level")
     )
@@ -74,18 +71,12 @@ def uri_dictionary(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
     bases = prefixes.groupBy("base_uri").agg(F.min("prefix_name").alias("prefix_name"))
     lengths = prefixes.agg(F.collect_set(F.length("base_uri"))).first()[0] or [0]
     starts = uris.withColumn("base_uri", F.explode(F.array(*(F.left("uri", F.lit(n)) for n in lengths))))
-    longest_first = Window.partitionBy("uri").orderBy(F.isnull("prefix_name"), F.length("base_uri").desc())
-    return (
-        skew_join(starts, bases, "base_uri", "left")
-        .where(F.isnotnull("prefix_name") | (F.length("base_uri") <= min(lengths)))
-        .withColumn("fit", F.row_number().over(longest_first))
-        .where("fit = 1")
-        .selectExpr(
-            "uri",
-            "prefix_name",
-            "prefix_name || ':' || substring(uri, length(base_uri) + 1) AS short_form",
-            "n_uses",
-        )
+    # The shortest start stays even if it is no base, so that a URI without any prefix keeps a row.
+    fits = skew_join(starts, bases, "base_uri", "left").where(
+        f"prefix_name IS NOT NULL OR length(base_uri) <= {min(lengths)}"
+    )
+    return best_per_group(fits, ["uri"], [F.isnull("prefix_name"), F.length("base_uri").desc()], top=1).selectExpr(
+        "uri", "prefix_name", "prefix_name || ':' || substring(uri, length(base_uri) + 1) AS short_form", "n_uses"
     )
 
 

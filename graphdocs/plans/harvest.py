@@ -5,12 +5,14 @@ Enrichment is a union: a subject that only an enrichment names is in the pool li
 """
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphdocs.config import ConfigError
 from graphdocs.model import BAG_SCHEMA, PAGE, RESPONSE_SCHEMA, SOURCE_SCHEMA, TRIPLE
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.ordering import within_budget
@@ -24,7 +26,7 @@ from graphdocs.sources.paged import report_failure
 from graphdocs.sources.paging import audit_pages, plan_pages, rejected_sources
 from graphdocs.sources.tables import locate, read_graph
 from graphdocs.vocabulary import Vocabulary
-from graphdocs.workspace import small_table
+from graphdocs.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,8 @@ def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: st
     vocabulary = spec.rules.vocabulary
     active = [source for source in spec.sources if source.row_limit != 0]
     tables = [source for source in active if not is_remote(source.endpoint)]
-    pools = [small_table(spark, [], POOL_SCHEMA), *_table_pools(spark, tables, data_dir, vocabulary)]
+    graphs = _read_graphs(spark, tables, data_dir, vocabulary)
+    pools = [small_table(spark, [], POOL_SCHEMA), *_table_pools(tables, graphs)]
 
     if remote := [source for source in active if is_remote(source.endpoint)]:
         fetched = fetch_sources(_source_rows(spark, remote), spec.client, folder, spec.on_error)
@@ -61,30 +64,75 @@ def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: st
     return union_all(pools)
 
 
-def _table_pools(
+def _read_graphs(
     spark: SparkSession, sources: Sequence[Source], data_dir: str | None, vocabulary: Vocabulary
-) -> list[DataFrame]:
-    """Match each source against its table. Row limits apply before anything is cleaned away."""
-    graphs = {
-        endpoint: read_graph(spark, locate(endpoint, data_dir), vocabulary)
-        for endpoint in {source.endpoint for source in sources}
-    }
-    bags = [match_triples(graphs[source.endpoint], source.pattern) for source in sources]
-    if limited := [number for number, source in enumerate(sources) if source.row_limit is not None]:
-        # One sort serves all sources with a limit.
-        offered = union_all(
-            bags[number].selectExpr("*", f"{number} AS source_no", f"{sources[number].row_limit}L AS budget")
-            for number in limited
+) -> dict[str, DataFrame]:
+    endpoints = {source.endpoint for source in sources}
+    return {endpoint: read_graph(spark, locate(endpoint, data_dir), vocabulary) for endpoint in endpoints}
+
+
+def _table_pools(sources: Sequence[Source], graphs: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Match each source against its table. Row limits apply before anything is cleaned away.
+
+    Sources that differ only in their query are matched together, and one sort serves all limits.
+    """
+    alike = defaultdict(list)
+    for source in sources:
+        if source.row_limit is None:
+            alike[source.endpoint, source.group, source.exclude_patterns].append(source.pattern)
+    pools = [
+        _pooled(match_triples(graphs[endpoint], *patterns), group, exclude_patterns)
+        for (endpoint, group, exclude_patterns), patterns in alike.items()
+    ]
+    if limited := [source for source in sources if source.row_limit is not None]:
+        delivered = within_budget(_offered(limited, graphs), "source_no", DELIVERY_ORDER)
+        pools += [
+            _pooled(delivered.where(f"source_no = {number}"), source.group, source.exclude_patterns)
+            for number, source in enumerate(limited)
+        ]
+    return pools
+
+
+def _pooled(bag: DataFrame, group: str, exclude_patterns: Sequence[str]) -> DataFrame:
+    kept = without_predicates(resolve(bag), exclude_patterns)
+    return kept.select(F.lit(group).alias("source_group"), *TRIPLE, "copies")
+
+
+def _offered(limited: Sequence[Source], graphs: Mapping[str, DataFrame]) -> DataFrame:
+    """All solutions of sources with a row limit, each with its ``source_no`` and ``budget``."""
+    return union_all(
+        match_triples(graphs[source.endpoint], source.pattern).selectExpr(
+            "*", f"{number} AS source_no", f"{source.row_limit}L AS budget"
         )
-        delivered = within_budget(offered, "source_no", DELIVERY_ORDER)
-        for number in limited:
-            bags[number] = delivered.where(F.col("source_no") == number)
-    return [
-        without_predicates(resolve(bag), source.exclude_patterns).select(
-            F.lit(source.group).alias("source_group"), *TRIPLE, "copies"
+        for number, source in enumerate(limited)
+    )
+
+
+def undelivered_subjects(spark: SparkSession, spec: JobSpec, data_dir: str | None) -> DataFrame:
+    """The subjects that the row limit of a table source leaves ``cut`` short or wholly ``dropped``.
+
+    Solutions are delivered subject by subject, so only their numbers per subject need sorting.
+    """
+    limited = [source for source in spec.sources if source.row_limit is not None and not is_remote(source.endpoint)]
+    if not limited:
+        raise ConfigError("The job spec has no table source with a limit")
+    graphs = _read_graphs(spark, limited, data_dir, spec.rules.vocabulary)
+    offered = materialize(
+        _offered(limited, graphs).groupBy("source_no", "budget", "s").agg(F.sum("copies").alias("copies"))
+    )
+    delivered = within_budget(offered, "source_no", ["s"]).selectExpr("source_no", "s", "copies AS n_delivered")
+    return (
+        offered.join(delivered, ["source_no", "s"], "left")
+        .where("NOT n_delivered <=> copies")
+        .withColumn("source_name", F.lit([source.name for source in limited])[F.col("source_no")])
+        .selectExpr(
+            "source_name",
+            "s",
+            "if(n_delivered IS NULL, 'dropped', 'cut') AS loss",
+            "copies AS n_solutions",
+            "coalesce(n_delivered, 0) AS n_delivered",
         )
-        for source, bag in zip(sources, bags)
-    ]
+    )
 
 
 def _source_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.operators.changes import apply_edits, latest_edits
-from graphdocs.operators.documents import (
-    DocumentRules,
-    Documents,
-    compare_documents,
-    count_features,
-    flatten,
-)
+from graphdocs.operators.documents import DocumentRules, Documents, flatten, summarize_documents
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import resolve, subjects
@@ -25,17 +19,23 @@ def merge_documents(store: FileStore, fresh: DataFrame) -> DataFrame:
 
     ``outcome`` is ``inserted``, ``replaced``, ``unchanged``, or ``kept`` if it had no fresh version.
     """
-    before = store.documents.read()
-    written = store.documents.upsert(fresh)
-    outcomes = compare_documents(flatten(before), flatten(written)).selectExpr(
-        "doc_uri",
-        """CASE WHEN NOT in_stored THEN 'inserted'
-                WHEN NOT in_fresh THEN 'kept'
-                WHEN is_same THEN 'unchanged'
-                ELSE 'replaced' END AS outcome""",
+    before = summarize_documents(flatten(store.documents.read())).selectExpr("doc_uri", "content AS old_content")
+    written = store.documents.upsert(fresh).selectExpr("doc_uri", "true AS is_fresh").distinct()
+    return (
+        summarize_documents(flatten(store.documents.read()))
+        .join(before, "doc_uri", "left")
+        .join(written, "doc_uri", "left")
+        .selectExpr(
+            "doc_uri",
+            "doc_type",
+            """CASE WHEN old_content IS NULL THEN 'inserted'
+                    WHEN is_fresh IS NULL THEN 'kept'
+                    WHEN content = old_content THEN 'unchanged'
+                    ELSE 'replaced' END AS outcome""",
+            "n_keys",
+            "n_values",
+        )
     )
-    sizes = count_features(flatten(store.documents.read()))
-    return sizes.join(outcomes, "doc_uri").select("doc_uri", "doc_type", "outcome", "n_keys", "n_values")
 
 
 def merge_schemas(store: FileStore, fresh: DataFrame) -> DataFrame:
@@ -83,17 +83,17 @@ def prepare_refresh(graph: DataFrame, changes: DataFrame, rules: DocumentRules,
     new_triples = materialize(apply_edits(old_triples, edits).withColumn("copies", F.expr("1L")))
     new_documents = materialize(Documents.of_bag(new_triples, rules).nested())
 
-    new_rows = flatten(new_documents)
+    before = summarize_documents(Documents.of_graph(old_triples, rules).flat())
     outcomes = materialize(
         edited.toDF("doc_uri")
-        .join(compare_documents(Documents.of_graph(old_triples, rules).flat(), new_rows), "doc_uri", "left")
-        .join(count_features(new_rows), "doc_uri", "left")
+        .join(before.selectExpr("doc_uri", "content AS old_content"), "doc_uri", "left")
+        .join(summarize_documents(flatten(new_documents)), "doc_uri", "left")
         .selectExpr(
             "doc_uri",
-            """CASE WHEN is_same IS NULL THEN 'absent'
-                    WHEN NOT in_stored THEN 'created'
-                    WHEN NOT in_fresh THEN 'deleted'
-                    WHEN is_same THEN 'unchanged'
+            """CASE WHEN old_content IS NULL AND content IS NULL THEN 'absent'
+                    WHEN old_content IS NULL THEN 'created'
+                    WHEN content IS NULL THEN 'deleted'
+                    WHEN content = old_content THEN 'unchanged'
                     ELSE 'updated' END AS outcome""",
             "doc_type",
             "coalesce(n_keys, 0) AS n_keys",

@@ -6,11 +6,12 @@ A response is *good* if its status is 200 and its body is one whole JSON object
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import implied_datatype, is_resolved
 from graphdocs.model import PAGE
+from graphdocs.operators.grouping import best_per_group
 from graphdocs.sinks.editions import publish_counted
 from graphdocs.vocabulary import Vocabulary
 
@@ -56,19 +57,9 @@ def quarantine(validated: DataFrame, folder: str) -> None:
 
 
 def current(validated: DataFrame) -> DataFrame:
-    """The current response of every page that has one.
-
-    Each task keeps only its latest response per page before the shuffle, so that a page with very
-    many retries does not gather them in one place.
-    """
-    latest_first = Window.partitionBy(*PAGE).orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    return (
-        validated.where("fault IS NULL")
-        .select(*PAGE, "fetch_id", "fetched_at", "solutions", "n_solutions")
-        .withColumn("recency", F.row_number().over(latest_first))
-        .where("recency = 1")
-        .drop("recency")
-    )
+    """The current response of every page that has one."""
+    good = validated.where("fault IS NULL").select(*PAGE, "fetch_id", "fetched_at", "solutions", "n_solutions")
+    return best_per_group(good, PAGE, [F.desc("fetched_at"), F.desc("fetch_id")], top=1).drop("hit_rank")
 
 
 def _decoded(term: Column, vocabulary: Vocabulary) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from graphdocs.sinks.keyed_table import KeyedTable
-from graphdocs.workspace import hadoop_path
+from graphdocs.workspace import hadoop_path, temporary_steps
 
 # State grows with the feed, so it is kept off the heap and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -70,11 +70,16 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="1 minute"``."""
+
+        def run_batch(batch: DataFrame, _: int) -> None:
+            with temporary_steps(self.spark):
+                self.commit(batch)
+
         writer = (
             self.updates(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, _: self.commit(batch))
+            .foreachBatch(run_batch)
         )
         with _state_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -13,7 +13,7 @@ from graphdocs.operators.changes import apply_edits, edits, latest_edits
 from graphdocs.operators.documents import DocumentRules, Documents
 from graphdocs.operators.joins import skew_join
 from graphdocs.operators.schemas import definition_rows
-from graphdocs.operators.triples import resolve, subjects
+from graphdocs.operators.triples import about_subjects, resolve, subjects
 from graphdocs.sinks.store import FileStore
 from graphdocs.streaming.base import FeedJob
 from graphdocs.vocabulary import Vocabulary
@@ -63,8 +63,8 @@ class DocumentSync(GraphState):
         return latest_edits(resolve(feed))
 
     def commit(self, batch: DataFrame) -> None:
-        edited = subjects(self.states.upsert(batch))
-        exported = skew_join(resolve(self.graph), edited, "s", "semi")
+        edited = materialize(subjects(self.states.upsert(batch)))
+        exported = about_subjects(resolve(self.graph), edited)
         states = skew_join(self.states.read(), edited, "s", "semi")
         triples = materialize(apply_edits(exported, states).withColumn("copies", F.expr("1L")))
         rebuilt = Documents.of_bag(triples, self.rules).nested()

@@ -7,7 +7,9 @@ to join it.
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The tables written inside the innermost ``temporary_steps`` block, if there is one.
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -41,15 +46,32 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back. The table goes when the application ends."""
+    """Compute ``rows`` now and read them back. The table goes when the application ends, at the latest."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if temporary is None:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so that an endless job leaves no trail."""
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()

@@ -182,7 +182,8 @@ class OddDataset(random.Random):
             {"Subject": {"type": "literal", "value": "extra"}, "count": 3, "list": [{"type": "uri"}]},
         ]
         bound.update(self.choice(spoiled) if self.random() < 0.3 else {})
-        return dict(self.sample(list(bound.items()), len(bound))) if self.random() < 0.95 else self.choice([{}, None, 3])
+        shuffled = dict(self.sample(list(bound.items()), len(bound)))
+        return shuffled if self.random() < 0.95 else self.choice([{}, None, 3])
 
     def result_pages(self) -> list:
         responses = []
