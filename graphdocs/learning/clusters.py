@@ -4,6 +4,7 @@ This is k-means on sparse 0/1 vectors. It runs on weighted shapes, and its centr
 neither the number of subjects nor the size of the vocabulary has to fit one machine.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,13 +26,26 @@ class Clustering(NamedTuple):
     summary: DataFrame
 
 
+class _Cluster(NamedTuple):
+    """A cluster's subjects, their uses of predicates, and the squared length of their summed vectors."""
+
+    size: int
+    n_uses: int
+    square: float
+
+    @property
+    def cost(self) -> float:
+        return self.n_uses - self.square / self.size
+
+
 def cluster_untyped(
-    triples: DataFrame, vocabulary: Vocabulary, splits: int = 3, max_iterations: int = 20
+    triples: DataFrame, vocabulary: Vocabulary, splits: int = 3, max_iterations: int = 20, tolerance: float = 0.01
 ) -> Clustering:
     """Put the subjects without an rdf:type link into at most 2 ** ``splits`` clusters.
 
-    The first grouping is by the predicates that divide the subjects most evenly. No iteration can
-    raise its cost, and the result does not depend on a random seed.
+    The first grouping is by the predicates that divide the subjects most evenly. A cluster that is
+    empty takes over half of a costly one. No iteration can raise the cost, and they end when one
+    lowers it by less than the share ``tolerance``. The result does not depend on a random seed.
     """
     typed = subjects(triples.where(link_by(vocabulary.type)))
     untyped = skew_join(resolve(triples).select("s", "p"), typed, "s", "anti")
@@ -43,24 +57,14 @@ def cluster_untyped(
     bits = sum((F.when(F.col("p") == row.p, 2**bit).otherwise(0) for bit, row in enumerate(dividers)), F.lit(0))
     assigned = uses.groupBy("shape", "weight").agg(F.sum(bits).cast("int").alias("cluster_no"))
 
-    clusters, best_fit = range(2**splits), 0.0
+    numbers, last_cost = range(2**splits), math.inf
     for _ in range(max_iterations):
-        totals, measured = _cluster_totals(uses, assigned, clusters)
-        sizes = {k: measured[f"size{k}"] for k in clusters if measured[f"size{k}"]}
-        # The cost is a constant less this sum, so it has settled when the sum stops rising.
-        fit = sum((measured[f"square{k}"] or 0) / size for k, size in sizes.items())
-        if fit <= best_fit * (1 + 1e-4):
+        totals, clusters = _cluster_totals(uses, assigned, numbers)
+        cost = sum(cluster.cost for cluster in clusters.values())
+        if cost <= 0 or cost > last_cost * (1 - tolerance):
             break
-        best_fit = fit
-        distances = [
-            F.struct(
-                (measured[f"square{k}"] / size**2 - 2 * F.sum(f"n{k}") / size).alias("distance"),
-                F.lit(k).alias("cluster_no"),
-            )
-            for k, size in sizes.items()
-        ]
-        nearest = F.array_min(F.array(*distances))["cluster_no"].alias("cluster_no")
-        assigned = skew_join(uses, totals, "p").groupBy("shape", "weight").agg(nearest)
+        last_cost = cost
+        assigned = _reassign(uses, totals, clusters, vacant=[k for k in numbers if k not in clusters])
 
     return Clustering(
         skew_join(members, assigned, "shape").selectExpr(
@@ -70,16 +74,34 @@ def cluster_untyped(
     )
 
 
-def _cluster_totals(uses: DataFrame, assigned: DataFrame, clusters: range) -> tuple[DataFrame, dict]:
-    """How many subjects of each cluster have each predicate, and each cluster's size and square sum."""
+def _cluster_totals(uses: DataFrame, assigned: DataFrame, numbers: range) -> tuple[DataFrame, dict[int, _Cluster]]:
+    """How many subjects of each cluster have each predicate, and the clusters that have subjects."""
     # The rows of ``assigned`` have no predicate, and add up to the sizes of the clusters.
     rows = union_all([skew_join(uses, assigned.drop("weight"), "shape"), assigned])
-    totals = rows.groupBy("p").agg(*(F.expr(f"sum(if(cluster_no = {k}, weight, 0)) AS n{k}") for k in clusters))
-    return materialize_measured(
-        totals,
-        **{f"size{k}": F.expr(f"sum(if(p IS NULL, n{k}, 0))") for k in clusters},
-        **{f"square{k}": F.expr(f"sum(if(p IS NULL, 0, pow(n{k}, 2)))") for k in clusters},
+    totals, measured = materialize_measured(
+        rows.groupBy("p").agg(*(F.expr(f"sum(if(cluster_no = {k}, weight, 0)) AS n{k}") for k in numbers)),
+        **{f"size{k}": F.expr(f"sum(if(p IS NULL, n{k}, 0))") for k in numbers},
+        **{f"n_uses{k}": F.expr(f"sum(if(p IS NULL, 0, n{k}))") for k in numbers},
+        **{f"square{k}": F.expr(f"sum(if(p IS NULL, 0, pow(n{k}, 2)))") for k in numbers},
     )
+    clusters = {k: _Cluster(*(measured[f"{name}{k}"] for name in _Cluster._fields)) for k in numbers}
+    return totals, {k: cluster for k, cluster in clusters.items() if cluster.size}
+
+
+def _reassign(uses: DataFrame, totals: DataFrame, clusters: dict[int, _Cluster], vacant: list[int]) -> DataFrame:
+    """Move each shape to its nearest centre, and split the costliest clusters into the vacant ones."""
+    distances = [
+        f"struct({square / size**2}D - 2 * sum(n{k}) / {size} AS distance, {k} AS cluster_no)"
+        for k, (size, _, square) in clusters.items()
+    ]
+    nearest = cluster_no = F.expr(f"array_min(array({', '.join(distances)})).cluster_no")
+    if costliest := sorted(clusters, key=lambda k: -clusters[k].cost)[: len(vacant)]:
+        dividers = totals.where("p IS NOT NULL").selectExpr(
+            *(f"min(struct(abs(2 * n{k} - {clusters[k].size}), p)).p" for k in costliest)
+        )
+        for k, divider, new in zip(costliest, dividers.first(), vacant):
+            cluster_no = F.when((nearest == k) & F.some(F.col("p") == divider), new).otherwise(cluster_no)
+    return skew_join(uses, totals, "p").groupBy("shape", "weight").agg(cluster_no.alias("cluster_no"))
 
 
 def _summarize(uses: DataFrame, assigned: DataFrame, top: int = 5) -> DataFrame:

@@ -10,10 +10,15 @@ DEFAULT_SETTINGS = {
     # Joins on hub nodes rely on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # URIs compress so well that a megabyte of them is a lot of work, so small inputs are spread too.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression outweighs planning a short step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs come back to the same generated classes; the default keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and isolating them slows the compiling of every step.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
