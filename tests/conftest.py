@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from graphdocs.session import get_session
+from tests.odd_dataset import OddDataset
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +14,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Tests are many short queries, for which the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # No result may depend on the time zone, so it is one with daylight saving and a half-hour offset.
+        "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -34,6 +42,24 @@ def medium_data(datasets) -> str:
     return str(datasets / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(datasets) -> str:
+    return str(datasets / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return OddDataset(7).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(odd_data, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_data).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session properties for the length of one test."""
@@ -54,10 +80,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keeps small inputs in many partitions and joins them by shuffles, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,18 @@ from graphdocs.jobs.dataset import VOCABULARY
 from graphdocs.jobs.sql import definition
 from graphdocs.model import EXPORT_SCHEMA
 from graphdocs.operators.triples import normalize
+from graphdocs.sinks.editions import current_path
 from graphdocs.workspace import small_table
 
 TYPE, LABEL, SAME_AS, XSD = VOCABULARY.type, VOCABULARY.label, VOCABULARY.same_as, VOCABULARY.xsd
 
+# Keeps small inputs in several partitions and joins them by shuffles, as large ones would be.
+LIKE_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _kind(node: str) -> str:
     return "bnode" if node.startswith("_:") else "uri"
@@ -66,6 +75,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_order)
 
 
+def published(spark, folder: Path) -> DataFrame:
+    return spark.read.parquet(current_path(spark, str(folder)))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of the folder as a view."""
     connection = duckdb.connect()
@@ -74,9 +87,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> None:
+def select(data_dir: str, view: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the tables and one ``view`` of the SQL definitions."""
+    return connect(data_dir).sql(f"WITH {view} AS ({definition(view)}) {statement}").fetchall()
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and give the plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def assert_matches_definition(actual: pa.Table, job: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the job's SQL definition."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(definition(job)).to_arrow_table()
+    expected = connect(data_dir).sql(definition(job)).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = (sorted(zip(*table.to_pydict().values()), key=_order) for table in (actual, expected))
     for actual_row, expected_row in zip(actual_rows, expected_rows):
