@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+import yaml
 from pyspark.sql import DataFrame
 
 from graphdocs import jobs
@@ -16,6 +17,7 @@ from graphdocs.plans.build import run_build
 from graphdocs.plans.spec import load_spec
 from graphdocs.session import get_session
 from graphdocs.sinks.editions import publish_table
+from graphdocs.sinks.store import DocumentTooLarge
 from graphdocs.sources.paged import HarvestError
 
 # Modules of the jobs package that support the jobs and hold none.
@@ -33,6 +35,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _setting(text: str) -> tuple[str, str | list | dict]:
+    """Read ``name=value``. A value in brackets or braces is a YAML list or mapping of texts."""
+    name, value = text.split("=", 1)
+    return name, yaml.load(value, yaml.BaseLoader) if value.startswith(("[", "{")) else value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="graphdocs", description="Build entity documents from RDF graphs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -48,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="JOB", help="see the list command")
     run.add_argument("data_dir", help="folder that holds the dataset's tables")
     run.add_argument("--output-dir", help="where to publish the result; without it, some rows are shown")
+    run.add_argument(
+        "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a further parameter of the job"
+    )
     run.set_defaults(action=_run)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(action=_list)
@@ -67,8 +78,11 @@ def _build(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output_dir} if writes else {}
+    accepted, options = list(inspect.signature(job).parameters)[2:], dict(arguments.set)
+    if unknown := options.keys() - accepted:
+        raise ConfigError(f"{arguments.job} has no parameter {min(unknown)}; it has {', '.join(accepted) or 'none'}")
+    if "output_dir" in accepted:
+        options.setdefault("output_dir", arguments.output_dir)
     result = job(get_session(arguments.job), arguments.data_dir, **options)
     if arguments.output_dir:
         publish_table(result, f"{arguments.output_dir}/result")
@@ -87,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("graphdocs").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (ConfigError, HarvestError) as error:
+    except (ConfigError, DocumentTooLarge, HarvestError) as error:
         print(f"graphdocs: {error}", file=sys.stderr)
         return 1
     return 0

@@ -85,5 +85,7 @@ def predicate_contains(patterns: Iterable[str | None] | Column | None) -> Column
     if isinstance(patterns, Column):
         found = F.exists(patterns, lambda pattern: predicate.contains(F.lower(pattern)))
         return F.coalesce(found, F.lit(False))
+    if isinstance(patterns, str):
+        raise TypeError(f"Expected a list of patterns, not the single text {patterns!r}")
     tests = [predicate.contains(text.lower()) for text in patterns or () if text is not None]
     return reduce(or_, tests, F.lit(False))

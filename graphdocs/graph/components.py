@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(leaders)
         edges, n_edges = materialize_counted(_contract(edges, leaders))
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        labels = _follow(leaders, labels)
+    # Finished components drop out, so the later steps are small and are chained among themselves first.
+    first, *later = steps
+    labels = _follow(first, reduce(_follow, later)) if later else first
     return materialize(labels.toDF("node", "component"))
 
 

@@ -12,9 +12,6 @@ from graphdocs.operators.grouping import aggregate_by, with_group_totals
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.workspace import materialize, materialize_counted
 
-# A search merges its levels into one table when it has this many.
-_LEVELS_BEFORE_MERGE = 12
-
 # A search that is still going after this many steps is following long chains.
 _STEPS_BEFORE_STRIDING = 8
 
@@ -74,14 +71,12 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     reach, n_arrived = 1, None
     while n_arrived != 0:
         onward = chains.selectExpr("src AS root", "root AS next", "depth AS rest", "at_root AS arrives")
-        jumped = skew_join(chains, onward, "root", "left").selectExpr(
-            "src",
-            "dst",
-            "coalesce(next, root) AS root",
-            "depth + coalesce(rest, 0) AS depth",
-            "coalesce(arrives, true) AS at_root",
+        jumped = skew_join(chains.where("NOT at_root"), onward, "root").selectExpr(
+            "src", "dst", "next AS root", "depth + rest AS depth", "arrives AS at_root"
+        )
+        chains, n_arrived = materialize_counted(
+            union_all([chains.where("at_root"), jumped]), where=F.expr(f"at_root AND depth > {reach}")
         )
-        chains, n_arrived = materialize_counted(jumped, where=F.expr(f"at_root AND depth > {reach}"))
         reach *= 2
 
     ends = chains.selectExpr("src", "dst", "if(at_root, root, NULL) AS root", "if(at_root, int(depth), NULL) AS depth")
@@ -106,29 +101,26 @@ def _breadth_first(edges: DataFrame, origins: DataFrame, visits: Sequence[str])
     """
     paths, n_edges = materialize_counted(_direct_paths(edges))
     start = origins.toDF("origin").distinct().selectExpr("origin AS node", "origin", "0 AS hops")
-    level, n_farthest = materialize_counted(start)
-    levels, hops, stride = [level], 0, 1
+    reached, n_farthest = materialize_counted(start)
+    hops, stride = 0, 1
     steps, next_doubling = 0, _STEPS_BEFORE_STRIDING
     while n_farthest:
-        visited = union_all(levels).select(*visits)
         if steps >= next_doubling:
             if "origin" not in visits:
-                paths = materialize(skew_join(paths, visited.toDF("dst"), "dst", "anti"))
+                paths = materialize(skew_join(paths, reached.selectExpr("node AS dst"), "dst", "anti"))
             if _doubling_cost(paths, stride) <= max(n_edges, _AFFORDABLE_ROWS):
                 paths, stride = materialize(_doubled(paths, stride)), 2 * stride
             else:
                 next_doubling = 2 * steps
 
-        frontier = level.where(f"hops = {hops}").withColumnRenamed("node", "src")
+        frontier = reached.where(f"hops = {hops}").withColumnRenamed("node", "src")
         arrivals = skew_join(paths, frontier, "src").selectExpr("dst AS node", "origin", "hops + distance AS hops")
-        first = aggregate_by(arrivals, visits, F.expr("min(struct(hops, origin)) AS first"))
-        new = skew_join(first.select("node", "first.origin", "first.hops"), visited, visits, "anti")
+        first = aggregate_by(union_all([reached, arrivals]), visits, F.expr("min(struct(hops, origin)) AS first"))
         steps, hops = steps + 1, hops + stride
-        level, n_farthest = materialize_counted(new, where=F.expr(f"hops = {hops}"))
-        levels.append(level)
-        if len(levels) >= _LEVELS_BEFORE_MERGE:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+        reached, n_farthest = materialize_counted(
+            first.select("node", "first.origin", "first.hops"), where=F.expr(f"hops = {hops}")
+        )
+    return reached
 
 
 def estimate_reach(edges: DataFrame, origins: DataFrame, max_hops: int, precision: int = 12) -> DataFrame:

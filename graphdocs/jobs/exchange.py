@@ -1,6 +1,9 @@
 """Getting triples and documents into and out of other formats."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import (
     COMPANY_SPEC,
@@ -39,11 +42,16 @@ def dump_export(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return read_text(spark, write_dump(linked_graph(spark, data_dir), folder, VOCABULARY))
 
 
-def triplify_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Map the trade tables to ``triples``, as ``specs/trade_mapping.yaml`` describes."""
+def triplify_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping_file: str | PathLike = SPECS / "trade_mapping.yaml",
+) -> DataFrame:
+    """Map ordinary tables to ``triples``, as a YAML file describes; by default, the trade tables."""
     triples = union_all(
         triplify(spark.read.parquet(table_path(data_dir, mapping.table)), mapping)
-        for mapping in load_mappings(SPECS / "trade_mapping.yaml")
+        for mapping in load_mappings(mapping_file)
     )
     return publish_table(triples, f"{output_folder(spark, output_dir)}/triples")
 
@@ -55,8 +63,7 @@ def export_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return (
         flatten(read_bulk_files(spark, folder), "file_name")
         .groupBy(*FEATURE, "doc_type", "file_name")
-        .sum("copies")
-        .withColumnRenamed("sum(copies)", "copies")
+        .agg(F.sum("copies").alias("copies"))
         .select("doc_uri", "doc_type", "feature_key", "feature_value", "copies", "file_name")
     )
 

@@ -1,5 +1,7 @@
 """Selecting, cleaning and enriching triples: the steps of a build up to the pool, one by one."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdocs.jobs.dataset import (
@@ -18,9 +20,13 @@ from graphdocs.operators.patterns import GraphPattern, match, match_triples
 from graphdocs.operators.triples import resolve, split_objects, without_predicates
 from graphdocs.sources.tables import locate, read_graph
 
-SEATED_WHERE_CHIEF_WAS_BORN = GraphPattern.from_text(
-    "?company dir:chief ?person . ?person dir:birthPlace ?place . ?company dir:headquarters ?place",
-    prefixes={"dir": DIRECT},
+SEATED_WHERE_CHIEF_WAS_BORN = (
+    "?company dir:chief ?person . ?person dir:birthPlace ?place . ?company dir:headquarters ?place"
+)
+
+COMPANY_HOOKS = (
+    enrichment.inverse_links(f"{DIRECT}parent", f"{DIRECT}subsidiary"),
+    enrichment.linked_labels([DIRECT + name for name in ("country", "headquarters", "subsidiary")], "en", VOCABULARY),
 )
 
 
@@ -34,9 +40,11 @@ def resolve_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_objects(main_graph(spark, data_dir).drop("s_kind"))
 
 
-def exclude_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the rows of the main graph whose predicate the company spec excludes."""
-    return without_predicates(table(spark, data_dir, "entity_triples"), STATEMENT_PATTERNS).drop("s_kind")
+def exclude_predicates(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] | None = STATEMENT_PATTERNS
+) -> DataFrame:
+    """Drop the rows of the main graph whose predicate contains one of ``patterns``, in any case."""
+    return without_predicates(table(spark, data_dir, "entity_triples"), patterns).drop("s_kind")
 
 
 def class_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +68,14 @@ def sameas_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_cycle_join(
-    spark: SparkSession, data_dir: str, pattern: GraphPattern = SEATED_WHERE_CHIEF_WAS_BORN
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = SEATED_WHERE_CHIEF_WAS_BORN,
+    prefixes: Mapping[str, str] = COMPANY_SPEC.source("members").prefixes,
+    select: Sequence[str] = ("company", "person", "place", "place.kind"),
 ) -> DataFrame:
-    """Match a cyclic pattern over company, person and place: seats at the chief's birthplace."""
-    return match(main_graph(spark, data_dir), pattern, ["company", "person", "place", "place.kind"]).drop("copies")
+    """Match a graph pattern that may form a cycle; by default, companies seated at their chief's birthplace."""
+    return match(main_graph(spark, data_dir), GraphPattern.from_text(pattern, prefixes), select).drop("copies")
 
 
 def pattern_value_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +95,6 @@ def enrichment_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrichment_gain(enrichment.unite(entities, enrichments))
 
 
-def enrichment_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add subsidiary links, then the English labels of linked entities, and return what is new."""
-    labelled = [f"{DIRECT}{name}" for name in ("country", "headquarters", "subsidiary")]
-    hooks = [
-        enrichment.inverse_links(f"{DIRECT}parent", f"{DIRECT}subsidiary"),
-        enrichment.linked_labels(labelled, "en", VOCABULARY),
-    ]
+def enrichment_hooks(spark: SparkSession, data_dir: str, hooks: Sequence[enrichment.Hook] = COMPANY_HOOKS) -> DataFrame:
+    """Run hooks in order and return what is new; by default, subsidiary links and then linked labels."""
     return enrichment.added_by_hooks(resolve(main_graph(spark, data_dir)), hooks)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import COMPANY_SPEC, RULES, VOCABULARY, main_graph, output_folder, table
 from graphdocs.operators.changes import apply_edits, editor_records, latest_edits, validity_periods
-from graphdocs.operators.documents import Documents, diff_values, flatten
-from graphdocs.operators.joins import skew_join
+from graphdocs.operators.documents import Documents, diff_values
 from graphdocs.operators.schemas import infer_schemas
-from graphdocs.operators.triples import normalize, resolve, subjects
+from graphdocs.operators.triples import normalize
 from graphdocs.plans import upkeep
 from graphdocs.plans.build import open_store
 from graphdocs.sinks.editions import publish_table
@@ -43,9 +42,7 @@ def upsert_schemas(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def document_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show value by value what an upsert would change in the documents that are already stored."""
-    stored = table(spark, data_dir, "stored_documents")
-    graph = skew_join(resolve(main_graph(spark, data_dir)), stored.selectExpr("doc_uri AS s"), "s", "semi")
-    return diff_values(flatten(stored), Documents.of_graph(graph, RULES).values(), subjects(graph, "doc_uri"))
+    return diff_values(table(spark, data_dir, "stored_documents"), main_graph(spark, data_dir), RULES)
 
 
 def purge_stale_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,14 +7,14 @@ neither the number of subjects nor the size of the vocabulary has to fit one mac
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import link_by
 from graphdocs.learning.shapes import shape_predicates, with_shapes
 from graphdocs.operators.grouping import best_per_group
-from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.triples import resolve, subjects
+from graphdocs.operators.joins import skew_join
+from graphdocs.operators.triples import resolve
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize_counted, materialize_measured
 
@@ -47,37 +47,39 @@ def cluster_untyped(
     empty takes over half of a costly one. No iteration can raise the cost, and they end when one
     lowers it by less than the share ``tolerance``. The result does not depend on a random seed.
     """
-    typed = subjects(triples.where(link_by(vocabulary.type)))
-    untyped = skew_join(resolve(triples).select("s", "p"), typed, "s", "anti")
-    members, n_members = materialize_counted(with_shapes(untyped, F.col("p")))
+    subjects = with_shapes(resolve(triples), F.col("p"), F.some(link_by(vocabulary.type)).alias("is_typed"))
+    members, n_members = materialize_counted(subjects.where("NOT is_typed"))
     uses = shape_predicates(members)
 
     unevenness = F.abs(2 * F.sum("weight") - n_members).alias("unevenness")
     dividers = uses.groupBy("p").agg(unevenness).orderBy("unevenness", "p").head(splits)
     bits = sum((F.when(F.col("p") == row.p, 2**bit).otherwise(0) for bit, row in enumerate(dividers)), F.lit(0))
-    assigned = uses.groupBy("shape", "weight").agg(F.sum(bits).cast("int").alias("cluster_no"))
+    numbers, assigned = range(2**splits), _assign(uses, F.sum(bits).cast("int"))
+    totals, clusters = _cluster_totals(assigned, numbers)
 
-    numbers, last_cost = range(2**splits), math.inf
+    last_cost = math.inf
     for _ in range(max_iterations):
-        totals, clusters = _cluster_totals(uses, assigned, numbers)
         cost = sum(cluster.cost for cluster in clusters.values())
         if cost <= 0 or cost > last_cost * (1 - tolerance):
             break
         last_cost = cost
         assigned = _reassign(uses, totals, clusters, vacant=[k for k in numbers if k not in clusters])
+        totals, clusters = _cluster_totals(assigned, numbers)
+
+    sized = members.selectExpr("s", "shape", "bigint(size(predicates)) AS n_predicates")
+    placed = skew_join(sized, assigned, "shape").select("s", "n_predicates", "cluster_no")
+    return Clustering(placed, _summarize(totals, numbers))
 
-    return Clustering(
-        skew_join(members, assigned, "shape").selectExpr(
-            "s", "bigint(size(predicates)) AS n_predicates", "cluster_no"
-        ),
-        _summarize(uses, assigned),
-    )
 
+def _assign(uses: DataFrame, cluster_no: Column) -> DataFrame:
+    """Each shape with its ``predicates``, and the cluster that an aggregate over them chooses."""
+    return uses.groupBy("shape", "weight").agg(cluster_no.alias("cluster_no"), F.collect_list("p").alias("predicates"))
 
-def _cluster_totals(uses: DataFrame, assigned: DataFrame, numbers: range) -> tuple[DataFrame, dict[int, _Cluster]]:
+
+def _cluster_totals(assigned: DataFrame, numbers: range) -> tuple[DataFrame, dict[int, _Cluster]]:
     """How many subjects of each cluster have each predicate, and the clusters that have subjects."""
-    # The rows of ``assigned`` have no predicate, and add up to the sizes of the clusters.
-    rows = union_all([skew_join(uses, assigned.drop("weight"), "shape"), assigned])
+    # Every shape also gets a null predicate, whose totals are the sizes of the clusters.
+    rows = assigned.selectExpr("cluster_no", "weight", "explode(array_append(predicates, NULL)) AS p")
     totals, measured = materialize_measured(
         rows.groupBy("p").agg(*(F.expr(f"sum(if(cluster_no = {k}, weight, 0)) AS n{k}") for k in numbers)),
         **{f"size{k}": F.expr(f"sum(if(p IS NULL, n{k}, 0))") for k in numbers},
@@ -101,15 +103,16 @@ def _reassign(uses: DataFrame, totals: DataFrame, clusters: dict[int, _Cluster],
         )
         for k, divider, new in zip(costliest, dividers.first(), vacant):
             cluster_no = F.when((nearest == k) & F.some(F.col("p") == divider), new).otherwise(cluster_no)
-    return skew_join(uses, totals, "p").groupBy("shape", "weight").agg(cluster_no.alias("cluster_no"))
+    return _assign(skew_join(uses, totals, "p"), cluster_no)
 
 
-def _summarize(uses: DataFrame, assigned: DataFrame, top: int = 5) -> DataFrame:
-    placed = skew_join(uses, assigned.drop("weight"), "shape")
-    counts = placed.groupBy("cluster_no", "p").agg(F.sum("weight").alias("n"))
-    commonest = (
-        best_per_group(counts, ["cluster_no"], [F.desc("n"), "p"], top)
+def _summarize(totals: DataFrame, numbers: range, top: int = 5) -> DataFrame:
+    counts = totals.select("p", F.posexplode(F.array(*(f"n{k}" for k in numbers))).alias("cluster_no", "n"))
+    return (
+        best_per_group(counts.where("n > 0"), ["cluster_no"], [F.desc("n"), "p"], top + 1)
         .groupBy("cluster_no")
-        .agg(F.expr("sort_array(collect_list(struct(hit_rank, p))).p AS commonest"))
+        .agg(
+            F.max("n").alias("size"),
+            F.expr("array_compact(sort_array(collect_list(struct(hit_rank, p))).p) AS commonest"),
+        )
     )
-    return assigned.groupBy("cluster_no").agg(F.sum("weight").alias("size")).join(commonest, "cluster_no")

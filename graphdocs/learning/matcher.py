@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.functions.terms import link_by, value_of
+from graphdocs.functions.terms import is_value, link_by, value_of
 from graphdocs.functions.text import letters_and_numbers, tokens, trigrams
 from graphdocs.operators.joins import common_items, skew_join, union_all
 from graphdocs.vocabulary import Vocabulary
@@ -22,15 +22,15 @@ FIELDS = ("name", "spelling", "year", "code", "amount", "country")
 _PAIR = ["linked_uri", "entity_uri"]
 
 
-def _items(text: Column) -> dict[str, Column]:
-    """For each field that is read from literals, the items that a literal's text yields."""
-    return {
-        "name": F.array(F.concat_ws(" ", F.sort_array(tokens(text)))),
-        "spelling": trigrams(letters_and_numbers(text)),
-        "year": F.array(F.regexp_extract(text, r"^\s*\+?([0-9]{4})", 1)),
-        "code": F.array(letters_and_numbers(text)),
-        "amount": F.array(text.try_cast("double").cast("string")),
-    }
+def _items(field: Column, text: Column) -> Column:
+    """The items that a literal's text yields for a field."""
+    return (
+        F.when(field == "name", F.array(F.concat_ws(" ", F.sort_array(tokens(text)))))
+        .when(field == "spelling", trigrams(letters_and_numbers(text)))
+        .when(field == "year", F.array(F.regexp_extract(text, r"^\s*\+?([0-9]{4})", 1)))
+        .when(field == "code", F.array(letters_and_numbers(text)))
+        .when(field == "amount", F.array(text.try_cast("double").cast("string")))
+    )
 
 
 def gather_evidence(
@@ -41,15 +41,17 @@ def gather_evidence(
     Graphs have their own URIs for countries, so a country is known by its labels.
     """
     used = F.col("p").isin(*sorted({p for of_field in predicates.values() for p in of_field}))
-    own = materialize(skew_join(graph.where(used), wanted.toDF("s").distinct(), "s", "semi"))
-    from_literals = [
-        own.where(value_of(*predicates[field])).select("s", F.lit(field).alias("field"), F.explode(items).alias("item"))
-        for field, items in _items(F.col("o")).items()
-    ]
+    fields = F.array(*(F.when(F.col("p").isin(*of_field), field) for field, of_field in predicates.items()))
+    own = skew_join(graph.where(used), wanted.toDF("s").distinct(), "s", "semi")
+    from_literals = (
+        own.where(is_value())
+        .select("s", "o", F.explode(fields).alias("field"))
+        .select("s", "field", F.explode(_items(F.col("field"), F.col("o"))).alias("item"))
+    )
     countries = own.where(link_by(*predicates["country"])).selectExpr("s", "o AS country").distinct()
     names = graph.where(value_of(vocabulary.label)).selectExpr("s AS country", "lower(o) AS item")
     from_links = skew_join(countries, names, "country").selectExpr("s", "'country' AS field", "item")
-    return materialize(union_all([*from_literals, from_links]).where("item <> ''").distinct())
+    return materialize(union_all([from_literals, from_links]).where("item <> ''").distinct())
 
 
 def pair_features(pairs: DataFrame, linked: DataFrame, main: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from graphdocs.functions.terms import is_value
 from graphdocs.model import UNTYPED
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.records import PART_BYTES, SubjectSizes, gather_runs
-from graphdocs.operators.triples import distinct_triples, resolve, with_type_name
+from graphdocs.operators.triples import distinct_triples, resolve, subjects, with_type_name
 from graphdocs.vocabulary import Vocabulary
 
 FEATURE = ("doc_uri", "feature_key", "feature_value")
@@ -74,10 +74,14 @@ class Documents:
             "s AS doc_uri", "type_name AS doc_type", "feature_key", "feature_value", "copies"
         )
 
-    def nested(self) -> DataFrame:
-        """Documents as the store holds them, with keys and values in sorted order."""
+    def measure(self, *extras: Column) -> SubjectSizes:
+        """Size up the documents. ``extras`` are further aggregates over each subject's triples."""
         rules = self.rules
-        sizes = SubjectSizes(self.resolved, rules.is_feature(), rules.vocabulary, rules.part_bytes)
+        return SubjectSizes(self.resolved, rules.is_feature(), rules.vocabulary, rules.part_bytes, *extras)
+
+    def nested(self, sizes: SubjectSizes | None = None) -> DataFrame:
+        """Documents as the store holds them, with keys and values in sorted order."""
+        sizes = sizes or self.measure()
         entries = (
             sizes.in_parts(self._keyed_values(), ["feature_key", "feature_value"])
             .groupBy("s", "part", "subject_type", "feature_key", "feature_value")
@@ -156,19 +160,21 @@ def largest_documents(rows: DataFrame, top: int) -> DataFrame:
     return largest.select("doc_uri", size_rank, *largest.columns[1:])
 
 
-def diff_values(stored: DataFrame, fresh: DataFrame, doc_uris: DataFrame) -> DataFrame:
-    """The values of the documents in ``doc_uris`` whose number of copies differs."""
+def diff_values(stored: DataFrame, triples: DataFrame, rules: DocumentRules) -> DataFrame:
+    """The values whose number of copies differs, in the documents that are both stored and in a graph."""
+    old = flatten(skew_join(stored, subjects(resolve(triples), "doc_uri"), "doc_uri", "semi")).where("copies > 0")
+    fresh = Documents.of_graph(skew_join(triples, stored.selectExpr("doc_uri AS s"), "s", "semi"), rules).values()
     difference = (
         F.when(F.col("stored_copies") == 0, "added")
         .when(F.col("fresh_copies") == 0, "removed")
         .otherwise("recounted")
     )
     sides = [
-        stored.selectExpr(*FEATURE, "copies AS stored_copies", "0L AS fresh_copies"),
+        old.selectExpr(*FEATURE, "copies AS stored_copies", "0L AS fresh_copies"),
         fresh.selectExpr(*FEATURE, "0L AS stored_copies", "copies AS fresh_copies"),
     ]
     return (
-        skew_join(union_all(sides).where("feature_key IS NOT NULL"), doc_uris, "doc_uri", "semi")
+        union_all(sides)
         .groupBy(*FEATURE)
         .agg(*(F.sum(side).alias(side) for side in ("stored_copies", "fresh_copies")))
         .where("stored_copies <> fresh_copies")

@@ -62,7 +62,8 @@ def added_by_hooks(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
         else:
             graph = candidates = _run_hook(hook, graph)
     candidates = materialize(candidates)
-    return new_triples(candidates, skew_join(triples, candidates.select("p").distinct(), "p", "semi"))
+    predicates = materialize(candidates.select("p").distinct())
+    return new_triples(candidates, skew_join(triples, predicates, "p", "semi"))
 
 
 def enrich_bag(bag: DataFrame, hooks: Iterable[Hook]) -> DataFrame:

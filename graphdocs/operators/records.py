@@ -26,18 +26,19 @@ _BROADCAST_SUBJECTS = 50_000
 
 
 class SubjectSizes:
-    """The ``subject_type`` and ``n_parts`` of every subject, measured in one pass.
+    """The ``subject_type`` and ``n_parts`` of every subject, and any ``extras``, measured in one pass.
 
     Only the triples that satisfy ``nested`` take up room. A subject without any has no parts.
     """
 
-    def __init__(self, triples: DataFrame, nested: Column, vocabulary: Vocabulary, part_bytes: int):
+    def __init__(self, triples: DataFrame, nested: Column, vocabulary: Vocabulary, part_bytes: int, *extras: Column):
         size = F.when(nested, F.expr(f"octet_length(p) + octet_length(o) + {_ENTRY_BYTES}")).otherwise(0)
         sizes = aggregate_by(
             triples,
             ["s"],
             smallest_type(vocabulary).alias("subject_type"),
             F.ceil(F.sum(size) / part_bytes).alias("n_parts"),
+            *extras,
         )
         self.table, self._n_split = materialize_counted(sizes, where=F.col("n_parts") > 1)
 

@@ -4,7 +4,7 @@ Schemas are stored nested (``model.TYPE_SCHEMA``) and analysed as *definition ro
 ``feature_key`` and ``datatype``. A type without definitions has one row with a null key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.functions.keys import feature_key
@@ -33,33 +33,46 @@ def property_types(triples: DataFrame, rules: DocumentRules) -> DataFrame:
     return typed.select("s", "p", "subject_type", "datatype")
 
 
+def own_definitions(rules: DocumentRules) -> Column:
+    """The distinct predicates and datatypes of a subject's features, as an aggregate over its triples."""
+    return F.collect_set(F.when(rules.is_feature(), F.struct("p", "o_datatype"))).alias("own_definitions")
+
+
 def infer_schemas(triples: DataFrame, rules: DocumentRules) -> DataFrame:
-    """One nested schema per type. Where datatypes disagree, the smallest is taken.
+    """The schemas of a graph's types. A subject is reduced to its definitions before the shuffle."""
+    subject_type = smallest_type(rules.vocabulary).alias("subject_type")
+    return merge_definitions(aggregate_by(resolve(triples), ["s"], subject_type, own_definitions(rules)))
+
 
-    A schema holds one entry per key, so its size follows the vocabulary, not the data.
+def merge_definitions(defined: DataFrame) -> DataFrame:
+    """One nested schema per type, from each subject's ``subject_type`` and ``own_definitions``.
+
+    Where datatypes disagree, the smallest is taken. A schema holds one entry per key, so its size
+    follows the vocabulary, not the data.
     """
-    uses = resolve(triples).select("s", F.when(rules.is_feature(), F.col("p")).alias("p"), "o_datatype")
-    definition = F.when(F.isnotnull("feature_key"), F.struct("feature_key", "datatype"))
-    return (
-        with_type_name(uses, triples, rules.vocabulary)
-        .select("type_name", "p", "o_datatype")
+    definition = F.struct(feature_key(F.col("p")).alias("feature_key"), F.col("o_datatype").alias("datatype"))
+    return _tidied(
+        defined.selectExpr(f"coalesce(subject_type, '{UNTYPED}') AS type_name", "inline_outer(own_definitions)")
         .distinct()
-        .groupBy("type_name", feature_key(F.col("p")).alias("feature_key"))
-        .agg(F.min("o_datatype").alias("datatype"))
         .groupBy("type_name")
-        .agg(F.sort_array(F.collect_list(definition)).alias("definitions"))
+        .agg(F.collect_list(definition).alias("definitions"))
     )
 
 
-def definition_rows(schemas: DataFrame) -> DataFrame:
-    """Flatten schemas. Entries with a null field say nothing; a key has its smallest datatype."""
+def _tidied(schemas: DataFrame) -> DataFrame:
+    """Drop the entries with a null field, which say nothing, and give each key its smallest datatype."""
     complete = "filter(definitions, d -> d.feature_key IS NOT NULL AND d.datatype IS NOT NULL)"
     first_of_key = "filter(entries, (d, i) -> NOT d.feature_key <=> get(entries, i - 1).feature_key)"
     return schemas.selectExpr("type_name", f"sort_array({complete}) AS entries").selectExpr(
-        "type_name", f"inline_outer({first_of_key})"
+        "type_name", f"{first_of_key} AS definitions"
     )
 
 
+def definition_rows(schemas: DataFrame) -> DataFrame:
+    """Flatten schemas, which may be as untidy as older runs left them."""
+    return _tidied(schemas).select("type_name", F.inline_outer("definitions"))
+
+
 def compare_schemas(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The definitions that were ``added``, ``removed`` or ``retyped`` between two sets of schemas."""
     sides = union_all(

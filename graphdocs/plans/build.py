@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators.documents import Documents
 from graphdocs.operators.enrichment import Hook, enrich_bag
-from graphdocs.operators.schemas import infer_schemas
+from graphdocs.operators.schemas import merge_definitions, own_definitions
 from graphdocs.plans.harvest import POOL_SCHEMA, harvest
 from graphdocs.plans.spec import SOURCE_GROUPS, JobSpec, StoreSpec, load_spec
 from graphdocs.sinks.editions import Edition, list_editions, next_edition, save_edition
@@ -78,9 +78,11 @@ def run_build(
     if hooks:
         pool = materialize(enrich_bag(pool, hooks))
 
-    store.upsert_schemas(infer_schemas(pool, spec.rules))
+    documents = Documents.of_bag(pool, spec.rules)
+    sizes = documents.measure(own_definitions(spec.rules))
+    store.upsert_schemas(merge_definitions(sizes.table))
     if not stop_after_schemas:
-        store.upsert_documents(Documents.of_bag(pool, spec.rules).nested())
+        store.upsert_documents(documents.nested(sizes))
         file_system, marker = hadoop_path(spark, f"{edition.path}/{_STORED_MARKER}")
         file_system.createNewFile(marker)
     return BuildReport(store, pool, counts, resumed)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.model import DOCUMENT_SCHEMA, TYPE_SCHEMA
+from graphdocs.operators.documents import flatten
 from graphdocs.operators.joins import union_all
 from graphdocs.sinks.keyed_table import KeyedTable
+from graphdocs.workspace import materialize
 
 # Options of the Elasticsearch connector that also name things in a store on files.
 RESOURCE_OPTION = "es.resource"
@@ -16,6 +18,13 @@ ID_FIELD_OPTION = "es.mapping.id"
 DEFAULT_RESOURCE = "kg/subjects"
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 
+# The most text that is put together as a single document for an index.
+MAX_INDEX_DOCUMENT_BYTES = 2**30
+
+
+class DocumentTooLarge(RuntimeError):
+    """A document fits a store on files, which keeps it in parts, but not a search index."""
+
 
 def document_resource(options: Mapping[str, str]) -> str:
     """The ``index/type`` that documents are written to."""
@@ -67,7 +76,7 @@ class ConnectorStore:
         self._write(rows, {RESOURCE_OPTION: schema_resource(self.options), ID_FIELD_OPTION: "name"})
 
     def upsert_documents(self, documents: DataFrame) -> None:
-        self._write(index_documents(documents), {})
+        self._write(index_documents(materialize(documents)), {})
 
     def _write(self, rows: DataFrame, overrides: Mapping[str, str]) -> None:
         rows.write.format(self.connector).options(**{**self.options, **overrides}).mode("append").save()
@@ -92,12 +101,16 @@ _FEATURE_MAP = """
 """
 
 
-def index_documents(documents: DataFrame) -> DataFrame:
+def index_documents(documents: DataFrame, max_bytes: int = MAX_INDEX_DOCUMENT_BYTES) -> DataFrame:
     """Documents as a search index takes them: ``id``, ``type`` and a map of string ``features``.
 
-    An index has no parts, so split documents are put together here; no others are shuffled. Check
-    ``largest_documents`` against the index's size limit first.
+    An index has neither parts nor copies, so split documents are put together here; no others are
+    shuffled. Sizes are checked first, and one above ``max_bytes`` raises ``DocumentTooLarge``.
     """
+    # Each value also takes two quotes and a comma.
+    n_bytes = F.expr("sum(double(copies) * (octet_length(feature_value) + 3)) AS n_bytes")
+    if found := flatten(documents).groupBy("doc_uri").agg(n_bytes).where(F.col("n_bytes") > max_bytes).head():
+        raise DocumentTooLarge(f"{found.doc_uri} has {found.n_bytes:.0f} bytes, and an index takes {max_bytes}")
     joined = (
         documents.where("part IS NOT NULL")
         .groupBy("doc_uri", "doc_type")

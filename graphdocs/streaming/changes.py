@@ -65,7 +65,7 @@ class DocumentSync(GraphState):
     def commit(self, batch: DataFrame) -> None:
         edited = materialize(subjects(self.states.upsert(batch)))
         exported = about_subjects(resolve(self.graph), edited)
-        states = skew_join(self.states.read(), edited, "s", "semi")
+        states = about_subjects(self.states.read(), edited)
         triples = materialize(apply_edits(exported, states).withColumn("copies", F.expr("1L")))
         rebuilt = Documents.of_bag(triples, self.rules).nested()
         self.store.documents.upsert(rebuilt, delete=edited.toDF("doc_uri"))

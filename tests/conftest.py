@@ -6,13 +6,17 @@ import pytest
 
 from graphdocs.session import get_session
 from tests.odd_dataset import OddDataset
-from tests.support import LIKE_A_CLUSTER
+from tests.support import INTERPRETED, LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **INTERPRETED,
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",

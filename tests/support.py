@@ -17,6 +17,9 @@ from graphdocs.workspace import small_table
 
 TYPE, LABEL, SAME_AS, XSD = VOCABULARY.type, VOCABULARY.label, VOCABULARY.same_as, VOCABULARY.xsd
 
+# For a handful of rows, generating code takes longer than interpreting the plan.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 # Keeps small inputs in several partitions and joins them by shuffles, as large ones would be.
 LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "3",

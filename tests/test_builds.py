@@ -21,7 +21,7 @@ from graphdocs.sources.endpoints import EndpointClient
 from graphdocs.sources.paged import HarvestError
 from graphdocs.vocabulary import Vocabulary
 from tests.endpoint import FakeEndpoint
-from tests.support import link, literal, raw_graph, rows, solution
+from tests.support import link, literal, published, raw_graph, rows, solution
 
 W3C = Vocabulary()
 TRIPLES = [
@@ -122,6 +122,14 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_data, tmp_path, capsy
     assert {path.name for path in tmp_path.iterdir()} == {"rejected_sources", "result"}
 
 
+def test_the_command_line_passes_settings_on(spark, small_data, tmp_path, capsys):
+    command = ["run", "exclude_predicates", small_data, "--output-dir", str(tmp_path), "--set"]
+    assert main([*command, "patterns=[x, '']"]) == 0
+    assert published(spark, tmp_path / "result").isEmpty()
+    assert main([*command, "pattern=x"]) == 1
+    assert "no parameter pattern; it has patterns" in capsys.readouterr().err
+
+
 def test_a_build_that_dies_writing_documents_resumes_without_its_sources(spark, folder, monkeypatch):
     old = run_build(spark, write_spec(folder, {"queries": [{"q": NEIGHBOURS, "limit": 1}]})).store
     old_documents = [("x/town", "none", LABEL_KEY, "Town", 1)]

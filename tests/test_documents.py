@@ -11,7 +11,7 @@ from graphdocs.operators.documents import Documents, flatten, summarize_document
 from graphdocs.operators.enrichment import Adding, HookError, added_by_hooks, apply_hooks, inverse_links, unite
 from graphdocs.operators.records import describe_properties, nest_records, record_literals
 from graphdocs.operators.triples import count_copies
-from graphdocs.sinks.store import index_documents
+from graphdocs.sinks.store import DocumentTooLarge, index_documents
 from tests.support import TYPE, XSD, graph, link, literal, rows
 
 
@@ -55,6 +55,14 @@ def test_a_large_document_is_split_without_loss(with_register):
     assert Counter(indexed["register"]["a_b:p1"]) == Counter(f"entry {n}" for n in range(1, 900, 3))
 
 
+def test_copies_cost_nothing_in_the_store_but_count_for_an_index(with_register):
+    bag = count_copies(with_register).withColumn("copies", F.expr("if(s = 'firm', 1000000000000, 1)"))
+    nested = Documents.of_bag(bag, RULES).nested()
+    assert rows(flatten(nested).where("doc_uri = 'firm'"), "copies") == [(10**12,), (2 * 10**12,)]
+    with pytest.raises(DocumentTooLarge, match="firm has"):
+        index_documents(nested)
+
+
 def test_a_large_record_is_split_without_loss(with_register):
     split = nest_records(with_register, VOCABULARY, part_bytes=4_000)
     assert split.count() > 10

@@ -6,7 +6,7 @@ import pytest
 
 from graphdocs.cli import find_jobs
 from graphdocs.jobs.sql import defined_jobs
-from tests.support import LIKE_A_CLUSTER, assert_matches_definition
+from tests.support import INTERPRETED, LIKE_A_CLUSTER, assert_matches_definition
 
 JOBS = find_jobs()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -24,6 +24,8 @@ def runs(request, spark):
 
     def run(job: str, data: str, data_dir: str):
         session = spark.newSession()
+        for name in INTERPRETED:
+            session.conf.unset(name)
         for name, value in LIKE_A_CLUSTER.items() if data == "odd_data" else ():
             session.conf.set(name, value)
         result = JOBS[job](session, data_dir)
