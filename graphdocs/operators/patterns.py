@@ -238,14 +238,14 @@ def _copies(solutions: DataFrame) -> str:
 def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFrame:
     """Join the rows of one more triple pattern to the solutions so far.
 
-    Rows that are needed as they are get joined first, which leaves fewer to deduplicate. Others are
-    counted first, so that the join does not list what would then be summed away.
+    Joining first leaves fewer rows to deduplicate. But rows are counted first where only their number
+    matters, or where the join would multiply variables that are then summed away.
     """
     shared = [name for name in rows.columns if name in solutions.columns]
+    carried = set(solutions.columns) - set(shared)
     new_variables = {name.partition("_")[0] for name in rows.columns} - set(shared)
-    if new_variables <= needed:
-        only_filters = len(shared) == len(solutions.columns)
-        return skew_join(rows, solutions, shared, "semi" if only_filters else "inner").distinct()
+    if new_variables <= needed or (carried <= {"copies"} and new_variables & needed):
+        return skew_join(rows, solutions, shared, "inner" if carried else "semi").distinct()
     counted = _sum_onto(rows.distinct(), needed | set(shared)).withColumnRenamed("copies", "ways")
     joined = skew_join(counted, solutions, shared)
     return joined.withColumn("copies", F.expr(f"{_copies(solutions)} * ways")).drop("ways")

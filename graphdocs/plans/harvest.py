@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.config import ConfigError
@@ -81,21 +81,24 @@ def _table_pools(sources: Sequence[Source], graphs: Mapping[str, DataFrame]) ->
         if source.row_limit is None:
             alike[source.endpoint, source.group, source.exclude_patterns].append(source.pattern)
     pools = [
-        _pooled(match_triples(graphs[endpoint], *patterns), group, exclude_patterns)
+        _pooled(match_triples(graphs[endpoint], *patterns), F.lit(group), exclude_patterns)
         for (endpoint, group, exclude_patterns), patterns in alike.items()
     ]
     if limited := [source for source in sources if source.row_limit is not None]:
         delivered = within_budget(_offered(limited, graphs), "source_no", DELIVERY_ORDER)
-        pools += [
-            _pooled(delivered.where(f"source_no = {number}"), source.group, source.exclude_patterns)
-            for number, source in enumerate(limited)
-        ]
+        groups = _of_source([source.group for source in limited])
+        exclusions = _of_source([list(source.exclude_patterns) for source in limited]).cast("array<string>")
+        pools.append(_pooled(delivered, groups, exclusions))
     return pools
 
 
-def _pooled(bag: DataFrame, group: str, exclude_patterns: Sequence[str]) -> DataFrame:
-    kept = without_predicates(resolve(bag), exclude_patterns)
-    return kept.select(F.lit(group).alias("source_group"), *TRIPLE, "copies")
+def _of_source(settings: list) -> Column:
+    """The setting that belongs to a row's ``source_no``."""
+    return F.lit(settings)[F.col("source_no")]
+
+
+def _pooled(bag: DataFrame, group: Column, exclude_patterns: Sequence[str] | Column) -> DataFrame:
+    return without_predicates(resolve(bag), exclude_patterns).select(group.alias("source_group"), *TRIPLE, "copies")
 
 
 def _offered(limited: Sequence[Source], graphs: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,7 +127,7 @@ def undelivered_subjects(spark: SparkSession, spec: JobSpec, data_dir: str | Non
     return (
         offered.join(delivered, ["source_no", "s"], "left")
         .where("NOT n_delivered <=> copies")
-        .withColumn("source_name", F.lit([source.name for source in limited])[F.col("source_no")])
+        .withColumn("source_name", _of_source([source.name for source in limited]))
         .selectExpr(
             "source_name",
             "s",
