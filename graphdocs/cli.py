@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--data-dir", help="folder under which relative source locations lie")
     build.add_argument("--output-dir", help="folder under which a relative store path lies")
     build.add_argument("--stop-after-schemas", action="store_true", help="leave the documents to the next run")
+    build.add_argument("--no-resume", action="store_true", help="harvest again even if the last run did not finish")
     build.set_defaults(action=_build)
 
     run = commands.add_parser("run", help="run a ready-made job on the company dataset")
@@ -73,6 +74,7 @@ def _build(arguments: argparse.Namespace) -> None:
         arguments.data_dir,
         arguments.output_dir,
         stop_after_schemas=arguments.stop_after_schemas,
+        resume=not arguments.no_resume,
     )
 
 

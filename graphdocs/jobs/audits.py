@@ -24,7 +24,10 @@ log = logging.getLogger(__name__)
 
 
 def literal_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check and parse numbers, booleans and dates, and set the ``invalid_literals`` aside."""
+    """Check and parse numbers, booleans and dates, and set the ``invalid_literals`` aside.
+
+    One row per literal of a checkable datatype. A valid one has its ``number_value`` or ``date_value``.
+    """
     rows = table(spark, data_dir, "entity_triples")
     checked = quality.check_literals(rows, VOCABULARY)
     quarantine = f"{output_folder(spark, output_dir)}/invalid_literals"
@@ -34,34 +37,53 @@ def literal_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def store_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored documents against the stored schemas, which can fall out of step."""
+    """Check the stored documents against the stored schemas, which can fall out of step.
+
+    One row per document and key with a ``problem``: ``unknown_key`` or ``bad_value``. A document of an
+    ``unknown_type`` has a single row.
+    """
     rows = flatten(table(spark, data_dir, "stored_documents"))
     return quality.nonconforming_documents(rows, table(spark, data_dir, "stored_schemas"), VOCABULARY)
 
 
 def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the main graph's URIs that are linked to but never described, for the next harvest."""
+    """List the main graph's URIs that are linked to but never described, for the next harvest.
+
+    One row per URI, with the links to it from each graph, so that the most wanted can be fetched first.
+    """
     return quality.undescribed_targets(main_graph(spark, data_dir), linked_graph(spark, data_dir), MAIN)
 
 
 def ontology_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated single-valued properties, disjoint classes, and literals where links belong."""
+    """Find repeated single-valued properties, disjoint classes, and literals where links belong.
+
+    One row per subject and broken axiom, with the number of objects or classes involved.
+    """
     ontology = table(spark, data_dir, "ontology_triples")
     return find_violations(main_graph(spark, data_dir), ontology, CLASS_PREDICATES, CLASS, VOCABULARY)
 
 
 def duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find entities that seem to be entered twice: the same English name, type and country."""
+    """Find entities that seem to be entered twice: the same English name, type and country.
+
+    One row per member of each group of namesakes, naming the ``survivor`` to merge it into.
+    """
     return quality.namesakes(main_graph(spark, data_dir), "en", f"{DIRECT}country", VOCABULARY)
 
 
 def sameas_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the sameAs links that enrichment relies on, by their targets, fan-out and labels."""
+    """Audit the sameAs links that enrichment relies on, by their targets, fan-out and labels.
+
+    One row per resource and claimed entity. A wrong link puts one thing's facts into another's document.
+    """
     return linking.audit_same_as(main_graph(spark, data_dir), linked_graph(spark, data_dir), MAIN, VOCABULARY)
 
 
 def cross_graph_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the linked graph confirms, fills or contradicts the main graph's values."""
+    """Show where the linked graph confirms, fills or contradicts the main graph's values.
+
+    One row per linked entity and pair of equivalent properties, with a ``verdict`` on their two sets of texts.
+    """
     ontology = table(spark, data_dir, "ontology_triples")
     return linking.compare_equivalent_properties(
         main_graph(spark, data_dir), linked_graph(spark, data_dir), ontology, MAIN, VOCABULARY

@@ -28,29 +28,45 @@ def build_company_graph(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def build_company_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the company build, and return the type schemas it stores beside the documents."""
+    """Run the company build, and return the type schemas it stores beside the documents.
+
+    One row per type and key, with the datatype that a reader of the documents can expect there.
+    """
     store = _built_store(spark, "companies.yaml", data_dir, output_dir)
     resource_name = F.lit(store.schema_resource).alias("resource_name")
     return definition_rows(store.schemas.read()).select(resource_name, "*")
 
 
 def build_neighbour_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store documents only for what companies point to, with enrichment switched off."""
+    """Store documents only for what companies point to, with enrichment switched off.
+
+    Returns feature rows, in which a value counts once for every link that leads to its subject.
+    """
     return flatten(_built_store(spark, "neighbours.yaml", data_dir, output_dir).documents.read())
 
 
 def build_budgeted_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the company build with a row budget on every source, keeping the same rows each time."""
+    """Run the company build with a row budget on every source, keeping the same rows each time.
+
+    A source delivers its solutions in the order of their triples until its budget is spent. Returns
+    feature rows; ``budget_losses`` tells what was left out.
+    """
     return flatten(_built_store(spark, "companies_budgeted.yaml", data_dir, output_dir).documents.read())
 
 
 def build_from_saved_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the store from saved endpoint responses, listing the pages that have no good one."""
+    """Build the store from saved endpoint responses, listing the pages that have no good one.
+
+    This repeats a build without troubling its endpoints again. Returns feature rows.
+    """
     return flatten(_built_store(spark, "saved_pages.yaml", data_dir, output_dir).documents.read())
 
 
 def build_from_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the store from N-Triples dumps, for graphs too large to page through an endpoint."""
+    """Build the store from N-Triples dumps, for graphs too large to page through an endpoint.
+
+    The dumps are first ingested as ``dump_ingest`` does it. Returns feature rows.
+    """
     folder = output_folder(spark, output_dir)
     ingest_dump(table(spark, data_dir, "dump_lines"), folder, VOCABULARY)
     return flatten(_built_store(spark, "dumps.yaml", folder, folder).documents.read())
@@ -78,11 +94,17 @@ def build_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def oversized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hundred largest documents that the company build would write, storing nothing."""
+    """Find the hundred largest documents that the company build would write, storing nothing.
+
+    Sizes are given with and without copies, which shows whether a document is large or just much linked to.
+    """
     pool = materialize(harvest(spark, COMPANY_SPEC, data_dir, output_folder(spark, None)))
     return largest_documents(Documents.of_bag(pool, RULES).flat(), top=100)
 
 
 def budget_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the subjects that the budgeted build cuts short or drops, which its store does not show."""
+    """List the subjects that the budgeted build cuts short or drops, which its store does not show.
+
+    One row per source and affected subject, with the solutions that it has and those that are delivered.
+    """
     return undelivered_subjects(spark, load_spec(SPECS / "companies_budgeted.yaml"), data_dir)

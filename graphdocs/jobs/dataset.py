@@ -1,7 +1,16 @@
 """The company dataset: its tables, and the URIs that its two graphs use.
 
-``entity_triples`` is the main graph of companies, persons, places and products. ``linked_triples``
-is a second graph whose resources point into it by owl:sameAs.
+Each table is Parquet, in a file or folder called ``<name>.parquet``.
+
+- ``entity_triples``: an export of the main graph of companies, persons, places and products.
+- ``linked_triples``: a second graph, whose resources point into the main one by owl:sameAs.
+- ``ontology_triples`` and ``uri_prefixes``: axioms about both graphs, and short names for base URIs.
+- ``harvest_sources`` and ``result_pages``: the queries of earlier harvests, and every response they got.
+- ``dump_lines``: the lines of N-Triples dumps.
+- ``triple_changes``: what was added to and deleted from the main graph since its export.
+- ``stored_documents`` and ``stored_schemas``: the store as earlier builds left it.
+- ``name_lookups``: names that users want found.
+- ``link_reviews``: proposed sameAs links, some with a curator's verdict.
 """
 
 from pathlib import Path

@@ -21,23 +21,37 @@ from graphdocs.sinks.editions import publish_table
 
 
 def subject_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one nested record per subject to ``records``, and describe each of its properties."""
+    """Write one nested record per subject to ``records``, and describe each of its properties.
+
+    Unlike a document, a record keeps links, datatypes, languages and repeated rows. The result is read
+    from the written records, one row per subject and predicate.
+    """
     nested = records.nest_records(main_graph(spark, data_dir), VOCABULARY)
     return records.describe_properties(publish_table(nested, f"{output_folder(spark, output_dir)}/records"))
 
 
 def subject_literals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the literals of each subject of the linked graph, with datatypes and languages."""
+    """List the literals of each subject of the linked graph, with datatypes and languages.
+
+    One row per distinct literal. A predicate that has only links shows as a row without copies.
+    """
     return records.list_literals(linked_graph(spark, data_dir))
 
 
 def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every subject of the main graph into a search document, given as feature rows."""
+    """Turn every subject of the main graph into a search document, given as feature rows.
+
+    Nothing is stored. ``copies`` counts the distinct triples behind a text, such as one label in two languages.
+    """
     return Documents.of_graph(main_graph(spark, data_dir), RULES).flat()
 
 
 def company_property_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten companies into the table ``companies``, with one typed column per chosen property."""
+    """Flatten companies into the table ``companies``, with one typed column per chosen property.
+
+    It serves analysts who work in SQL. Of several candidates the greatest headcount is taken, and
+    otherwise the smallest value.
+    """
     graph, text = main_graph(spark, data_dir), F.col("o")
     country, employees, founded, partner = (
         DIRECT + name for name in ("country", "employees", "founded", "partner")
@@ -64,10 +78,17 @@ def company_property_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def preferred_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each entity's display label in English, German and Portuguese, with fallbacks."""
+    """Choose each entity's display label in English, German and Portuguese, with fallbacks.
+
+    Documents drop language tags, so the choice has to be made on the graph. One row per subject and
+    wanted language.
+    """
     return views.display_labels(main_graph(spark, data_dir), ["en", "de", "pt"], VOCABULARY)
 
 
 def blank_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the values on nested blank nodes, such as addresses, which plain documents lose."""
+    """Recover the values on nested blank nodes, such as addresses, which plain documents lose.
+
+    One row per subject, first predicate and value, with the ``depth`` at which the value is found.
+    """
     return views.nested_values(main_graph(spark, data_dir))

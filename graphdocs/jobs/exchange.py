@@ -37,7 +37,10 @@ def dump_ingest(
 
 
 def dump_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the linked graph as N-Triples files in ``dump``, and return their lines."""
+    """Publish the linked graph as N-Triples files in ``dump``, and return their lines.
+
+    Each distinct triple is one line, uncleaned, so that another triple store can load the graph as it is.
+    """
     folder = f"{output_folder(spark, output_dir)}/dump"
     return read_text(spark, write_dump(linked_graph(spark, data_dir), folder, VOCABULARY))
 
@@ -48,7 +51,10 @@ def triplify_tables(
     output_dir: str | None = None,
     mapping_file: str | PathLike = SPECS / "trade_mapping.yaml",
 ) -> DataFrame:
-    """Map ordinary tables to ``triples``, as a YAML file describes; by default, the trade tables."""
+    """Map ordinary tables to ``triples``, as a YAML file describes; by default, the trade tables.
+
+    Every input row yields its own triples, equal or not. The written table can be the endpoint of a job spec.
+    """
     triples = union_all(
         triplify(spark.read.parquet(table_path(data_dir, mapping.table)), mapping)
         for mapping in load_mappings(mapping_file)
@@ -57,7 +63,11 @@ def triplify_tables(
 
 
 def export_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the stored documents as ``bulk`` load files, and return their content as feature rows."""
+    """Write the stored documents as ``bulk`` load files, and return their content as feature rows.
+
+    The company spec's store options give the resource, id field and batch size. Each row names its
+    ``file_name``.
+    """
     folder = f"{output_folder(spark, output_dir)}/bulk"
     write_bulk_files(table(spark, data_dir, "stored_documents"), folder, COMPANY_SPEC.store.options)
     return (
@@ -69,5 +79,8 @@ def export_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def compact_uris(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every URI of both graphs with its prefixed short form, if a prefix covers it."""
+    """List every URI of both graphs with its prefixed short form, if a prefix covers it.
+
+    The URIs without one, by their ``n_uses``, show which prefixes are worth adding.
+    """
     return uri_dictionary(both_graphs(spark, data_dir), table(spark, data_dir, "uri_prefixes"))

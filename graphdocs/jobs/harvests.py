@@ -31,7 +31,10 @@ def _prefixes(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def page_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split every source into offset and limit pages, and list the ``rejected_sources``."""
+    """Split every source into offset and limit pages, and list the ``rejected_sources``.
+
+    One row per page. Pages are what executors fetch in parallel, and what is retried when a request fails.
+    """
     sources = table(spark, data_dir, "harvest_sources")
     listing = f"{output_folder(spark, output_dir)}/rejected_sources"
     if count := publish_counted(rejected_sources(sources), listing):
@@ -40,7 +43,10 @@ def page_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def source_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the solutions of every source in today's graphs, and list the ``uncounted_sources``."""
+    """Count the solutions of every source in today's graphs, and list the ``uncounted_sources``.
+
+    One row per source. The count, which decides its number of pages, is null if its query cannot be matched.
+    """
     sources = table(spark, data_dir, "harvest_sources")
     counted = count_sources(sources, graphs(spark, data_dir), _prefixes(spark, data_dir))
     listing = f"{output_folder(spark, output_dir)}/uncounted_sources"
@@ -80,7 +86,10 @@ def harvest_live_endpoints(
 
 
 def page_fault_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show which planned pages are ok, failed or missing, and list the ``pages_to_fetch`` again."""
+    """Show which planned pages are ok, failed or missing, and list the ``pages_to_fetch`` again.
+
+    One row per planned page. Its ``shortfall`` is how many rows the graph silently lacks because of it.
+    """
     plan = plan_pages(table(spark, data_dir, "harvest_sources"))
     audit = materialize(audit_pages(plan, _validated(spark, data_dir)))
     to_fetch = audit.where("status <> 'ok'").select(*plan.columns, "status")
@@ -89,21 +98,31 @@ def page_fault_audit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def decode_result_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode each page's current response into variable bindings, and ``quarantine`` bad responses."""
+    """Decode each page's current response into variable bindings, and ``quarantine`` bad responses.
+
+    One row per solution and bound variable, so it suits queries with any variables.
+    """
     validated = _validated(spark, data_dir)
     responses.quarantine(validated, f"{output_folder(spark, output_dir)}/quarantine")
     return responses.bindings(responses.current(validated), VOCABULARY)
 
 
 def solutions_to_triples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the resolved ``triples`` of all current responses, so that nothing is fetched again."""
+    """Land the resolved ``triples`` of all current responses, so that nothing is fetched again.
+
+    One row per solution that yields a triple, traceable by its ``fetch_id`` and ``row_no``.
+    """
     triples = responses.resolved_triples(responses.current(_validated(spark, data_dir)), VOCABULARY)
     landed = triples.select("fetch_id", "row_no", "source_id", *TRIPLE)
     return publish_table(landed, f"{output_folder(spark, output_dir)}/triples")
 
 
 def harvest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each source how many solutions became triples, and why the others were dropped."""
+    """Count for each source how many solutions became triples, and why the others were dropped.
+
+    A solution counts under the first reason that applies: an unbound variable, a blank-node object, the
+    no-value marker, an excluded predicate.
+    """
     pages = responses.current(_validated(spark, data_dir))
     counts, kept = materialize_measured(
         funnel(table(spark, data_dir, "harvest_sources"), pages, VOCABULARY),
@@ -114,5 +133,8 @@ def harvest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sources that delivered a solution on several pages, a sign that others were missed."""
+    """Find sources that delivered a solution on several pages, a sign that others were missed.
+
+    That happens when an endpoint pages without a stable order. One row per source with a good response.
+    """
     return page_overlaps(responses.current(_validated(spark, data_dir)), VOCABULARY)

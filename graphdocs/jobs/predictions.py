@@ -56,7 +56,10 @@ PARTNER_ATTRIBUTES = [DIRECT + name for name in ("headquarters", "chief", "paren
 
 
 def similar_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose sameAs links for unlinked resources whose English name nearly equals an entity's."""
+    """Propose sameAs links for unlinked resources whose English name nearly equals an entity's.
+
+    One row per pair whose trigrams have a Jaccard ``similarity`` of at least 0.7. No such pair is missed.
+    """
     linked = linked_graph(spark, data_dir)
     name = letters_and_numbers(F.col("label")).alias("name")
     unlinked = labels(linked, VOCABULARY, "en").join(subjects(same_as_claims(linked, MAIN, VOCABULARY)), "s", "anti")
@@ -66,7 +69,10 @@ def similar_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict types for untyped subjects. Typed subjects ending in 0 or 5 are held out as a check."""
+    """Predict types for untyped subjects. Typed subjects ending in 0 or 5 are held out as a check.
+
+    One row per untyped or held-out subject, with a ``confidence`` by which to accept the prediction.
+    """
     hold_out = F.substring("s", -1, 1).isin("0", "5")
     predictions = materialize(
         types.predict_types(main_graph(spark, data_dir), CLASS_PREDICATES, hold_out, VOCABULARY)
@@ -76,7 +82,11 @@ def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sameas_matcher(spark: SparkSession, data_dir: str, train_before: str = "2024-02-01") -> DataFrame:
-    """Learn from the verdicts on earlier sameAs proposals, and score all the other proposals."""
+    """Learn from the verdicts on earlier sameAs proposals, and score all the other proposals.
+
+    One row per proposal that did not train, with the ``probability`` that both sides are the same
+    thing, so that curators can start with the doubtful ones.
+    """
     reviews = table(spark, data_dir, "link_reviews")
     linked = matcher.gather_evidence(
         linked_graph(spark, data_dir), reviews.select("linked_uri"), LINKED_EVIDENCE, VOCABULARY
@@ -91,7 +101,10 @@ def learn_sameas_matcher(spark: SparkSession, data_dir: str, train_before: str =
 
 
 def predict_partner_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest ten likely partners per company. A tenth of the known pairs is hidden as a check."""
+    """Suggest ten likely partners per company. A tenth of the known pairs is hidden as a check.
+
+    Candidates share a partner, a seat, a chief, an owner or a website with the company, or are just popular.
+    """
     graph = main_graph(spark, data_dir)
     pairs = materialize(
         graph.where(link_by(f"{DIRECT}partner") & (F.col("s") != F.col("o")))
@@ -105,7 +118,10 @@ def predict_partner_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the untyped subjects by their predicates into at most eight proposed types."""
+    """Cluster the untyped subjects by their predicates into at most eight proposed types.
+
+    One row per subject. The log describes each cluster, to help with naming it.
+    """
     clustering = cluster_untyped(main_graph(spark, data_dir), VOCABULARY, splits=3)
     for cluster in sorted(clustering.summary.collect()):
         log.info("Cluster %d has %d subjects, mostly with %s", *cluster)
@@ -113,10 +129,17 @@ def discover_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_missing_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest for each entity the three properties that it most likely lacks."""
+    """Suggest for each entity the three properties that it most likely lacks.
+
+    A property is suggested ``because_of`` another if at least twenty, and half, of that one's subjects
+    have both.
+    """
     return suggest_properties(main_graph(spark, data_dir), top=3, min_support=20, min_confidence=0.5)
 
 
 def entity_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for every entity and predicate, for similarity search and link completion."""
+    """Learn a vector for every entity and predicate, for similarity search and link completion.
+
+    Similar entities have close vectors, and ``learning.embeddings.link_distances`` scores candidate links.
+    """
     return embed_graph(main_graph(spark, data_dir))

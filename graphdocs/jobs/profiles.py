@@ -10,42 +10,66 @@ from graphdocs.operators.triples import edges, subjects
 
 
 def predicate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile both graphs by predicate, exactly."""
+    """Profile both graphs by predicate, exactly.
+
+    One row per graph and predicate, which shows what is worth harvesting and what to exclude.
+    """
     return profiles.profile_predicates(graphs(spark, data_dir))
 
 
 def subject_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the main graph by the sets of predicates that its subjects have."""
+    """Summarise the main graph by the sets of predicates that its subjects have.
+
+    One row per set, with its size and commonest type. This shows the structure even where types are missing.
+    """
     return profiles.summarize_shapes(main_graph(spark, data_dir), VOCABULARY)
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which predicates share a document key or lack a scheme, and the subjects affected."""
+    """Show which predicates share a document key or lack a scheme, and the subjects affected.
+
+    One row per predicate. ``n_merged`` counts the subjects in whose documents its values mix with another's.
+    """
     return profiles.audit_keys(both_graphs(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each type can be found by a label in each language."""
+    """Show how much of each type can be found by a label in each language.
+
+    One row per type and language, which shows the languages that a search index should serve.
+    """
     return profiles.language_coverage(main_graph(spark, data_dir), VOCABULARY)
 
 
 def approx_predicate_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct subjects and objects of each predicate in one scan."""
+    """Estimate the distinct subjects and objects of each predicate in one scan.
+
+    The estimates have a standard error of about 1%, at a fraction of the cost of ``predicate_statistics``.
+    """
     return profiles.estimate_cardinalities(main_graph(spark, data_dir))
 
 
 def approx_record_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the record sizes of each type."""
+    """Estimate the median, 90th and 99th percentile of the record sizes of each type.
+
+    A size is the bytes of a subject's predicates and objects. Use them to set the store's batch sizes.
+    """
     return profiles.estimate_record_sizes(main_graph(spark, data_dir), [50, 90, 99], VOCABULARY)
 
 
 def approx_hub_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the subjects and objects of at least 0.2% of all rows, which will dominate joins."""
+    """Find the subjects and objects of at least 0.2% of all rows, which will dominate joins.
+
+    One row per hub and ``side``. Nodes with half that share may be listed too.
+    """
     return profiles.estimate_hubs(main_graph(spark, data_dir), share=0.002)
 
 
 def approx_neighbourhood_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many entities a harvest of one, two or three hops pulls in for each company."""
+    """Estimate how many entities a harvest of one, two or three hops pulls in for each company.
+
+    One row per company and number of hops. The company itself is included.
+    """
     graph = main_graph(spark, data_dir)
     sizes = estimate_reach(edges(graph.where(is_link())), subjects(graph.where(is_company())), max_hops=3)
     return sizes.withColumnRenamed("origin", "s")

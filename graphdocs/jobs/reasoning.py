@@ -25,12 +25,18 @@ from graphdocs.sinks.editions import publish_table
 
 
 def sameas_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each set of URIs that sameAs links make equal one canonical name, from the main graph."""
+    """Give each set of URIs that sameAs links make equal one canonical name, from the main graph.
+
+    Links count in both directions and to any depth. One row per linked node, with the size of its cluster.
+    """
     return equal_nodes(both_graphs(spark, data_dir), ENTITY, VOCABULARY)
 
 
 def merge_equal_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fuse both graphs under canonical names. Publishes ``canonical_uris`` and ``fused_graph``."""
+    """Fuse both graphs under canonical names. Publishes ``canonical_uris`` and ``fused_graph``.
+
+    Returns the fused triples. ``n_merged`` counts the triples that became each one.
+    """
     folder = output_folder(spark, output_dir)
     clusters = sameas_clusters(spark, data_dir).select("node", "canonical_uri")
     canonical = publish_table(clusters, f"{folder}/canonical_uris")
@@ -38,24 +44,36 @@ def merge_equal_entities(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def subclass_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every class that each entity belongs to through the class hierarchy."""
+    """List every class that each entity belongs to through the class hierarchy.
+
+    With it, a harvest of companies also finds banks. ``distance`` is 0 for a class that is stated directly.
+    """
     ontology = table(spark, data_dir, "ontology_triples")
     return class_memberships(main_graph(spark, data_dir), ontology, CLASS_PREDICATES, VOCABULARY)
 
 
 def rdfs_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the triples that follow from subproperties, domains, ranges and subclasses."""
+    """Derive the triples that follow from subproperties, domains, ranges and subclasses.
+
+    Returns only the triples that the main graph does not hold yet, ready to be added as an enrichment.
+    """
     return infer_triples(main_graph(spark, data_dir), table(spark, data_dir, "ontology_triples"), VOCABULARY)
 
 
 def place_containment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every place or country in which each place lies, however indirectly."""
+    """List every place or country in which each place lies, however indirectly.
+
+    One row per pair, with the ``distance`` in links, so that a search by country also finds its towns.
+    """
     located_in = edges(main_graph(spark, data_dir).where(link_by(f"{DIRECT}locatedIn")))
     return transitive_closure(located_in).toDF("place", "container", "distance")
 
 
 def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each chain of owners to its ultimate parent, and flag those that end in a ring."""
+    """Resolve each chain of owners to its ultimate parent, and flag those that end in a ring.
+
+    One row per owned subject. Of several direct owners the smallest URI is followed.
+    """
     owned_by = link_by(f"{DIRECT}parent") & (F.col("s") != F.col("o"))
     parents = smallest_object(main_graph(spark, data_dir), owned_by, "dst").toDF("src", "dst")
     return chain_ends(parents).selectExpr(
@@ -69,7 +87,10 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbourhood_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all that companies reach in any number of hops, and the nearest company of each."""
+    """Find all that companies reach in any number of hops, and the nearest company of each.
+
+    One row per node. It shows what a deeper harvest would add, leaving out links to statements.
+    """
     graph = main_graph(spark, data_dir)
     steps = edges(without_predicates(graph.where(is_node()), STATEMENT_PATTERNS))
     reached = reachable_from_any(steps, subjects(graph.where(is_company())))
@@ -77,6 +98,9 @@ def neighbourhood_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every entity's importance by PageRank, for ordering search results."""
+    """Score every entity's importance by PageRank, for ordering search results.
+
+    Scores have a mean of 1. Links to classes and self-links confer no importance.
+    """
     endorses = is_link() & ~F.col("p").isin(*CLASS_PREDICATES) & (F.col("s") != F.col("o"))
     return page_rank(edges(main_graph(spark, data_dir).where(endorses)))

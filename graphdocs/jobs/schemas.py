@@ -7,31 +7,49 @@ from graphdocs.operators import schemas
 
 
 def subject_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the datatype of every predicate under which a subject has a value."""
+    """Give the datatype of every predicate under which a subject has a value.
+
+    These are the definitions from which the schemas of types are merged.
+    """
     return schemas.property_types(main_graph(spark, data_dir), RULES)
 
 
 def infer_type_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer which literal properties each type has, and their datatypes."""
+    """Infer which literal properties each type has, and their datatypes.
+
+    One row per type and document key. A type without values has one row with a null key.
+    """
     return schemas.definition_rows(schemas.infer_schemas(main_graph(spark, data_dir), RULES))
 
 
 def datatype_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a type's property has several datatypes, of which the schema keeps only one."""
+    """Show where a type's property has several datatypes, of which the schema keeps only one.
+
+    One row per datatype, telling whether the schema chose it and whether it is the commonest.
+    """
     return schemas.conflicting_datatypes(main_graph(spark, data_dir), VOCABULARY)
 
 
 def multi_type_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each property's coverage and cardinality, counting a subject for all its types."""
+    """Give each property's coverage and cardinality, counting a subject for all its types.
+
+    One row per type and predicate, links included, which shows what is optional and what may repeat.
+    """
     return schemas.property_coverage(main_graph(spark, data_dir), VOCABULARY)
 
 
 def type_link_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer which type links to which, and by what predicate."""
+    """Infer which type links to which, and by what predicate.
+
+    Stored schemas cover only literals; this adds the relations. Targets that the graph lacks are ``external``.
+    """
     return schemas.type_links(main_graph(spark, data_dir), VOCABULARY)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the freshly inferred schemas with the stored ones, before they are overwritten."""
+    """Compare the freshly inferred schemas with the stored ones, before they are overwritten.
+
+    One row per definition that was ``added``, ``removed`` or ``retyped``. Equal schemas give none.
+    """
     fresh = schemas.infer_schemas(main_graph(spark, data_dir), RULES)
     return schemas.compare_schemas(table(spark, data_dir, "stored_schemas"), fresh)

@@ -13,26 +13,41 @@ def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the labels and names of the main graph's documents into the two group fields."""
+    """Gather the labels and names of the main graph's documents into the two group fields.
+
+    One row per document, group and text. A search can then ask one field, whichever predicate holds the name.
+    """
     return search.group_values(Documents.of_graph(main_graph(spark, data_dir), RULES).flat())
 
 
 def index_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that the stored documents create in the index, with their group and size."""
+    """List the fields that the stored documents create in the index, with their group and size.
+
+    One row per key. An index limits its number of fields and the length of a value, so check both here.
+    """
     return search.field_catalog(_stored_rows(spark, data_dir))
 
 
 def name_token_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build ``token_index``, the word index over the stored labels and names."""
+    """Build ``token_index``, the word index over the stored labels and names.
+
+    One row per group, token and document, with the counts that relevance scoring needs.
+    """
     index = search.token_index(_stored_rows(spark, data_dir))
     return publish_table(index, f"{output_folder(spark, output_dir)}/token_index")
 
 
 def name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve a list of names to stored documents, and show which names are ambiguous."""
+    """Resolve a list of names to stored documents, and show which names are ambiguous.
+
+    One row per lookup: ``unique``, ``ambiguous`` or ``unmatched``. Case and punctuation do not matter.
+    """
     return search.look_up_names(table(spark, data_dir, "name_lookups"), _stored_rows(spark, data_dir))
 
 
 def ranked_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every name search with the five most relevant stored documents."""
+    """Answer every name search with the five most relevant stored documents.
+
+    A document must hold all words of the search, in any order, and is scored by BM25.
+    """
     return search.rank_by_name(table(spark, data_dir, "name_lookups"), _stored_rows(spark, data_dir), top=5)

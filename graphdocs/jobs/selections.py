@@ -36,34 +36,52 @@ def _solutions(spark: SparkSession, data_dir: str, source_name: str) -> DataFram
 
 
 def resolve_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each object to a URI or a typed literal, dropping blank nodes and unknown dates."""
+    """Resolve each object to a URI or a typed literal, dropping blank nodes and unknown dates.
+
+    Rows are cleaned one by one and keep their ``triple_id``; repeats stay.
+    """
     return split_objects(main_graph(spark, data_dir).drop("s_kind"))
 
 
 def exclude_predicates(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] | None = STATEMENT_PATTERNS
 ) -> DataFrame:
-    """Drop the rows of the main graph whose predicate contains one of ``patterns``, in any case."""
+    """Drop the rows of the main graph whose predicate contains one of ``patterns``, in any case.
+
+    By default these are the predicates of statements, which only bloat documents. No list keeps every row.
+    """
     return without_predicates(table(spark, data_dir, "entity_triples"), patterns).drop("s_kind")
 
 
 def class_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select every company with all its triples."""
+    """Select every company with all its triples.
+
+    One row per distinct triple, uncleaned. Only a direct instanceOf link makes a company.
+    """
     return _solutions(spark, data_dir, "members").drop("copies")
 
 
 def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the triples of all that companies point to, counting one solution per path."""
+    """Select the triples of all that companies point to, counting one solution per path.
+
+    One row per distinct triple, uncleaned. This brings in the persons, places and classes around companies.
+    """
     return _solutions(spark, data_dir, "neighbours").withColumnRenamed("copies", "n_solutions")
 
 
 def sameas_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the linked graph's facts about organisations to the main graph's URIs."""
+    """Move the linked graph's facts about organisations to the main graph's URIs.
+
+    One row per distinct triple, whose subject is the sameAs target, so that it lands in that entity's document.
+    """
     return _solutions(spark, data_dir, "linked_members").withColumnRenamed("copies", "n_solutions")
 
 
 def sameas_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the linked graph's facts about what organisations point to, once per path."""
+    """Move the linked graph's facts about what organisations point to, once per path.
+
+    This does for the neighbours of organisations what ``sameas_rekey`` does for the organisations.
+    """
     return _solutions(spark, data_dir, "linked_neighbours").withColumnRenamed("copies", "n_solutions")
 
 
@@ -74,12 +92,18 @@ def pattern_cycle_join(
     prefixes: Mapping[str, str] = COMPANY_SPEC.source("members").prefixes,
     select: Sequence[str] = ("company", "person", "place", "place.kind"),
 ) -> DataFrame:
-    """Match a graph pattern that may form a cycle; by default, companies seated at their chief's birthplace."""
+    """Match a graph pattern that may form a cycle; by default, companies seated at their chief's birthplace.
+
+    One row per distinct binding of the variables in ``select``.
+    """
     return match(main_graph(spark, data_dir), GraphPattern.from_text(pattern, prefixes), select).drop("copies")
 
 
 def pattern_value_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the two graphs by the registry codes that their subjects share."""
+    """Link the two graphs by the registry codes that their subjects share.
+
+    One row per entity, resource and code. It finds equal things that no sameAs link joins.
+    """
     return shared_identifiers(
         main_graph(spark, data_dir),
         f"{DIRECT}registryCode",
@@ -89,12 +113,18 @@ def pattern_value_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the triples of companies with their enrichment, and show what it adds to each."""
+    """Unite the triples of companies with their enrichment, and show what it adds to each.
+
+    One row per subject, counting the triples and predicates that only the linked graph gives it.
+    """
     entities = resolve(_solutions(spark, data_dir, "members"))
     enrichments = [resolve(_solutions(spark, data_dir, "linked_members"))]
     return enrichment.enrichment_gain(enrichment.unite(entities, enrichments))
 
 
 def enrichment_hooks(spark: SparkSession, data_dir: str, hooks: Sequence[enrichment.Hook] = COMPANY_HOOKS) -> DataFrame:
-    """Run hooks in order and return what is new; by default, subsidiary links and then linked labels."""
+    """Run hooks in order and return what is new; by default, subsidiary links and then linked labels.
+
+    Documents keep no links, so copying a linked entity's label is how they come to show it.
+    """
     return enrichment.added_by_hooks(resolve(main_graph(spark, data_dir)), hooks)

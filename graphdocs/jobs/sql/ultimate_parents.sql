@@ -3,16 +3,11 @@ WITH RECURSIVE steps AS (
     WHERE p = 'http://kb.example/prop/direct/parent' AND o_kind = 'uri' AND s <> o
     GROUP BY s
 ),
-walks(path) AS (
-    SELECT [s, o] FROM steps
+owned(s, ultimate_parent, depth) AS (
+    SELECT s, o, 1 FROM steps WHERE o NOT IN (SELECT s FROM steps)
     UNION ALL
-    SELECT list_append(path, o) FROM walks JOIN steps ON s = path[-1] WHERE NOT list_contains(path, o)
+    SELECT steps.s, ultimate_parent, depth + 1 FROM steps JOIN owned ON owned.s = steps.o
 ),
-ended AS (
-    SELECT path[1] AS s, path[-1] AS ultimate_parent, CAST(len(path) - 1 AS INTEGER) AS depth,
-           count(*) OVER (PARTITION BY path[-1]) AS group_size
-    FROM walks
-    WHERE path[-1] NOT IN (SELECT s FROM steps)
-)
+ended AS (SELECT *, count(*) OVER (PARTITION BY ultimate_parent) AS group_size FROM owned)
 SELECT s, o AS direct_parent, ultimate_parent, depth, group_size, ultimate_parent IS NULL AS ends_in_ring
 FROM steps LEFT JOIN ended USING (s)

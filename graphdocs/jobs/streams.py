@@ -27,44 +27,65 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land triples as responses arrive, letting a newer good response replace its page."""
+    """Land triples as responses arrive, letting a newer good response replace its page.
+
+    Keeps the tables ``triples``, ``pages`` and ``quarantine``, and returns what each page has landed.
+    """
     sources = table(spark, data_dir, "harvest_sources")
     job = PageIngest(spark, output_folder(spark, output_dir), sources, VOCABULARY)
     return job.catch_up(feed(spark, data_dir, "result_pages"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor requests, failures and delivered rows per endpoint and hour."""
+    """Monitor requests, failures and delivered rows per endpoint and hour.
+
+    Keeps the table ``hours``. A response counts once, in the hour it was fetched, however late it arrives.
+    """
     job = FetchHealth(spark, output_folder(spark, output_dir), table(spark, data_dir, "harvest_sources"))
     return job.catch_up(feed(spark, data_dir, "result_pages"))
 
 
 def stream_graph_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest state of every edited triple."""
+    """Keep the latest state of every edited triple.
+
+    Keeps the table ``triple_states``. Laid over the export, it gives the graph as it is now.
+    """
     return GraphState(spark, output_folder(spark, output_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_document_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the main graph's documents in step with its changes, and return them as feature rows."""
+    """Keep the main graph's documents in step with its changes, and return them as feature rows.
+
+    The first run fills ``store`` from the export. After that, only edited subjects are rebuilt or deleted.
+    """
     job = DocumentSync(spark, output_folder(spark, output_dir), main_graph(spark, data_dir), RULES)
     return flatten(job.catch_up(_changes(spark, data_dir)))
 
 
 def stream_schema_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch for properties and datatypes that the stored schemas do not know yet."""
+    """Watch for properties and datatypes that the stored schemas do not know yet.
+
+    Keeps the table ``findings``, with one row per key and datatype: ``known``, ``new_datatype`` or ``new_key``.
+    """
     schemas = table(spark, data_dir, "stored_schemas")
     job = SchemaDiscovery(spark, output_folder(spark, output_dir), schemas, RULES)
     return job.catch_up(_changes(spark, data_dir))
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gather each subject's edits into bursts, so that it is reindexed once per burst."""
+    """Gather each subject's edits into bursts, so that it is reindexed once per burst.
+
+    Keeps the table ``bursts``. A pause of more than thirty minutes ends a burst.
+    """
     job = EditBursts(spark, output_folder(spark, output_dir), gap=timedelta(minutes=30))
     return job.catch_up(_changes(spark, data_dir))
 
 
 def stream_enrich_new_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Enrich companies from the linked graph as soon as the change feed announces them."""
+    """Enrich companies from the linked graph as soon as the change feed announces them.
+
+    Keeps the tables ``members`` and ``enrichment_triples``, and returns one row per new company.
+    """
     job = NewMemberEnrichment(
         spark,
         output_folder(spark, output_dir),

@@ -27,26 +27,38 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the main graph's documents by id, and tell what became of each stored document."""
+    """Upsert the main graph's documents by id, and tell what became of each stored document.
+
+    A fresh document replaces the old one whole. One row per document of the resulting store.
+    """
     store = _store(spark, output_dir)
     store.documents.initialize(table(spark, data_dir, "stored_documents"))
     return upkeep.merge_documents(store, Documents.of_graph(main_graph(spark, data_dir), RULES).nested())
 
 
 def upsert_schemas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the main graph's type schemas by name, and tell what became of each stored schema."""
+    """Upsert the main graph's type schemas by name, and tell what became of each stored schema.
+
+    A fresh schema replaces the old one whole. One row per definition of the resulting store.
+    """
     store = _store(spark, output_dir)
     store.schemas.initialize(table(spark, data_dir, "stored_schemas"))
     return upkeep.merge_schemas(store, infer_schemas(main_graph(spark, data_dir), RULES))
 
 
 def document_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show value by value what an upsert would change in the documents that are already stored."""
+    """Show value by value what an upsert would change in the documents that are already stored.
+
+    Nothing is written. One row per value that would be ``added``, ``removed`` or ``recounted``.
+    """
     return diff_values(table(spark, data_dir, "stored_documents"), main_graph(spark, data_dir), RULES)
 
 
 def purge_stale_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the documents whose subject has vanished from both graphs, which upserts never do."""
+    """Delete the documents whose subject has vanished from both graphs, which upserts never do.
+
+    One row per document that the store held, with the reason it was kept, or ``purged``.
+    """
     store = _store(spark, output_dir)
     store.documents.initialize(table(spark, data_dir, "stored_documents"))
     main, linked = (table(spark, data_dir, name) for name in ("entity_triples", "linked_triples"))
@@ -54,28 +66,44 @@ def purge_stale_documents(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into the exported main graph, and publish the result as ``graph``."""
+    """Merge the change feed into the exported main graph, and publish the result as ``graph``.
+
+    This saves a new harvest. Each triple's last edit decides, by its time and not by its arrival.
+    """
     merged = apply_edits(main_graph(spark, data_dir), latest_edits(_changes(spark, data_dir)))
     return publish_table(merged, f"{output_folder(spark, output_dir)}/graph")
 
 
 def triple_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the change feed into validity periods, so that the graph can be read as of any time."""
+    """Turn the change feed into validity periods, so that the graph can be read as of any time.
+
+    One row per edited triple and period in which it was present.
+    """
     return validity_periods(main_graph(spark, data_dir), _changes(spark, data_dir))
 
 
 def graph_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-03-08 00:00:00") -> DataFrame:
-    """Give the main graph as it stood at ``moment``, in UTC, to repeat or explain an earlier build."""
+    """Give the main graph as it stood at ``moment``, in UTC, to repeat or explain an earlier build.
+
+    One row per distinct triple, with the ``change_id`` that added it, if any.
+    """
     so_far = _changes(spark, data_dir).where(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
     return apply_edits(main_graph(spark, data_dir), latest_edits(so_far))
 
 
 def editor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the editors whose changes do nothing or get undone, and so cause needless reindexing."""
+    """Find the editors whose changes do nothing or get undone, and so cause needless reindexing.
+
+    One row per editor, and one with a null editor for anonymous edits.
+    """
     return editor_records(main_graph(spark, data_dir), _changes(spark, data_dir))
 
 
 def incremental_document_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild just the documents that the change feed affects, as ``upserts`` and ``deletes``."""
+    """Rebuild just the documents that the change feed affects, as ``upserts`` and ``deletes``.
+
+    One row per edited subject: ``created``, ``updated``, ``deleted``, ``unchanged``, or ``absent``
+    before and after.
+    """
     folder = output_folder(spark, output_dir)
     return upkeep.prepare_refresh(main_graph(spark, data_dir), _changes(spark, data_dir), RULES, folder)

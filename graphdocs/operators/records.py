@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.functions.arrays import runs
 from graphdocs.functions.terms import is_link, is_literal
 from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join, union_all
@@ -71,11 +72,7 @@ def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFram
         F.max("subject_type").alias("subject_type"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    ends = f"filter(transform(entries, (entry, i) -> i), i -> NOT entries[i].{key} <=> get(entries, i + 1).{key})"
-    run = "transform(sequence(coalesce(get(ends, n - 1) + 1, 0), run_end), i -> entries[i])"
-    return rows.selectExpr("*", f"{ends} AS ends").selectExpr(
-        "s", "part", "subject_type", f"transform(ends, (run_end, n) -> {run}) AS runs"
-    )
+    return rows.select("s", "part", "subject_type", runs("entries", key).alias("runs"))
 
 
 def nest_records(triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -49,6 +49,7 @@ def run_build(
     output_dir: str | None = None,
     hooks: Sequence[Hook] = (),
     stop_after_schemas: bool = False,
+    resume: bool = True,
 ) -> BuildReport:
     """Run the job that ``spec``, or the YAML file at that location, describes.
 
@@ -57,14 +58,15 @@ def run_build(
 
     Sources are harvested once into a table beside the store. If a run ends before its documents
     are stored, by a failure or by ``stop_after_schemas``, the next run of the same spec starts from
-    that table and repeats both upserts, which leaves the store as an unbroken run would.
+    that table and repeats both upserts, which leaves the store as an unbroken run would. Without
+    ``resume`` it harvests again.
     """
     if not isinstance(spec, JobSpec):
         spec = load_spec(spec)
     store = open_store(spark, spec.store, output_dir)
     root = store.root if isinstance(store, FileStore) else shared_folder(spark)
     folder = f"{root}/harvests/{_fingerprint(spec, data_dir)}"
-    edition = _unstored_pool(spark, f"{folder}/pool")
+    edition = _unstored_pool(spark, f"{folder}/pool") if resume else None
     resumed = edition is not None
     if resumed:
         log.info("Resuming from the harvest in %s", edition.path)

@@ -3,6 +3,7 @@
 The README describes the YAML format, and ``jobs/specs`` holds examples.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from os import PathLike
@@ -33,7 +34,9 @@ class Source:
 
     @property
     def pattern(self) -> GraphPattern:
-        return GraphPattern.from_text(self.query_text, self.prefixes)
+        """The query as a table can answer it. In a spec it may span lines and end with a dot."""
+        one_line = re.sub(r"\s*\n\s*", " ", self.query_text)
+        return GraphPattern.from_text(one_line.removesuffix(" ."), self.prefixes)
 
 
 @dataclass(frozen=True)
@@ -117,6 +120,8 @@ def _sources(spec: Section, group: str) -> Iterator[Source]:
                 page_size=entry.number("partitionSize", least=1, default=DEFAULT_PAGE_SIZE),
                 exclude_patterns=entry.texts("exclude.predicate.patterns"),
             )
+            if unbound := set(TRIPLE_VARIABLES) - set(re.findall(r"[?$](\w+)", source.query_text)):
+                query.fail("q", f"does not bind ?{min(unbound)}")
             if not is_remote(source.endpoint):
                 try:
                     source.pattern.connected(TRIPLE_VARIABLES)

@@ -10,7 +10,10 @@ DEFAULT_SETTINGS = {
     # Joins on hub nodes rely on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # URIs compress so well that a megabyte of them is a lot of work, so small inputs are spread too.
+    # URIs compress very well. A file holds much more than its size suggests when a join side is chosen
+    # for broadcasting, and a single megabyte is enough work to be worth spreading.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression outweighs planning a short step.

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphdocs.functions.arrays import runs
 from graphdocs.model import DOCUMENT_SCHEMA, TYPE_SCHEMA
 from graphdocs.operators.documents import flatten
 from graphdocs.operators.joins import union_all
@@ -82,8 +83,7 @@ class ConnectorStore:
         rows.write.format(self.connector).options(**{**self.options, **overrides}).mode("append").save()
 
 
-# Stored features as a map from key to values. Copies are spelled out, nulls and empty lists are
-# left out, and entries with the same key are merged, which most documents do not need.
+# Stored features with their copies spelled out, and without nulls and empty lists.
 _FILLED_ENTRIES = """
     filter(
         transform(coalesce(features, array()), entry -> struct(
@@ -92,13 +92,6 @@ _FILLED_ENTRIES = """
                 array_repeat(value, if(value IS NULL, 0, int(coalesce(copies, 1)))))) AS vals)),
         entry -> entry.key IS NOT NULL AND size(entry.vals) > 0)
 """
-_FEATURE_MAP = """
-    map_from_entries(if(
-        size(array_distinct(entries.key)) = size(entries),
-        entries,
-        transform(array_distinct(entries.key), key -> struct(
-            key, flatten(filter(entries, entry -> entry.key = key).vals) AS vals))))
-"""
 
 
 def index_documents(documents: DataFrame, max_bytes: int = MAX_INDEX_DOCUMENT_BYTES) -> DataFrame:
@@ -118,6 +111,9 @@ def index_documents(documents: DataFrame, max_bytes: int = MAX_INDEX_DOCUMENT_BY
     )
     return (
         union_all([documents.where("part IS NULL"), joined])
-        .selectExpr("doc_uri", "doc_type", f"{_FILLED_ENTRIES} AS entries")
-        .selectExpr("doc_uri AS id", "doc_type AS type", f"{_FEATURE_MAP} AS features")
+        .selectExpr("doc_uri AS id", "doc_type AS type", f"sort_array({_FILLED_ENTRIES}) AS entries")
+        .withColumn("runs", runs("entries", "key"))
+        .selectExpr(
+            "id", "type", "map_from_entries(transform(runs, run -> struct(run[0].key, flatten(run.vals)))) AS features"
+        )
     )

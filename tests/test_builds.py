@@ -35,7 +35,11 @@ TRIPLES = [
     literal("x/town", W3C.label, "Town", lang="en"),
 ]
 MEMBERS = "?subject rdf:type x:Firm . ?subject ?predicate ?object"
-NEIGHBOURS = "?firm rdf:type x:Firm . ?firm ?via ?subject . ?subject ?predicate ?object"
+NEIGHBOURS = """
+    ?firm rdf:type x:Firm .
+    ?firm ?via ?subject .
+    ?subject ?predicate ?object .
+"""
 LABEL_KEY = "www_w3_org:2000:01:rdf-schema#label"
 DOCUMENTS = [
     ("x/acme", "x/Firm", "a_b:name", "Acme", 1),
@@ -76,6 +80,7 @@ def contents(store: FileStore) -> tuple[list, list]:
         ({"source": {"queries": [{"q": MEMBERS, "limit": -1}]}}, r"queries\[0\]: 'limit' must be at least 0"),
         ({"source": {"queries": []}}, "at least one query"),
         ({"source": {"queries": [{"q": "?subject ?predicate ?thing"}]}}, r"does not bind \?object"),
+        ({"source": {"queries": [{"q": "?subject ?predicate ?object . ?a ?b ?c"}]}}, "share no variable"),
         ({"source": {"prefixes": {"x": "x/"}}}, "unknown prefix 'rdf'"),
         ({"source": {"endpoint": None}}, "'endpoint' is required"),
         ({"source": {"exclude.predicate.patterns": "secret"}}, "must be a list"),
@@ -149,6 +154,12 @@ def test_a_build_that_dies_writing_documents_resumes_without_its_sources(spark,
     assert contents(report.store) == (DOCUMENTS, SCHEMAS)
 
 
+def test_a_stopped_harvest_can_be_passed_over(spark, tmp_path):
+    spec = write_spec(tmp_path, entities=[])
+    run_build(spark, spec, stop_after_schemas=True)
+    assert not run_build(spark, spec, stop_after_schemas=True, resume=False).resumed
+
+
 def test_a_source_with_limit_zero_is_never_read(spark, tmp_path):
     report = run_build(spark, write_spec(tmp_path, {"queries": [{"q": MEMBERS, "limit": 0}]}))
     assert report.triple_counts == {"entities": 0, "enrichments": 0}
