@@ -76,7 +76,7 @@ def pair_features(pairs: DataFrame, linked: DataFrame, main: DataFrame) -> DataF
 def score_reviews(reviews: DataFrame, features: DataFrame, trains: Column) -> DataFrame:
     """Fit a logistic regression on the reviews where ``trains`` holds, and score all the others."""
     marked = reviews.withColumn("trains", trains & F.isnotnull("is_same"))
-    described = materialize(skew_join(marked, features, _PAIR))
+    described = skew_join(marked, materialize(features), _PAIR)
     examples = described.where("trains").groupBy("features", "is_same").agg(F.count("*").alias("weight"))
     # One example of each verdict without evidence keeps the fit defined when verdicts are few.
     neutral = [([0.0] * 2 * len(FIELDS), verdict, 1) for verdict in (False, True)]

@@ -39,7 +39,8 @@ def skew_join(
     absent datatypes and languages equal. Small inputs are still broadcast by their measured size.
 
     Only an inner join can be split on its right side, so for ``left``, ``semi`` and ``anti`` joins
-    ``right`` must have few rows per key.
+    ``right`` must have few rows per key. Two such joins in a row on the same keys share one shuffle,
+    and then neither is split.
     """
     aliases = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
@@ -94,15 +95,17 @@ def common_items(
     ``pairs`` that name one end. Each pair walks the items of its smaller end and looks them up in
     the other, so a hub's items are never listed once for each of its partners.
     """
-    left_end, right_end = ([c for c in side.columns if c not in item] for side in (left, right))
-    sized = pairs
-    for side, end, size in ((left, left_end, "_n_left"), (right, right_end, "_n_right")):
-        sized = skew_join(sized, side.groupBy(*end).agg(F.count("*").alias(size)), end)
-    from_left = skew_join(sized.where("_n_left <= _n_right"), left, left_end)
-    from_right = skew_join(sized.where("_n_left > _n_right"), right, right_end)
-    return union_all(
-        [
-            skew_join(from_left, right, [*right_end, *item]),
-            skew_join(from_right, left, [*left_end, *item]),
-        ]
-    ).drop("_n_left", "_n_right")
+
+    def end(side: DataFrame) -> list[str]:
+        return [name for name in side.columns if name not in item]
+
+    def with_size(rows: DataFrame, side: DataFrame, name: str) -> DataFrame:
+        sizes = side.groupBy(*end(side)).count().withColumnRenamed("count", name)
+        return skew_join(rows, sizes, end(side))
+
+    def walk(own: DataFrame, other: DataFrame, is_smaller: str) -> DataFrame:
+        sized = with_size(with_size(pairs, own, "_own"), other, "_other")
+        walked = skew_join(sized.where(is_smaller).drop("_own", "_other"), own, end(own))
+        return skew_join(walked, other, [*end(other), *item])
+
+    return union_all([walk(left, right, "_own <= _other"), walk(right, left, "_own < _other")])

@@ -52,9 +52,10 @@ def audit_same_as(main: DataFrame, linked: DataFrame, namespace: str, vocabulary
     def flag(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         return rows.select(*keys).distinct().withColumn(name, F.lit(True))
 
+    # The keys alternate, so that every join can be split at a hub.
     findings = (
-        claims.groupBy("linked_uri").agg(F.count("*").alias("n_targets")),
         claims.groupBy("entity_uri").agg(F.count("*").alias("n_claimants")),
+        claims.groupBy("linked_uri").agg(F.count("*").alias("n_targets")),
         flag(subjects(main, "entity_uri"), ["entity_uri"], "is_known"),
         flag(linked_labels, ["linked_uri"], "linked_has_label"),
         flag(main_labels, ["entity_uri"], "entity_has_label"),

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from graphdocs.functions import literals
 from graphdocs.functions.terms import is_link, is_literal, link_by, value_of
 from graphdocs.functions.text import name_key
-from graphdocs.operators.grouping import with_group_totals
+from graphdocs.model import UNTYPED
+from graphdocs.operators.grouping import aggregate_by, with_group_totals
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.schemas import definition_rows
-from graphdocs.operators.triples import smallest_object, subjects, with_type_name
+from graphdocs.operators.triples import smallest_type, subjects
 from graphdocs.vocabulary import Vocabulary
 
 
@@ -76,11 +77,12 @@ def namesakes(triples: DataFrame, lang: str, country_predicate: str, vocabulary:
         .select(name_key(F.col("o")).alias("name_key"), "s")
         .where("name_key <> ''")
     )
-    countries = smallest_object(triples, link_by(country_predicate), "country")
-    members = (
-        skew_join(with_type_name(names, triples, vocabulary), countries, "s", "left")
-        .fillna("none", ["country"])
-        .distinct()
+    traits = aggregate_by(
+        triples.where(link_by(vocabulary.type, country_predicate)),
+        ["s"],
+        smallest_type(vocabulary).alias("type_name"),
+        F.min(F.when(link_by(country_predicate), F.col("o"))).alias("country"),
     )
+    members = skew_join(names, traits, "s", "left").fillna({"type_name": UNTYPED, "country": "none"}).distinct()
     totals = F.count("*").alias("group_size"), F.min("s").alias("survivor")
     return with_group_totals(members, ["name_key", "type_name", "country"], *totals).where("group_size > 1")

@@ -8,7 +8,10 @@ from pyspark.sql.types import StructType
 
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.sinks.editions import Edition, list_editions, next_edition, save_edition
-from graphdocs.workspace import small_table
+from graphdocs.workspace import hadoop_path, small_table
+
+# The whole table is rewritten only when its changes have grown to this share of its bytes.
+_SHARE_WORTH_REWRITING = 0.25
 
 
 class KeyedTable:
@@ -16,8 +19,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a ``changes`` edition, so it costs as much as the batch
     and not as much as the table. Reading lays the changes over the last ``full`` edition. After
-    ``max_changes`` upserts they are folded into a new full one. Repeating a write changes nothing,
-    which is what lets stopped jobs simply run again.
+    ``max_changes`` upserts they are ``merged`` into one edition or, once they are large, into a new
+    full one. Repeating a write changes nothing, which is what lets stopped jobs simply run again.
     """
 
     def __init__(
@@ -45,12 +48,9 @@ class KeyedTable:
             return small_table(self.spark, [], self.schema)
         rows = self._load(editions[:1])
         if editions[1:]:
-            changes = self._load(editions[1:])
-            newest = changes.groupBy(*self.keys).agg(F.max("_edition").alias("_edition"))
-            if editions[2:]:
-                changes = skew_join(changes, newest, [*self.keys, "_edition"], "semi")
-            untouched = skew_join(rows, newest.drop("_edition"), self.keys, "anti")
-            rows = union_all([untouched, changes.where("NOT _deleted")])
+            touched = self._load(editions[1:]).select(*self.keys).distinct()
+            untouched = skew_join(rows, touched, self.keys, "anti")
+            rows = union_all([untouched, self._newest(editions[1:]).where("NOT _deleted")])
         return rows.drop("_edition", "_deleted")
 
     def exists(self) -> bool:
@@ -80,7 +80,7 @@ class KeyedTable:
         edition = next_edition(self.spark, self.folder, "changes")
         written = self._save(changes.withColumn("_edition", F.lit(edition.number)), edition)
         if len(editions) >= self.max_changes:
-            self.compact()
+            self._fold_changes()
         return written
 
     def delete(self, keys: DataFrame) -> None:
@@ -91,10 +91,31 @@ class KeyedTable:
         """Fold all changes into a new full edition, after which no earlier one is read."""
         self.replace(self.read())
 
+    def _fold_changes(self) -> None:
+        full, *changes = self._live_editions()
+        if sum(map(self._n_bytes, changes)) >= _SHARE_WORTH_REWRITING * self._n_bytes(full):
+            self.compact()
+        else:
+            self._save(self._newest(changes), next_edition(self.spark, self.folder, "merged"))
+
+    def _n_bytes(self, edition: Edition) -> int:
+        file_system, path = hadoop_path(self.spark, edition.path)
+        return file_system.getContentSummary(path).getLength()
+
     def _live_editions(self) -> list[Edition]:
-        editions = list_editions(self.spark, self.folder)
-        full = [place for place, edition in enumerate(editions) if edition.label == "full"]
-        return editions[full[-1] :] if full else []
+        """The last full edition, and the later ones that no merged edition has replaced."""
+        live: list[Edition] = []
+        for edition in list_editions(self.spark, self.folder):
+            live = [*{"full": [], "merged": live[:1], "changes": live}[edition.label], edition]
+        return live
+
+    def _newest(self, changes: Sequence[Edition]) -> DataFrame:
+        """Each key's rows in the last of the editions that has it."""
+        rows = self._load(changes)
+        if len(changes) == 1:
+            return rows
+        newest = rows.groupBy(*self.keys).agg(F.max("_edition").alias("_edition"))
+        return skew_join(rows, newest, [*self.keys, "_edition"], "semi")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))

@@ -44,12 +44,12 @@ def test_a_failed_write_leaves_the_last_edition_in_place(spark, tmp_path):
     assert rows(published(spark, tmp_path)) == [(1,)]
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format):
+@pytest.mark.parametrize("file_format, n_bystanders, fold", [("parquet", 0, "full"), ("json", 500, "merged")])
+def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format, n_bystanders, fold):
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], file_format, max_changes=4)
     assert keyed.read().isEmpty()
     writes = [
-        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], []),
+        ([("a", 1), ("a", 2), ("b", 1), (None, 1), *((str(n), n) for n in range(n_bystanders))], []),
         ([("a", 3), ("c", 1), ("c", 2)], []),
         ([("c", 3), (None, 2)], ["c", "b", "unknown"]),
         ([("b", 2)], ["a"]),
@@ -62,7 +62,7 @@ def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format):
         expected = {row for row in expected if row[0] not in {*deleted, *dict(upserted)}} | set(upserted)
         assert Counter(rows(keyed.read())) == Counter(expected)
     labels = [edition.label for edition in list_editions(spark, str(tmp_path))]
-    assert labels == ["full", *["changes"] * 4, "full", "changes"]
+    assert labels == ["full", *["changes"] * 4, fold, "changes"]
 
 
 def test_bulk_files_hold_whole_documents_in_batches(spark, odd_data, tmp_path):
