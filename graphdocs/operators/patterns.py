@@ -99,11 +99,10 @@ class GraphPattern:
     @property
     def description(self) -> TriplePattern | None:
         """The triple ``?x ?predicate ?object``, if it takes all triples of whatever the others select."""
-        free = {"?predicate", "?object"}
-        using = [clause for clause in (*self.triples, *self.filters) if free & set(clause)]
-        if len(using) == 1 < len(self.triples) and using[0][1:] == ("?predicate", "?object"):
-            return None if using[0][0] in free else using[0]
-        return None
+        terms = [term for clause in (*self.triples, *self.filters) for term in clause]
+        if len(self.triples) == 1 or terms.count("?predicate") > 1 or terms.count("?object") > 1:
+            return None
+        return next((triple for triple in self.triples if triple[1:] == ("?predicate", "?object")), None)
 
     def column(self, variable: str) -> str:
         """The working name of ``?x`` or ``?x.kind``. Its own would not do, as Spark ignores case."""

@@ -2,20 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins on hub nodes rely on adaptive execution to split their partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # URIs compress very well. A file holds much more than its size suggests when a join side is chosen
-    # for broadcasting, and a single megabyte is enough work to be worth spreading.
-    "spark.sql.sources.fileCompressionFactor": "8",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression outweighs planning a short step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs come back to the same generated classes; the default keeps only 100.
@@ -24,15 +15,32 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# URIs compress very well. A file holds much more than its size suggests when a join side is chosen for
+# broadcasting, and a single megabyte is enough work to be worth spreading.
+QUERY_DEFAULTS = {
+    "spark.sql.sources.fileCompressionFactor": "8",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A hub's rows compress better still, so its partition is split sooner than usual.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the user has not chosen, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
 
 def get_session(
-    app_name: str = "graphdocs",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    app_name: str = "graphdocs", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, QUERY_DEFAULTS)
+    return spark

@@ -106,7 +106,11 @@ class KeyedTable:
         """The last full edition, and the later ones that no merged edition has replaced."""
         live: list[Edition] = []
         for edition in list_editions(self.spark, self.folder):
-            live = [*{"full": [], "merged": live[:1], "changes": live}[edition.label], edition]
+            if edition.label == "full":
+                live = []
+            elif edition.label == "merged":
+                live = live[:1]
+            live.append(edition)
         return live
 
     def _newest(self, changes: Sequence[Edition]) -> DataFrame:

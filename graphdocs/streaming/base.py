@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from graphdocs.session import set_defaults
 from graphdocs.sinks.keyed_table import KeyedTable
 from graphdocs.workspace import hadoop_path, temporary_steps
 
@@ -37,9 +38,7 @@ def read_feed(spark: SparkSession, location: str, schema: str, files_per_batch:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those that the user has not set, just long enough for a query to copy them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    unset = set_defaults(spark, _STATE_SETTINGS)
     try:
         yield
     finally:

@@ -96,6 +96,24 @@ def test_counting_goes_on_past_sources_that_cannot_be_counted(spark, tangle):
     assert all((n is None) == bool(problem) for *_, n, problem in counted)
 
 
+def random_patterns(seed: int, count: int) -> list[str]:
+    draw = random.Random(seed)
+    nodes, predicates = ["?a", "?a", "?b", "?b", "?c", "?d", "x:1"], ["x:p", "x:q", "x:r", "?c", "?p"]
+
+    def clause() -> str:
+        return " ".join(map(draw.choice, (nodes, predicates, nodes)))
+
+    return [" . ".join(clause() for _ in range(draw.randint(2, 3))) for _ in range(count)]
+
+
+def test_random_patterns_are_counted_exactly(spark, tangle):
+    texts, triples = random_patterns(seed=8, count=16), rows(tangle, *TRIPLE)
+    sources = small_table(spark, [("g", text) for text in texts], "endpoint string, query_text string")
+    assert dict(rows(count_sources(sources, {"g": tangle}, PREFIXES), "query_text", "n_solutions")) == {
+        text: len(brute_force.solutions(triples, pattern(text))) for text in texts
+    }
+
+
 def test_solutions_are_counted_without_being_listed(spark):
     star = graph(spark, [link("x/hub", "x/p", f"x/{n}") for n in range(2_000)])
     assert rows(match(star, pattern("?h x:p ?a . ?h x:p ?b . ?h x:p ?c . ?h x:p ?d"), [])) == [(2_000**4,)]

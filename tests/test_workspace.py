@@ -1,4 +1,4 @@
-"""Where intermediate tables go, and when."""
+"""The session, and where and for how long it keeps intermediate tables."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from graphdocs.session import get_session
 from graphdocs.workspace import materialize, shared_folder, temporary_steps
 
 
@@ -13,6 +14,11 @@ def folder_of(table) -> Path:
     return Path(urlparse(table.inputFiles()[0]).path).parent
 
 
+def test_the_users_settings_go_before_the_defaults(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert get_session().conf.get("spark.sql.autoBroadcastJoinThreshold") == "1m"
+
+
 def test_steps_are_written_to_the_shared_folder(spark):
     assert folder_of(materialize(spark.range(3))).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
