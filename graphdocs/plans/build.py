@@ -72,7 +72,7 @@ def run_build(
         log.info("Resuming from the harvest in %s", edition.path)
     else:
         edition = next_edition(spark, f"{folder}/pool")
-        save_edition(harvest(spark, spec, data_dir, folder).write.format("parquet"), edition)
+        save_edition(harvest(spark, spec, data_dir, folder, resume).write.format("parquet"), edition)
     pool = spark.read.schema(POOL_SCHEMA).parquet(edition.path)
 
     counts = count_groups(pool)

@@ -19,7 +19,7 @@ from graphdocs.operators.ordering import within_budget
 from graphdocs.operators.patterns import match_triples
 from graphdocs.operators.triples import count_copies, resolve, without_predicates
 from graphdocs.plans.spec import JobSpec, Source
-from graphdocs.sinks.editions import current_path, publish_counted, publish_table
+from graphdocs.sinks.editions import list_editions, publish_counted, publish_table, read_table
 from graphdocs.sources import responses
 from graphdocs.sources.endpoints import EndpointClient, is_remote, prologue
 from graphdocs.sources.paged import report_failure
@@ -36,8 +36,8 @@ POOL_SCHEMA = f"source_group string, {BAG_SCHEMA}"
 DELIVERY_ORDER = ("s", "p", "o_kind", "o", "o_datatype", "o_lang")
 
 
-def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: str) -> DataFrame:
-    """The pool of all sources of ``spec``. Responses and lists of failures go to ``folder``."""
+def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: str, resume: bool = True) -> DataFrame:
+    """The pool of all sources of ``spec``. See ``fetch_sources`` for ``folder`` and ``resume``."""
     vocabulary = spec.rules.vocabulary
     active = [source for source in spec.sources if source.row_limit != 0]
     tables = [source for source in active if not is_remote(source.endpoint)]
@@ -45,18 +45,12 @@ def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: st
     pools = [small_table(spark, [], POOL_SCHEMA), *_table_pools(tables, graphs)]
 
     if remote := [source for source in active if is_remote(source.endpoint)]:
-        fetched = fetch_sources(_source_rows(spark, remote), spec.client, folder, spec.on_error)
+        fetched = fetch_sources(_source_rows(spark, remote), spec.client, folder, spec.on_error, resume)
         pools.append(pool_responses(fetched.sources, fetched.responses, vocabulary))
 
     if spec.saved_pages:
-        sources, saved = (
-            spark.read.schema(schema).parquet(current_path(spark, locate(location, data_dir)))
-            for schema, location in (
-                (SOURCE_SCHEMA, spec.saved_pages.sources),
-                (RESPONSE_SCHEMA, spec.saved_pages.responses),
-            )
-        )
-        validated = responses.validate(saved)
+        sources = read_table(spark, locate(spec.saved_pages.sources, data_dir), SOURCE_SCHEMA)
+        validated = responses.validate(read_table(spark, locate(spec.saved_pages.responses, data_dir), RESPONSE_SCHEMA))
         listing = f"{folder}/unanswered_pages"
         if count := publish_counted(unanswered_pages(sources, validated), listing):
             log.warning("%d pages have no good response and are left out; see %s", count, listing)
@@ -189,18 +183,28 @@ class Fetched(NamedTuple):
 
 
 def fetch_sources(
-    sources: DataFrame, client: EndpointClient, folder: str, on_error: str = "fail"
+    sources: DataFrame, client: EndpointClient, folder: str, on_error: str = "fail", resume: bool = True
 ) -> Fetched:
     """Count, page and fetch remote sources.
 
     ``sources`` and ``responses`` are published under ``folder`` in the form that a spec's
     ``savedPages`` takes. ``failed_requests`` lists the pages and counts that stayed unanswered;
-    unless ``on_error`` is ``skip``, any such request fails the harvest.
+    unless ``on_error`` is ``skip``, any such request fails the harvest. With ``resume``, the run after
+    such a failure asks only for the pages that are still lacking.
     """
-    counted = publish_table(client.count(sources), f"{folder}/sources")
+    listing = f"{folder}/failed_requests"
+    counted = materialize(client.count(sources))
     plan = plan_pages(counted)
-    attempts = client.fetch(counted, plan)
+    if resume and on_error != "skip" and _lists_failures(sources.sparkSession, listing):
+        kept = _reusable_responses(counted, folder)
+        next_id = kept.selectExpr("coalesce(max(fetch_id) + 1, 0)").first()[0]
+        fresh = client.fetch(counted, plan.join(kept, list(PAGE), "anti"))
+        attempts = union_all([kept, fresh.withColumn("fetch_id", F.col("fetch_id") + next_id)])
+    else:
+        attempts = client.fetch(counted, plan)
+    # The counts go second, so that a stop in between cannot make old responses look current.
     publish_table(attempts.drop("solutions"), f"{folder}/responses")
+    publish_table(counted, f"{folder}/sources")
 
     pages = audit_pages(plan, attempts)
     uncounted = counted.where("row_limit IS NULL AND reported_count IS NULL")
@@ -210,12 +214,25 @@ def fetch_sources(
             uncounted.selectExpr("'count' AS request", "source_id"),
         ]
     )
-    listing = f"{folder}/failed_requests"
     if count := publish_counted(failures, listing):
         report_failure(f"{count} requests failed, as listed in {listing}", on_error)
     return Fetched(counted, attempts, pages)
 
 
+def _lists_failures(spark: SparkSession, listing: str) -> bool:
+    return bool(list_editions(spark, listing)) and not read_table(spark, listing, "source_id bigint").isEmpty()
+
+
+def _reusable_responses(counted: DataFrame, folder: str) -> DataFrame:
+    """The last run's good responses, except of sources whose count has changed and shifted their pages."""
+    spark = counted.sparkSession
+    earlier = read_table(spark, f"{folder}/sources", SOURCE_SCHEMA)
+    paging = ["source_id", "endpoint", "query_text", "row_limit", "page_size", "reported_count"]
+    unchanged = skew_join(counted, earlier, paging, "semi")
+    saved = read_table(spark, f"{folder}/responses", RESPONSE_SCHEMA)
+    return materialize(responses.validate(skew_join(saved, unchanged, "source_id", "semi")).where("fault IS NULL"))
+
+
 def pool_responses(sources: DataFrame, validated: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The pool of the current responses of known sources, less what each source excludes."""
     settings = sources.select("source_id", "source_group", "exclude_patterns")

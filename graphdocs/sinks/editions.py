@@ -57,6 +57,11 @@ def current_path(spark: SparkSession, location: str) -> str:
     return editions[-1].path if editions else location
 
 
+def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The current rows of a published or plain Parquet table, read with a declared schema."""
+    return spark.read.schema(schema).parquet(current_path(spark, location))
+
+
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as the newest Parquet edition of ``folder`` and read them back."""
     spark = rows.sparkSession

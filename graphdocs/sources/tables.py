@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphdocs.model import EXPORT_SCHEMA
 from graphdocs.operators.triples import normalize
-from graphdocs.sinks.editions import current_path
+from graphdocs.sinks.editions import read_table
 from graphdocs.vocabulary import Vocabulary
 
 
@@ -17,7 +17,7 @@ def locate(location: str, base: str | None) -> str:
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows of a triples table as they are. It may be plain Parquet or a published table."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(current_path(spark, location))
+    return read_table(spark, location, EXPORT_SCHEMA)
 
 
 def read_graph(spark: SparkSession, location: str, vocabulary: Vocabulary) -> DataFrame:

@@ -194,19 +194,36 @@ def test_a_connector_receives_schemas_and_then_documents(spark, folder, monkeypa
     ]
 
 
-def test_a_remote_build_saves_pages_from_which_it_can_be_repeated(spark, tmp_path):
+@pytest.fixture
+def stopped_remote_build(spark, tmp_path):
+    """Runs again a build whose endpoint failed on the second of three pages, and tells the offsets asked for."""
     remote = {"endpoint": "https://kb.example/sparql", "queries": [{"q": MEMBERS}], "partitionSize": 4}
     spec = load_spec(write_spec(tmp_path, remote))
-    endpoint = FakeEndpoint([solution(triple) for triple in TRIPLES + TRIPLES[-1:]], tmp_path / "log")
+
+    def run(triples: list, log: str = "second", **faults):
+        endpoint = FakeEndpoint([solution(triple) for triple in triples], tmp_path / log, **faults)
+        report = run_build(spark, replace(spec, client=EndpointClient(endpoint, connections=1, attempts=1)))
+        return report.store, [query.split()[-3] for query in endpoint.queries if "OFFSET" in query]
 
     with pytest.raises(HarvestError, match="1 requests failed"):
-        run_build(spark, replace(spec, client=EndpointClient(replace(endpoint, broken=(4,)), 2, attempts=1)))
+        run(TRIPLES + TRIPLES[-1:], "first", broken=(4,))
     assert not (tmp_path / "store/kg").exists()
+    return run
 
-    report = run_build(spark, replace(spec, client=EndpointClient(endpoint, 2)))
-    assert contents(report.store) == (DOCUMENTS, SCHEMAS)
+
+def test_pages_are_all_fetched_again_if_the_source_has_changed(stopped_remote_build):
+    store, offsets = stopped_remote_build(TRIPLES[-1:] * 2 + TRIPLES[:3] + TRIPLES[5:7])
+    assert offsets == ["0", "4"]
+    assert contents(store) == (DOCUMENTS, SCHEMAS)
+
+
+def test_a_remote_build_resumes_by_page_and_can_be_repeated_offline(spark, tmp_path, stopped_remote_build):
+    store, offsets = stopped_remote_build(TRIPLES + TRIPLES[-1:])
+    assert offsets == ["4"]
+    assert contents(store) == (DOCUMENTS, SCHEMAS)
 
     (harvest,) = (tmp_path / "store/harvests").iterdir()
+    assert len(set(rows(published(spark, harvest / "responses"), "fetch_id"))) == 3
     saved = {name: str(harvest / name) for name in ("sources", "responses")}
     again = write_spec(tmp_path, store={"path": str(tmp_path / "again")}, entities=[], savedPages=saved)
     assert contents(run_build(spark, again).store) == (DOCUMENTS, SCHEMAS)
