@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 # The tables written inside the innermost ``temporary_steps`` block, if there is one.
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
+# Where each table that ``materialize`` returned lies. Nothing else can be discarded.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -55,7 +59,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     if temporary is None:
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of.pop(table))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
 
 
 @contextmanager
@@ -68,8 +86,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(outer)
         for folder in folders:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
