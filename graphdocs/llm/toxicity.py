@@ -3,6 +3,9 @@
 A text is the set of its hashed words, word stems, bigrams and skip-grams. Each feature has a learning rate
 of its own, so a rare insult is learnt from a few examples. The L1 penalty holds nearly all other weights
 at exactly zero, which leaves a model of a few kilobytes to send to the executors.
+
+A toxic text has a handful of telling features among a thousand others. So that those others cannot simply
+memorise the examples, a feature's value grows with its log-count ratio (Wang and Manning, ACL 2012).
 """
 
 import logging
@@ -31,6 +34,9 @@ STEM_BYTES = 4
 # A feature gets a weight only if this many examples have it.
 MIN_EXAMPLES = 3
 
+# In its log-count ratio, a feature counts as if this many more examples of any label had it.
+PRIOR_EXAMPLES = 8
+
 # The low bits of a feature tell at a glance that most features have no weight.
 _SIEVE_MASK = np.uint32((1 << 20) - 1)
 
@@ -48,24 +54,26 @@ class ToxicityModel:
 class Ftrl:
     """The optimizer. A feature's rate is ``alpha / (beta + root of its squared gradients so far)``.
 
-    ``l1`` and ``l2`` are the penalties for one pass over the examples. Passes end once the loss has fallen
-    by less than the share ``tolerance``, or else after ``max_passes`` with a warning.
+    ``l1`` and ``l2`` are the penalties for one pass over the examples. Passes end once the mean loss
+    changes by less than ``tolerance``, or else after ``max_passes`` with a warning.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.15
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.01
-    tolerance: float = 0.03
+    tolerance: float = 0.002
     max_passes: int = 100
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray, n_features: int) -> tuple[np.ndarray, bool]:
+    def fit(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, bool]:
         """Weights for examples that list their features' numbers, and whether they converged.
 
-        The last feature is the bias, which every example has and which is not penalised.
+        ``values`` has the value of each feature where it is present. The last is the bias, which is not
+        penalised. All the examples of one label together weigh as much as those of the other.
         """
-        z, roots = np.zeros(n_features), np.zeros(n_features)
-        penalised = np.append(np.ones(n_features - 1), 0)
+        z, roots = np.zeros(len(values)), np.zeros(len(values))
+        penalised = np.append(np.ones(len(values) - 1), 0)
+        importances = len(labels) / (2 * np.bincount(labels)[labels])
 
         def weights(z: np.ndarray, roots: np.ndarray, strength: np.ndarray) -> np.ndarray:
             excess = np.maximum(np.abs(z) - self.l1 * strength, 0)
@@ -75,15 +83,15 @@ class Ftrl:
         for n_passes in range(1, self.max_passes + 1):
             loss, strength = 0.0, penalised * n_passes
             for example in shuffler.permutation(len(examples)):
-                present, label = examples[example], labels[example]
-                own_z, own_roots = z[present], roots[present]
+                present, label, importance = examples[example], labels[example], importances[example]
+                own_z, own_roots, own_values = z[present], roots[present], values[present]
                 own_weights = weights(own_z, own_roots, strength[present])
-                margin = own_weights.sum()
-                loss += np.logaddexp(0, -margin if label else margin)
-                gradient = _sigmoid(margin) - label
+                margin = own_weights @ own_values
+                loss += importance * np.logaddexp(0, -margin if label else margin)
+                gradient = importance * (_sigmoid(margin) - label) * own_values
                 roots[present] = new_roots = np.sqrt(own_roots**2 + gradient**2)
                 z[present] = own_z + gradient - (new_roots - own_roots) / self.alpha * own_weights
-            if converged := abs(previous - loss) <= self.tolerance * loss:
+            if converged := abs(previous - loss) <= self.tolerance * len(examples):
                 break
             previous = loss
         return weights(z, roots, strength), bool(converged)
@@ -106,7 +114,8 @@ def fit_toxicity_model(
     labelled = examples.select(F.col(text).alias("text"), F.col(toxic).cast("boolean").alias("label"))
     sample, _ = sample_by_label(labelled, sample_texts, sample_bytes)
     fitted = (
-        sample.select("draw", F.col("label").cast("boolean"), map_texts(_feature_sets, "array<int>", "text").alias("set"))
+        sample.withColumn("set", map_texts(_feature_sets, "array<int>", "text"))
+        .selectExpr("draw", "int(boolean(label)) AS label", "set")
         .repartition(1)
         .sortWithinPartitions("draw", "label")
         .mapInArrow(partial(_train, optimizer), "features array<bigint>, weights array<double>, converged boolean")
@@ -164,21 +173,34 @@ def _places_in(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.
 def _train(optimizer: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
-    labels = np.concatenate([batch.column("label").to_numpy(zero_copy_only=False) for batch in batches])
+    labels = np.concatenate([batch.column("label").to_numpy() for batch in batches])
     sets = [
         features
         for lists in (batch.column("set") for batch in batches)
         for features in np.split(lists.flatten().to_numpy().view(np.uint32), offsets_of(lists.value_lengths())[1:-1])
     ]
     known = _frequent(sets)
-    examples = [np.append(_places_in(known, features)[1], len(known)) for features in sets]
-    weights, converged = optimizer.fit(examples, labels.astype(np.float64), len(known) + 1)
+    examples = [_places_in(known, features)[1].astype(np.int32) for features in sets]
+    values = np.append(_feature_values(examples, labels, len(known)), 1)
+    examples = [np.append(present[values[present] > 0], np.int32(len(known))) for present in examples]
+    weights, converged = optimizer.fit(examples, labels, values)
+    weights *= values
     used = np.flatnonzero(weights[:-1])
     yield pa.record_batch(
         {"features": [known[used].astype(np.int64)], "weights": [weights[[*used, -1]]], "converged": [converged]}
     )
 
 
+def _feature_values(examples: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
+    """The squared log-count ratio of each feature that leans to toxic texts, and zero for the others."""
+    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+    counts = np.zeros((2, n_features))
+    for present, label in zip(examples, labels, strict=True):
+        counts[label, present] += 1
+    clean, toxic = counts / shares[:, None] + PRIOR_EXAMPLES
+    return np.maximum(np.log(toxic / clean), 0) ** 2
+
+
 def _frequent(sets: list[np.ndarray]) -> np.ndarray:
     """The sorted features that at least ``MIN_EXAMPLES`` of the sets hold."""
     every = np.concatenate(sets)
