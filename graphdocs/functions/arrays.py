@@ -1,4 +1,8 @@
-"""Grouping inside a row."""
+"""Grouping and searching inside a row."""
+
+import json
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +17,29 @@ def runs(entries: str, key: str) -> Column:
 
     run = f"transform(sequence(run_start, run_end), i -> {entries}[i])"
     return F.expr(f"zip_with({borders('i - 1')}, {borders('i + 1')}, (run_start, run_end) -> {run})")
+
+
+def constant(value: Any, schema: str) -> Column:
+    """A nested list or dict as a single literal, which Spark parses once when it plans the query."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``.
+
+    Spark evaluates an expression anew wherever it is named, and inside a lambda once for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def range_of(key: Column, starts: Sequence, key_type: str) -> Column:
+    """The place of the last of the sorted ``starts`` that is not above ``key``, or else 0, by binary search."""
+    table = constant(starts, f"array<{key_type}>")
+    steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
+
+    def search(sought: Column) -> Column:
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= sought, at + step).otherwise(at)
+        )
+
+    return bind(key, search)

@@ -51,15 +51,24 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them back. The table goes when the application ends, at the latest."""
-    spark = rows.sparkSession
+    return materialize_in_turn([rows])
+
+
+def materialize_in_turn(frames: Iterable[DataFrame]) -> DataFrame:
+    """Materialize at least one frame into a single table. Each is written before the next is begun."""
+    frames = iter(frames)
+    first = next(frames)
+    spark = first.sparkSession
     folder = new_folder(spark, "step")
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
-    rows.write.parquet(folder)
+    first.write.parquet(folder)
     if temporary is None:
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    for frame in frames:
+        frame.write.parquet(folder, mode="append")
+    table = spark.read.schema(first.schema).parquet(folder)
     _folder_of[table] = folder
     return table
 

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from graphdocs.jobs.dataset import VOCABULARY
+from graphdocs.jobs.dataset import TABLE_SCHEMAS, VOCABULARY
 from graphdocs.jobs.sql import definition
 from graphdocs.model import EXPORT_SCHEMA
 from graphdocs.operators.triples import normalize
@@ -50,6 +51,15 @@ def graph(spark, triples) -> DataFrame:
     return normalize(raw_graph(spark, triples), VOCABULARY)
 
 
+def write_dataset(spark, folder: Path, **tables: list) -> str:
+    """Write some of the dataset's tables. Those of triples are given without their ids."""
+    for name, content in tables.items():
+        schema = TABLE_SCHEMAS[name]
+        frame = raw_graph(spark, content) if schema == EXPORT_SCHEMA else small_table(spark, content, schema)
+        pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def edge_list(spark, pairs) -> DataFrame:
     return small_table(spark, pairs, "src string, dst string")
 

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from graphdocs.session import get_session
-from graphdocs.workspace import materialize, shared_folder, temporary_steps
+from graphdocs.workspace import discard, materialize, shared_folder, temporary_steps
 
 
 def folder_of(table) -> Path:
@@ -36,3 +36,12 @@ def test_only_the_steps_of_a_block_go_when_it_ends(spark):
         assert inside.exists()
     assert not inside.exists()
     assert before.count() == materialize(before).count() == 3
+
+
+def test_only_a_materialized_table_can_be_discarded(spark):
+    table = materialize(spark.range(3))
+    folder = folder_of(table)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    discard(table)
+    assert not folder.exists()
