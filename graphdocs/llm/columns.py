@@ -1,9 +1,5 @@
 """Column expressions that several operators share."""
 
-import json
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +9,6 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def constant(value: Any, schema: str) -> Column:
-    """A nested list or dict as a single literal, which Spark parses once when it plans the query."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    Spark evaluates an expression anew wherever it is named, and inside a lambda once for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.llm.columns import bind, constant
+from graphdocs.functions.arrays import bind, constant
 from graphdocs.llm.license_templates import TEMPLATES, Template
 
 # Anything but ASCII punctuation, white space and controls, once A to Z are lower-cased.

@@ -8,6 +8,7 @@ Tables of vectors have an integer ``vec_id`` and an array ``embedding``. A row t
 vector is null, or if the vector is zero, holds a null or non-finite number, or differs in length from most.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -17,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.functions.arrays import constant
 from graphdocs.llm.arrays import as_lists
-from graphdocs.llm.columns import constant
 from graphdocs.llm.routing import Router, learn_router, unit_rows
 from graphdocs.operators.grouping import best_per_group
 from graphdocs.operators.joins import shuffle_width
 from graphdocs.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The most numbers, of stored vectors and again of queries, that meet in one cell. Larger partitions are salted.
 CELL_NUMBERS = 1 << 20
 
@@ -84,7 +87,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
     index = build_index(vectors)
-    probes = 1 + sum(reached < recall for reached in measure_recall(index, queries, k))
+    recalls = measure_recall(index, queries, k)
+    probes = 1 + sum(reached < recall for reached in recalls)
+    log.info("Probing %d of %d partitions, for an estimated recall of %.3f", probes, len(recalls), recalls[probes - 1])
     return search(index, queries, k, probes)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 
 from graphdocs.llm.arrays import ragged
 
-logger = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 GRAPH_NEIGHBOURS = 10
 
@@ -133,6 +133,6 @@ def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
 
 def _has_settled(costs: list[float], what: str) -> bool:
     if len(costs) >= MAX_STEPS:
-        logger.warning("The %s had not converged after %d steps", what, MAX_STEPS)
+        log.warning("The %s had not converged after %d steps", what, MAX_STEPS)
         return True
     return len(costs) > PATIENCE and min(costs[-PATIENCE:]) > min(costs[:-PATIENCE]) - 1e-3

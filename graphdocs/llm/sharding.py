@@ -14,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphdocs.llm.columns import bind, constant, spare_name
+from graphdocs.functions.arrays import constant, range_of
+from graphdocs.llm.columns import spare_name
 from graphdocs.operators.joins import shuffle_width
 from graphdocs.workspace import materialize, temporary_steps
 
@@ -105,16 +106,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _bin_of(key: Column, probes: Sequence[Key]) -> Column:
-    """The place of the last probe that is not above ``key``, by binary search."""
-    table = constant(probes, "array<array<bigint>>")
-    steps = constant([1 << bit for bit in reversed(range(len(probes).bit_length()))], "array<int>")
-
-    def search(sought: Column) -> Column:
-        return F.aggregate(
-            steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= sought, at + step).otherwise(at)
-        )
-
-    return bind(key, search)
+    return range_of(key, probes, "array<bigint>")
 
 
 def _histogram(weights: DataFrame, key_length: int, probes: Sequence[Key]) -> list[_Bin]:

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from graphdocs.functions.arrays import constant
 from graphdocs.graph.components import connected_components
 from graphdocs.llm.arrays import blocks, ragged
-from graphdocs.llm.columns import constant, spare_name
+from graphdocs.llm.columns import spare_name
 from graphdocs.llm.texts import WHITE_SPACE, map_texts, split_words
 from graphdocs.operators.joins import shuffle_width, skew_join, union_all
 from graphdocs.workspace import materialize, materialize_counted, materialize_measured
