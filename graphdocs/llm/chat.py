@@ -38,24 +38,42 @@ _MARKER = re.compile(rf"[ \t]{{0,3}}(?:{'|'.join(MARKER_SHAPES)})")
 # Observations are hashed to this many values, which bounds the model however many names there are.
 N_OBSERVATIONS = 1 << 18
 
-# An observation counts as if it had also been seen this often in states drawn at random.
+# An observation counts as if it had also been seen this often in the states that a coarser one suggests.
 _SMOOTHING = 2.0
 
+# The share of transitions that are taken to be arbitrary, so that clear markers outweigh an unusual order of turns.
+_SURPRISE = 0.02
+
 _WHITE_SPACE = " \t\r\n"
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
 
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities over states, where state ``2 * r`` opens a turn of role ``r`` and the next goes on with it.
+    """A model whose state ``2 * r`` opens a turn of role ``r`` and the next goes on with it.
 
-    ``transitions`` has one more row, for the start. ``emissions`` are relative to an observation's
-    frequency in all states, so one that was never seen says nothing.
+    The log probabilities of ``transitions`` have one more row, for the start. ``counts`` tell how often
+    each observation was made in each state, and ``prior`` how frequent the states are.
     """
 
     roles: tuple[str, ...]
     transitions: np.ndarray
-    emissions: dict[int, np.ndarray]
+    prior: np.ndarray
+    counts: dict[int, np.ndarray]
+
+    def emission(self, observations: list[int]) -> np.ndarray:
+        """The log likelihood of a line in each state, up to a constant.
+
+        Each observation refines the estimate of the coarser ones as far as its counts allow, so one that was
+        never made says nothing. A line without any lies in a code block, and cannot open a turn.
+        """
+        if not observations:
+            return np.tile([-np.inf, 0], len(self.roles))
+        shares = self.prior
+        for observation in observations:
+            if (seen := self.counts.get(observation)) is not None:
+                shares = (seen + _SMOOTHING * shares) / (seen.sum() + _SMOOTHING)
+        return np.log(shares / self.prior)
 
 
 def fit_transcript_model(examples: DataFrame, roles: Sequence[str] = ROLES, text: str = "text") -> TranscriptModel:
@@ -77,14 +95,11 @@ def fit_transcript_model(examples: DataFrame, roles: Sequence[str] = ROLES, text
         (moves[given] if is_transition else seen.setdefault(given, np.zeros(n_states)))[state] = count
 
     prior = (moves.sum(axis=0) + 1) / (moves.sum() + n_states)
-    emissions = {
-        observation: np.log((by_state / prior + _SMOOTHING) / (by_state.sum() + _SMOOTHING))
-        for observation, by_state in seen.items()
-    }
     before, after = np.indices(moves.shape)
     is_possible = (after % 2 == 0) | (before // 2 == after // 2)
-    smoothed = (moves + 1) / (moves + is_possible).sum(axis=1, keepdims=True)
-    return TranscriptModel(tuple(roles), np.where(is_possible, np.log(smoothed), -np.inf), emissions)
+    moves += _SURPRISE * moves.sum(axis=1, keepdims=True) / n_states + 1
+    transitions = np.log(moves / (moves * is_possible).sum(axis=1, keepdims=True))
+    return TranscriptModel(tuple(roles), np.where(is_possible, transitions, -np.inf), prior, seen)
 
 
 def parse_transcripts(docs: DataFrame, model: TranscriptModel, text: str = "text") -> DataFrame:
@@ -108,25 +123,27 @@ def render_chat(turns: Column | str) -> Column:
 
 
 def _observe(lines: list[str]) -> Iterator[list[int]]:
-    """What is seen of each line, as hashes of features that the model takes to be independent."""
+    """What is seen of each line, as hashes of ever finer descriptions."""
     markers = [_MARKER.match(line) for line in lines]
     speakers = [marker and (marker.lastindex, marker[marker.lastindex].lower()) for marker in markers]
     fenced = _inside_fences(lines)
     uses = Counter(speaker for speaker, is_fenced in zip(speakers, fenced, strict=True) if speaker and not is_fenced)
     first_shape = next(iter(uses), (None,))[0]
-    order = {speaker: place for place, speaker in enumerate(speaker for speaker in uses if uses[speaker] > 1)}
+    order = {speaker: place for place, speaker in enumerate(uses)}
 
-    before = "start"
+    before = last_speaker = None
     for line, speaker, is_fenced in zip(lines, speakers, fenced, strict=True):
         if is_fenced:
-            features = ["fenced"]
+            features = []
         elif speaker:
             shape, name = speaker
-            standing = f"usual shape {shape == first_shape}, regular speaker {min(order.get(speaker, -1), 2)}"
-            features = [f"shape {shape} after {before}", f"name {name}", standing]
+            is_main = uses[speaker] > 1 or order[speaker] < 2
+            standing = f"usual shape {shape == first_shape}, main speaker {is_main}, again {speaker == last_speaker}"
+            features = ["marker", standing, before and f"{standing}, after {before}", f"name {name}"]
+            last_speaker = speaker
         else:
-            features = [f"plain after {before}", f"plain of length {len(line).bit_length()}"]
-        yield [zlib.crc32(feature.encode()) % N_OBSERVATIONS for feature in features]
+            features = ["plain", before and f"plain of length {len(line).bit_length()}, after {before}"]
+        yield [zlib.crc32(feature.encode()) % N_OBSERVATIONS for feature in features if feature]
         end = line.rstrip()[-1:]
         before = "blank" if not end else end if end in ":?" else "text"
 
@@ -176,10 +193,7 @@ def _parse(model: TranscriptModel, text: str) -> list[tuple[str, str]]:
     if not (text := text.strip(_WHITE_SPACE)):
         return []
     lines = text.split("\n")
-    emissions = np.zeros((len(lines), 2 * len(model.roles)))
-    for row, observations in zip(emissions, _observe(lines), strict=True):
-        for observation in observations:
-            row += model.emissions.get(observation, 0)
+    emissions = np.array([model.emission(observations) for observations in _observe(lines)])
 
     turns: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, viterbi(model.transitions, emissions), strict=True):
