@@ -23,7 +23,7 @@ from graphdocs.llm.arrays import as_lists, mix, offsets_of
 from graphdocs.llm.sampling import sample_by_label
 from graphdocs.llm.texts import NOT_ALPHANUMERIC, map_texts, split_words
 
-logger = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 # Each word is paired with those this far ahead: one bigram and two skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
@@ -109,7 +109,7 @@ def fit_toxicity_model(
 
     Toxic and clean texts each get half of both bounds. Features are extracted in parallel; the optimizer
     is sequential, and runs over that sample in one task. Rows whose label is null are left out, and a text
-    with both labels counts for both. Without examples, every text scores 0.5.
+    with both labels counts for both. With one label only, all texts score alike; without examples, 0.5.
     """
     labelled = examples.select(F.col(text).alias("text"), F.col(toxic).cast("boolean").alias("label"))
     sample, _ = sample_by_label(labelled, sample_texts, sample_bytes)
@@ -123,7 +123,7 @@ def fit_toxicity_model(
     )
     features, weights, converged = fitted[0] if fitted else ([], [0.0], True)
     if not converged:
-        logger.warning("The toxicity model had not converged after %d passes", optimizer.max_passes)
+        log.warning("The toxicity model had not converged after %d passes", optimizer.max_passes)
     return ToxicityModel(np.array(features, np.uint32), np.array(weights[:-1]), weights[-1])
 
 
@@ -193,7 +193,9 @@ def _train(optimizer: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _feature_values(examples: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
     """The squared log-count ratio of each feature that leans to toxic texts, and zero for the others."""
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+    shares = np.bincount(labels, minlength=2) / len(labels)
+    if not shares.all():
+        return np.zeros(n_features)
     counts = np.zeros((2, n_features))
     for present, label in zip(examples, labels, strict=True):
         counts[label, present] += 1
