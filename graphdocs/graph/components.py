@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join
-from graphdocs.workspace import materialize, materialize_counted
+from graphdocs.workspace import discard, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain takes a logarithmic number of steps, and a hub costs no more than a partial aggregate.
     """
     steps: list[DataFrame] = []
+    spent: list[DataFrame] = []
     n_edges = None
     while n_edges != 0:
         leaders = materialize(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         edges, n_edges = materialize_counted(_contract(edges, leaders))
+        discard(*spent)
+        spent = [edges]
 
     # Finished components drop out, so the later steps are small and are chained among themselves first.
     first, *later = steps
     labels = _follow(first, reduce(_follow, later)) if later else first
-    return materialize(labels.toDF("node", "component"))
+    components = materialize(labels.toDF("node", "component"))
+    discard(*spent, *steps)
+    return components
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

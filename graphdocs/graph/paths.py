@@ -1,6 +1,7 @@
 """Following directed edges to any depth. Rings are allowed everywhere.
 
 Every step is written to the shared folder, so plans stay short and a lost executor costs one step.
+Steps that are spent are removed.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.operators.grouping import aggregate_by, with_group_totals
-from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.workspace import materialize, materialize_counted
+from graphdocs.operators.joins import grid_join, skew_join, union_all
+from graphdocs.workspace import discard, materialize, materialize_counted
 
 # A search that is still going after this many steps is following long chains.
 _STEPS_BEFORE_STRIDING = 8
@@ -18,6 +19,15 @@ _STEPS_BEFORE_STRIDING = 8
 # A search doubles its stride if that joins at most this many rows, or as many as the graph has edges.
 _AFFORDABLE_ROWS = 1_000_000
 
+# A search merges the tables of its levels when there are this many, to keep its plans short.
+_MOST_LEVELS = 16
+
+
+def _replaced(spent: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
+    table = materialize(rows)
+    discard(*spent)
+    return table
+
 
 def _direct_paths(edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst").select("src", "dst").distinct().selectExpr("*", "1 AS distance")
@@ -30,7 +40,7 @@ def _doubled(paths: DataFrame, reach: int) -> DataFrame:
     """
     farthest = paths.where(f"distance = {reach}").selectExpr("src", "dst AS via")
     onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-    longer = skew_join(farthest, onward, "via").where("src <> dst").drop("via")
+    longer = grid_join(farthest, onward, ["via"]).where("src <> dst").drop("via")
     return union_all([paths, longer]).groupBy("src", "dst").agg(F.min("distance").alias("distance"))
 
 
@@ -49,7 +59,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     paths, n_farthest = materialize_counted(_direct_paths(edges))
     reach = 1
     while n_farthest:
-        paths, n_farthest = materialize_counted(_doubled(paths, reach), where=F.expr(f"distance = {2 * reach}"))
+        spent = paths
+        paths, n_farthest = materialize_counted(_doubled(spent, reach), where=F.expr(f"distance = {2 * reach}"))
+        discard(spent)
         reach *= 2
     return paths
 
@@ -74,9 +86,11 @@ def chain_ends(edges: DataFrame) -> DataFrame:
         jumped = skew_join(chains.where("NOT at_root"), onward, "root").selectExpr(
             "src", "dst", "next AS root", "depth + rest AS depth", "arrives AS at_root"
         )
+        spent = chains
         chains, n_arrived = materialize_counted(
-            union_all([chains.where("at_root"), jumped]), where=F.expr(f"at_root AND depth > {reach}")
+            union_all([spent.where("at_root"), jumped]), where=F.expr(f"at_root AND depth > {reach}")
         )
+        discard(spent)
         reach *= 2
 
     ends = chains.selectExpr("src", "dst", "if(at_root, root, NULL) AS root", "if(at_root, int(depth), NULL) AS depth")
@@ -96,31 +110,37 @@ def reachable_from_each(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def _breadth_first(edges: DataFrame, origins: DataFrame, visits: Sequence[str]) -> DataFrame:
     """Search level by level; ``visits`` are the columns that make two arrivals the same.
 
+    A step writes only the arrivals that are new.
+
     A long chain would take one Spark job per link. So a deep search goes on in strides, over the
     shortest paths of up to that length, and doubles its stride whenever it can afford to.
     """
     paths, n_edges = materialize_counted(_direct_paths(edges))
     start = origins.toDF("origin").distinct().selectExpr("origin AS node", "origin", "0 AS hops")
-    reached, n_farthest = materialize_counted(start)
-    hops, stride = 0, 1
+    newest, n_farthest = materialize_counted(start)
+    levels, hops, stride = [newest], 0, 1
     steps, next_doubling = 0, _STEPS_BEFORE_STRIDING
     while n_farthest:
+        if len(levels) > _MOST_LEVELS:
+            levels = [_replaced(levels[:-1], union_all(levels[:-1])), newest]
+        reached = union_all(levels).select(*visits)
         if steps >= next_doubling:
             if "origin" not in visits:
-                paths = materialize(skew_join(paths, reached.selectExpr("node AS dst"), "dst", "anti"))
+                paths = _replaced([paths], skew_join(paths, reached.toDF("dst"), "dst", "anti"))
             if _doubling_cost(paths, stride) <= max(n_edges, _AFFORDABLE_ROWS):
-                paths, stride = materialize(_doubled(paths, stride)), 2 * stride
+                paths, stride = _replaced([paths], _doubled(paths, stride)), 2 * stride
             else:
                 next_doubling = 2 * steps
 
-        frontier = reached.where(f"hops = {hops}").withColumnRenamed("node", "src")
-        arrivals = skew_join(paths, frontier, "src").selectExpr("dst AS node", "origin", "hops + distance AS hops")
-        first = aggregate_by(union_all([reached, arrivals]), visits, F.expr("min(struct(hops, origin)) AS first"))
+        frontier = newest.where(f"hops = {hops}").withColumnRenamed("node", "src")
+        join = grid_join if "origin" in visits else skew_join
+        arrivals = join(paths, frontier, ["src"]).selectExpr("dst AS node", "origin", "hops + distance AS hops")
+        first = aggregate_by(arrivals, visits, F.expr("min(struct(hops, origin)) AS first"))
+        unseen = skew_join(first.select("node", "first.origin", "first.hops"), reached, visits, "anti")
         steps, hops = steps + 1, hops + stride
-        reached, n_farthest = materialize_counted(
-            first.select("node", "first.origin", "first.hops"), where=F.expr(f"hops = {hops}")
-        )
-    return reached
+        newest, n_farthest = materialize_counted(unseen, where=F.expr(f"hops = {hops}"))
+        levels.append(newest)
+    return _replaced([paths, *levels], union_all(levels))
 
 
 def estimate_reach(edges: DataFrame, origins: DataFrame, max_hops: int, precision: int = 12) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.workspace import materialize, materialize_counted, materialize_measured
+from graphdocs.workspace import discard, materialize, materialize_counted, materialize_measured
 
 # Iterations that are chained into one Spark job between two writes.
 _ITERATIONS_PER_JOB = 5
@@ -41,15 +41,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     allowed_change = 0.75 * tolerance + 0.25 * tolerance / walk_length * F.col("x")
 
     scores, measured = nodes.selectExpr("id", "1D AS x"), {"unsettled": n_nodes, "mean": 1.0}
+    spent: list[DataFrame] = []
     while measured["unsettled"]:
         for _ in range(_ITERATIONS_PER_JOB - 1):
             scores = _iterate(scores, flows, nodes.selectExpr("id", "0D AS x"))
-        scores = materialize(scores.select("id", "x"))
+        previous = materialize(scores.select("id", "x"))
         scores, measured = materialize_measured(
-            _iterate(scores, flows, scores),
+            _iterate(previous, flows, previous),
             unsettled=F.count_if(F.col("x") - F.col("previous") > allowed_change),
             mean=F.avg("x"),
         )
+        discard(previous, *spent)
+        spent = [scores]
+    discard(flows)
     return nodes.join(scores, "id").select("node", (F.col("x") / measured["mean"]).alias("score"), "n_in", "n_out")
 
 

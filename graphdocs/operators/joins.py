@@ -9,8 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.workspace import materialize
+
 # Rows per side in one cell of a many-to-many join; a cell yields about the square of this.
-CELL_ROWS = 2_000
+CELL_ROWS = 250
+
+# A side is cut into at most this many bands per shuffle partition. More would only copy the other side.
+_BANDS_PER_TASK = 4
+
+# A join that multiplies no key's rows by more than this is about as even as its input.
+_MODEST_FAN_OUT = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,24 +62,24 @@ def grid_join(
 
     Such a key is small in bytes yet large in output, so adaptive execution overlooks it. Here both
     sides are salted into bands of about ``cell_rows`` rows, and each pair of bands meets in a
-    cell of its own. Ordinary keys have one cell and are not copied.
+    cell of its own. Ordinary keys have one cell and are not copied. Null keys are equal.
+
+    Both sides are partitioned by exactly the columns that they are joined on. Otherwise Spark would
+    shuffle them again, and merge the small cells back into one task.
     """
-    sides = union_all(
-        side.select(*on, F.lit(is_left).alias("_is_left"))
-        for side, is_left in ((left, True), (right, False))
-    )
-    crowded = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_is_left") / cell_rows).alias("_left_bands"),
-            F.ceil(F.count_if(~F.col("_is_left")) / cell_rows).alias("_right_bands"),
-        )
-        .where("_left_bands > 1 OR _right_bands > 1")
+    width = shuffle_width(left)
+    sides = union_all(side.select(*on, F.lit(name).alias("_side")) for side, name in ((left, "left"), (right, "right")))
+    n_bands = (
+        F.least(F.ceil(F.count_if(F.col("_side") == name) / cell_rows), F.lit(_BANDS_PER_TASK * width))
+        for name in ("left", "right")
     )
-    cell = [*on, "_left_band", "_right_band"]
+    crowded = sides.groupBy(*on).agg(*n_bands).toDF(*on, "_left_bands", "_right_bands")
+    crowded = crowded.where("_left_bands > 1 OR _right_bands > 1")
+    cell = ["_cell_hash", "_cell"]
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_bands, other_bands = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
+        payload = [name for name in rows.columns if name not in on]
         return (
             skew_join(rows, crowded, on, "left")
             .where(other_bands > 0)
@@ -80,10 +88,23 @@ def grid_join(
                 F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"_{own}_band"),
                 F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),
             )
+            .select(*payload, F.struct(*on, "_left_band", "_right_band").alias("_cell"))
+            .withColumn("_cell_hash", F.xxhash64("_cell"))
+            .repartition(width, *cell)
         )
 
-    spread = in_cells(left, "left", "right").repartition(shuffle_width(left), *cell)
-    return skew_join(spread, in_cells(right, "right", "left"), cell).drop("_left_band", "_right_band")
+    joined = in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell)
+    return joined.select("*", "_cell.*").select(*left.columns, *(name for name in right.columns if name not in on))
+
+
+def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join with a smaller side that has few rows for each key as a rule, but not for certain.
+
+    The targets are measured. Only if some key has many is the larger side measured too, for a grid.
+    """
+    targets = materialize(targets)
+    is_modest = targets.groupBy(*on).count().where(F.col("count") > _MODEST_FAN_OUT).isEmpty()
+    return skew_join(rows, targets, on) if is_modest else grid_join(rows, targets, on)
 
 
 def common_items(

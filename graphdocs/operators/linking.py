@@ -1,13 +1,13 @@
 """How a second graph lines up with the main one through its owl:sameAs links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_blank, is_link, is_value, link_by, value_of
 from graphdocs.graph.components import connected_components
 from graphdocs.model import OBJECT, TRIPLE
 from graphdocs.operators.grouping import with_group_totals
-from graphdocs.operators.joins import common_items, grid_join, skew_join, union_all
+from graphdocs.operators.joins import common_items, fan_out_join, grid_join, skew_join, union_all
 from graphdocs.operators.ontology import axiom_pairs
 from graphdocs.operators.triples import distinct_triples, resolve, subjects
 from graphdocs.vocabulary import Vocabulary
@@ -19,6 +19,11 @@ def same_as_claims(linked: DataFrame, namespace: str, vocabulary: Vocabulary) ->
     return linked.where((F.col("p") == vocabulary.same_as) & F.col("o").startswith(namespace))
 
 
+def _entity_links(linked: DataFrame, namespace: str, vocabulary: Vocabulary) -> DataFrame:
+    links = same_as_claims(linked, namespace, vocabulary).where(is_link())
+    return links.selectExpr("s", "o AS entity_uri").distinct()
+
+
 def shared_identifiers(
     main: DataFrame, main_predicate: str, linked: DataFrame, linked_predicate: str
 ) -> DataFrame:
@@ -79,15 +84,14 @@ def compare_equivalent_properties(
 ) -> DataFrame:
     """Compare the texts that both graphs give a linked entity under equivalent properties."""
     axioms = axiom_pairs(ontology, vocabulary.equivalent_property).toDF("linked_predicate", "main_predicate")
-    links = same_as_claims(linked, namespace, vocabulary).where(is_link())
-    links = links.selectExpr("s", "o AS entity_uri").distinct()
+    links = _entity_links(linked, namespace, vocabulary)
 
     def texts(graph: DataFrame, predicate: str) -> DataFrame:
         return skew_join(graph.where(is_value()).selectExpr("s", f"p AS {predicate}", "o"), axioms, predicate)
 
     of_main = texts(main, "main_predicate").withColumnRenamed("s", "entity_uri")
     of_main = skew_join(of_main, links.select("entity_uri").distinct(), "entity_uri", "semi")
-    of_linked = skew_join(texts(linked, "linked_predicate").distinct(), links, "s")
+    of_linked = fan_out_join(texts(linked, "linked_predicate").distinct(), links, ["s"])
     key = ["entity_uri", "main_predicate", "linked_predicate"]
     return (
         union_all([of_main.selectExpr("*", "true AS in_main"), of_linked.selectExpr("*", "true AS in_linked")])
@@ -110,6 +114,35 @@ def compare_equivalent_properties(
     )
 
 
+def align_predicates(
+    main: DataFrame, linked: DataFrame, ontology: DataFrame, namespace: str, vocabulary: Vocabulary
+) -> DataFrame:
+    """The pairs of predicates under which the two graphs give some linked entity the same text.
+
+    ``n_both`` entities have values under both, and ``n_agree`` of them share one. ``hit_rank`` orders
+    the matches of a linked predicate, and ``declared`` tells that an axiom already makes them equivalent.
+    """
+    pair = ["linked_predicate", "main_predicate"]
+    links = _entity_links(linked, namespace, vocabulary)
+    of_linked = fan_out_join(linked.where(is_value()).selectExpr("s", "p AS linked_predicate", "o"), links, ["s"])
+    of_main = main.where(is_value()).selectExpr("s AS entity_uri", "p AS main_predicate", "o")
+    of_main = skew_join(of_main, links.select("entity_uri").distinct(), "entity_uri", "semi")
+    values = [materialize(side.distinct()) for side in (of_linked.drop("s"), of_main)]
+
+    agreeing = grid_join(*values, ["entity_uri", "o"]).groupBy(*pair).agg(F.count_distinct("entity_uri").alias("n_agree"))
+    uses = [side.drop("o").distinct() for side in values]
+    both = grid_join(*uses, ["entity_uri"]).groupBy(*pair).agg(F.count("*").alias("n_both"))
+    axioms = axiom_pairs(ontology, vocabulary.equivalent_property)
+    declared = union_all([axioms.toDF(*pair), axioms.toDF(*pair[::-1])]).distinct().withColumn("declared", F.lit(True))
+    best_first = Window.partitionBy("linked_predicate").orderBy(F.desc("n_agree"), "main_predicate")
+    return (
+        both.join(agreeing, pair)
+        .join(declared, pair, "left")
+        .withColumn("hit_rank", F.row_number().over(best_first))
+        .selectExpr(*pair, "n_both", "n_agree", "n_agree / n_both AS confidence", "hit_rank", "declared IS TRUE AS declared")
+    )
+
+
 def equal_nodes(triples: DataFrame, preferred: str, vocabulary: Vocabulary) -> DataFrame:
     """Give each node of a sameAs link the ``canonical_uri`` of all that it is equal to.
 

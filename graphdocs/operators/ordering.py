@@ -1,17 +1,22 @@
 """Positions and running totals in a total order, without a window over the whole table.
 
 Rows are range-partitioned into blocks. Only one summary row per block is scanned in sequence, and
-there are no more blocks than shuffle partitions.
+the number of blocks follows that of the shuffle partitions.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from graphdocs.functions.arrays import constant, range_of
 from graphdocs.operators.joins import shuffle_width
 from graphdocs.workspace import materialize
 
+# Blocks that are dealt to tasks by hash come out even only if every task gets several.
+_HASHED_BLOCKS_PER_TASK = 4
+
 
 def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``, which numbers runs of similar size along ``order``, and ``place``.
@@ -44,27 +49,47 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def with_key_position(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``with_position`` along a unique integer ``key``, for wide rows that are cheap to scan again.
+
+    Blocks are cut and counted from the key alone, so the rows are shuffled once and never written.
+    """
+    n_blocks = _HASHED_BLOCKS_PER_TASK * shuffle_width(rows)
+    shares = constant([block / n_blocks for block in range(n_blocks)], "array<double>")
+    starts = sorted(set(rows.agg(F.percentile_approx(key, shares, 10 * n_blocks)).first()[0] or [0]))
+    blocks = rows.withColumn("block", range_of(F.col(key), starts, "bigint"))
+    sizes = dict(blocks.groupBy("block").count().collect())
+    before = constant([0, *accumulate(sizes.get(block, 0) for block in range(len(starts)))], "array<bigint>")
+    place = F.row_number().over(Window.partitionBy("block").orderBy(key)) - 1
+    return blocks.select(*rows.columns, (before[F.col("block")] + place).alias("position"))
+
+
+def with_offset(bag: DataFrame, group: str, order: Sequence[str], budget: Column | None = None) -> DataFrame:
+    """Add to each row of a bag its ``offset``: the copies before it in its ``group`` along ``order``.
+
+    With a ``budget``, which is constant within a group, only rows that start below it are kept. Blocks
+    beyond it are not sorted again.
+    """
+    budget = F.lit(2**63 - 1) if budget is None else budget
+    blocks = in_blocks(bag, [group, *order])
+    starts = (
+        blocks.groupBy(group, "block")
+        .agg(F.sum("copies").alias("size"), F.max(budget).alias("end"))
+        .withColumn("start", total_before("size", Window.partitionBy(group).orderBy("block")))
+        .where("start < end")
+    )
+    offset = F.col("start") + total_before("copies", Window.partitionBy(group, "block").orderBy("place"))
+    return blocks.join(starts, [group, "block"]).select(*bag.columns, offset.alias("offset")).where(F.col("offset") < budget)
+
+
 def within_budget(bag: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Keep the first ``budget`` copies of each group along ``order``.
 
     ``bag`` has the columns ``copies`` and ``budget``, which is constant within a group. The row in
-    which a budget runs out keeps the copies that still fit. Blocks beyond it are not sorted again.
+    which a budget runs out keeps the copies that still fit.
     """
-    blocks = in_blocks(bag, [group, *order])
-    spent = total_before("size", Window.partitionBy(group).orderBy("block"))
-    allowances = (
-        blocks.groupBy(group, "budget", "block")
-        .agg(F.sum("copies").alias("size"))
-        .select(group, "block", (F.col("budget") - spent).alias("allowance"))
-        .where("allowance > 0")
-    )
-    spent_in_block = total_before("copies", Window.partitionBy(group, "block").orderBy("place"))
-    return (
-        blocks.join(allowances, [group, "block"])
-        .withColumn("copies", F.least("copies", F.col("allowance") - spent_in_block))
-        .where("copies > 0")
-        .select(*bag.columns)
-    )
+    fitting = F.expr("least(copies, budget - offset)")
+    return with_offset(bag, group, order, F.col("budget")).withColumn("copies", fitting).drop("offset")
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str, stretch: int = 10_000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_node
 from graphdocs.model import OBJECT, TRIPLE
-from graphdocs.operators.joins import common_items, skew_join, union_all
+from graphdocs.operators.joins import common_items, fan_out_join, grid_join, skew_join, union_all
 
 TriplePattern = tuple[str, str, str]
 
@@ -152,9 +152,9 @@ def _describe(graph: DataFrame, patterns: Sequence[GraphPattern]) -> DataFrame:
     nodes = union_all(map(selected_nodes, patterns))
     if len(patterns) > 1:
         nodes = nodes.groupBy("s", "subject").agg(copies)
-    described = skew_join(graph.select(*TRIPLE), nodes, "s")
     if all(pattern.description[0] == "?subject" for pattern in patterns):
-        return described.drop("subject").distinct()
+        return skew_join(graph.select(*TRIPLE), nodes.drop("subject"), "s").distinct()
+    described = fan_out_join(graph.select(*TRIPLE), nodes, ["s"])
     return described.distinct().groupBy(F.col("subject").alias("s"), "p", *OBJECT).agg(copies)
 
 
@@ -243,10 +243,12 @@ def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFram
     shared = [name for name in rows.columns if name in solutions.columns]
     carried = set(solutions.columns) - set(shared)
     new_variables = {name.partition("_")[0] for name in rows.columns} - set(shared)
+    # With variables of their own on both sides, a shared node can have many rows in each.
+    join = grid_join if carried - {"copies"} and new_variables & needed else skew_join
     if new_variables <= needed or (carried <= {"copies"} and new_variables & needed):
-        return skew_join(rows, solutions, shared, "inner" if carried else "semi").distinct()
+        return (join(rows, solutions, shared) if carried else skew_join(rows, solutions, shared, "semi")).distinct()
     counted = _sum_onto(rows.distinct(), needed | set(shared)).withColumnRenamed("copies", "ways")
-    joined = skew_join(counted, solutions, shared)
+    joined = join(counted, solutions, shared)
     return joined.withColumn("copies", F.expr(f"{_copies(solutions)} * ways")).drop("ways")
 
 

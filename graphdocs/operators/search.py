@@ -135,9 +135,8 @@ def rank_by_name(lookups: DataFrame, rows: DataFrame, top: int) -> DataFrame:
         .groupBy(*query)
         .agg(F.expr("min(struct(coalesce(df, 0), token)).token AS token"))
     )
-    candidates = grid_join(postings.select("token", "doc_uri", "doc_type"), rarest, ["token"]).where(
-        "wanted_type IS NULL OR wanted_type = doc_type"
-    )
+    offered = postings.selectExpr("token", "doc_uri", "explode(array_distinct(array(doc_type, NULL))) AS wanted_type")
+    candidates = grid_join(offered, rarest, ["token", "wanted_type"])
     weights = postings.select("token", "doc_uri", "weight")
     scored = (
         skew_join(candidates.select(*query, "doc_uri", each_token), weights, ["token", "doc_uri"])

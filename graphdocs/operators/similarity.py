@@ -6,6 +6,8 @@ of Wang, Li and Feng, SIGMOD 2012). Only names that share such a pair are compar
 similar enough is missed.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,14 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     left_keys = _signatures(names.where("on_left"), least_overlap, by_pairs, ~by_pairs)
     right_keys = _signatures(names.where("on_right"), least_overlap, meets_pairs, meets_singles)
 
+    # Sizes within the ratio of the threshold lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(size) / (_SLACK - math.log(threshold)))
+    left_keys = left_keys.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
     candidates = (
         grid_join(
-            left_keys.toDF("left_name", "left_size", "signature"),
-            right_keys.toDF("right_name", "right_size", "signature"),
-            ["signature"],
+            left_keys.toDF("left_name", "left_size", "signature", "band"),
+            right_keys.withColumn("band", band).toDF("right_name", "right_size", "signature", "band"),
+            ["signature", "band"],
         )
         .where(F.least("left_size", "right_size") + _SLACK >= threshold * F.greatest("left_size", "right_size"))
         .drop("signature")

@@ -9,7 +9,7 @@ from graphdocs.functions.terms import is_blank, is_value, value_of
 from graphdocs.functions.text import has_content
 from graphdocs.graph.paths import reachable_from_each
 from graphdocs.operators.grouping import aggregate_by, best_per_group
-from graphdocs.operators.joins import skew_join
+from graphdocs.operators.joins import grid_join, skew_join
 from graphdocs.operators.triples import distinct_triples, edges
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize
@@ -89,13 +89,14 @@ def nested_values(triples: DataFrame) -> DataFrame:
     starts = to_blank.where("s_kind = 'uri'").selectExpr("s", "p AS first_p", "o AS origin")
     reached = reachable_from_each(edges(to_blank), starts.select("origin"))
     values = triples.where(is_value()).selectExpr("s AS node", "p", "o AS feature_value")
-    found = (
-        skew_join(skew_join(values, reached.select("node").distinct(), "node", "semi").distinct(), reached, "node")
+    hanging = skew_join(values, reached.select("node").distinct(), "node", "semi").distinct()
+    found = materialize(
+        grid_join(hanging, reached, ["node"])
         .groupBy("origin", "p", "feature_value")
         .agg(F.min("hops").alias("hops"))
     )
     return (
-        skew_join(starts, found, "origin")
+        grid_join(starts, found, ["origin"])
         .groupBy("s", "first_p", "p", "feature_value")
         .agg((F.min("hops") + 1).alias("depth"))
     )

@@ -2,19 +2,22 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from graphdocs.jobs.dataset import main_graph
-from graphdocs.jobs.selections import class_members, resolve_triples
+from graphdocs.graph.paths import reachable_from_any, transitive_closure
+from graphdocs.jobs.dataset import DIRECT, ENTITY, LINKED_ONTOLOGY, LINKED_PROPERTY, VOCABULARY, main_graph
+from graphdocs.jobs.selections import class_members, pattern_value_join, resolve_triples, sameas_rekey
+from graphdocs.operators import patterns
 from graphdocs.operators.grouping import best_per_group, with_group_totals
-from graphdocs.operators.joins import common_items, grid_join, skew_join
-from graphdocs.operators.ordering import explode_range, with_position, within_budget
+from graphdocs.operators.joins import common_items, fan_out_join, grid_join, skew_join
+from graphdocs.operators.ordering import explode_range, with_key_position, with_position, within_budget
 from graphdocs.operators.patterns import GraphPattern, match_triples
-from graphdocs.operators.triples import about_subjects
-from graphdocs.workspace import small_table
-from tests.support import executed_plan, rows
+from graphdocs.operators.records import nest_records
+from graphdocs.workspace import shared_folder, small_table
+from tests.support import SAME_AS, TYPE, edge_list, executed_plan, link, literal, rows, write_dataset
 
 N_ROWS = 60_000
 
@@ -41,9 +44,15 @@ def lopsided(spark, configure):
     )
 
 
+@pytest.fixture
+def without_broadcasts(configure):
+    """Joins shuffle as large ones do, and Spark is free to merge partitions that are small in bytes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+
+
 def largest_task_share(frame) -> float:
-    tasks = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
-    return max(tasks.values()) / tasks.total()
+    sizes = frame.select(F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts").to_pylist()
+    return max(sizes) / sum(sizes)
 
 
 def test_group_totals_split_a_hot_key_that_a_plain_join_does_not(lopsided):
@@ -66,14 +75,39 @@ def test_the_best_of_a_group_are_chosen_before_the_shuffle(lopsided):
     assert rows(best.where("hit_rank = 1"), "p", "o") == rows(lopsided.groupBy("p").agg(F.min("o")))
 
 
-def test_grid_join_spreads_a_key_that_is_large_on_both_sides(spark):
+def test_grid_join_spreads_a_key_that_is_large_on_both_sides(spark, without_broadcasts):
     left = spark.range(300).selectExpr("if(id < 200, NULL, id) AS k", "id AS a")
     right = spark.range(250).selectExpr("if(id < 100, NULL, id) AS k", "id AS b")
     joined = grid_join(left, right, ["k"], cell_rows=20)
     assert rows(joined, "k", "a", "b") == rows(skew_join(left, right, "k"))
+    assert largest_task_share(skew_join(left, right, "k")) == 1
     assert largest_task_share(joined) < 0.3
 
 
+def test_the_pairs_of_a_code_that_many_hold_are_spread(spark, tmp_path, without_broadcasts):
+    main, linked = (
+        [literal(f"s{n}", f"{namespace}registryCode", "n/a") for n in range(1_100)]
+        for namespace in (DIRECT, LINKED_PROPERTY)
+    )
+    pairs = pattern_value_join(spark, write_dataset(spark, tmp_path, entity_triples=main, linked_triples=linked))
+    assert pairs.count() == 1_100**2
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_rekeying_a_resource_with_many_targets_is_spread(spark, tmp_path, without_broadcasts, monkeypatch):
+    joins = []
+
+    def watched_join(*arguments):
+        joins.append(fan_out_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(patterns, "fan_out_join", watched_join)
+    hub = [link("hub", TYPE, f"{LINKED_ONTOLOGY}Organisation"), *(link("hub", SAME_AS, f"{ENTITY}{n}") for n in range(800))]
+    rekeyed = sameas_rekey(spark, write_dataset(spark, tmp_path, linked_triples=hub))
+    assert rows(rekeyed.groupBy("n_solutions").count()) == [(1, 800 * 801)]
+    assert largest_task_share(*joins) < 0.3
+
+
 def test_common_items(spark):
     draw = random.Random(2)
     items = {end: set(draw.sample(range(30), draw.choice([0, 2, 10, 30]))) for end in range(12)}
@@ -85,8 +119,9 @@ def test_common_items(spark):
 
 def test_positions_run_on_across_blocks(spark, like_a_cluster):
     keys = random.Random(4).sample(range(10**12), 500)
-    numbered = with_position(small_table(spark, zip(keys), "key bigint"), ["key"])
-    assert rows(numbered, "position", "key") == list(enumerate(sorted(keys)))
+    table = small_table(spark, zip(keys), "key bigint")
+    for numbered in (with_position(table, ["key"]), with_key_position(table, "key")):
+        assert rows(numbered, "position", "key") == list(enumerate(sorted(keys)))
 
 
 def test_a_budget_may_end_within_the_copies_of_a_row(spark, like_a_cluster):
@@ -117,11 +152,16 @@ def test_resolving_needs_no_shuffle(spark, small_data):
     assert "Exchange" not in executed_plan(resolve_triples(spark, small_data))
 
 
-@pytest.mark.parametrize("count, is_joined", [(0, False), (3, False), (600, True)])
-def test_few_subjects_filter_the_scan_and_many_are_joined(spark, medium_data, count, is_joined):
-    triples = main_graph(spark, medium_data).select("s", "triple_id")
-    everything = rows(triples)
-    wanted = set(sorted({s for s, _ in everything})[:count])
-    found = about_subjects(triples, small_table(spark, zip(wanted), "s string"))
-    assert ("Join" in executed_plan(found)) == is_joined
-    assert rows(found) == [row for row in everything if row[0] in wanted]
+def test_records_shuffle_their_triples_once(spark, small_data):
+    plan = executed_plan(nest_records(main_graph(spark, small_data), VOCABULARY, part_bytes=10_000))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    "search, n_rows",
+    [(transitive_closure, 6 * 5 // 2), (lambda edges: reachable_from_any(edges, edges.selectExpr("min(src)")), 6)],
+)
+def test_a_loop_leaves_only_its_result_behind(spark, search, n_rows):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert search(edge_list(spark, [(f"n{n}", f"n{n + 1}") for n in range(5)])).count() == n_rows
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
