@@ -4,6 +4,7 @@ This is k-means on sparse 0/1 vectors. It runs on weighted shapes, and its centr
 neither the number of subjects nor the size of the vocabulary has to fit one machine.
 """
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from graphdocs.operators.triples import resolve
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize_counted, materialize_measured
 
+log = logging.getLogger(__name__)
+
 
 class Clustering(NamedTuple):
     """Each subject's ``cluster_no``, and each cluster's ``size`` and ``commonest`` predicates."""
@@ -39,7 +42,7 @@ class _Cluster(NamedTuple):
 
 
 def cluster_untyped(
-    triples: DataFrame, vocabulary: Vocabulary, splits: int = 3, max_iterations: int = 20, tolerance: float = 0.01
+    triples: DataFrame, vocabulary: Vocabulary, splits: int = 3, max_iterations: int = 100, tolerance: float = 0.01
 ) -> Clustering:
     """Put the subjects without an rdf:type link into at most 2 ** ``splits`` clusters.
 
@@ -65,6 +68,8 @@ def cluster_untyped(
         last_cost = cost
         assigned = _reassign(uses, totals, clusters, vacant=[k for k in numbers if k not in clusters])
         totals, clusters = _cluster_totals(assigned, numbers)
+    else:
+        log.warning("The clusters had not converged after %d iterations", max_iterations)
 
     sized = members.selectExpr("s", "shape", "bigint(size(predicates)) AS n_predicates")
     placed = skew_join(sized, assigned, "shape").select("s", "n_predicates", "cluster_no")

@@ -4,6 +4,7 @@ Each side is described by *evidence*: distinct rows of ``s``, a ``field`` such a
 ``item`` such as "1967". A pair's features say, field by field, how far its two sides agree.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,11 @@ from graphdocs.operators.joins import common_items, skew_join, union_all
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize, small_table
 
+log = logging.getLogger(__name__)
+
+# The fit ends when it converges, or else after this many iterations with a warning.
+MAX_ITERATIONS = 200
+
 FIELDS = ("name", "spelling", "year", "code", "amount", "country")
 
 _PAIR = ["linked_uri", "entity_uri"]
@@ -88,7 +94,9 @@ def score_reviews(reviews: DataFrame, features: DataFrame, trains: Column) -> Da
     examples = materialize(examples.hint("rebalance")).select(
         array_to_vector("features").alias("features"), F.col("is_same").cast("double").alias("label"), "weight"
     )
-    model = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=MAX_ITERATIONS, tol=1e-4).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The matcher had not converged after %d iterations", MAX_ITERATIONS)
 
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
     probability = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

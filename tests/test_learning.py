@@ -124,7 +124,7 @@ def test_discovered_types_are_tighter_than_three_even_splits(spark, medium_data,
     assert cost((k, s) for s, _, k in found) < 0.9 * cost((frozenset(untyped[s] & set(dividers)), s) for s in untyped)
 
 
-def test_embeddings_place_entities_of_one_type_together(spark, medium_data, profiles):
+def test_every_term_gets_a_vector_and_the_fit_converges(spark, medium_data, caplog):
     vectors = {(row.kind, row.term): row.vector for row in predictions.entity_embeddings(spark, medium_data).collect()}
     terms = """
         SELECT 'entity', s FROM entity_triples UNION SELECT 'entity', o FROM entity_triples WHERE o_kind <> 'literal'
@@ -132,8 +132,14 @@ def test_embeddings_place_entities_of_one_type_together(spark, medium_data, prof
     """
     assert set(vectors) == set(connect(medium_data).sql(terms).fetchall())
     assert np.isfinite(list(vectors.values())).all()
+    assert np.abs(list(vectors.values())).max(axis=1).min() > 0
+    assert "converged" not in caplog.text
 
-    typed = [(name, vectors["entity", s]) for s, (name, _) in profiles.items() if name]
+
+def test_embeddings_place_entities_of_one_type_together_without_seeing_types(spark, medium_data, profiles):
+    untyped = main_graph(spark, medium_data).where(~F.col("p").isin(*CLASS_PREDICATES))
+    vectors = dict(rows(embed_graph(untyped).where("kind = 'entity'"), "term", "vector"))
+    typed = [(name, vectors[s]) for s, (name, _) in profiles.items() if name and s in vectors]
     types, points = map(np.array, zip(*typed))
     nearest = (points @ points.T - 2 * np.eye(len(points))).argmax(axis=1)
     by_chance = sum((n / len(types)) ** 2 for n in Counter(types).values())
