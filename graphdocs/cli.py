@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from graphdocs import jobs
 from graphdocs.config import ConfigError
+from graphdocs.operators.enrichment import HookError
 from graphdocs.plans.build import run_build
 from graphdocs.plans.spec import load_spec
 from graphdocs.session import get_session
 from graphdocs.sinks.editions import publish_table
-from graphdocs.sinks.store import DocumentTooLarge
 from graphdocs.sources.paged import HarvestError
 
 # Modules of the jobs package that support the jobs and hold none.
@@ -103,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("graphdocs").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (ConfigError, DocumentTooLarge, HarvestError) as error:
+    except (ConfigError, HarvestError, HookError) as error:
         print(f"graphdocs: {error}", file=sys.stderr)
         return 1
     return 0

@@ -88,3 +88,13 @@ def cross_graph_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.compare_equivalent_properties(
         main_graph(spark, data_dir), linked_graph(spark, data_dir), ontology, MAIN, VOCABULARY
     )
+
+
+def align_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which properties of the linked graph mean the same as the main graph's, from their values.
+
+    One row per pair of predicates that agree for some entity. Those that are confident but not yet
+    ``declared`` are candidates for the ontology; until then, documents hold them under separate keys.
+    """
+    ontology = table(spark, data_dir, "ontology_triples")
+    return linking.align_predicates(main_graph(spark, data_dir), linked_graph(spark, data_dir), ontology, MAIN, VOCABULARY)

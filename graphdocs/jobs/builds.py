@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import COMPANY_SPEC, RULES, SPECS, VOCABULARY, output_folder, table
-from graphdocs.operators.documents import Documents, flatten, largest_documents, summarize_documents
+from graphdocs.operators.documents import Documents, field_rows, flatten, largest_documents, summarize_documents
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import subjects
 from graphdocs.plans.build import open_store, run_build
 from graphdocs.plans.harvest import harvest, undelivered_subjects
+from graphdocs.plans.property_graph import publish_property_graph
 from graphdocs.plans.spec import load_spec
 from graphdocs.sinks.store import FileStore
 from graphdocs.sources.dumps import ingest_dump
@@ -54,6 +55,32 @@ def build_budgeted_graph(spark: SparkSession, data_dir: str, output_dir: str | N
     return flatten(_built_store(spark, "companies_budgeted.yaml", data_dir, output_dir).documents.read())
 
 
+def build_with_hooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the company build with hooks that add subsidiary links and the labels of linked entities.
+
+    Returns feature rows. A derived triple counts once, however many links or labels lead to it.
+    """
+    return flatten(_built_store(spark, "companies_hooked.yaml", data_dir, output_dir).documents.read())
+
+
+def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the company build with group fields, so that one search covers all labels or all names.
+
+    One row per stored document, field and distinct value.
+    """
+    return field_rows(_built_store(spark, "companies_indexed.yaml", data_dir, output_dir).documents.read())
+
+
+def build_property_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the company graph as ``nodes`` and ``edges`` for analysis, with the links that documents lose.
+
+    Returns the written tables joined: one row per edge, and one for each node without outgoing edges.
+    """
+    folder = output_folder(spark, output_dir)
+    pool = materialize(harvest(spark, COMPANY_SPEC, data_dir, folder))
+    return publish_property_graph(pool, RULES, folder).adjacency()
+
+
 def build_from_saved_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the store from saved endpoint responses, listing the pages that have no good one.
 

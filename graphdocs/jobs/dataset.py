@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from graphdocs import model
 from graphdocs.functions.terms import link_to
+from graphdocs.operators.documents import with_parts
 from graphdocs.operators.triples import normalize
 from graphdocs.plans.spec import load_spec
 from graphdocs.sources.tables import locate
@@ -40,7 +41,7 @@ LINKED_PROPERTY = "http://linked.example/property/"
 CLASS_PREDICATES = (VOCABULARY.type, f"{DIRECT}instanceOf")
 
 # Parts of the predicates that describe statements about things, and not the things themselves.
-STATEMENT_PATTERNS = COMPANY_SPEC.source("members").exclude_patterns
+STATEMENT_PATTERNS = COMPANY_SPEC.source("class_members").exclude_patterns
 
 TABLE_SCHEMAS = {
     "entity_triples": model.EXPORT_SCHEMA,
@@ -65,8 +66,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the dataset's tables as it is, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the dataset's tables, read with its declared schema."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return with_parts(rows) if name == "stored_documents" else rows
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import (
-    COMPANY_SPEC,
     SPECS,
     VOCABULARY,
     both_graphs,
@@ -18,6 +17,7 @@ from graphdocs.jobs.dataset import (
 from graphdocs.operators.documents import FEATURE, flatten
 from graphdocs.operators.joins import union_all
 from graphdocs.operators.views import uri_dictionary
+from graphdocs.plans.spec import load_spec
 from graphdocs.sinks.bulk import read_bulk_files, write_bulk_files
 from graphdocs.sinks.dumps import write_dump
 from graphdocs.sinks.editions import publish_table, read_text
@@ -62,14 +62,17 @@ def triplify_tables(
     return publish_table(triples, f"{output_folder(spark, output_dir)}/triples")
 
 
-def export_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_bulk_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: str | PathLike = SPECS / "companies.yaml"
+) -> DataFrame:
     """Write the stored documents as ``bulk`` load files, and return their content as feature rows.
 
-    The company spec's store options give the resource, id field and batch size. Each row names its
-    ``file_name``.
+    The store settings of ``spec`` give the resource, id field, batch size and group fields. Each row names
+    its ``file_name``.
     """
     folder = f"{output_folder(spark, output_dir)}/bulk"
-    write_bulk_files(table(spark, data_dir, "stored_documents"), folder, COMPANY_SPEC.store.options)
+    store = load_spec(spec).store
+    write_bulk_files(table(spark, data_dir, "stored_documents"), folder, store.options, store.group_fields)
     return (
         flatten(read_bulk_files(spark, folder), "file_name")
         .groupBy(*FEATURE, "doc_type", "file_name")

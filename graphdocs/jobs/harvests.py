@@ -5,17 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.jobs.dataset import VOCABULARY, graphs, output_folder, table
+from graphdocs.jobs.dataset import COMPANY_SPEC, VOCABULARY, graphs, output_folder, table
 from graphdocs.model import PAGE, RAW_TRIPLE, TRIPLE
-from graphdocs.plans.harvest import fetch_sources, pool_responses
+from graphdocs.plans.harvest import harvest_listed
+from graphdocs.plans.landing import PagedHarvest
 from graphdocs.plans.sizing import count_sources
 from graphdocs.plans.spec import SOURCE_GROUPS
 from graphdocs.sinks.editions import publish_counted, publish_table
 from graphdocs.sources import responses
 from graphdocs.sources.diagnostics import funnel, page_overlaps
-from graphdocs.sources.endpoints import EndpointClient, prologue
+from graphdocs.sources.endpoints import EndpointClient
 from graphdocs.sources.paged import read_configured
-from graphdocs.sources.paging import audit_pages, plan_pages, rejected_sources
+from graphdocs.sources.paging import audit_pages, plan_pages, rejected_sources, request_failures
 from graphdocs.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -55,34 +56,49 @@ def source_counts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return counted.select("source_id", "n_solutions")
 
 
-def paged_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the source named by the session's properties in parallel pages.
+def paged_source_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, client: EndpointClient = EndpointClient()
+) -> DataFrame:
+    """Read the source named by the session's properties in parallel pages, and list any ``skipped_pages``.
 
     Unless ``spark.graphdocs.source.*`` says otherwise, that is the main graph in pages of 10,000.
     """
     defaults = {"endpoint": "entity_triples.parquet", "pageSize": "10000"}
-    rows = read_configured(spark, data_dir, defaults, VOCABULARY).rows
-    return rows.select("triple_id", "page_no", *RAW_TRIPLE)
+    read = read_configured(spark, data_dir, defaults, VOCABULARY, client)
+    publish_table(read.failures, f"{output_folder(spark, output_dir)}/skipped_pages")
+    return read.rows.select("triple_id", "page_no", *RAW_TRIPLE)
 
 
 def harvest_live_endpoints(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    client: EndpointClient = EndpointClient(),
-    sources: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, client: EndpointClient = EndpointClient()
 ) -> DataFrame:
-    """Count and fetch every source from its endpoint, skipping and listing the requests that fail.
+    """Harvest every listed source as it is today into ``triples``, skipping and reporting what fails.
+
+    A web address is counted and fetched in pages. A source that names one of the dataset's graphs is matched
+    against it. One row per source, with its ``status``, the solutions it delivered, and any ``problem``.
+    """
+    sources, folder = table(spark, data_dir, "harvest_sources"), output_folder(spark, output_dir)
+    return harvest_listed(sources, graphs(spark, data_dir), _prefixes(spark, data_dir), client, VOCABULARY, folder)
+
+
+def harvest_resume_by_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the company sources page by page, in a trial run that stops after one page and a run for the rest.
 
-    Publishes the ``responses`` and the pooled ``triples``, and returns how each source fared.
-    ``sources`` replaces the dataset's own list of them.
+    One row per landed page, with the ``run_no`` that landed it. No page is asked for twice.
     """
     folder = output_folder(spark, output_dir)
-    sources = table(spark, data_dir, "harvest_sources") if sources is None else sources
-    declared = sources.withColumn("prologue", F.lit(prologue(_prefixes(spark, data_dir))))
-    fetched = fetch_sources(declared, client, folder, on_error="skip")
-    publish_table(pool_responses(fetched.sources, fetched.responses, VOCABULARY), f"{folder}/triples")
-    return fetched.summary()
+    PagedHarvest(spark, COMPANY_SPEC, data_dir, folder).run(max_pages=1)
+    restarted = PagedHarvest(spark, COMPANY_SPEC, data_dir, folder)
+    restarted.run()
+    return restarted.pages().select("source_name", "page_no", "n_solutions", "first_s", "last_s", "n_triples", "run_no")
+
+
+def failed_request_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every failed request its cause, to tell a wrong query from an outage or from capped results.
+
+    One row per failed attempt or count, with its endpoint and query, and whether a later attempt ``recovered``.
+    """
+    return request_failures(table(spark, data_dir, "harvest_sources"), _validated(spark, data_dir))
 
 
 def page_fault_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ def class_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct triple, uncleaned. Only a direct instanceOf link makes a company.
     """
-    return _solutions(spark, data_dir, "members").drop("copies")
+    return _solutions(spark, data_dir, "class_members").drop("copies")
 
 
 def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct triple, uncleaned. This brings in the persons, places and classes around companies.
     """
-    return _solutions(spark, data_dir, "neighbours").withColumnRenamed("copies", "n_solutions")
+    return _solutions(spark, data_dir, "class_neighbours").withColumnRenamed("copies", "n_solutions")
 
 
 def sameas_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def sameas_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct triple, whose subject is the sameAs target, so that it lands in that entity's document.
     """
-    return _solutions(spark, data_dir, "linked_members").withColumnRenamed("copies", "n_solutions")
+    return _solutions(spark, data_dir, "sameas_rekey").withColumnRenamed("copies", "n_solutions")
 
 
 def sameas_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +82,14 @@ def sameas_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This does for the neighbours of organisations what ``sameas_rekey`` does for the organisations.
     """
-    return _solutions(spark, data_dir, "linked_neighbours").withColumnRenamed("copies", "n_solutions")
+    return _solutions(spark, data_dir, "sameas_neighbours").withColumnRenamed("copies", "n_solutions")
 
 
 def pattern_cycle_join(
     spark: SparkSession,
     data_dir: str,
     pattern: str = SEATED_WHERE_CHIEF_WAS_BORN,
-    prefixes: Mapping[str, str] = COMPANY_SPEC.source("members").prefixes,
+    prefixes: Mapping[str, str] = COMPANY_SPEC.source("class_members").prefixes,
     select: Sequence[str] = ("company", "person", "place", "place.kind"),
 ) -> DataFrame:
     """Match a graph pattern that may form a cycle; by default, companies seated at their chief's birthplace.
@@ -117,8 +117,8 @@ def enrichment_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per subject, counting the triples and predicates that only the linked graph gives it.
     """
-    entities = resolve(_solutions(spark, data_dir, "members"))
-    enrichments = [resolve(_solutions(spark, data_dir, "linked_members"))]
+    entities = resolve(_solutions(spark, data_dir, "class_members"))
+    enrichments = [resolve(_solutions(spark, data_dir, "sameas_rekey"))]
     return enrichment.enrichment_gain(enrichment.unite(entities, enrichments))
 
 

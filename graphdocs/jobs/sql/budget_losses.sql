@@ -1,8 +1,8 @@
 WITH offered AS (
-    SELECT 'members' AS source_name, 100000 AS budget, s FROM member_solutions
-    UNION ALL SELECT 'neighbours', 50000, s FROM neighbour_solutions
-    UNION ALL SELECT 'linked_members', 25000, s FROM linked_member_solutions
-    UNION ALL SELECT 'linked_neighbours', 20000, s FROM linked_neighbour_solutions
+    SELECT 'class_members' AS source_name, 100000 AS budget, s FROM member_solutions
+    UNION ALL SELECT 'class_neighbours', 50000, s FROM neighbour_solutions
+    UNION ALL SELECT 'sameas_rekey', 25000, s FROM linked_member_solutions
+    UNION ALL SELECT 'sameas_neighbours', 20000, s FROM linked_neighbour_solutions
 ),
 counted AS (
     SELECT source_name, s, count(*) AS n_solutions, count(*) FILTER (place <= budget) AS n_delivered

@@ -35,11 +35,13 @@ RESPONSE_SCHEMA = (
     "fetched_at timestamp_ntz, http_status int, response_body string"
 )
 
-# ``copies`` runs parallel to ``vals``; without it each value counts once. ``part`` is null unless
-# the document is too large for one row, and then numbers the rows that share its values.
+# ``copies`` runs parallel to ``vals``; without it each value counts once. A document's values are shared
+# among ``n_parts`` rows, numbered from 0 by ``part``. The two group fields are null unless they are asked for.
 DOCUMENT_SCHEMA = (
-    "doc_uri string, doc_type string, part int, "
+    "doc_uri string, doc_type string, part int, n_parts int, "
     "features array<struct<feature_key string, vals array<string>, copies array<bigint>>>, "
+    "labelsGroup struct<vals array<string>, copies array<bigint>>, "
+    "namesGroup struct<vals array<string>, copies array<bigint>>, "
     "stored_at timestamp_ntz"
 )
 

@@ -11,16 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphdocs.functions.keys import feature_key
+from graphdocs.functions.keys import SEARCH_GROUPS, feature_key
 from graphdocs.functions.terms import is_value
 from graphdocs.model import UNTYPED
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.records import PART_BYTES, SubjectSizes, gather_runs
+from graphdocs.operators.records import PART_BYTES, PART_HEADER, SubjectSizes, gather_runs
 from graphdocs.operators.triples import distinct_triples, resolve, subjects, with_type_name
 from graphdocs.vocabulary import Vocabulary
 
 FEATURE = ("doc_uri", "feature_key", "feature_value")
 
+# The entries of ``features`` that have a key and values, as ``key`` and ``items`` of a ``value`` and its ``copies``.
+FILLED_ENTRIES = """
+    filter(
+        transform(coalesce(features, array()), entry -> struct(
+            entry.feature_key AS key,
+            filter(
+                zip_with(entry.vals, coalesce(entry.copies, array()), (text, n) ->
+                    struct(text AS value, coalesce(n, 1L) AS copies)),
+                item -> item.value IS NOT NULL) AS items)),
+        entry -> entry.key IS NOT NULL AND size(entry.items) > 0)
+"""
+
 
 @dataclass(frozen=True)
 class DocumentRules:
@@ -84,7 +96,7 @@ class Documents:
         sizes = sizes or self.measure()
         entries = (
             sizes.in_parts(self._keyed_values(), ["feature_key", "feature_value"])
-            .groupBy("s", "part", "subject_type", "feature_key", "feature_value")
+            .groupBy(*PART_HEADER, "feature_key", "feature_value")
             .agg(F.sum("copies").alias("copies"))
         )
         feature = "struct(run[0].feature_key AS feature_key, run.feature_value AS vals, run.copies AS copies)"
@@ -92,16 +104,50 @@ class Documents:
             "s AS doc_uri",
             f"coalesce(subject_type, '{UNTYPED}') AS doc_type",
             "part",
+            "n_parts",
             f"transform(runs, run -> {feature}) AS features",
         )
 
 
+def with_parts(documents: DataFrame) -> DataFrame:
+    """Make each row of an older store, which has null in place of parts, the only part of its document."""
+    return documents.withColumns({"part": F.expr("coalesce(part, 0)"), "n_parts": F.expr("coalesce(n_parts, 1)")})
+
+
+def with_group_fields(documents: DataFrame) -> DataFrame:
+    """Copy the labels and names in each part of nested documents to its group fields, without a shuffle."""
+
+    def group(ending: str) -> Column:
+        items = f"flatten(filter({FILLED_ENTRIES}, entry -> endswith(entry.key, '{ending}')).items)"
+        return F.expr(f"transform(array({items}), items -> struct(items.value AS vals, items.copies AS copies))[0]")
+
+    return documents.withColumns({name: group(ending) for ending, name in SEARCH_GROUPS.items()})
+
+
+def field_rows(documents: DataFrame) -> DataFrame:
+    """Every distinct ``field_value`` under the ``field_name`` by which an index knows it, group fields included.
+
+    A document without values has one row with no field and no copies.
+    """
+    features = "transform(coalesce(features, array()), f -> struct('features.' || f.feature_key AS feature_key, f.vals, f.copies))"
+    groups = ", ".join(f"struct('{name}' AS feature_key, {name}.vals, {name}.copies)" for name in SEARCH_GROUPS.values())
+    fields = F.expr(f"filter({features} || array({groups}), field -> size(field.vals) > 0)")
+    return (
+        flatten(documents.withColumn("features", fields))
+        .groupBy("doc_uri", "doc_type", "feature_key", "feature_value")
+        .agg(F.sum("copies"))
+        .toDF("doc_uri", "doc_type", "field_name", "field_value", "copies")
+    )
+
+
 def flatten(documents: DataFrame, *carried: str) -> DataFrame:
     """The feature rows of nested documents, with any ``carried`` columns, without a shuffle.
 
     Null or empty lists, keys and values, which older stores contain, give rows without copies. A
-    value that such a store lists twice gives two rows.
+    value that such a store lists twice gives two rows. An empty one among several parts gives none.
     """
+    if "n_parts" in documents.columns:
+        documents = documents.where("(n_parts > 1 AND size(features) = 0) IS NOT TRUE")
     entries = documents.select("doc_uri", "doc_type", *carried, F.inline_outer("features"))
     values = entries.selectExpr(
         "doc_uri",
@@ -141,6 +187,38 @@ def summarize_documents(rows: DataFrame) -> DataFrame:
     )
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """The ``n_keys`` and ``n_values`` of nested documents. Only those in several parts are shuffled."""
+    n_values = "aggregate(flatten(entries.items).copies, 0L, (n, copies) -> n + copies) AS n_values"
+    whole = (
+        documents.where("n_parts = 1")
+        .selectExpr("doc_uri", "doc_type", f"{FILLED_ENTRIES} AS entries")
+        .selectExpr("doc_uri", "doc_type", "bigint(size(array_distinct(entries.key))) AS n_keys", n_values)
+    )
+    return whole.unionByName(summarize_documents(flatten(documents.where("n_parts > 1"))).drop("content"))
+
+
+def compare_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``outcome`` that an upsert has for each ``doc_uri``: ``inserted``, ``replaced``, ``unchanged`` or ``kept``.
+
+    Hashes of stored values are subtracted from those of fresh ones. They cancel however the values are
+    ordered or split into parts, and only one sum per row is shuffled.
+    """
+
+    def signed(documents: DataFrame, sign: int) -> DataFrame:
+        form = F.xxhash64("doc_type", *map(F.isnull, SEARCH_GROUPS.values()))
+        return flatten(documents.withColumn("form", form), "form").withColumn("sign", F.lit(sign))
+
+    balance = "sum(CAST(xxhash64(feature_key, feature_value) AS decimal(19)) * (sign * copies))"
+    outcome = f"""
+        CASE WHEN min(sign) = 1 THEN 'inserted'
+             WHEN max(sign) = -1 THEN 'kept'
+             WHEN min(form) = max(form) AND {balance} = 0 THEN 'unchanged'
+             ELSE 'replaced' END AS outcome
+    """
+    return union_all([signed(stored, -1), signed(fresh, 1)]).groupBy("doc_uri").agg(F.expr(outcome))
+
+
 def largest_documents(rows: DataFrame, top: int) -> DataFrame:
     """The ``top`` documents by the UTF-8 bytes of their values, with and without copies."""
     size = F.coalesce(F.octet_length("feature_value"), F.lit(0))

@@ -1,7 +1,7 @@
 """Grouping triples by subject into nested rows of bounded size.
 
-Nearly every subject fits one row. One that does not is split by a hash of its entries into as many
-``part`` rows as its size calls for, each assembled by its own task, so nothing is ever dropped.
+A subject's entries are shared by hash among as many rows as its size calls for, nearly always one. Each
+row has its ``part`` from 0 and the subject's ``n_parts``, and is assembled by its own task.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.arrays import runs
 from graphdocs.functions.terms import is_link, is_literal
+from graphdocs.model import OBJECT, TRIPLE
 from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.triples import count_copies, resolve, smallest_type
@@ -19,6 +20,8 @@ from graphdocs.workspace import materialize_counted
 
 PART_BYTES = 4 * 1024 * 1024
 
+PART_HEADER = ("s", "part", "n_parts", "subject_type")
+
 # What an entry costs in a nested row apart from its text.
 _ENTRY_BYTES = 64
 
@@ -29,7 +32,7 @@ _BROADCAST_SUBJECTS = 50_000
 class SubjectSizes:
     """The ``subject_type`` and ``n_parts`` of every subject, and any ``extras``, measured in one pass.
 
-    Only the triples that satisfy ``nested`` take up room. A subject without any has no parts.
+    Only the triples that satisfy ``nested`` take up room.
     """
 
     def __init__(self, triples: DataFrame, nested: Column, vocabulary: Vocabulary, part_bytes: int, *extras: Column):
@@ -38,7 +41,7 @@ class SubjectSizes:
             triples,
             ["s"],
             smallest_type(vocabulary).alias("subject_type"),
-            F.ceil(F.sum(size) / part_bytes).alias("n_parts"),
+            F.greatest(F.ceil(F.sum(size) / part_bytes), F.lit(1)).cast("int").alias("n_parts"),
             *extras,
         )
         self.table, self._n_split = materialize_counted(sizes, where=F.col("n_parts") > 1)
@@ -46,17 +49,18 @@ class SubjectSizes:
     def in_parts(self, entries: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give entries their ``part`` and partition them by it, for grouping without a shuffle.
 
-        Entries that agree in ``spread_by`` share a part. Those of a split subject carry its type.
-        A whole subject has a null part and gets one more row, which holds only its type.
+        Entries that agree in ``spread_by`` share a part. Every part gets one more row, which holds only
+        the ``subject_type`` and ``n_parts``, so it exists even if no entry falls to it.
         """
-        whole = self.table.where("n_parts <= 1").selectExpr("s", "subject_type", "int(null) AS part")
+        parts = self.table.selectExpr("s", "subject_type", "n_parts", "explode(sequence(0, n_parts - 1)) AS part")
+        entries = entries.withColumn("part", F.lit(0))
         if self._n_split:
-            split = self.table.where("n_parts > 1")
+            split = self.table.where("n_parts > 1").select("s", "n_parts")
             if self._n_split <= _BROADCAST_SUBJECTS:
                 split = F.broadcast(split)
-            part = F.pmod(F.xxhash64(*spread_by), F.col("n_parts")).cast("int")
-            entries = skew_join(entries, split, "s", "left").withColumn("part", part).drop("n_parts")
-        return union_all([entries, whole]).repartition("s", "part")
+            part = F.when(F.isnull("n_parts"), 0).otherwise(F.pmod(F.xxhash64(*spread_by), F.col("n_parts")))
+            entries = skew_join(entries, split, "s", "left").withColumn("part", part.cast("int")).drop("n_parts")
+        return union_all([entries, parts]).repartition("s", "part")
 
 
 def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFrame:
@@ -69,10 +73,11 @@ def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFram
     rows = aggregate_by(
         entries,
         ["s", "part"],
+        F.max("n_parts").alias("n_parts"),
         F.max("subject_type").alias("subject_type"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    return rows.select("s", "part", "subject_type", runs("entries", key).alias("runs"))
+    return rows.select(*PART_HEADER, runs("entries", key).alias("runs"))
 
 
 def nest_records(triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -88,13 +93,16 @@ def nest_records(triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = P
         F.when(is_literal(), literal).alias("literal"),
         "copies",
     )
-    entries = sizes.in_parts(count_copies(resolved), ["p", "o", "o_datatype", "o_lang"])
+    entries = count_copies(sizes.in_parts(resolved.select(*TRIPLE), ["p", *OBJECT]), *PART_HEADER[1:])
     properties = "map_from_entries(transform(runs, run -> struct(run[0].p, run.object))) AS properties"
-    return gather_runs(entries, "p", obj.alias("object")).selectExpr("s", "part", "subject_type", properties)
+    return gather_runs(entries, "p", obj.alias("object")).selectExpr(*PART_HEADER, properties)
 
 
 def record_literals(records: DataFrame) -> DataFrame:
-    """Reduce records to their literals. A predicate with only URIs keeps an empty list."""
+    """Reduce every part of the records to its literals.
+
+    A predicate's literals are its lists in all ``n_parts`` together. If it has only URIs, these are empty.
+    """
     literals = F.transform_values(
         "properties", lambda _, objects: F.filter(objects, lambda obj: obj.literal.isNotNull())
     )
@@ -104,24 +112,28 @@ def record_literals(records: DataFrame) -> DataFrame:
 def describe_properties(records: DataFrame) -> DataFrame:
     """Count the objects of every subject and predicate, and give the range of their texts.
 
-    The figures are taken within each row and then added up, as an object is in one part only.
+    The figures are taken within each row. Only those of subjects in several parts are shuffled, and as
+    an object is in one part only, they add up.
     """
-    in_row = records.select("s", "subject_type", F.explode("properties").alias("p", "objects")).selectExpr(
+    in_row = records.select(*PART_HEADER, F.explode("properties").alias("p", "objects")).selectExpr(
         "s",
         "p",
         "subject_type",
         "aggregate(objects.copies, 0L, (n, copies) -> n + copies) AS n_objects",
         "aggregate(objects, 0L, (n, o) -> n + if(o.literal IS NULL, 0L, o.copies)) AS n_literals",
-        "size(objects) AS n_distinct",
-        "transform(objects, o -> coalesce(o.uri, o.literal.value)) AS texts",
+        "bigint(size(objects)) AS n_distinct",
+        "least(array_min(objects.uri), array_min(objects.literal.value)) AS min_text",
+        "greatest(array_max(objects.uri), array_max(objects.literal.value)) AS max_text",
+        "n_parts",
     )
-    return aggregate_by(
-        in_row,
+    added_up = aggregate_by(
+        in_row.where("n_parts > 1"),
         ["s", "p", "subject_type"],
         *(F.sum(name).alias(name) for name in ("n_objects", "n_literals", "n_distinct")),
-        F.min(F.array_min("texts")).alias("min_text"),
-        F.max(F.array_max("texts")).alias("max_text"),
+        F.min("min_text").alias("min_text"),
+        F.max("max_text").alias("max_text"),
     )
+    return in_row.where("n_parts = 1").drop("n_parts").unionByName(added_up)
 
 
 def list_literals(triples: DataFrame) -> DataFrame:

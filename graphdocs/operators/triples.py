@@ -19,9 +19,6 @@ from graphdocs.operators.grouping import aggregate_by
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.vocabulary import Vocabulary
 
-# Up to this many subjects are listed in a filter; more are joined.
-_LISTED_SUBJECTS = 500
-
 
 def normalize(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Fill in implied datatypes, so that equal objects are equal in all their columns.
@@ -82,17 +79,6 @@ def subjects(triples: DataFrame, name: str = "s") -> DataFrame:
     return triples.select(F.col("s").alias(name)).distinct()
 
 
-def about_subjects(triples: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose subject is among the distinct ``wanted`` ones, which should be cheap to read.
-
-    A few subjects become a filter on the scan, which then skips the row groups that lack them.
-    """
-    few = wanted.head(_LISTED_SUBJECTS + 1)
-    if len(few) <= _LISTED_SUBJECTS:
-        return triples.where(F.col("s").isin([row.s for row in few]))
-    return skew_join(triples, wanted, "s", "semi")
-
-
 def edges(triples: DataFrame) -> DataFrame:
     """The distinct pairs of subject and object text, as ``src`` and ``dst``."""
     return triples.selectExpr("s AS src", "o AS dst").distinct()

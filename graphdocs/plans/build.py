@@ -1,12 +1,11 @@
 """The whole job: harvest the sources of a spec, then upsert type schemas and documents."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.operators.documents import Documents
@@ -14,7 +13,7 @@ from graphdocs.operators.enrichment import Hook, enrich_bag
 from graphdocs.operators.schemas import merge_definitions, own_definitions
 from graphdocs.plans.harvest import POOL_SCHEMA, harvest
 from graphdocs.plans.spec import SOURCE_GROUPS, JobSpec, StoreSpec, load_spec
-from graphdocs.sinks.editions import Edition, list_editions, next_edition, save_edition
+from graphdocs.sinks.editions import Edition, list_editions, next_edition, retire, save_edition
 from graphdocs.sinks.store import CONNECTOR_FORMAT, ConnectorStore, FileStore
 from graphdocs.sources.tables import locate
 from graphdocs.workspace import hadoop_path, materialize, shared_folder
@@ -38,8 +37,8 @@ class BuildReport:
 def open_store(spark: SparkSession, spec: StoreSpec, output_dir: str | None = None) -> FileStore | ConnectorStore:
     """The store that a spec names. A relative path lies under ``output_dir``."""
     if spec.path:
-        return FileStore(spark, locate(spec.path, output_dir), spec.options, spec.format or "parquet")
-    return ConnectorStore(spec.options, spec.format or CONNECTOR_FORMAT)
+        return FileStore(spark, locate(spec.path, output_dir), spec.options, spec.format or "parquet", spec.group_fields)
+    return ConnectorStore(spec.options, spec.format or CONNECTOR_FORMAT, spec.group_fields)
 
 
 def run_build(
@@ -54,7 +53,7 @@ def run_build(
     """Run the job that ``spec``, or the YAML file at that location, describes.
 
     Relative locations in the spec lie under ``data_dir`` for sources and ``output_dir`` for the
-    store. ``hooks`` transform the pooled triples before anything is stored.
+    store. The spec's hooks, and then ``hooks``, transform the pooled triples before anything is stored.
 
     Sources are harvested once into a table beside the store. If a run ends before its documents
     are stored, by a failure or by ``stop_after_schemas``, the next run of the same spec starts from
@@ -65,20 +64,22 @@ def run_build(
         spec = load_spec(spec)
     store = open_store(spark, spec.store, output_dir)
     root = store.root if isinstance(store, FileStore) else shared_folder(spark)
-    folder = f"{root}/harvests/{_fingerprint(spec, data_dir)}"
+    folder = f"{root}/harvests/{spec.fingerprint(data_dir)}"
     edition = _unstored_pool(spark, f"{folder}/pool") if resume else None
     resumed = edition is not None
     if resumed:
         log.info("Resuming from the harvest in %s", edition.path)
     else:
-        edition = next_edition(spark, f"{folder}/pool")
-        save_edition(harvest(spark, spec, data_dir, folder, resume).write.format("parquet"), edition)
+        edition, observation = next_edition(spark, f"{folder}/pool"), Observation()
+        harvested = harvest(spark, spec, data_dir, folder, resume).observe(observation, *_group_totals())
+        save_edition(spark, harvested.write.format("parquet"), edition)
+        retire(spark, list_editions(spark, f"{folder}/pool")[:-1])
     pool = spark.read.schema(POOL_SCHEMA).parquet(edition.path)
 
-    counts = count_groups(pool)
+    counts = pool.agg(*_group_totals()).first().asDict() if resumed else observation.get
     log.info("Harvested %(entities)d entity triples and %(enrichments)d enrichment triples", counts)
-    if hooks:
-        pool = materialize(enrich_bag(pool, hooks))
+    if all_hooks := [*spec.hooks, *hooks]:
+        pool = materialize(enrich_bag(pool, all_hooks))
 
     documents = Documents.of_bag(pool, spec.rules)
     sizes = documents.measure(own_definitions(spec.rules))
@@ -90,18 +91,9 @@ def run_build(
     return BuildReport(store, pool, counts, resumed)
 
 
-def count_groups(pool: DataFrame) -> dict[str, int]:
+def _group_totals() -> list[Column]:
     """The number of triples, copies included, of entities and of enrichments."""
-    totals = [
-        F.sum(F.when(F.col("source_group") == group, F.col("copies"))).alias(group) for group in SOURCE_GROUPS
-    ]
-    return {group: total or 0 for group, total in pool.agg(*totals).first().asDict().items()}
-
-
-def _fingerprint(spec: JobSpec, data_dir: str | None) -> str:
-    """Names all that decides a pool and its destination, so that no other spec resumes from it."""
-    decisive = (spec.sources, spec.saved_pages, spec.rules.vocabulary, spec.on_error, spec.store, data_dir)
-    return hashlib.sha256(repr(decisive).encode()).hexdigest()[:16]
+    return [F.expr(f"coalesce(sum(if(source_group = '{group}', copies, 0)), 0) AS {group}") for group in SOURCE_GROUPS]
 
 
 def _unstored_pool(spark: SparkSession, folder: str) -> Edition | None:

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from graphdocs.config import ConfigError
 from graphdocs.model import BAG_SCHEMA, PAGE, RESPONSE_SCHEMA, SOURCE_SCHEMA, TRIPLE
-from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.ordering import within_budget
+from graphdocs.operators.joins import grid_join, skew_join, union_all
+from graphdocs.operators.ordering import with_offset, within_budget
 from graphdocs.operators.patterns import match_triples
 from graphdocs.operators.triples import count_copies, resolve, without_predicates
+from graphdocs.plans.sizing import match_sources
 from graphdocs.plans.spec import JobSpec, Source
 from graphdocs.sinks.editions import list_editions, publish_counted, publish_table, read_table
 from graphdocs.sources import responses
-from graphdocs.sources.endpoints import EndpointClient, is_remote, prologue
-from graphdocs.sources.paged import report_failure
-from graphdocs.sources.paging import audit_pages, plan_pages, rejected_sources
+from graphdocs.sources.endpoints import WEB_ADDRESS, EndpointClient, is_remote, prologue
+from graphdocs.sources.paged import report_failures
+from graphdocs.sources.paging import lasting_failures, plan_pages, rejected_sources, summarize_attempts
 from graphdocs.sources.tables import locate, read_graph
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize, small_table
@@ -41,11 +42,11 @@ def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: st
     vocabulary = spec.rules.vocabulary
     active = [source for source in spec.sources if source.row_limit != 0]
     tables = [source for source in active if not is_remote(source.endpoint)]
-    graphs = _read_graphs(spark, tables, data_dir, vocabulary)
+    graphs = read_graphs(spark, tables, data_dir, vocabulary)
     pools = [small_table(spark, [], POOL_SCHEMA), *_table_pools(tables, graphs)]
 
     if remote := [source for source in active if is_remote(source.endpoint)]:
-        fetched = fetch_sources(_source_rows(spark, remote), spec.client, folder, spec.on_error, resume)
+        fetched = fetch_sources(source_rows(spark, remote), spec.client, folder, spec.on_error, resume)
         pools.append(pool_responses(fetched.sources, fetched.responses, vocabulary))
 
     if spec.saved_pages:
@@ -58,9 +59,10 @@ def harvest(spark: SparkSession, spec: JobSpec, data_dir: str | None, folder: st
     return union_all(pools)
 
 
-def _read_graphs(
+def read_graphs(
     spark: SparkSession, sources: Sequence[Source], data_dir: str | None, vocabulary: Vocabulary
 ) -> dict[str, DataFrame]:
+    """The tables that the sources name, by endpoint."""
     endpoints = {source.endpoint for source in sources}
     return {endpoint: read_graph(spark, locate(endpoint, data_dir), vocabulary) for endpoint in endpoints}
 
@@ -68,7 +70,7 @@ def _read_graphs(
 def _table_pools(sources: Sequence[Source], graphs: Mapping[str, DataFrame]) -> list[DataFrame]:
     """Match each source against its table. Row limits apply before anything is cleaned away.
 
-    Sources that differ only in their query are matched together, and one sort serves all limits.
+    Sources that differ only in their query are matched together, and one pass serves all limits.
     """
     alike = defaultdict(list)
     for source in sources:
@@ -79,7 +81,7 @@ def _table_pools(sources: Sequence[Source], graphs: Mapping[str, DataFrame]) ->
         for (endpoint, group, exclude_patterns), patterns in alike.items()
     ]
     if limited := [source for source in sources if source.row_limit is not None]:
-        delivered = within_budget(_offered(limited, graphs), "source_no", DELIVERY_ORDER)
+        delivered = _delivered(materialize(_offered(limited, graphs)), len(limited))
         groups = _of_source([source.group for source in limited])
         exclusions = _of_source([list(source.exclude_patterns) for source in limited]).cast("array<string>")
         pools.append(_pooled(delivered, groups, exclusions))
@@ -105,6 +107,19 @@ def _offered(limited: Sequence[Source], graphs: Mapping[str, DataFrame]) -> Data
     )
 
 
+def _subject_totals(offered: DataFrame) -> DataFrame:
+    return offered.groupBy("source_no", "budget", "s").agg(F.sum("copies").alias("copies"))
+
+
+def _delivered(offered: DataFrame, n_sources: int) -> DataFrame:
+    """The solutions within each budget. Only those of the subject in which it runs out are sorted."""
+    delivered = within_budget(_subject_totals(offered), "source_no", ["s"])
+    ends = dict(delivered.groupBy("source_no").agg(F.max(F.struct("s", "copies"))).collect())
+    last_subject, room = (_of_source([ends.get(n, ("", 0))[field] for n in range(n_sources)]) for field in (0, 1))
+    boundary = offered.where(F.col("s") == last_subject).withColumn("budget", room)
+    return union_all([offered.where(F.col("s") < last_subject), within_budget(boundary, "source_no", DELIVERY_ORDER)])
+
+
 def undelivered_subjects(spark: SparkSession, spec: JobSpec, data_dir: str | None) -> DataFrame:
     """The subjects that the row limit of a table source leaves ``cut`` short or wholly ``dropped``.
 
@@ -113,10 +128,8 @@ def undelivered_subjects(spark: SparkSession, spec: JobSpec, data_dir: str | Non
     limited = [source for source in spec.sources if source.row_limit is not None and not is_remote(source.endpoint)]
     if not limited:
         raise ConfigError("The job spec has no table source with a limit")
-    graphs = _read_graphs(spark, limited, data_dir, spec.rules.vocabulary)
-    offered = materialize(
-        _offered(limited, graphs).groupBy("source_no", "budget", "s").agg(F.sum("copies").alias("copies"))
-    )
+    graphs = read_graphs(spark, limited, data_dir, spec.rules.vocabulary)
+    offered = materialize(_subject_totals(_offered(limited, graphs)))
     delivered = within_budget(offered, "source_no", ["s"]).selectExpr("source_no", "s", "copies AS n_delivered")
     return (
         offered.join(delivered, ["source_no", "s"], "left")
@@ -132,7 +145,8 @@ def undelivered_subjects(spark: SparkSession, spec: JobSpec, data_dir: str | Non
     )
 
 
-def _source_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
+def source_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
+    """The sources as a table, with their places as ``source_id``."""
     rows = [
         (
             number,
@@ -151,35 +165,70 @@ def _source_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 
 
 class Fetched(NamedTuple):
-    """Sources with their fresh counts, the validated responses, and the audit of every page."""
+    """Sources with their fresh counts, the validated responses, and the ``lasting_failures``."""
 
     sources: DataFrame
     responses: DataFrame
-    pages: DataFrame
-
-    def summary(self) -> DataFrame:
-        """How each source fared: ``complete``, ``incomplete``, ``uncounted`` or ``rejected``."""
-        totals = self.pages.groupBy("source_id").agg(
-            F.count("*").alias("n_pages"),
-            F.count_if(F.col("status") != "ok").alias("n_failed_pages"),
-            F.sum("n_attempts").alias("n_requests"),
-            F.sum("n_solutions").alias("n_solutions"),
-        )
-        figures = totals.columns[1:]
-        return (
-            self.sources.join(rejected_sources(self.sources).select("source_id", "reason"), "source_id", "left")
-            .join(totals, "source_id", "left")
-            .fillna(0, figures)
-            .selectExpr(
-                "source_id",
-                """CASE WHEN reason IS NOT NULL THEN 'rejected'
-                        WHEN coalesce(row_limit, reported_count) IS NULL THEN 'uncounted'
-                        WHEN n_failed_pages > 0 THEN 'incomplete'
-                        ELSE 'complete' END AS status""",
-                "coalesce(row_limit, reported_count) AS planned_rows",
-                *figures,
-            )
-        )
+    failures: DataFrame
+
+
+def harvest_listed(
+    sources: DataFrame,
+    graphs: Mapping[str, DataFrame],
+    prefixes: Mapping[str, str],
+    client: EndpointClient,
+    vocabulary: Vocabulary,
+    folder: str,
+) -> DataFrame:
+    """Harvest a table of sources into the pool ``triples``, going on past those that fail.
+
+    Web addresses are fetched as ``fetch_sources`` does it, and the names of ``graphs`` are matched by joins.
+    Each source is returned as ``complete``, ``incomplete``, ``uncounted`` or ``rejected``, with any ``problem``.
+    """
+    rejected = rejected_sources(sources).selectExpr("source_id", "'rejected' AS status", "reason AS problem")
+    accepted = sources.join(rejected, "source_id", "anti")
+    is_address = F.col("endpoint").rlike(WEB_ADDRESS)
+    pool, outcomes = _match_listed(accepted.where(~is_address), graphs, prefixes)
+    if not (remote := accepted.where(is_address)).isEmpty():
+        fetched = fetch_sources(remote.withColumn("prologue", F.lit(prologue(prefixes))), client, folder, "skip")
+        pool = union_all([pool, pool_responses(fetched.sources, fetched.responses, vocabulary)])
+        outcomes = union_all([outcomes, _fetch_outcomes(fetched)])
+    publish_table(pool, f"{folder}/triples")
+    return union_all([outcomes, rejected]).fillna(0, ["n_solutions"])
+
+
+def _match_listed(
+    sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The pool of table sources, and their outcomes. Equal sources are answered once, and count as often as they occur."""
+    sources, bags = match_sources(sources.withColumn("budget", F.coalesce("row_limit", F.lit(2**63 - 1))), graphs, prefixes)
+    alike = sources.groupBy("query_no", "source_group", "exclude_patterns", "budget").count()
+    numbered = materialize(resolve(with_offset(bags, "query_no", DELIVERY_ORDER)))
+    pool = (
+        without_predicates(grid_join(numbered, alike, ["query_no"]).where("offset < budget"), F.col("exclude_patterns"))
+        .groupBy("source_group", *TRIPLE)
+        .agg(F.expr("sum(count * least(copies, budget - offset)) AS copies"))
+    )
+    totals = bags.groupBy("query_no").agg(F.sum("copies").alias("total"))
+    return pool, skew_join(sources, totals, "query_no", "left").selectExpr(
+        "source_id",
+        "if(problem IS NULL, 'complete', 'rejected') AS status",
+        "least(coalesce(total, 0), budget) AS n_solutions",
+        "problem",
+    )
+
+
+def _fetch_outcomes(fetched: Fetched) -> DataFrame:
+    delivered = summarize_attempts(fetched.responses).groupBy("source_id").agg(F.sum("n_solutions").alias("n_solutions"))
+    problems = fetched.failures.groupBy("source_id").agg(
+        F.expr("if(some(cause = 'count_failed'), 'uncounted', 'incomplete') AS status"),
+        F.expr("count(*) || ' failed, such as ' || min(concat_ws(': ', cause, left(error, 300))) AS problem"),
+    )
+    return (
+        fetched.sources.join(delivered, "source_id", "left")
+        .join(problems, "source_id", "left")
+        .selectExpr("source_id", "coalesce(status, 'complete') AS status", "n_solutions", "problem")
+    )
 
 
 def fetch_sources(
@@ -188,7 +237,7 @@ def fetch_sources(
     """Count, page and fetch remote sources.
 
     ``sources`` and ``responses`` are published under ``folder`` in the form that a spec's
-    ``savedPages`` takes. ``failed_requests`` lists the pages and counts that stayed unanswered;
+    ``savedPages`` takes. ``failed_requests`` lists the counts and pages that failed or came short, and why;
     unless ``on_error`` is ``skip``, any such request fails the harvest. With ``resume``, the run after
     such a failure asks only for the pages that are still lacking.
     """
@@ -196,7 +245,7 @@ def fetch_sources(
     counted = materialize(client.count(sources))
     plan = plan_pages(counted)
     if resume and on_error != "skip" and _lists_failures(sources.sparkSession, listing):
-        kept = _reusable_responses(counted, folder)
+        kept = _reusable_responses(counted, plan, folder)
         next_id = kept.selectExpr("coalesce(max(fetch_id) + 1, 0)").first()[0]
         fresh = client.fetch(counted, plan.join(kept, list(PAGE), "anti"))
         attempts = union_all([kept, fresh.withColumn("fetch_id", F.col("fetch_id") + next_id)])
@@ -206,31 +255,25 @@ def fetch_sources(
     publish_table(attempts.drop("solutions"), f"{folder}/responses")
     publish_table(counted, f"{folder}/sources")
 
-    pages = audit_pages(plan, attempts)
-    uncounted = counted.where("row_limit IS NULL AND reported_count IS NULL")
-    failures = union_all(
-        [
-            pages.where("status <> 'ok'").selectExpr("'page' AS request", *PAGE, "page_limit"),
-            uncounted.selectExpr("'count' AS request", "source_id"),
-        ]
-    )
-    if count := publish_counted(failures, listing):
-        report_failure(f"{count} requests failed, as listed in {listing}", on_error)
-    return Fetched(counted, attempts, pages)
+    failures = publish_table(lasting_failures(counted, attempts), listing)
+    report_failures(failures, on_error, listing)
+    return Fetched(counted, attempts, failures)
 
 
 def _lists_failures(spark: SparkSession, listing: str) -> bool:
     return bool(list_editions(spark, listing)) and not read_table(spark, listing, "source_id bigint").isEmpty()
 
 
-def _reusable_responses(counted: DataFrame, folder: str) -> DataFrame:
-    """The last run's good responses, except of sources whose count has changed and shifted their pages."""
+def _reusable_responses(counted: DataFrame, plan: DataFrame, folder: str) -> DataFrame:
+    """The last run's full pages, except of sources whose count has changed and shifted their pages."""
     spark = counted.sparkSession
     earlier = read_table(spark, f"{folder}/sources", SOURCE_SCHEMA)
     paging = ["source_id", "endpoint", "query_text", "row_limit", "page_size", "reported_count"]
     unchanged = skew_join(counted, earlier, paging, "semi")
     saved = read_table(spark, f"{folder}/responses", RESPONSE_SCHEMA)
-    return materialize(responses.validate(skew_join(saved, unchanged, "source_id", "semi")).where("fault IS NULL"))
+    validated = responses.validate(skew_join(saved, unchanged, "source_id", "semi"))
+    full = validated.join(plan.select(*PAGE, "expected_rows"), list(PAGE)).where("n_solutions >= expected_rows")
+    return materialize(full.select(*validated.columns))
 
 
 def pool_responses(sources: DataFrame, validated: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,68 +1,106 @@
-"""Counting the solutions of many configured sources against graphs kept as tables."""
+"""Counting and matching many configured sources against graphs kept as tables.
 
-import math
-from collections.abc import Iterator, Mapping
-from itertools import batched
+Each different query becomes one Spark plan, however many sources share it. Queries are planned a batch at a
+time, and every batch's results go straight to a table.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain
+from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphdocs.model import BAG_SCHEMA
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.patterns import GraphPattern, PatternError, match
-from graphdocs.workspace import small_table
+from graphdocs.operators.patterns import TRIPLE_VARIABLES, GraphPattern, PatternError, match, match_triples
+from graphdocs.workspace import materialize_in_turn, small_table
 
-# How many different queries are counted by one Spark job, which shares their common steps.
+# How many different queries are answered by one Spark job, which shares their common steps.
 _QUERIES_PER_JOB = 32
 
-_COUNT_SCHEMA = "endpoint string, query_text string, n_solutions bigint, problem string"
+_QUERY_SCHEMA = "query_no bigint, endpoint string, query_text string, problem string"
 
 
-def count_sources(
-    sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]
-) -> DataFrame:
+class _Query(NamedTuple):
+    query_no: int
+    endpoint: str
+    query_text: str
+    problem: str | None
+    pattern: GraphPattern | None
+
+
+def count_sources(sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]) -> DataFrame:
     """Add each source's ``n_solutions``, or else the ``problem`` that keeps it from being counted.
 
-    Each different query becomes one Spark plan, however many sources share it. Solutions are summed
-    along the joins and never listed, so a count may far exceed the size of its graph.
+    Solutions are summed along the joins and never listed, so a count may far exceed the size of its
+    graph. Parts of a pattern that share no variable multiply, which spares their cross product.
     """
     spark = sources.sparkSession
-    queries = sources.select("endpoint", "query_text").distinct().toLocalIterator()
-    counts = [
-        count
-        for batch in batched(queries, _QUERIES_PER_JOB)
-        for count in _count_batch(spark, batch, graphs, prefixes)
-    ]
-    return skew_join(sources, small_table(spark, counts, _COUNT_SCHEMA), ["endpoint", "query_text"])
-
-
-def _count_batch(
-    spark: SparkSession, queries: tuple[Row, ...], graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]
-) -> Iterator[tuple]:
-    parts = []
-    for number, (endpoint, text) in enumerate(queries):
+
+    def counted(batch: Sequence[_Query]) -> DataFrame:
+        factors = [
+            match(graphs[query.endpoint], part, []).withColumn("query_no", F.lit(query.query_no))
+            for query in batch
+            for part in (query.pattern.components() if query.pattern else ())
+        ]
+        product = "aggregate(sort_array(collect_list(copies)), 1L, (so_far, n) -> try_multiply(so_far, n))"
+        products = union_all([small_table(spark, [], "copies bigint, query_no bigint"), *factors])
+        products = products.groupBy("query_no").agg(F.expr(f"{product} AS n_solutions"))
+        problem = F.expr("if(n_solutions IS NULL, coalesce(problem, 'too many solutions'), NULL)")
+        return _listed(spark, batch).join(products, "query_no", "left").withColumn("problem", problem)
+
+    counts = materialize_in_turn(map(counted, _query_batches(sources, graphs, prefixes, must_bind=())))
+    return skew_join(sources, counts.drop("query_no"), ["endpoint", "query_text"])
+
+
+def match_sources(
+    sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The sources with their ``query_no`` and any ``problem``, and the bag of triples of each ``query_no``."""
+    spark = sources.sparkSession
+    no_triples = small_table(spark, [], f"query_no bigint, {BAG_SCHEMA}")
+
+    def matched(batch: Sequence[_Query]) -> DataFrame:
+        bags = (
+            match_triples(graphs[query.endpoint], query.pattern).withColumn("query_no", F.lit(query.query_no))
+            for query in batch
+            if query.pattern
+        )
+        return union_all([no_triples, _listed(spark, batch), *bags])
+
+    both = materialize_in_turn(map(matched, _query_batches(sources, graphs, prefixes, TRIPLE_VARIABLES)))
+    queries = both.where("copies IS NULL").select(*_Query._fields[:-1])
+    return skew_join(sources, queries, ["endpoint", "query_text"]), both.where("copies > 0").select(*no_triples.columns)
+
+
+def _listed(spark: SparkSession, batch: Sequence[_Query]) -> DataFrame:
+    return small_table(spark, [query[:-1] for query in batch], _QUERY_SCHEMA)
+
+
+def _query_batches(
+    sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str], must_bind: Sequence[str]
+) -> Iterator[Sequence[_Query]]:
+    """The distinct queries, in at least one batch."""
+
+    def read(number: int, endpoint: str, text: str) -> _Query:
         try:
             if endpoint not in graphs:
                 raise PatternError(f"unknown endpoint '{endpoint}'")
             pattern = GraphPattern.from_text(text, prefixes)
-            _check_regexes(spark, pattern)
+            _check_regexes(sources.sparkSession, pattern)
+            return _Query(number, endpoint, text, None, pattern.connected(must_bind) if must_bind else pattern)
         except PatternError as problem:
-            yield endpoint, text, None, str(problem)
-            continue
-        for part in pattern.components():
-            parts.append(match(graphs[endpoint], part, []).select(F.lit(number).alias("query"), "copies"))
+            return _Query(number, endpoint, text, str(problem), None)
 
-    # Parts that share no variable multiply, which spares their cross product.
-    factors: dict[int, list[int]] = {}
-    for number, count in union_all(parts).collect() if parts else []:
-        factors.setdefault(number, []).append(count)
-    for number, counts in factors.items():
-        total = math.prod(counts)
-        yield (*queries[number], total, None) if total < 2**63 else (*queries[number], None, "too many solutions")
+    distinct = sources.select("endpoint", "query_text").distinct().toLocalIterator()
+    batches = batched((read(number, *row) for number, row in enumerate(distinct)), _QUERIES_PER_JOB)
+    return chain([next(batches, ())], batches)
 
 
 def _check_regexes(spark: SparkSession, pattern: GraphPattern) -> None:
-    """Compile filters now, so that one bad expression does not fail the counts of other sources."""
+    """Compile filters now, so that one bad expression does not fail the other sources."""
     for _, regex in pattern.filters:
         try:
             spark._jvm.java.util.regex.Pattern.compile(regex)

@@ -3,17 +3,22 @@
 The README describes the YAML format, and ``jobs/specs`` holds examples.
 """
 
+import hashlib
+import pkgutil
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from os import PathLike
+from urllib.parse import urljoin
 
 from graphdocs.config import Section
 from graphdocs.operators.documents import DocumentRules
+from graphdocs.operators.enrichment import Hook, inverse_links, linked_labels
 from graphdocs.operators.patterns import TRIPLE_VARIABLES, GraphPattern, PatternError
 from graphdocs.sources.endpoints import EndpointClient, is_remote
 from graphdocs.sources.http import HttpTransport
 from graphdocs.sources.paged import FAILURE_POLICIES
+from graphdocs.vocabulary import Vocabulary
 
 SOURCE_GROUPS = ("entities", "enrichments")
 DEFAULT_PAGE_SIZE = 1_000
@@ -54,6 +59,7 @@ class StoreSpec:
     path: str | None = None
     format: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    group_fields: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,19 +72,29 @@ class JobSpec:
     on_error: str = "fail"
     app_name: str = "graphdocs"
     master: str | None = None
+    hooks: tuple[Hook, ...] = ()
 
     def source(self, name: str) -> Source:
         return {source.name: source for source in self.sources}[name]
 
+    def fingerprint(self, data_dir: str | None) -> str:
+        """Names all that decides a pool and its destination, so that no other spec resumes from it."""
+        decisive = (self.sources, self.saved_pages, self.rules.vocabulary, self.on_error, self.store, data_dir)
+        return hashlib.sha256(repr(decisive).encode()).hexdigest()[:16]
+
 
 def load_spec(location: str | PathLike | None) -> JobSpec:
     """Read and validate the YAML job spec at a path or URL. Raises ``ConfigError``."""
     spec = Section.load(location, "job spec")
-    spec.only("spark", "vocabulary", *SOURCE_GROUPS, "savedPages", "requests", "store")
+    if "extends" in spec.entries:
+        base = Section.load(urljoin(str(location), spec.get("extends", str)), "job spec")
+        own = {key: value for key, value in spec.entries.items() if key != "extends"}
+        spec = Section(_overlaid(base.entries, own), spec.place)
+    spec.only("spark", "vocabulary", *SOURCE_GROUPS, "savedPages", "requests", "hooks", "store")
     session = spec.section("spark").only("appName", "master")
-    store = spec.section("store").only("path", "format", "elasticsearch.hadoop", "exclude.features")
+    store = spec.section("store").only("path", "format", "elasticsearch.hadoop", "exclude.features", "groupFields")
     requests = spec.section("requests")
-    requests.only("onError", "connections", "attempts", "pauseSeconds", "timeoutSeconds", "ordered")
+    requests.only("onError", "connections", "pagesPerTask", "attempts", "pauseSeconds", "timeoutSeconds", "ordered")
 
     sources = tuple(source for group in SOURCE_GROUPS for source in _sources(spec, group))
     saved_pages = None
@@ -95,14 +111,42 @@ def load_spec(location: str | PathLike | None) -> JobSpec:
         sources=sources,
         saved_pages=saved_pages,
         rules=DocumentRules(spec.vocabulary(), store.texts("exclude.features")),
-        store=StoreSpec(store.get("path", str, None), store.get("format", str, None), _options(store)),
+        store=StoreSpec(
+            path=store.get("path", str, None),
+            format=store.get("format", str, None),
+            options=_options(store),
+            group_fields=store.get("groupFields", bool, False),
+        ),
         client=_client(requests),
         on_error=on_error,
         app_name=session.get("appName", str, "graphdocs"),
         master=session.get("master", str, None),
+        hooks=tuple(_hook(entry, spec.vocabulary()) for entry in spec.sections("hooks")),
     )
 
 
+def _overlaid(base: dict, own: dict) -> dict:
+    """Mappings are merged key by key. Anything else replaces what the base has."""
+    both = {key for key in own if isinstance(own[key], dict) and isinstance(base.get(key), dict)}
+    return base | own | {key: _overlaid(base[key], own[key]) for key in both}
+
+
+def _hook(entry: Section, vocabulary: Vocabulary) -> Hook:
+    match entry.get("use", str):
+        case "inverseLinks":
+            entry.only("use", "predicate", "inverse")
+            return inverse_links(entry.get("predicate", str), entry.get("inverse", str))
+        case "linkedLabels":
+            entry.only("use", "predicates", "lang")
+            return linked_labels(entry.texts("predicates"), entry.get("lang", str), vocabulary)
+        case name:
+            entry.only("use")
+            try:
+                return pkgutil.resolve_name(name)
+            except (ImportError, AttributeError, ValueError) as error:
+                entry.fail("use", f"must be inverseLinks, linkedLabels or a module:function ({error})")
+
+
 def _sources(spec: Section, group: str) -> Iterator[Source]:
     for entry in spec.sections(group):
         entry.only("endpoint", "prefixes", "queries", "partitionSize", "exclude.predicate.patterns")
@@ -149,4 +193,5 @@ def _client(requests: Section) -> EndpointClient:
         attempts=requests.number("attempts", 1, usual.attempts),
         pause_seconds=requests.number("pauseSeconds", 0, usual.pause_seconds),
         ordered=requests.get("ordered", bool, usual.ordered),
+        pages_per_task=requests.number("pagesPerTask", 1, usual.pages_per_task),
     )

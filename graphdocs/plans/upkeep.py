@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.operators.changes import apply_edits, latest_edits
-from graphdocs.operators.documents import DocumentRules, Documents, flatten, summarize_documents
+from graphdocs.operators.documents import DocumentRules, Documents, document_sizes, flatten, summarize_documents
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import resolve, subjects
@@ -19,23 +19,9 @@ def merge_documents(store: FileStore, fresh: DataFrame) -> DataFrame:
 
     ``outcome`` is ``inserted``, ``replaced``, ``unchanged``, or ``kept`` if it had no fresh version.
     """
-    before = summarize_documents(flatten(store.documents.read())).selectExpr("doc_uri", "content AS old_content")
-    written = store.documents.upsert(fresh).selectExpr("doc_uri", "true AS is_fresh").distinct()
-    return (
-        summarize_documents(flatten(store.documents.read()))
-        .join(before, "doc_uri", "left")
-        .join(written, "doc_uri", "left")
-        .selectExpr(
-            "doc_uri",
-            "doc_type",
-            """CASE WHEN old_content IS NULL THEN 'inserted'
-                    WHEN is_fresh IS NULL THEN 'kept'
-                    WHEN content = old_content THEN 'unchanged'
-                    ELSE 'replaced' END AS outcome""",
-            "n_keys",
-            "n_values",
-        )
-    )
+    outcomes = store.upsert_documents(fresh)
+    described = document_sizes(store.documents.read()).join(outcomes, "doc_uri")
+    return described.select("doc_uri", "doc_type", "outcome", "n_keys", "n_values")
 
 
 def merge_schemas(store: FileStore, fresh: DataFrame) -> DataFrame:

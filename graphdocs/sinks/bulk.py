@@ -1,12 +1,25 @@
 """Bulk-load files for a search index: newline-delimited JSON, two lines per document."""
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.sinks.editions import current_path, publish_text
+from graphdocs.functions.keys import SEARCH_GROUPS, search_group
+from graphdocs.operators.documents import FILLED_ENTRIES, flatten
+from graphdocs.operators.joins import shuffle_width
+from graphdocs.operators.records import PART_BYTES
+from graphdocs.sinks import long_lines
+from graphdocs.sinks.editions import begin_edition, complete_edition, current_path, list_editions, next_edition, retire
 from graphdocs.sinks.store import ID_FIELD_OPTION, document_resource, index_documents
+from graphdocs.workspace import discard, hadoop_path, materialize_counted
+
+cloudpickle.register_pickle_by_value(long_lines)
+
+log = logging.getLogger(__name__)
 
 # The store options that set the number of documents per batch; the first one present holds.
 BATCH_SIZE_OPTIONS = ("es.batch.size.entries", "es.batch.flush.manual")
@@ -23,18 +36,61 @@ def batch_size(options: Mapping[str, str]) -> int:
     return int(size)
 
 
-def write_bulk_files(documents: DataFrame, folder: str, options: Mapping[str, str]) -> str:
-    """Export documents as the newest edition of ``folder``, and return that edition's path."""
+def write_bulk_files(
+    documents: DataFrame, folder: str, options: Mapping[str, str], group_fields: bool = False, row_bytes: int = PART_BYTES
+) -> str:
+    """Export documents as the newest edition of ``folder``, and return that edition's path.
+
+    A document in several parts, or with over ``row_bytes`` of values, gets the same two lines as any
+    other. But they are streamed to a file value by value, and are never held in one piece. Earlier
+    exports of this run are removed. Those of other runs are named in a warning.
+    """
+    spark = documents.sparkSession
+    edition = next_edition(spark, folder)
+    n_bytes = f"aggregate(flatten({FILLED_ENTRIES}.items), 0D, (n, it) -> n + (octet_length(it.value) + 3D) * it.copies)"
+    is_long = F.expr(f"n_parts > 1 OR {n_bytes} > {row_bytes}")
+
+    indexed = index_documents(documents.where(~is_long), group_fields)
+    # Both lines are one record, so that a file never ends between them.
+    records = indexed.select(F.concat_ws("\n", _action(options), F.to_json(F.struct(*indexed.columns))))
+    begin_edition(records.write.format("text").option("maxRecordsPerFile", batch_size(options)), edition)
+
+    long_documents, n_long = materialize_counted(documents.where(is_long))
+    if n_long:
+        _stream_documents(long_documents, edition.path, options, group_fields)
+    discard(long_documents)
+    complete_edition(spark, edition)
+
+    if stale := retire(spark, list_editions(spark, folder)[:-1]):
+        log.warning("Load only %s. It supersedes %s", edition.path, ", ".join(old.path for old in stale))
+    return edition.path
+
+
+def _action(options: Mapping[str, str]) -> Column:
     index, _, mapping_type = document_resource(options).partition("/")
     target = F.struct(
         F.lit(index).alias("_index"),
         F.lit(mapping_type or None).cast("string").alias("_type"),
         F.col(options.get(ID_FIELD_OPTION, "id")).alias("_id"),
     )
-    action = F.to_json(F.struct(target.alias("index")))
-    # Both lines are one record, so that a file never ends between them.
-    record = F.concat_ws("\n", action, F.to_json(F.struct("id", "type", "features")))
-    return publish_text(index_documents(documents).select(record), folder, batch_size(options))
+    return F.to_json(F.struct(target.alias("index")))
+
+
+def _stream_documents(documents: DataFrame, location: str, options: Mapping[str, str], group_fields: bool) -> None:
+    """A line is written by one task. Its distinct values reach it sorted, which Spark does on disk if it must."""
+    groups = sorted(SEARCH_GROUPS.values()) if group_fields else []
+    fields = [F.lit("features"), *([search_group(F.col("feature_key"))] if group_fields else [])]
+    file_system, path = hadoop_path(documents.sparkSession, location)
+    (
+        flatten(documents)
+        .withColumnsRenamed({"doc_uri": "id", "doc_type": "type"})
+        .withColumn("field", F.explode(F.array_compact(F.array(*fields))))
+        .repartition(shuffle_width(documents), "id")
+        .sortWithinPartitions("id", "field", "feature_key", "feature_value")
+        .select("id", "type", _action(options).alias("action"), "field", "feature_key", "feature_value", "copies")
+        .mapInArrow(partial(long_lines.write, file_system.makeQualified(path).toUri().toASCIIString(), groups), "n bigint")
+        .write.save(format="noop", mode="append")
+    )
 
 
 def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:

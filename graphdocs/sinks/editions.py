@@ -1,11 +1,14 @@
 """Outputs that are replaced by writing a newer edition, never by overwriting.
 
-Every write goes to a new numbered subfolder, and counts only once Spark has marked it complete.
+Every write goes to a new numbered subfolder, and counts only once it is marked complete.
 Readers therefore never see half a result, a failed job leaves the last good one in place, and a job
-may read the output it is replacing. Old editions stay until their owner removes them. A folder
-takes one writer at a time.
+may read the output it is replacing. A folder takes one writer at a time.
+
+A run removes superseded editions only if it wrote them itself. What it found in a folder stays until the
+folder's owner removes it.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -15,6 +18,10 @@ from graphdocs.workspace import hadoop_path
 
 _DIGITS = 8
 _EDITION_GLOB = "[0-9]" * _DIGITS + "-*"
+_MARKER = "_SUCCESS"
+
+# The paths of the editions that this run has created and completed.
+_own_editions: set[str] = set()
 
 
 class Edition(NamedTuple):
@@ -35,7 +42,7 @@ def _edition(folder: str, name: str) -> Edition:
 
 def list_editions(spark: SparkSession, folder: str) -> list[Edition]:
     """The complete editions in ``folder``, oldest first."""
-    markers = _matches(spark, f"{folder}/{_EDITION_GLOB}/_SUCCESS")
+    markers = _matches(spark, f"{folder}/{_EDITION_GLOB}/{_MARKER}")
     return sorted(_edition(folder, marker.getParent().getName()) for marker in markers)
 
 
@@ -46,9 +53,36 @@ def next_edition(spark: SparkSession, folder: str, label: str = "full") -> Editi
     return _edition(folder, f"{number:0{_DIGITS}}-{label}")
 
 
-def save_edition(writer: DataFrameWriter, edition: Edition) -> None:
-    """Write an edition and mark it complete, even where the cluster has switched markers off."""
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(edition.path)
+def begin_edition(writer: DataFrameWriter, edition: Edition) -> None:
+    """Create an edition that does not count yet. This fails if its path exists."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(edition.path)
+
+
+def complete_edition(spark: SparkSession, edition: Edition) -> None:
+    """Make an edition count that this run has begun."""
+    file_system, marker = hadoop_path(spark, f"{edition.path}/{_MARKER}")
+    file_system.createNewFile(marker)
+    _own_editions.add(edition.path)
+
+
+def save_edition(spark: SparkSession, writer: DataFrameWriter, edition: Edition) -> None:
+    """Write an edition and make it count."""
+    begin_edition(writer, edition)
+    complete_edition(spark, edition)
+
+
+def retire(spark: SparkSession, superseded: Iterable[Edition]) -> list[Edition]:
+    """Remove those of the editions that this run wrote, and return the others."""
+    left = []
+    for edition in superseded:
+        if edition.path in _own_editions:
+            _own_editions.remove(edition.path)
+            for location in (f"{edition.path}/{_MARKER}", edition.path):
+                file_system, path = hadoop_path(spark, location)
+                file_system.delete(path, True)
+        else:
+            left.append(edition)
+    return left
 
 
 def current_path(spark: SparkSession, location: str) -> str:
@@ -66,7 +100,7 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as the newest Parquet edition of ``folder`` and read them back."""
     spark = rows.sparkSession
     edition = next_edition(spark, folder)
-    save_edition(rows.write.format("parquet"), edition)
+    save_edition(spark, rows.write.format("parquet"), edition)
     return spark.read.schema(rows.schema).parquet(edition.path)
 
 
@@ -77,10 +111,10 @@ def publish_counted(rows: DataFrame, folder: str) -> int:
     return observation.get["count"]
 
 
-def publish_text(lines: DataFrame, folder: str, rows_per_file: int = 0) -> str:
+def publish_text(lines: DataFrame, folder: str) -> str:
     """Write a single string column as the newest UTF-8 text edition and return its path."""
     edition = next_edition(lines.sparkSession, folder)
-    save_edition(lines.write.format("text").option("maxRecordsPerFile", rows_per_file), edition)
+    save_edition(lines.sparkSession, lines.write.format("text"), edition)
     return edition.path
 
 

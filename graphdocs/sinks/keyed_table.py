@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.sinks.editions import Edition, list_editions, next_edition, save_edition
+from graphdocs.sinks.editions import Edition, list_editions, next_edition, retire, save_edition
 from graphdocs.workspace import hadoop_path, small_table
 
 # The whole table is rewritten only when its changes have grown to this share of its bytes.
@@ -18,9 +18,12 @@ class KeyedTable:
     """A table in which writing a key replaces all of that key's rows.
 
     An upsert writes only its own rows, as a ``changes`` edition, so it costs as much as the batch
-    and not as much as the table. Reading lays the changes over the last ``full`` edition. After
-    ``max_changes`` upserts they are ``merged`` into one edition or, once they are large, into a new
-    full one. Repeating a write changes nothing, which is what lets stopped jobs simply run again.
+    and not as much as the table. Reading lays the changes over the last ``full`` edition. As soon
+    as several changes are large together, they are folded into a new full edition, so a read opens two
+    copies of the table at most. Small ones are ``merged`` into one after ``max_changes`` upserts.
+    Repeating a write changes nothing, which is what lets stopped jobs simply run again.
+
+    Full editions have a subfolder for each value of the key ``partition_by``, which filters then prune.
     """
 
     def __init__(
@@ -32,6 +35,7 @@ class KeyedTable:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         max_changes: int = 32,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -40,9 +44,10 @@ class KeyedTable:
         self.file_format = file_format
         self.options = dict(options or {})
         self.max_changes = max_changes
+        self.partition_by = partition_by
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the returned frame."""
+        """The rows as they are now. The next write does not affect the returned frame; a second may end it."""
         editions = self._live_editions()
         if not editions:
             return small_table(self.spark, [], self.schema)
@@ -64,23 +69,24 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._save(self._conform(rows), next_edition(self.spark, self.folder, "full"))
+        self._retire_spent()
+        return self._save_full(rows)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Replace the keys of ``rows``, and return the rows as written.
 
         The keys in ``delete`` are removed in the same step, unless ``rows`` has them too.
         """
-        editions = self._live_editions()
+        editions = self._retire_spent()
         if not editions:
-            return self.replace(rows)
-        changes = self._conform(rows).withColumn("_deleted", F.lit(False))
+            return self._save_full(rows)
+        changes = self.conform(rows).withColumn("_deleted", F.lit(False))
         if delete is not None:
             changes = union_all([changes, delete.select(*self.keys, F.lit(True).alias("_deleted"))])
         edition = next_edition(self.spark, self.folder, "changes")
         written = self._save(changes.withColumn("_edition", F.lit(edition.number)), edition)
-        if len(editions) >= self.max_changes:
-            self._fold_changes()
+        if editions[1:]:
+            self._fold_changes(*editions, edition)
         return written
 
     def delete(self, keys: DataFrame) -> None:
@@ -91,27 +97,25 @@ class KeyedTable:
         """Fold all changes into a new full edition, after which no earlier one is read."""
         self.replace(self.read())
 
-    def _fold_changes(self) -> None:
-        full, *changes = self._live_editions()
+    def _fold_changes(self, full: Edition, *changes: Edition) -> None:
         if sum(map(self._n_bytes, changes)) >= _SHARE_WORTH_REWRITING * self._n_bytes(full):
-            self.compact()
-        else:
+            self._save_full(self.read())
+        elif len(changes) >= self.max_changes:
             self._save(self._newest(changes), next_edition(self.spark, self.folder, "merged"))
 
+    def _retire_spent(self) -> list[Edition]:
+        """Retire what earlier writes have superseded, and return the live editions."""
+        editions = list_editions(self.spark, self.folder)
+        live = _live(editions)
+        retire(self.spark, (edition for edition in editions if edition not in live))
+        return live
+
     def _n_bytes(self, edition: Edition) -> int:
         file_system, path = hadoop_path(self.spark, edition.path)
         return file_system.getContentSummary(path).getLength()
 
     def _live_editions(self) -> list[Edition]:
-        """The last full edition, and the later ones that no merged edition has replaced."""
-        live: list[Edition] = []
-        for edition in list_editions(self.spark, self.folder):
-            if edition.label == "full":
-                live = []
-            elif edition.label == "merged":
-                live = live[:1]
-            live.append(edition)
-        return live
+        return _live(list_editions(self.spark, self.folder))
 
     def _newest(self, changes: Sequence[Edition]) -> DataFrame:
         """Each key's rows in the last of the editions that has it."""
@@ -121,13 +125,32 @@ class KeyedTable:
         newest = rows.groupBy(*self.keys).agg(F.max("_edition").alias("_edition"))
         return skew_join(rows, newest, [*self.keys, "_edition"], "semi")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns. Those that they lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
+    def _save_full(self, rows: DataFrame) -> DataFrame:
+        return self._save(self.conform(rows), next_edition(self.spark, self.folder, "full"))
+
     def _save(self, rows: DataFrame, edition: Edition) -> DataFrame:
-        save_edition(rows.write.format(self.file_format).options(**self.options), edition)
+        writer = rows.write
+        if self.partition_by and edition.label == "full":
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        save_edition(self.spark, writer.format(self.file_format).options(**self.options), edition)
         return self._load([edition]).where("_deleted IS NOT TRUE").drop("_edition", "_deleted")
 
     def _load(self, editions: Sequence[Edition]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _edition int, _deleted boolean")
         return reader.format(self.file_format).load([edition.path for edition in editions])
+
+
+def _live(editions: Sequence[Edition]) -> list[Edition]:
+    """The last full edition, and the later ones that no merged edition has replaced."""
+    live: list[Edition] = []
+    for edition in editions:
+        if edition.label == "full":
+            live = []
+        elif edition.label == "merged":
+            live = live[:1]
+        live.append(edition)
+    return live

@@ -1,17 +1,19 @@
 """The document store: documents by id in one resource, and type schemas by name in another."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.functions.arrays import runs
+from graphdocs.functions.keys import SEARCH_GROUPS
 from graphdocs.model import DOCUMENT_SCHEMA, TYPE_SCHEMA
-from graphdocs.operators.documents import flatten
-from graphdocs.operators.joins import union_all
+from graphdocs.operators.documents import FILLED_ENTRIES, compare_documents, with_group_fields
+from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.sinks.keyed_table import KeyedTable
-from graphdocs.workspace import materialize
+from graphdocs.workspace import discard, materialize, materialize_measured
 
 # Options of the Elasticsearch connector that also name things in a store on files.
 RESOURCE_OPTION = "es.resource"
@@ -19,13 +21,6 @@ ID_FIELD_OPTION = "es.mapping.id"
 DEFAULT_RESOURCE = "kg/subjects"
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 
-# The most text that is put together as a single document for an index.
-MAX_INDEX_DOCUMENT_BYTES = 2**30
-
-
-class DocumentTooLarge(RuntimeError):
-    """A document fits a store on files, which keeps it in parts, but not a search index."""
-
 
 def document_resource(options: Mapping[str, str]) -> str:
     """The ``index/type`` that documents are written to."""
@@ -38,7 +33,10 @@ def schema_resource(options: Mapping[str, str]) -> str:
 
 
 class FileStore:
-    """A store under ``root`` on any file system. Each resource is a keyed table."""
+    """A store under ``root`` on any file system. Each resource is a keyed table.
+
+    With ``group_fields``, documents also carry their labels and names as ``labelsGroup`` and ``namesGroup``.
+    """
 
     def __init__(
         self,
@@ -46,6 +44,7 @@ class FileStore:
         root: str,
         options: Mapping[str, str] | None = None,
         file_format: str = "parquet",
+        group_fields: bool = False,
     ):
         options = options or {}
 
@@ -54,6 +53,7 @@ class FileStore:
             return KeyedTable(spark, f"{root}/{quote(resource)}", schema, [key], file_format, options)
 
         self.root = root
+        self.group_fields = group_fields
         self.schema_resource = schema_resource(options)
         self.documents = table(document_resource(options), DOCUMENT_SCHEMA, "doc_uri")
         self.schemas = table(self.schema_resource, TYPE_SCHEMA, "type_name")
@@ -61,59 +61,80 @@ class FileStore:
     def upsert_schemas(self, schemas: DataFrame) -> None:
         self.schemas.upsert(schemas)
 
-    def upsert_documents(self, documents: DataFrame) -> None:
-        self.documents.upsert(documents)
+    def upsert_documents(self, documents: DataFrame) -> DataFrame:
+        """Write the documents that are new or differ, and return every stored document's ``outcome``.
+
+        The others are left as they are, with their ``stored_at``. See ``compare_documents``.
+        """
+        if not self.documents.exists():
+            written = self.documents.upsert(self.prepare(documents))
+            return written.where("part = 0").selectExpr("doc_uri", "'inserted' AS outcome")
+        fresh = materialize(self.prepare(documents))
+        is_changed, is_unchanged = F.expr("outcome IN ('inserted', 'replaced')"), F.expr("outcome = 'unchanged'")
+        outcomes, counts = materialize_measured(
+            compare_documents(self.documents.read(), fresh),
+            changed=F.count_if(is_changed),
+            unchanged=F.count_if(is_unchanged),
+        )
+        if counts["changed"]:
+            # The shorter list is the likelier to be broadcast, which spares the documents a shuffle.
+            listed, how = (is_changed, "semi") if counts["changed"] < counts["unchanged"] else (is_unchanged, "anti")
+            self.documents.upsert(skew_join(fresh, outcomes.where(listed).select("doc_uri"), "doc_uri", how))
+        discard(fresh)
+        return outcomes
+
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        """Nested documents as this store keeps them, with the present time in UTC as ``stored_at``."""
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        grouped = with_group_fields(documents) if self.group_fields else documents
+        return self.documents.conform(grouped.withColumn("stored_at", now))
 
 
 class ConnectorStore:
-    """A search index behind a Spark connector, which replaces documents by their id field."""
+    """A search index behind a Spark connector, which replaces documents by their id field.
+
+    A connector takes a document as one row, so its parts have to meet in one task. No size is refused here:
+    if the index refuses one, that is the job's error. Files and bulk files take documents of any size.
+    """
 
-    def __init__(self, options: Mapping[str, str], connector: str = CONNECTOR_FORMAT):
+    def __init__(self, options: Mapping[str, str], connector: str = CONNECTOR_FORMAT, group_fields: bool = False):
         self.options = {ID_FIELD_OPTION: "id", **options, RESOURCE_OPTION: document_resource(options)}
         self.connector = connector
+        self.group_fields = group_fields
 
     def upsert_schemas(self, schemas: DataFrame) -> None:
         rows = schemas.selectExpr("type_name AS name", "map_from_entries(definitions) AS propertiesDefinition")
         self._write(rows, {RESOURCE_OPTION: schema_resource(self.options), ID_FIELD_OPTION: "name"})
 
     def upsert_documents(self, documents: DataFrame) -> None:
-        self._write(index_documents(materialize(documents)), {})
+        documents = materialize(documents)
+        features = F.flatten(F.collect_list("features")).alias("features")
+        joined = documents.where("n_parts > 1").groupBy("doc_uri", "doc_type").agg(features)
+        self._write(index_documents(union_all([documents.where("n_parts = 1"), joined]), self.group_fields), {})
+        discard(documents)
 
     def _write(self, rows: DataFrame, overrides: Mapping[str, str]) -> None:
         rows.write.format(self.connector).options(**{**self.options, **overrides}).mode("append").save()
 
 
-# Stored features with their copies spelled out, and without nulls and empty lists.
-_FILLED_ENTRIES = """
-    filter(
-        transform(coalesce(features, array()), entry -> struct(
-            entry.feature_key AS key,
-            flatten(zip_with(entry.vals, coalesce(entry.copies, array()), (value, copies) ->
-                array_repeat(value, if(value IS NULL, 0, int(coalesce(copies, 1)))))) AS vals)),
-        entry -> entry.key IS NOT NULL AND size(entry.vals) > 0)
-"""
+def index_documents(whole: DataFrame, group_fields: bool = False) -> DataFrame:
+    """Documents of one row each as an index takes them: ``id``, ``type``, a map of ``features``, and any groups.
 
+    An index knows no copies, so they are spelled out.
+    """
 
-def index_documents(documents: DataFrame, max_bytes: int = MAX_INDEX_DOCUMENT_BYTES) -> DataFrame:
-    """Documents as a search index takes them: ``id``, ``type`` and a map of string ``features``.
+    def values(entries: str) -> str:
+        return f"flatten(transform(flatten({entries}.items), item -> array_repeat(item.value, int(item.copies))))"
 
-    An index has neither parts nor copies, so split documents are put together here; no others are
-    shuffled. Sizes are checked first, and one above ``max_bytes`` raises ``DocumentTooLarge``.
-    """
-    # Each value also takes two quotes and a comma.
-    n_bytes = F.expr("sum(double(copies) * (octet_length(feature_value) + 3)) AS n_bytes")
-    if found := flatten(documents).groupBy("doc_uri").agg(n_bytes).where(F.col("n_bytes") > max_bytes).head():
-        raise DocumentTooLarge(f"{found.doc_uri} has {found.n_bytes:.0f} bytes, and an index takes {max_bytes}")
-    joined = (
-        documents.where("part IS NOT NULL")
-        .groupBy("doc_uri", "doc_type")
-        .agg(F.flatten(F.collect_list("features")).alias("features"))
-    )
+    groups = [
+        values(f"filter(entries, entry -> endswith(entry.key, '{ending}'))") + f" AS {name}"
+        for ending, name in SEARCH_GROUPS.items()
+        if group_fields
+    ]
     return (
-        union_all([documents.where("part IS NULL"), joined])
-        .selectExpr("doc_uri AS id", "doc_type AS type", f"sort_array({_FILLED_ENTRIES}) AS entries")
+        whole.selectExpr("doc_uri AS id", "doc_type AS type", f"sort_array({FILLED_ENTRIES}) AS entries")
         .withColumn("runs", runs("entries", "key"))
         .selectExpr(
-            "id", "type", "map_from_entries(transform(runs, run -> struct(run[0].key, flatten(run.vals)))) AS features"
+            "id", "type", f"map_from_entries(transform(runs, run -> struct(run[0].key, {values('run')}))) AS features", *groups
         )
     )

@@ -5,32 +5,39 @@ Sources are rows too: those of ``model.SOURCE_SCHEMA``, with a ``prologue`` of P
 Their ``query_text`` goes to the endpoint as it is, and may use all of SPARQL.
 """
 
+import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphdocs.operators.grouping import best_per_group
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.sources import http
 from graphdocs.sources.responses import validate
-from graphdocs.workspace import materialize_counted
+from graphdocs.workspace import discard, materialize_counted, materialize_in_turn, materialize_measured
 
 cloudpickle.register_pickle_by_value(http)
 
+WEB_ADDRESS = "(?i)^https?://"
+
 _REQUEST = ("source_id", "page_offset", "page_limit", "endpoint", "query")
 _ANSWERED_REQUEST = (
     "source_id bigint, page_offset bigint, page_limit bigint, endpoint string, query string, "
     "fetched_at timestamp_ntz, http_status int, response_body string"
 )
 
+# An endpoint that rejects a request will do so again, unless it only grew tired of waiting for it.
+_WORTH_REPEATING = "fault IS NOT NULL AND (fault <> 'rejected' OR http_status = 408)"
+
 
 def is_remote(endpoint: str) -> bool:
     """Whether ``endpoint`` is a web address and not the location of a table."""
-    return endpoint.lower().startswith(("http://", "https://"))
+    return bool(re.match(WEB_ADDRESS, endpoint))
 
 
 def prologue(prefixes: Mapping[str, str]) -> str:
@@ -42,9 +49,10 @@ def prologue(prefixes: Mapping[str, str]) -> str:
 class EndpointClient:
     """How to talk to endpoints.
 
-    At most ``connections`` requests are under way at once. Those without a good response are sent
-    again, up to ``attempts`` times in all, after a pause that doubles each time. Pages are sorted
-    by all variables so that they neither overlap nor leave gaps; switch ``ordered`` off for an
+    At most ``connections`` requests are under way to each endpoint at once. A task sends at most
+    ``pages_per_task``, and that is all that its loss repeats. Requests that fail for a passing reason
+    are sent again, up to ``attempts`` times in all, after a pause that doubles each time. Pages are
+    sorted by all variables so that they neither overlap nor leave gaps; switch ``ordered`` off for an
     endpoint that refuses to sort large results.
     """
 
@@ -53,16 +61,19 @@ class EndpointClient:
     attempts: int = 3
     pause_seconds: float = 5
     ordered: bool = True
+    pages_per_task: int = 4
 
     def count(self, sources: DataFrame) -> DataFrame:
-        """Renew ``reported_count``. It is null if the count failed or a row limit makes it needless."""
+        """Renew ``reported_count``. It is null if a row limit makes it needless, or with a ``count_error``."""
         query = F.format_string("%s\nSELECT (COUNT(*) AS ?count) WHERE {\n%s\n}", "prologue", "query_text")
         requests = sources.where("row_limit IS NULL").withColumns(
             {"page_offset": F.expr("0L"), "page_limit": F.expr("1L"), "query": query}
         )
         count = F.get_json_object(F.get("solutions", 0), "$.count.value").try_cast("bigint")
-        counts = self._send(requests).where("fault IS NULL").select("source_id", count.alias("reported_count"))
-        return sources.drop("reported_count").join(counts, "source_id", "left")
+        error = F.when(count.isNull(), F.concat_ws(": ", "fault", "http_status", "response_body"))
+        last = best_per_group(self._send(requests), ["source_id"], [F.isnotnull("fault"), F.desc("fetched_at")], top=1)
+        counts = last.select("source_id", count.alias("reported_count"), error.alias("count_error"))
+        return sources.drop("reported_count", "count_error").join(counts, "source_id", "left")
 
     def fetch(self, sources: DataFrame, plan: DataFrame) -> DataFrame:
         """Fetch the planned pages, and return the validated response of every attempt.
@@ -83,21 +94,39 @@ class EndpointClient:
         return self._send(skew_join(plan, sources, "source_id").withColumn("query", query))
 
     def _send(self, requests: DataFrame) -> DataFrame:
-        """Each attempt is written at once, so that no later step or lost executor repeats it."""
+        """Responses are parsed apart from the fetching, by as many tasks as their size calls for."""
         attempts = []
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            answers = (
-                requests.select(*_REQUEST)
-                .repartition(self.connections)
-                .sortWithinPartitions("source_id", "page_offset")
-                .mapInArrow(partial(http.send_requests, self.transport), _ANSWERED_REQUEST)
-                .withColumn("fetch_id", F.monotonically_increasing_id() * self.attempts + attempt)
-            )
-            responses, n_failed = materialize_counted(validate(answers), where=F.isnotnull("fault"))
+            answers = self._answer_in_waves(requests)
+            numbered = answers.withColumn("fetch_id", F.monotonically_increasing_id() * self.attempts + attempt)
+            responses, n_to_repeat = materialize_counted(validate(numbered), where=F.expr(_WORTH_REPEATING))
+            discard(answers)
             attempts.append(responses)
-            if not n_failed:
+            if not n_to_repeat:
                 break
-            requests = responses.where("fault IS NOT NULL")
+            requests = responses.where(_WORTH_REPEATING)
         return union_all(attempts).drop("endpoint", "query")
+
+    def _answer_in_waves(self, requests: DataFrame) -> DataFrame:
+        """A wave has a task for each connection to each endpoint, and is written before the next begins."""
+        turn = F.row_number().over(Window.partitionBy("endpoint").orderBy("source_id", "page_offset")) - 1
+        queued, extent = materialize_measured(
+            requests.select(*_REQUEST, turn.alias("turn")),
+            endpoints=F.collect_set("endpoint"),
+            n_turns=F.expr("coalesce(max(turn), 0) + 1"),
+        )
+        endpoint_no = F.array_position(F.lit(extent["endpoints"]).cast("array<string>"), F.col("endpoint")) - 1
+        connection = (endpoint_no * self.connections + F.col("turn") % self.connections).cast("int")
+        wave_turns = self.connections * self.pages_per_task
+        answers = materialize_in_turn(
+            queued.where(F.col("turn").between(first, first + wave_turns - 1))
+            .repartitionById(max(1, len(extent["endpoints"]) * self.connections), connection)
+            .sortWithinPartitions("turn")
+            .drop("turn")
+            .mapInArrow(partial(http.send_requests, self.transport), _ANSWERED_REQUEST)
+            for first in range(0, extent["n_turns"], wave_turns)
+        )
+        discard(queued)
+        return answers

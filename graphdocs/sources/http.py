@@ -16,9 +16,11 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 
-# Takes an endpoint and a query. Gives the HTTP status and body, or two nulls if nothing came back.
+# Takes an endpoint and a query. Gives the HTTP status and body, or null and the reason why nothing came back.
 Transport = Callable[[str, str], tuple[int | None, str | None]]
 
+_EXPLANATION_BYTES = 1 << 16
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -35,11 +37,27 @@ class HttpTransport:
                 body = response.read()
                 if response.headers.get("Content-Encoding") == "gzip":
                     body = gzip.decompress(body)
-                return response.status, body.decode("utf-8", errors="replace")
+                return response.status, _decoded(body)
         except HTTPError as refusal:
-            return refusal.code, str(refusal.reason)
-        except (OSError, EOFError, HTTPException, ValueError, zlib.error):
-            return None, None
+            return refusal.code, _explanation(refusal)
+        except (OSError, EOFError, HTTPException, ValueError, zlib.error) as error:
+            return None, f"{type(error).__name__}: {error}"
+
+
+def _decoded(body: bytes) -> str:
+    """Repairing a body would alter its values. The complaint in its place is no JSON, so the request fails."""
+    try:
+        return body.decode()
+    except UnicodeDecodeError as error:
+        return f"The body is not UTF-8: {error}"
+
+
+def _explanation(refusal: HTTPError) -> str:
+    """What the endpoint says is wrong, such as the place of a syntax error."""
+    try:
+        return refusal.read(_EXPLANATION_BYTES).decode(errors="replace") or str(refusal.reason)
+    except (OSError, HTTPException):
+        return str(refusal.reason)
 
 
 def send_requests(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

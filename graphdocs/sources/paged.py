@@ -1,7 +1,8 @@
 """Reading a single source page by page, be it a remote endpoint or a table in its place."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import textwrap
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -9,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.model import RAW_TRIPLE
-from graphdocs.operators.joins import skew_join
-from graphdocs.operators.ordering import with_position
+from graphdocs.operators.ordering import with_key_position
 from graphdocs.sources import responses
 from graphdocs.sources.endpoints import EndpointClient, is_remote
-from graphdocs.sources.paging import audit_pages, plan_pages
+from graphdocs.sources.paging import FAILURE_SCHEMA, lasting_failures, plan_pages
 from graphdocs.sources.tables import locate, read_export
 from graphdocs.vocabulary import Vocabulary
-from graphdocs.workspace import small_table
+from graphdocs.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -28,48 +28,51 @@ class HarvestError(RuntimeError):
     """A source could not be read completely."""
 
 
-def report_failure(problem: str, on_error: str) -> None:
-    """Stop the job over an incomplete harvest, unless its user chose to ``skip`` what failed."""
+def report_failures(failures: DataFrame, on_error: str, listing: str | None = None) -> None:
+    """Stop the job over any of ``lasting_failures``, unless its user chose to ``skip`` what failed."""
+    if not (first := failures.first()):
+        return
+    problem = (
+        f"{failures.count()} requests failed{f', as listed in {listing}' if listing else ''}. One is {first.cause} "
+        f"at {first.endpoint} for '{first.query_text}': {textwrap.shorten(first.error or '', 300)}"
+    )
     if on_error != "skip":
         raise HarvestError(problem)
-    log.warning("%s; going on without them", problem)
+    log.warning("Going on although %s", problem)
 
 
 class PagedRead(NamedTuple):
-    """The rows of a source, each with its ``page_no``, and the planned pages that failed."""
+    """The rows of a source, each with its ``page_no``, and its ``lasting_failures``."""
 
     rows: DataFrame
-    failed_pages: DataFrame
+    failures: DataFrame
 
 
 class PagedSource(Protocol):
     """Anything that answers a count and requests for pages."""
 
-    def count(self) -> int | None:
-        """The number of rows, or None if it cannot be had."""
-
-    def fetch(self, plan: DataFrame, page_size: int) -> PagedRead:
-        """Read all pages of a plan from ``plan_pages`` in parallel."""
+    def read(self, page_size: int | None, row_limit: int | None) -> PagedRead:
+        """Read all pages in parallel. Without a page size there is one; without a limit they reach to the end."""
 
 
 @dataclass(frozen=True)
 class TableSource:
-    """A table, paged along unique ``order`` columns.
+    """A table, paged along a unique integer ``key``.
 
-    The table is numbered once and joined to the plan. Asking it for each offset in turn would sort
-    it once per page.
+    Each task reads a range of keys, and exact counts of the ranges tell its pages. Asking the table for
+    each offset in turn would sort it once per page.
     """
 
     table: DataFrame
-    order: Sequence[str]
-
-    def count(self) -> int:
-        return self.table.count()
+    key: str
 
-    def fetch(self, plan: DataFrame, page_size: int) -> PagedRead:
-        numbered = with_position(self.table, self.order).selectExpr("*", f"position DIV {page_size} AS page_no")
-        rows = skew_join(numbered, plan, "page_no").where("position < page_offset + expected_rows")
-        return PagedRead(rows.select("page_no", *self.table.columns), plan.limit(0))
+    def read(self, page_size: int | None, row_limit: int | None) -> PagedRead:
+        rows = with_key_position(self.table, self.key)
+        if row_limit is not None:
+            rows = rows.where(F.col("position") < row_limit)
+        page_no = f"position DIV {page_size}" if page_size else "0L"
+        no_failures = small_table(self.table.sparkSession, [], FAILURE_SCHEMA)
+        return PagedRead(rows.selectExpr(f"{page_no} AS page_no", *self.table.columns), no_failures)
 
 
 @dataclass(frozen=True)
@@ -83,46 +86,31 @@ class EndpointSource:
     vocabulary: Vocabulary = Vocabulary()
     client: EndpointClient = EndpointClient()
 
-    def _as_row(self) -> DataFrame:
-        schema = "source_id bigint, endpoint string, query_text string, prologue string, row_limit bigint"
-        return small_table(self.spark, [(0, self.endpoint, self.query_text, self.prologue, None)], schema)
-
-    def count(self) -> int | None:
-        return self.client.count(self._as_row()).first()["reported_count"]
-
-    def fetch(self, plan: DataFrame, page_size: int) -> PagedRead:
-        attempts = self.client.fetch(self._as_row(), plan)
+    def read(self, page_size: int | None, row_limit: int | None) -> PagedRead:
+        schema = "source_id bigint, endpoint string, query_text string, prologue string, row_limit bigint, page_size bigint"
+        settings = (0, self.endpoint, self.query_text, self.prologue, row_limit, page_size)
+        source = materialize(self.client.count(small_table(self.spark, [settings], schema)))
+        attempts = self.client.fetch(source, plan_pages(source))
         triples = responses.solution_triples(responses.current(attempts), self.vocabulary)
-        page_no = F.expr(f"page_offset DIV {page_size} AS page_no")
-        triple_id = F.expr("page_offset + row_no AS triple_id")
-        failed = audit_pages(plan, attempts).where("status <> 'ok'").select(*plan.columns)
-        return PagedRead(triples.where(responses.is_bound()).select(page_no, triple_id, *RAW_TRIPLE), failed)
+        page_no = f"page_offset DIV {page_size or 1} AS page_no"
+        rows = triples.where(responses.is_bound()).selectExpr(page_no, "page_offset + row_no AS triple_id", *RAW_TRIPLE)
+        return PagedRead(rows, materialize(lasting_failures(source, attempts)))
 
 
 def read_paged(
-    spark: SparkSession,
-    source: PagedSource,
-    page_size: int | None = None,
-    row_limit: int | None = None,
-    on_error: str = "fail",
+    source: PagedSource, page_size: int | None = None, row_limit: int | None = None, on_error: str = "fail"
 ) -> PagedRead:
     """Read up to ``row_limit`` rows, or as many as the source counts, in pages of ``page_size``.
 
-    A failed count or page raises ``HarvestError``. With ``on_error="skip"`` the source then reads
-    as empty, or without that page.
+    A failed count, or a failed or short page, raises ``HarvestError``. With ``on_error="skip"`` it is
+    listed, and the source reads without the rows that are lacking.
     """
     if on_error not in FAILURE_POLICIES:
         raise ValueError(f"on_error must be one of {FAILURE_POLICIES}, not {on_error!r}")
     if (page_size is not None and page_size < 1) or (row_limit is not None and row_limit < 0):
         raise ValueError("The page size must be at least 1 and the row limit at least 0")
-    total = source.count() if row_limit is None else row_limit
-    if total is None:
-        report_failure("The rows of the source could not be counted", on_error)
-    settings = "source_id bigint, row_limit bigint, reported_count bigint, page_size bigint"
-    plan = plan_pages(small_table(spark, [(0, row_limit, total, page_size)], settings))
-    read = source.fetch(plan, page_size or total or 1)
-    if n_failed := read.failed_pages.count():
-        report_failure(f"{n_failed} pages could not be fetched", on_error)
+    read = source.read(page_size, row_limit)
+    report_failures(read.failures, on_error)
     return read
 
 
@@ -151,6 +139,6 @@ def read_configured(
         query, prologue = setting("query", required=True), setting("prologue") or ""
         source = EndpointSource(spark, endpoint, query, prologue, vocabulary, client)
     else:
-        source = TableSource(read_export(spark, locate(endpoint, base)), ["triple_id"])
+        source = TableSource(read_export(spark, locate(endpoint, base)), "triple_id")
     page_size, row_limit = (int(text) if text else None for text in map(setting, ("pageSize", "limit")))
-    return read_paged(spark, source, page_size, row_limit, setting("onError") or "fail")
+    return read_paged(source, page_size, row_limit, setting("onError") or "fail")

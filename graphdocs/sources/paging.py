@@ -4,8 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.model import PAGE
+from graphdocs.operators.grouping import best_per_group
+from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.ordering import explode_range
 
+FAILURE_SCHEMA = (
+    "source_id bigint, page_offset bigint, endpoint string, query_text string, cause string, http_status int, "
+    "error string"
+)
+
+# The fewest solutions that a page must have. Only a row limit may go beyond the end of its source, so there a
+# page may be the last one with rows. Pages that the plan does not have owe nothing.
+_ROWS_OWED = """
+    CASE WHEN total > 0 AND size > 0 AND page_offset BETWEEN 0 AND total - 1 AND try_mod(page_offset, size) = 0
+              AND (row_limit IS NULL OR page_offset < last_filled_offset)
+         THEN least(size, total - page_offset) ELSE 0 END
+"""
+
 
 def _checked(sources: DataFrame) -> DataFrame:
     return sources.selectExpr(
@@ -71,3 +86,47 @@ def audit_pages(plan: DataFrame, validated: DataFrame) -> DataFrame:
             "greatest(expected_rows - coalesce(n_solutions, 0), 0) AS shortfall",
         )
     )
+
+
+def request_failures(sources: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every attempt that failed and every count that is lacking, with its ``cause``, endpoint and query.
+
+    A good response fails as ``short`` if it has fewer rows than its page must have, as when an endpoint caps
+    its results. An attempt is ``recovered`` if its page's current response is complete.
+    """
+    pages = summarize_attempts(validated)
+    ends = pages.where("n_solutions > 0").groupBy("source_id").agg(F.max("page_offset").alias("last_filled_offset"))
+    verdicts = (
+        skew_join(pages, sources.join(ends, "source_id", "left"), "source_id", "left")
+        .selectExpr("*", "coalesce(row_limit, reported_count) AS total", "coalesce(page_size, total) AS size")
+        .withColumn("owed", F.expr(_ROWS_OWED))
+        .selectExpr(*PAGE, "endpoint", "query_text", "owed", "(n_solutions >= owed) IS TRUE AS recovered")
+    )
+    attempts = (
+        skew_join(validated.drop("solutions"), verdicts, PAGE)
+        .withColumn("cause", F.expr("coalesce(fault, if(n_solutions < owed, 'short', NULL))"))
+        .where("cause IS NOT NULL")
+        .select("source_id", "fetch_id", "page_offset", "endpoint", "query_text", "cause", "http_status", "response_body", "recovered")
+    )
+    counts = sources.where("row_limit IS NULL AND reported_count IS NULL").selectExpr(
+        "source_id", "endpoint", "query_text", "'count_failed' AS cause", "false AS recovered"
+    )
+    return union_all([attempts.distinct(), counts])
+
+
+def lasting_failures(sources: DataFrame, validated: DataFrame) -> DataFrame:
+    """The counts and pages that never succeeded, each with the ``cause`` and ``error`` of its last attempt.
+
+    ``sources`` have a ``count_error``. A count has no ``page_offset``.
+    """
+    failures = request_failures(sources, validated).where("NOT recovered")
+    timed = failures.join(validated.select(*PAGE, "fetch_id", "fetched_at"), [*PAGE, "fetch_id"], "left")
+    last = best_per_group(timed, PAGE, [F.desc("fetched_at")], top=1)
+    error = """
+        CASE cause WHEN 'count_failed' THEN count_error
+                   WHEN 'short' THEN 'The endpoint sent too few rows; it may cap results below the page size'
+                   ELSE response_body END AS error
+    """
+    return skew_join(last, sources.select("source_id", "count_error"), "source_id", "left").selectExpr(
+        *PAGE, "endpoint", "query_text", "cause", "http_status", error
+    )

@@ -5,10 +5,12 @@ A response is *good* if its status is 200 and its body is one whole JSON object
 """
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.functions.arrays import bind
 from graphdocs.functions.terms import implied_datatype, is_resolved
 from graphdocs.model import PAGE
 from graphdocs.operators.grouping import best_per_group
@@ -18,30 +20,37 @@ from graphdocs.vocabulary import Vocabulary
 log = logging.getLogger(__name__)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRAMED_BODY = "array<struct<results struct<bindings array<string>>, end_of_body boolean>>"
 _TERM = "struct<type string, value string, datatype string, `xml:lang` string>"
 
 
+def _whole_object(text: Column, *fields: str) -> Column:
+    """The ``fields`` of a text that is exactly one JSON object, and null for any other.
+
+    Spark ignores whatever follows the first JSON value. Framing the text as the first of two array
+    elements shows whether it ends where it should. The second holds a name that no text can foresee.
+    """
+    marker = f"end_{uuid.uuid4().hex}"
+    framed = F.concat(F.lit("["), text, F.lit(f', {{"{marker}": true}}]'))
+    parsed = F.from_json(framed, f"array<struct<{', '.join([*fields, f'{marker} boolean'])}>>", _STRICT_JSON)
+    return bind(parsed, lambda both: F.when((F.size(both) == 2) & F.get(both, 1)[marker], F.get(both, 0)))
+
+
 def validate(responses: DataFrame) -> DataFrame:
     """Add the ``fault`` of a response, or else its ``solutions`` as JSON texts and ``n_solutions``."""
-    # Spark ignores whatever follows the first JSON value. Framing the body as the first of two
-    # array elements shows whether it ends where it should.
-    framed = F.concat(F.lit("["), "response_body", F.lit(', {"end_of_body": true}]'))
-    parsed = F.when(F.col("http_status") == 200, F.from_json(framed, _FRAMED_BODY, _STRICT_JSON))
-    fault = """
-        CASE WHEN http_status IS NULL THEN 'no_answer'
-             WHEN http_status <> 200 THEN 'http_error'
-             WHEN (size(body) = 2 AND get(body, 1).end_of_body) IS NOT TRUE THEN 'malformed_json'
-             WHEN get(body, 0).results.bindings IS NULL THEN 'no_bindings'
-        END
-    """
+    text = F.col("response_body")
+    body = _whole_object(text, "results struct<bindings array<string>>")
+    status = F.col("http_status")
+    fault = (
+        F.when(status.isNull(), "no_response")
+        .when(status == 429, "throttled")
+        .when(status.between(400, 499), "rejected")
+        .when(status != 200, "bad_status")
+        .when(F.isnull("solutions"), F.when(_whole_object(text).isNull(), "bad_body").otherwise("no_results"))
+    )
     # Behind a generator the body is parsed once, however often it is used or filtered on.
-    return (
-        responses.select("*", F.explode(F.array(parsed)).alias("body"))
-        .selectExpr("*", f"{fault} AS fault")
-        .selectExpr("*", "if(fault IS NULL, get(body, 0).results.bindings, NULL) AS solutions")
-        .selectExpr("*", "bigint(array_size(solutions)) AS n_solutions")
-        .drop("body")
+    solutions = F.explode(F.array(F.when(status == 200, body["results"]["bindings"])))
+    return responses.withColumn("solutions", solutions).select(
+        *responses.columns, fault.alias("fault"), "solutions", F.expr("bigint(array_size(solutions)) AS n_solutions")
     )
 
 

@@ -88,5 +88,5 @@ class FeedJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str], partition_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by=partition_by)

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from graphdocs.functions.keys import feature_key
 from graphdocs.functions.terms import value_of
@@ -13,11 +12,17 @@ from graphdocs.operators.changes import apply_edits, edits, latest_edits
 from graphdocs.operators.documents import DocumentRules, Documents
 from graphdocs.operators.joins import skew_join
 from graphdocs.operators.schemas import definition_rows
-from graphdocs.operators.triples import about_subjects, resolve, subjects
+from graphdocs.operators.triples import resolve, subjects
 from graphdocs.sinks.store import FileStore
 from graphdocs.streaming.base import FeedJob
 from graphdocs.vocabulary import Vocabulary
-from graphdocs.workspace import materialize
+from graphdocs.workspace import materialize, materialize_measured
+
+STATE_SCHEMA = f"{TRIPLE_SCHEMA}, is_present boolean, change_id bigint, changed_at timestamp_ntz"
+
+# An export is laid out in buckets of about this many triples, but in no more buckets than can be listed quickly.
+BUCKET_ROWS = 20_000
+MAX_BUCKETS = 16_384
 
 
 class GraphState(FeedJob):
@@ -28,8 +33,7 @@ class GraphState(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{TRIPLE_SCHEMA}, is_present boolean, change_id bigint, changed_at timestamp_ntz"
-        self.states = self.table("triple_states", schema, TRIPLE)
+        self.states = self.table("triple_states", STATE_SCHEMA, TRIPLE)
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return latest_edits(feed)
@@ -41,34 +45,44 @@ class GraphState(FeedJob):
         return self.states.read()
 
 
-class DocumentSync(GraphState):
+class DocumentSync(FeedJob):
     """A document store that starts from ``graph`` and follows its changes.
 
     Each batch rebuilds the documents of the subjects it edits, from their exported triples and the
-    states of all their edits so far. No subject is held in streaming state, so any size will do.
+    states of all their edits so far. No subject is held in streaming state, so any size will do. The first
+    run lays the export out in hash buckets of subjects, and a batch reads only the buckets that it edits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, graph: DataFrame, rules: DocumentRules):
+    def __init__(
+        self, spark: SparkSession, folder: str, graph: DataFrame, rules: DocumentRules, bucket_rows: int = BUCKET_ROWS
+    ):
         super().__init__(spark, folder)
-        self.graph = graph
         self.rules = rules
         self.store = FileStore(spark, f"{folder}/store")
-
-    def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        self.states = self.table("triple_states", f"{STATE_SCHEMA}, bucket int", [*TRIPLE, "bucket"], "bucket")
+
+        layout = self.table("layout", "n_buckets int", ["n_buckets"])
+        layout.initialize(graph.selectExpr(f"int(least(count(*) DIV {bucket_rows} + 1, {MAX_BUCKETS})) AS n_buckets"))
+        self.bucket = F.pmod(F.xxhash64("s"), F.lit(layout.read().first().n_buckets)).cast("int")
+        export = self.table("export", f"{TRIPLE_SCHEMA}, bucket int", ["s", "bucket"], "bucket")
+        export.initialize(resolve(graph).withColumn("bucket", self.bucket))
+        self.export = export.read()
         if not self.store.documents.exists():
-            self.store.documents.replace(Documents.of_graph(self.graph, self.rules).nested())
-        return super().start(feed, **trigger)
+            self.store.upsert_documents(Documents.of_graph(graph, rules).nested())
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return latest_edits(resolve(feed))
 
     def commit(self, batch: DataFrame) -> None:
-        edited = materialize(subjects(self.states.upsert(batch)))
-        exported = about_subjects(resolve(self.graph), edited)
-        states = about_subjects(self.states.read(), edited)
+        written = self.states.upsert(batch.withColumn("bucket", self.bucket))
+        edited, touched = materialize_measured(written.select("s", "bucket").distinct(), buckets=F.collect_set("bucket"))
+        exported, states = (
+            skew_join(rows.where(F.col("bucket").isin(touched["buckets"])), edited.select("s"), "s", "semi")
+            for rows in (self.export, self.states.read())
+        )
         triples = materialize(apply_edits(exported, states).withColumn("copies", F.expr("1L")))
         rebuilt = Documents.of_bag(triples, self.rules).nested()
-        self.store.documents.upsert(rebuilt, delete=edited.toDF("doc_uri"))
+        self.store.documents.upsert(self.store.prepare(rebuilt), delete=edited.selectExpr("s AS doc_uri"))
 
     def result(self) -> DataFrame:
         return self.store.documents.read()

@@ -6,7 +6,7 @@ import sys
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -15,26 +15,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class FakeEndpoint:
     """Serves ``solutions`` and notes every query in ``log``.
 
-    Requests are named by their offset, or ``count``. The ``flaky`` ones fail once, the ``broken`` always.
+    Requests are named by their offset, or ``count``. The ``flaky`` ones fail once, the ``broken`` always, and
+    the ``rejected`` are the client's fault. No answer has more than ``cap`` solutions.
     """
 
     solutions: list
     log: Path
     flaky: tuple = ()
     broken: tuple = ()
+    rejected: tuple = ()
+    cap: int | None = None
 
     @property
-    def queries(self) -> list[str]:
+    def requests(self) -> list[dict]:
         return [json.loads(line) for line in self.log.read_text().splitlines()] if self.log.exists() else []
 
+    @property
+    def queries(self) -> list[str]:
+        return [request["query"] for request in self.requests]
+
+    @property
+    def offsets(self) -> list[int]:
+        return sorted(int(query.split()[-3]) for query in self.queries if "OFFSET" in query)
+
     def __call__(self, endpoint: str, query: str) -> tuple[int | None, str | None]:
         is_first_try = query not in self.queries
+        task = TaskContext.get()
+        note = {"endpoint": endpoint, "query": query, "stage": task.stageId(), "task": task.taskAttemptId()}
         with self.log.open("a") as log:
-            log.write(json.dumps(query) + "\n")
+            log.write(json.dumps(note) + "\n")
         page = re.search(r"OFFSET (\d+) LIMIT (\d+)$", query)
         request = int(page[1]) if page else "count"
         if request in self.broken:
             return 503, "Busy"
+        if request in self.rejected:
+            return 400, "Syntax error"
         count = [{"count": {"type": "literal", "value": str(len(self.solutions))}}]
-        body = json.dumps({"results": {"bindings": self.solutions[request:][: int(page[2])] if page else count}})
+        bindings = self.solutions[request:][: int(page[2])][: self.cap] if page else count
+        body = json.dumps({"results": {"bindings": bindings}})
         return 200, body[:-2] if request in self.flaky and is_first_try else body

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrameWriter
 from graphdocs.cli import main
 from graphdocs.config import ConfigError
 from graphdocs.operators.documents import flatten
-from graphdocs.operators.enrichment import linked_labels
+from graphdocs.operators.enrichment import HookError, linked_labels
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.plans.build import run_build
 from graphdocs.plans.spec import load_spec
+from graphdocs.sinks.editions import list_editions
 from graphdocs.sinks.store import FileStore
 from graphdocs.sources.endpoints import EndpointClient
 from graphdocs.sources.paged import HarvestError
@@ -87,6 +88,9 @@ def contents(store: FileStore) -> tuple[list, list]:
         ({"store": {"exclude.feature": []}}, "'exclude.feature' is unknown"),
         ({"store": {"elasticsearch.hadoop": {"es.nodes": ["a"]}}}, "'es.nodes' must be a text"),
         ({"requests": {"onError": "ignore"}}, "must be one of fail, skip"),
+        ({"hooks": [{"use": "no.such:hook"}]}, "must be inverseLinks, linkedLabels or a module:function"),
+        ({"hooks": [{"use": "inverseLinks", "predicate": "x/seat"}]}, r"hooks\[0\]: 'inverse' is required"),
+        ({"extends": "spec.yaml"}, "'extends' is unknown"),
     ],
 )
 def test_an_invalid_spec_is_rejected_with_its_place(tmp_path, change, complaint):
@@ -172,7 +176,36 @@ def test_hooks_enrich_the_pool_before_it_is_stored(spark, folder):
     assert contents(report.store)[0] == [DOCUMENTS[0], *copied, DOCUMENTS[2]]
 
 
-def test_a_connector_receives_schemas_and_then_documents(spark, folder, monkeypatch):
+def without_languages(triples):
+    return triples.drop("o_lang")
+
+
+def test_a_faulty_hook_of_the_spec_leaves_the_store_untouched(spark, folder):
+    with pytest.raises(HookError, match="without_languages"):
+        run_build(spark, write_spec(folder, hooks=[{"use": f"{__name__}:without_languages"}]))
+    assert [path.name for path in (folder / "store").iterdir()] == ["harvests"]
+
+
+def test_rebuilding_rewrites_only_what_differs_and_leaves_one_pool(spark, folder):
+    spec = write_spec(folder)
+    documents = run_build(spark, spec).store.documents
+    stamps = dict(rows(documents.read(), "doc_uri", "stored_at"))
+    run_build(spark, spec)
+    assert len(list_editions(spark, documents.folder)) == 1
+
+    raw_graph(spark, [literal("x/bolt", "http://a.b/name", "Bolt")]).write.mode("append").parquet(str(folder / "graph"))
+    run_build(spark, spec)
+    assert [uri for uri, stamp in rows(documents.read(), "doc_uri", "stored_at") if stamp > stamps[uri]] == ["x/bolt"]
+    assert len(list(folder.glob("store/harvests/*/pool/*"))) == 1
+
+    run_build(spark, write_spec(folder, store={"groupFields": True}))
+    assert rows(documents.read(), "doc_uri", "labelsGroup", "namesGroup") == [
+        ("x/acme", ([], []), (["Acme"], [1])), ("x/bolt", ([], []), (["Bolt"], [1])), ("x/town", (["Town"], [2]), ([], []))
+    ]
+
+
+@pytest.mark.parametrize("group_fields", [False, True])
+def test_a_connector_receives_schemas_and_then_documents(spark, folder, monkeypatch, group_fields):
     writes, set_options = [], DataFrameWriter.options
 
     def record(writer, **options):
@@ -182,12 +215,15 @@ def test_a_connector_receives_schemas_and_then_documents(spark, folder, monkeypa
 
     monkeypatch.setattr(DataFrameWriter, "options", record)
     store = {"path": None, "format": "noop", "elasticsearch.hadoop": {"es.resource": "a/b", "es.nodes.wan.only": True}}
-    run_build(spark, write_spec(folder, store=store))
+    run_build(spark, write_spec(folder, store=store | {"groupFields": group_fields}))
 
     (schema_options, schemas), (document_options, documents) = writes
     assert schema_options == {"es.resource": "schemas/a:b", "es.mapping.id": "name", "es.nodes.wan.only": "true"}
     assert document_options == {"es.resource": "a/b", "es.mapping.id": "id", "es.nodes.wan.only": "true"}
     assert schemas[1] == {"name": "x/Firm", "propertiesDefinition": {"a_b:name": W3C.string}}
+    if group_fields:
+        groups = [(document.pop("labelsGroup"), document.pop("namesGroup")) for document in documents]
+        assert groups == [([], ["Acme"]), ([], []), (["Town", "Town"], [])]
     assert documents[1:] == [
         {"id": "x/bolt", "type": "x/Firm", "features": {}},
         {"id": "x/town", "type": "none", "features": {LABEL_KEY: ["Town", "Town"]}},
@@ -211,6 +247,14 @@ def stopped_remote_build(spark, tmp_path):
     return run
 
 
+def test_a_short_page_fails_the_build_and_is_asked_for_again(stopped_remote_build):
+    with pytest.raises(HarvestError, match="short"):
+        stopped_remote_build(TRIPLES + TRIPLES[-1:], cap=3)
+    store, offsets = stopped_remote_build(TRIPLES + TRIPLES[-1:], "third")
+    assert offsets == ["4"]
+    assert contents(store) == (DOCUMENTS, SCHEMAS)
+
+
 def test_pages_are_all_fetched_again_if_the_source_has_changed(stopped_remote_build):
     store, offsets = stopped_remote_build(TRIPLES[-1:] * 2 + TRIPLES[:3] + TRIPLES[5:7])
     assert offsets == ["0", "4"]

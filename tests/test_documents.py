@@ -1,17 +1,15 @@
 """Nested records and documents, and the hooks that enrich them."""
 
-from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from graphdocs.jobs.dataset import RULES, VOCABULARY
-from graphdocs.operators.documents import Documents, flatten, summarize_documents
+from graphdocs.operators.documents import Documents, document_sizes, flatten, summarize_documents
 from graphdocs.operators.enrichment import Adding, HookError, added_by_hooks, apply_hooks, inverse_links, unite
 from graphdocs.operators.records import describe_properties, nest_records, record_literals
 from graphdocs.operators.triples import count_copies
-from graphdocs.sinks.store import DocumentTooLarge, index_documents
 from tests.support import TYPE, XSD, graph, link, literal, rows
 
 
@@ -34,8 +32,8 @@ def with_register(spark):
 def test_documents_merge_equal_keys_and_keep_subjects_without_values(with_register):
     nested = Documents.of_graph(with_register.where("s <> 'register'"), RULES).nested()
     assert rows(nested) == [
-        ("bare", "none", None, []),
-        ("firm", "A", None, [("a_b:code", ["7"], [1]), ("a_b:name", ["Acme"], [2])]),
+        ("bare", "none", 0, 1, []),
+        ("firm", "A", 0, 1, [("a_b:code", ["7"], [1]), ("a_b:name", ["Acme"], [2])]),
     ]
 
 
@@ -43,24 +41,27 @@ def test_a_large_document_is_split_without_loss(with_register):
     documents = Documents.of_graph(with_register, replace(RULES, part_bytes=4_000))
     nested = documents.nested()
 
-    parts = [row for row in nested.collect() if row.part is not None]
+    parts = [row for row in nested.collect() if row.n_parts > 1]
     assert len(parts) > 10
+    assert sorted((row.part, row.n_parts) for row in parts) == [(part, len(parts)) for part in range(len(parts))]
     assert {(row.doc_uri, row.doc_type) for row in parts} == {("register", "Register")}
     assert max(sum(len(feature.vals) for feature in row.features) for row in parts) < 90
     assert rows(flatten(nested)) == rows(documents.flat())
     assert rows(summarize_documents(flatten(nested))) == rows(summarize_documents(documents.flat()))
+    assert rows(document_sizes(nested)) == rows(summarize_documents(documents.flat()).drop("content"))
 
-    indexed = {row.id: row.features for row in index_documents(nested).collect()}
-    assert indexed["firm"] == {"a_b:code": ["7"], "a_b:name": ["Acme", "Acme"]}
-    assert Counter(indexed["register"]["a_b:p1"]) == Counter(f"entry {n}" for n in range(1, 900, 3))
 
+def test_parts_that_no_value_falls_to_exist_but_show_no_feature_row(spark):
+    triples = graph(spark, [literal("essay", "text", "long " * 100)])
+    nested = Documents.of_graph(triples, replace(RULES, part_bytes=200)).nested()
+    assert rows(nested, "part", "n_parts") == [(0, 3), (1, 3), (2, 3)]
+    assert rows(flatten(nested)) == [("essay", "none", "text", "long " * 100, 1)]
 
-def test_copies_cost_nothing_in_the_store_but_count_for_an_index(with_register):
+
+def test_copies_cost_nothing_in_the_store(with_register):
     bag = count_copies(with_register).withColumn("copies", F.expr("if(s = 'firm', 1000000000000, 1)"))
     nested = Documents.of_bag(bag, RULES).nested()
     assert rows(flatten(nested).where("doc_uri = 'firm'"), "copies") == [(10**12,), (2 * 10**12,)]
-    with pytest.raises(DocumentTooLarge, match="firm has"):
-        index_documents(nested)
 
 
 def test_a_large_record_is_split_without_loss(with_register):

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from graphdocs.cli import find_jobs
 from graphdocs.jobs.sql import defined_jobs
@@ -20,7 +21,16 @@ DEFINED_CASES = [
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """The result and plan of each selected test's job. Small jobs mostly wait, so several run at once."""
+    """The result of each selected test's job, and the plans of that and of all it wrote on the way.
+
+    Small jobs mostly wait, so several run at once.
+    """
+    written_plans, make_writer = {}, DataFrameWriter.__init__
+
+    def note_plan(writer, frame) -> None:
+        if frame.sparkSession in written_plans:
+            written_plans[frame.sparkSession].append(frame._jdf.queryExecution().sparkPlan().toString())
+        make_writer(writer, frame)
 
     def run(job: str, data: str, data_dir: str):
         session = spark.newSession()
@@ -28,16 +38,19 @@ def runs(request, spark):
             session.conf.unset(name)
         for name, value in LIKE_A_CLUSTER.items() if data == "odd_data" else ():
             session.conf.set(name, value)
+        plans = written_plans.setdefault(session, []) if data == "odd_data" else []
         result = JOBS[job](session, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), "\n".join([*plans, result._jdf.queryExecution().executedPlan().toString()])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["job"], case["data"]): pool.submit(run, case["job"], case["data"], request.getfixturevalue(case["data"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
+        yield {
+            (case["job"], case["data"]): pool.submit(run, case["job"], case["data"], request.getfixturevalue(case["data"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job, data", DEFINED_CASES)

@@ -2,17 +2,19 @@
 
 import gzip
 import io
+from collections import Counter
 from urllib.error import HTTPError
 from urllib.parse import parse_qs
 
 import pytest
 
 from graphdocs.jobs import audits, harvests
-from graphdocs.sources import http
+from graphdocs.sources import http, responses
 from graphdocs.sources.endpoints import EndpointClient
 from graphdocs.sources.paged import EndpointSource, HarvestError, read_configured, read_paged
+from graphdocs.workspace import small_table
 from tests.endpoint import FakeEndpoint
-from tests.support import link, published, raw_graph, rows, select, solution
+from tests.support import link, literal, published, raw_graph, rows, select, solution, write_dataset
 
 ADDRESS = "https://kb.example/sparql"
 QUERY = "?subject ?predicate ?object"
@@ -28,7 +30,7 @@ def remote(spark, tmp_path, **faults) -> tuple[EndpointSource, FakeEndpoint]:
 
 def test_only_failed_requests_are_sent_again(spark, tmp_path):
     source, endpoint = remote(spark, tmp_path, flaky=("count", 10))
-    assert rows(read_paged(spark, source, page_size=10).rows, "page_no", "s") == PAGED
+    assert rows(read_paged(source, page_size=10).rows, "page_no", "s") == PAGED
     assert len(endpoint.queries) == 2 + 4
     assert endpoint.queries[-1] == f"PREFIX x: <x/>\nSELECT * WHERE {{\n{QUERY}\n}} ORDER BY {QUERY} OFFSET 10 LIMIT 10"
 
@@ -41,14 +43,80 @@ def test_a_row_limit_replaces_the_count_and_is_never_overrun(spark, tmp_path, co
     assert not any("COUNT" in query for query in endpoint.queries)
 
 
-@pytest.mark.parametrize("broken, kept, listed", [(10, PAGED[:10] + PAGED[20:], [(10,)]), ("count", [], [])])
-def test_a_failure_stops_the_read_unless_it_is_to_be_skipped(spark, tmp_path, broken, kept, listed):
-    source, _ = remote(spark, tmp_path, broken=(broken,))
-    with pytest.raises(HarvestError):
-        read_paged(spark, source, page_size=10)
-    read = read_paged(spark, source, page_size=10, on_error="skip")
-    assert rows(read.rows, "page_no", "s") == kept
-    assert rows(read.failed_pages, "page_offset") == listed
+@pytest.mark.parametrize(
+    "faults, kept, listed, complaint",
+    [
+        ({"broken": (10,)}, PAGED[:10] + PAGED[20:], [(10, "bad_status")], "bad_status at https://kb.example.*Busy"),
+        ({"rejected": ("count",)}, [], [(None, "count_failed")], "rejected: 400: Syntax error"),
+        ({"cap": 5}, [row for row in PAGED if row[1][-1] < "5"], [(0, "short"), (10, "short")], "2 requests.*too few"),
+    ],
+)
+def test_a_failure_stops_the_job_unless_it_is_to_be_skipped(spark, tmp_path, configure, faults, kept, listed, complaint):
+    source, _ = remote(spark, tmp_path, **faults)
+    with pytest.raises(HarvestError, match=complaint):
+        read_paged(source, page_size=10)
+    settings = {"endpoint": ADDRESS, "query": QUERY, "pageSize": "10", "onError": "skip"}
+    configure({f"spark.graphdocs.source.{name}": value for name, value in settings.items()})
+    assert rows(harvests.paged_source_read(spark, "unused", str(tmp_path), source.client), "page_no", "s") == kept
+    assert rows(published(spark, tmp_path / "skipped_pages"), "page_offset", "cause") == listed
+
+
+def test_under_a_row_limit_only_the_last_page_with_rows_may_be_partial(spark, tmp_path):
+    assert rows(read_paged(remote(spark, tmp_path)[0], page_size=10, row_limit=50).rows, "page_no", "s") == PAGED
+    capped = read_paged(remote(spark, tmp_path, cap=4)[0], page_size=10, row_limit=50, on_error="skip")
+    assert rows(capped.failures, "page_offset", "cause") == [(0, "short"), (10, "short")]
+
+
+def test_a_rejected_request_is_not_sent_again(spark, tmp_path):
+    source, endpoint = remote(spark, tmp_path, rejected=(0,), flaky=(10,))
+    read = read_paged(source, page_size=10, row_limit=20, on_error="skip")
+    assert endpoint.offsets == [0, 10, 10]
+    assert rows(read.failures) == [(0, 0, ADDRESS, QUERY, "rejected", 400, "Syntax error")]
+
+
+def test_listed_sources_are_fetched_or_matched_within_each_endpoints_connections(spark, tmp_path):
+    other = "HTTP://other.example/sparql"
+    sources = [
+        (0, "entities", ADDRESS, QUERY, None, 2, 999, None),
+        (1, "enrichments", other, QUERY, None, 4, None, None),
+        (2, "entities", "entity_triples", QUERY, None, 2, None, ["SECRET"]),
+        *((n, "entities", "entity_triples", QUERY, 1, 2, None, None) for n in (3, 4)),
+        (5, "entities", "nowhere", QUERY, None, 2, None, None),
+        (6, "entities", ADDRESS, QUERY, None, 0, None, None),
+    ]
+    triples = [literal("a", "name", "A"), literal("b", "name", "B"), literal("b", "secret", "x")]
+    data = write_dataset(spark, tmp_path, harvest_sources=sources, entity_triples=triples, linked_triples=[], uri_prefixes=[])
+    endpoint = FakeEndpoint([solution(triple) for triple in TRIPLES], tmp_path / "log", cap=3)
+    client = EndpointClient(endpoint, connections=2, attempts=1, pages_per_task=3)
+
+    outcomes = harvests.harvest_live_endpoints(spark, data, str(tmp_path), client)
+    assert rows(outcomes, "source_id", "status", "n_solutions") == [
+        (0, "complete", 25), (1, "incomplete", 19), (2, "complete", 3), (3, "complete", 1), (4, "complete", 1),
+        (5, "rejected", 0), (6, "rejected", 0),
+    ]
+    pool = published(spark, tmp_path / "triples")
+    assert rows(pool.where("p <> 'p'"), "s", "p", "copies") == [("a", "name", 3), ("b", "name", 1)]
+    assert rows(pool.where("p = 'p'").groupBy("source_group").sum("copies")) == [("enrichments", 19), ("entities", 25)]
+
+    per_task = Counter((request["stage"], request["endpoint"], request["task"]) for request in endpoint.requests)
+    assert max(per_task.values()) == 3
+    assert max(Counter(task[:2] for task in per_task).values()) == 2
+
+
+def test_each_kind_of_bad_response_has_its_fault(spark):
+    good = '{"results": {"bindings": []}}'
+    cases = [
+        (200, f" {good}\r\n", None),
+        (None, good, "no_response"),
+        (429, "", "throttled"),
+        (404, good, "rejected"),
+        (302, good, "bad_status"),
+        *((200, body, "bad_body") for body in (None, "", "null", "7", f"[{good}]", good[:-1], f"{good} junk")),
+        (200, good + ', {"end_of_body": true}] junk', "bad_body"),
+        *((200, body, "no_results") for body in ("{}", '{"results": 5}', '{"results": {"bindings": {}}}')),
+    ]
+    answered = small_table(spark, cases, "http_status int, response_body string, expected string")
+    assert rows(responses.validate(answered).where("NOT fault <=> expected"), "response_body", "fault") == []
 
 
 @pytest.mark.parametrize(
@@ -74,7 +142,7 @@ def test_a_source_must_be_named(spark):
 @pytest.mark.parametrize("settings", [{"page_size": 0}, {"row_limit": -1}, {"on_error": "ignore"}])
 def test_impossible_settings_are_rejected(spark, tmp_path, settings):
     with pytest.raises(ValueError):
-        read_paged(spark, remote(spark, tmp_path)[0], **settings)
+        read_paged(remote(spark, tmp_path)[0], **settings)
 
 
 def test_http_posts_the_query_and_unpacks_the_answer(monkeypatch):
@@ -90,8 +158,20 @@ def test_http_posts_the_query_and_unpacks_the_answer(monkeypatch):
     assert http.HttpTransport(7)(ADDRESS, "?é & ?b") == (200, "é")
 
 
+def test_a_body_that_is_not_utf_8_is_not_repaired(monkeypatch):
+    response = io.BytesIO(b'{"results": {"bindings": ["\xe9"]}}')
+    response.status, response.headers = 200, {}
+    monkeypatch.setattr(http, "urlopen", lambda request, timeout: response)
+    assert http.HttpTransport()(ADDRESS, QUERY)[1].startswith("The body is not UTF-8")
+
+
 @pytest.mark.parametrize(
-    "error, expected", [(HTTPError(ADDRESS, 503, "Busy", {}, None), (503, "Busy")), (TimeoutError(), (None, None))]
+    "error, expected",
+    [
+        (HTTPError(ADDRESS, 503, "Busy", {}, None), (503, "Busy")),
+        (HTTPError(ADDRESS, 400, "Bad Request", {}, io.BytesIO(b"Line 2: no such prefix")), (400, "Line 2: no such prefix")),
+        (TimeoutError("timed out"), (None, "TimeoutError: timed out")),
+    ],
 )
 def test_http_failures_become_responses(monkeypatch, error, expected):
     def fail(request, timeout):

@@ -2,10 +2,12 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from graphdocs.jobs import upkeep
 from graphdocs.jobs.dataset import RULES, main_graph, table
@@ -16,7 +18,7 @@ from graphdocs.sinks.editions import list_editions, publish_table
 from graphdocs.sinks.keyed_table import KeyedTable
 from graphdocs.sinks.store import FileStore
 from graphdocs.workspace import small_table
-from tests.support import assert_matches_definition, published, rows
+from tests.support import assert_matches_definition, graph, link, literal, published, rows
 
 SCHEMA = "key string, value int"
 
@@ -44,8 +46,11 @@ def test_a_failed_write_leaves_the_last_edition_in_place(spark, tmp_path):
     assert rows(published(spark, tmp_path)) == [(1,)]
 
 
-@pytest.mark.parametrize("file_format, n_bystanders, fold", [("parquet", 0, "full"), ("json", 500, "merged")])
-def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format, n_bystanders, fold):
+@pytest.mark.parametrize(
+    "file_format, n_bystanders, labels",
+    [("parquet", 0, ["full", "changes"]), ("json", 500, ["full", "merged", "changes"])],
+)
+def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format, n_bystanders, labels):
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], file_format, max_changes=4)
     assert keyed.read().isEmpty()
     writes = [
@@ -61,8 +66,58 @@ def test_a_keyed_table_replaces_keys_whole(spark, tmp_path, file_format, n_bysta
         keyed.upsert(small_table(spark, upserted, SCHEMA), delete=small_table(spark, zip(deleted), "key string"))
         expected = {row for row in expected if row[0] not in {*deleted, *dict(upserted)}} | set(upserted)
         assert Counter(rows(keyed.read())) == Counter(expected)
-    labels = [edition.label for edition in list_editions(spark, str(tmp_path))]
-    assert labels == ["full", *["changes"] * 4, fold, "changes"]
+    assert [edition.label for edition in list_editions(spark, str(tmp_path))] == labels
+
+
+def test_rewriting_every_key_again_and_again_keeps_reads_at_two_copies(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for value in range(6):
+        keyed.upsert(spark.range(1_000).selectExpr("string(id) AS key", f"{value} AS value"))
+        assert len({Path(name).parent for name in keyed.read().inputFiles()}) <= 2
+        assert len(list(tmp_path.iterdir())) <= 4
+    assert rows(keyed.read().groupBy("value").count()) == [(5, 1_000)]
+
+
+def bulk_documents(folder: Path) -> list[dict]:
+    """What a loader finds that simply walks the folder, with every list sorted."""
+    found = []
+    for path in folder.rglob("part-*"):
+        assert (content := path.read_bytes()).endswith(b"\n") or not content
+        lines = [json.loads(line) for line in content.splitlines()]
+        for action, document in zip(lines[::2], lines[1::2], strict=True):
+            assert action["index"]["_id"] == document["id"]
+            for values in (*document.values(), *document["features"].values()):
+                if isinstance(values, list):
+                    values.sort()
+            found.append(document)
+    return sorted(found, key=lambda document: document["id"])
+
+
+@pytest.mark.parametrize("group_fields", [False, True])
+def test_a_document_is_exported_alike_whole_in_parts_or_with_many_copies(spark, tmp_path, group_fields):
+    entries = [literal("hub", f"http://a.b/{('label', 'name', 'x')[n % 3]}", f'"é\n{n}') for n in range(300)]
+    others = [literal("class", "http://a.b/label", "Firm"), literal("firm", "code", "7"), link("bare", "near", "firm")]
+    bag = graph(spark, entries + others).withColumn("copies", F.expr("if(s = 'class', 400000L, 2L)"))
+    whole, split = (Documents.of_bag(bag, replace(RULES, part_bytes=size)).nested() for size in (10**9, 500))
+
+    write_bulk_files(whole, f"{tmp_path}/whole", {}, group_fields, row_bytes=10**9)
+    streamed = Path(write_bulk_files(split, f"{tmp_path}/in parts", {}, group_fields, row_bytes=500))
+    assert len(list(streamed.glob(f"part-{'?' * 64}.txt"))) == 2
+    assert (exported := bulk_documents(streamed)) == bulk_documents(tmp_path / "whole")
+
+    groups = {"labelsGroup": ["Firm"] * 400_000, "namesGroup": []} if group_fields else {}
+    assert exported[1] == {"id": "class", "type": "none", "features": {"a_b:label": ["Firm"] * 400_000}, **groups}
+    assert exported[3]["features"]["a_b:name"] == sorted([f'"é\n{n}' for n in range(1, 300, 3)] * 2)
+
+
+def test_an_export_leaves_what_it_found_and_names_what_it_supersedes(spark, odd_data, tmp_path, caplog):
+    found = [tmp_path / "notes.txt", tmp_path / "00000001-full/_SUCCESS"]
+    for path in found:
+        path.parent.mkdir(exist_ok=True)
+        path.touch()
+    write_bulk_files(table(spark, odd_data, "stored_documents"), str(tmp_path), {})
+    assert all(path.exists() for path in found)
+    assert f"It supersedes {tmp_path}/00000001-full" in caplog.text
 
 
 def test_bulk_files_hold_whole_documents_in_batches(spark, odd_data, tmp_path):
@@ -80,7 +135,7 @@ def test_bulk_files_hold_whole_documents_in_batches(spark, odd_data, tmp_path):
     assert exported == stored_values(documents)
 
     write_bulk_files(documents.limit(1), str(tmp_path), options)
-    assert read_bulk_files(spark, str(tmp_path)).count() == 1
+    assert read_bulk_files(spark, str(tmp_path)).count() == len(bulk_documents(tmp_path)) == 1
 
 
 def test_exported_documents_read_back_unchanged(spark, medium_data):
@@ -98,12 +153,17 @@ def test_the_batch_size_must_be_positive(size):
         batch_size({"es.batch.size.entries": size})
 
 
-def test_a_second_upsert_changes_nothing(spark, odd_data, tmp_path):
-    upkeep.upsert_documents(spark, odd_data, str(tmp_path))
-    documents = FileStore(spark, f"{tmp_path}/store").documents
-    after_first = rows(flatten(documents.read()))
-    assert set(rows(upkeep.upsert_documents(spark, odd_data, str(tmp_path)), "outcome")) == {("kept",), ("unchanged",)}
-    assert rows(flatten(documents.read())) == after_first
+def test_an_upsert_stamps_only_what_it_changes_and_a_second_changes_nothing(spark, small_data, tmp_path):
+    outcomes = dict(rows(upkeep.upsert_documents(spark, small_data, str(tmp_path)), "doc_uri", "outcome"))
+    before = dict(rows(table(spark, small_data, "stored_documents"), "doc_uri", "stored_at"))
+    after = dict(rows(FileStore(spark, f"{tmp_path}/store").documents.read(), "doc_uri", "stored_at"))
+    assert {(outcome, after[uri] == before.get(uri)) for uri, outcome in outcomes.items()} == {
+        ("kept", True), ("unchanged", True), ("replaced", False), ("inserted", False)
+    }
+
+    files = set(tmp_path.rglob("*"))
+    assert set(rows(upkeep.upsert_documents(spark, small_data, str(tmp_path)), "outcome")) == {("kept",), ("unchanged",)}
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_purge_leaves_exactly_the_kept_documents(spark, odd_data, tmp_path):

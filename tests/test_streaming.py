@@ -8,8 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from graphdocs.jobs import streams
+from graphdocs.jobs.dataset import RULES
+from graphdocs.operators.documents import flatten
 from graphdocs.sinks.keyed_table import KeyedTable
-from tests.support import assert_matches_definition
+from graphdocs.streaming.changes import DocumentSync
+from tests.support import assert_matches_definition, graph, literal, rows
 
 
 @pytest.mark.parametrize(
@@ -52,3 +55,17 @@ def test_a_job_stopped_within_a_batch_loses_and_doubles_nothing(
         patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         deliver_and_run(1)
     assert_matches_definition(deliver_and_run(2).toArrow(), job.__name__, odd_data)
+
+
+def test_a_small_batch_reads_only_its_own_share_of_the_export(spark, tmp_path):
+    exported = graph(spark, [literal(f"s{n}", "name", "old") for n in range(200)])
+    sync = DocumentSync(spark, str(tmp_path), exported, RULES, bucket_rows=10)
+    files = list(tmp_path.glob("export/*/bucket=*/*.parquet"))
+    needless = [path for path in files if "s7" not in pq.read_table(path)["s"].to_pylist()]
+    assert len(needless) == len(files) - 1 > 15
+    # Corrupted for the test, so that reading any of them would fail the batch.
+    for path in needless:
+        path.write_bytes(bytes(path.stat().st_size))
+
+    sync.commit(graph(spark, [literal("s7", "name", "new")]).selectExpr("*", "true AS is_present", "1L AS change_id"))
+    assert rows(flatten(sync.result()).where("doc_uri = 's7'"), "feature_value") == [("new",), ("old",)]
