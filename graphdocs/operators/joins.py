@@ -76,6 +76,8 @@ def grid_join(
     crowded = sides.groupBy(*on).agg(*n_bands).toDF(*on, "_left_bands", "_right_bands")
     crowded = crowded.where("_left_bands > 1 OR _right_bands > 1")
     cell = ["_cell_hash", "_cell"]
+    # With one type for both sides, down to what may be null, the join has nothing to cast.
+    cell_type = sides.selectExpr(*on, "0L AS _left_band", "0L AS _right_band").schema.simpleString()
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_bands, other_bands = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
@@ -88,7 +90,7 @@ def grid_join(
                 F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"_{own}_band"),
                 F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),
             )
-            .select(*payload, F.struct(*on, "_left_band", "_right_band").alias("_cell"))
+            .select(*payload, F.struct(*on, "_left_band", "_right_band").cast(cell_type).alias("_cell"))
             .withColumn("_cell_hash", F.xxhash64("_cell"))
             .repartition(width, *cell)
         )

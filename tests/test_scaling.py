@@ -51,8 +51,8 @@ def without_broadcasts(configure):
 
 
 def largest_task_share(frame) -> float:
-    sizes = frame.select(F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts").to_pylist()
-    return max(sizes) / sum(sizes)
+    tasks = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy().tolist())
+    return max(tasks.values()) / tasks.total()
 
 
 def test_group_totals_split_a_hot_key_that_a_plain_join_does_not(lopsided):
