@@ -47,8 +47,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed ``token_ids`` and ``n_tokens``. Null and empty texts have no tokens."""
-    return bpe.encode_texts(docs, load_vocabulary()).drop("text")
+    """Replace each text by its packed ``token_ids`` and ``n_tokens``. Null and empty texts have no tokens.
+
+    Digests of the ids, and of the bytes that they decode to, let a loader verify both against the source.
+    """
+    set_defaults(spark, CORPUS_DEFAULTS)
+    vocabulary = load_vocabulary()
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return decoded.withColumns(digests).drop("text", "decoded")
 
 
 STAGES = [
