@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from graphdocs.llm import bpe, decontamination, language, licenses, neighbours, secrets, sharding, simhash, toxicity
 from graphdocs.llm.license_templates import FAMILY_NAMES, TEMPLATES
-from graphdocs.operators.joins import skew_join
 from graphdocs.session import set_defaults
 from graphdocs.sources.tables import locate
 
@@ -72,8 +71,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Each document's ``score``, and whether it is ``predicted`` toxic. A third are ``held_out`` of training."""
     docs, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), fold_of("doc_id", 3) == 1
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic").dropna().where(~held_out).distinct()
-    model = toxicity.fit_toxicity_model(skew_join(docs, labels, "doc_id"))
+    examples = toxicity.labelled_examples(docs, table(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.fit_toxicity_model(examples)
     predicted = (F.col("score") >= threshold).cast("int")
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")

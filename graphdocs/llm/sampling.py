@@ -1,6 +1,8 @@
 """Bounded samples of labelled texts, for fitting classifiers."""
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.arrays import constant
@@ -34,15 +36,14 @@ def sample_by_label(examples: DataFrame, max_texts: int, max_bytes: int) -> tupl
 def _last_draws(draws: DataFrame, counts: dict[str, int], max_texts: int, max_bytes: float) -> dict[str, int]:
     """The greatest draw that each label has room for.
 
-    Draws are uniform, so the counts tell which of them stand a chance. Only those are sorted.
+    Draws are uniform, so the counts tell which of them stand a chance. Only those, about twice the sample, are fetched.
     """
     ceilings = {label: min(2**63 - 1, 2**63 * (2 * max_texts + 50) // count) for label, count in counts.items()}
-    so_far = Window.partitionBy("label").orderBy("draw")
-    has_room = (F.count("*").over(so_far) <= max_texts) & (F.sum("size").over(so_far) - F.col("size") < max_bytes)
-    return dict(
-        draws.where(F.col("draw") <= constant(ceilings, "map<string, bigint>")[F.col("label")])
-        .select("label", F.when(has_room, F.col("draw")).alias("draw"))
-        .groupBy("label")
-        .agg(F.max("draw"))
-        .collect()
-    )
+    likely = draws.where(F.col("draw") <= constant(ceilings, "map<string, bigint>")[F.col("label")])
+    last_draws, n_texts, n_bytes = {}, Counter(), Counter()
+    for label, draw, size in sorted(likely.collect()):
+        if n_texts[label] < max_texts and n_bytes[label] < max_bytes:
+            last_draws[label] = draw
+            n_texts[label] += 1
+            n_bytes[label] += size
+    return last_draws

@@ -22,6 +22,8 @@ from xxhash import xxh64_intdigest
 from graphdocs.llm.arrays import as_lists, mix, offsets_of
 from graphdocs.llm.sampling import sample_by_label
 from graphdocs.llm.texts import NOT_ALPHANUMERIC, map_texts, split_words
+from graphdocs.operators.joins import union_all
+from graphdocs.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +99,20 @@ class Ftrl:
         return weights(z, roots, strength), bool(converged)
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, sample_ids: int = 12_000) -> DataFrame:
+    """The ``text`` and ``toxic`` label of at most ``sample_ids`` documents, half of them for each label.
+
+    Both tables have a ``doc_id``. The ids are drawn by hash before any text is read, so they are few enough
+    to broadcast, and the corpus is not shuffled however many labels there are.
+    """
+    judged = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
+    drawn = union_all(
+        judged.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample_ids // 2)
+        for label in (False, True)
+    )
+    return materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
+
+
 def fit_toxicity_model(
     examples: DataFrame,
     sample_texts: int = 6_000,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphdocs.llm.jobs import fold_of, table, toxicity_scores
-from graphdocs.llm.toxicity import Ftrl, fit_toxicity_model, score_toxicity
+from graphdocs.llm.toxicity import Ftrl, fit_toxicity_model, labelled_examples, score_toxicity
 from graphdocs.workspace import small_table
 from tests.llm.corpus import documents, in_order, prose, write_corpus
 from tests.support import rows
@@ -49,6 +49,13 @@ def test_held_out_labels_are_never_learnt(spark, small_data, tmp_path):
     assert rows(toxicity_scores(spark, altered)) == rows(toxicity_scores(spark, small_data))
 
 
+def test_labels_are_sampled_evenly_before_they_meet_the_texts(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "string(id) AS text", "'clash' AS toxic")
+    labels = spark.range(900).selectExpr("nullif(id, 7) AS doc_id", "if(id = 9, NULL, int(id < 3)) AS toxic")
+    examples = labelled_examples(docs, labels.union(labels), sample_ids=20)
+    assert rows(examples.groupBy("toxic").count()) == [(False, 10), (True, 3)]
+
+
 def test_skip_grams_are_learnt_and_the_model_is_sparse(spark, model):
     insult, harmless, long_text = scores(
         spark, model, ["YOU utter turnip!", "turnip for you", "xyz " * 400_000 + "you old turnip"]
