@@ -176,7 +176,7 @@ def _count_events(roles: tuple[str, ...], batches: Iterator[pa.RecordBatch]) ->
 
 
 def viterbi(transitions: np.ndarray, emissions: np.ndarray) -> list[int]:
-    """The likeliest states, given log probabilities: a row of ``emissions`` per step, and transitions from the start last."""
+    """The likeliest states, from log probabilities: ``emissions`` by step, and ``transitions`` with the start last."""
     best = transitions[-1] + emissions[0]
     came_from = np.zeros(emissions.shape, np.int16)
     for step in range(1, len(emissions)):

@@ -64,7 +64,8 @@ def find_contamination(
         return found
     lists = ("hit_words", "item_ids")
     gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-    joined = skew_join(found.withColumn(key, digest), union_all(further).groupBy(key).agg(gathered.alias(more)), key, "left")
+    by_text = union_all(further).groupBy(key).agg(gathered.alias(more))
+    joined = skew_join(found.withColumn(key, digest), by_text, key, "left")
     merged = {name: F.coalesce(F.sort_array(F.array_union(name, F.col(more)[name])), name) for name in lists}
     return joined.withColumns(merged).drop(key, more)
 

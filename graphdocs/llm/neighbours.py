@@ -94,7 +94,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     # Spark sorts NaN above infinity, so one comparison rules out both.
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda number: number != 0))
@@ -117,7 +117,8 @@ def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
         partitions = router.likeliest(_matrix(vectors, len(router.weights)), probes)
         return as_lists(partitions.astype(np.int32).ravel(), np.full(len(vectors), partitions.shape[1]))
 
-    stored = materialize(rows.withColumns({"route": likeliest("vector"), "salt": F.xxhash64(F.monotonically_increasing_id())}))
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    stored = materialize(rows.withColumns({"route": likeliest("vector"), "salt": salt}))
     return stored.select("id", "vector", "salt", F.posexplode("route").alias("probe", "partition"))
 
 

@@ -53,7 +53,8 @@ def learn_router(sample: np.ndarray, n_partitions: int) -> Router:
     neighbours = neighbour_graph(points)
     parts = balanced_parts(points, neighbours, n_partitions)
     # A query's neighbours lie in several parts, so the classifier learns the shares of those.
-    shares = _tally(np.arange(len(points))[:, None], np.column_stack([parts, parts[neighbours]]), len(points), n_partitions)
+    nearby_parts = np.column_stack([parts, parts[neighbours]])
+    shares = _tally(np.arange(len(points))[:, None], nearby_parts, len(points), n_partitions)
     return _fit_softmax(points, (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32))
 
 

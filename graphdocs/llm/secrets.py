@@ -92,7 +92,7 @@ def find_secrets(docs: DataFrame, novelty: Novelty = Novelty(), text: str = "tex
 def redact_secrets(
     docs: DataFrame, novelty: Novelty = Novelty(), marker: str = "<REDACTED>", text: str = "text"
 ) -> DataFrame:
-    """Put one ``marker`` in the place of every stretch that findings cover. Other texts, and nulls, stay as they are."""
+    """Put one ``marker`` in place of every stretch that findings cover. Other texts, and nulls, stay as they are."""
     redacted = map_texts(partial(_redact_texts, novelty, marker), "string", text)
     return docs.withColumn(text, F.coalesce(redacted, text))
 
@@ -122,7 +122,11 @@ class _Scanner:
         ]
         known = _Stretches([span[1:] for span in spans])
         sensitive = _Stretches(
-            [(cue.start(), cue.end() + reach) for pattern, reach in CONTEXTS for cue in re.finditer(pattern, text, re.ASCII)]
+            [
+                (cue.start(), cue.end() + reach)
+                for pattern, reach in CONTEXTS
+                for cue in re.finditer(pattern, text, re.ASCII)
+            ]
         )
         for start, end in (match.span() for match in _CANDIDATE.finditer(text)):
             if sensitive.cover(start, start) and not known.cover(start, end):

@@ -63,7 +63,8 @@ def test_without_examples_everything_is_undetermined(spark, examples):
 
 
 def test_a_sample_keeps_its_bounds_and_counts_copies_once(spark):
-    texts = spark.range(9_000).selectExpr("lpad(if(id % 3 = 0, 0, id), 10) AS text", "if(id = 1, 'rare', 'usual') AS label")
+    label = "if(id = 1, 'rare', 'usual') AS label"
+    texts = spark.range(9_000).selectExpr("lpad(if(id % 3 = 0, 0, id), 10) AS text", label)
     sample, counts = sample_by_label(texts, max_texts=40, max_bytes=10**6)
     assert counts == {"rare": 1, "usual": 6_000}
     assert rows(sample.groupBy("label").count()) == [("rare", 1), ("usual", 20)]

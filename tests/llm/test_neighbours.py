@@ -57,7 +57,8 @@ def test_the_job_reaches_its_recall_with_exact_scores(spark, large_data, stored)
 def test_the_measured_recall_holds_for_other_queries(spark, large_data, stored):
     embeddings = table(spark, large_data, "embeddings")
     index = neighbours.build_index(embeddings, sample_size=1_000)
-    probes = 1 + sum(reached < 0.95 for reached in neighbours.measure_recall(index, embeddings.where("vec_id % 2 = 0"), 5))
+    recalls = neighbours.measure_recall(index, embeddings.where("vec_id % 2 = 0"), 5)
+    probes = 1 + sum(reached < 0.95 for reached in recalls)
     assert sum(index.sizes) == len(stored)
     assert probes < 0.85 * len(index.sizes)
     assert recall(hits_by_query(neighbours.search(index, embeddings.where("vec_id % 10 = 1"), 5, probes)), stored) > 0.9
@@ -65,7 +66,8 @@ def test_the_measured_recall_holds_for_other_queries(spark, large_data, stored):
 
 def test_clusters_become_balanced_parts_that_the_router_finds_again():
     draw = np.random.default_rng(1)
-    points = routing.unit_rows(draw.normal(size=(16, 24))[np.arange(2_400) % 16] + 0.3 * draw.normal(size=(2_400, 24)) + 3)
+    centres = draw.normal(3, size=(16, 24))
+    points = routing.unit_rows(centres[np.arange(2_400) % 16] + 0.3 * draw.normal(size=(2_400, 24)))
     graph = routing.neighbour_graph(points)
     parts = routing.balanced_parts(points, graph, 8)
     assert np.bincount(parts).max() <= 331

@@ -13,11 +13,16 @@ BYTES_ONLY = bpe.Vocabulary.of([bytes([value]) for value in range(256)])
 # Each operator, fitted on its own input where it needs a model, and the columns that it adds.
 OPERATORS = {
     "sharding": (lambda docs: sharding.assign_shards(docs, 3), ["size", "shard", "slot"]),
-    "language": (lambda docs: language.identify_languages(docs, language.fit_language_model(docs)), ["lang_pred", "score"]),
+    "language": (
+        lambda docs: language.identify_languages(docs, language.fit_language_model(docs)),
+        ["lang_pred", "score"],
+    ),
     "toxicity": (lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs)), ["score"]),
     "secrets": (lambda docs: secrets.find_secrets(secrets.redact_secrets(docs)), ["secrets"]),
     "decontamination": (
-        lambda docs: decontamination.find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text"), slice_bytes=150),
+        lambda docs: decontamination.find_contamination(
+            docs, docs.selectExpr("doc_id AS item_id", "text"), slice_bytes=150
+        ),
         ["n_words", "hit_words", "item_ids"],
     ),
     "simhash": (simhash.drop_near_duplicates, []),
@@ -32,13 +37,15 @@ OPERATORS = {
 # Names of results, and names that the operators use while they work.
 CLASHING = sorted(
     {name for _, added in OPERATORS.values() for name in added}
-    | {"_BIN", "key", "label", "draw", "row", "count", "fingerprint", "_identity", "_right__identity_", "_digest", "_more"}
+    | {"key", "label", "draw", "row", "count", "fingerprint"}
+    | {"_BIN", "_task", "_identity", "_right__identity_", "_digest", "_more"}
 )
 
 
 @pytest.fixture(scope="module")
 def odd_docs(spark):
-    made_up = [(n, text, ("a", "b", None)[n % 3], (0, None, 1)[n % 3], [(0, "user")]) for n, text in enumerate(ODD_TEXTS)]
+    labels = [("a", 0), ("b", None), (None, 1)]
+    made_up = [(n, text, *labels[n % 3], [(0, "user")]) for n, text in enumerate(ODD_TEXTS)]
     schema = "doc_id bigint, text string, lang string, toxic int, turn_starts array<struct<line: int, role: string>>"
     return small_table(spark, [*made_up, *made_up[2:5], (None,) * 5, (None, "no id", "a", 0, None)], schema)
 

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from graphdocs.llm.__main__ import main
 from graphdocs.llm.bpe import decode_tokens
 from graphdocs.llm.jobs import load_vocabulary, table
 from graphdocs.workspace import materialize, small_table
 from tests.llm.corpus import DOCUMENT_SCHEMA, prose, write_corpus
-from tests.support import rows
+from tests.support import published, rows
 
 CLEAN = {n: prose(n, 40 + 10 * n, ("abcdefg", "mnopqrs")[n % 2]) for n in range(40)}
 PASSAGE = prose(99, 15, "abcdefg")
@@ -61,3 +62,8 @@ def test_an_empty_corpus_gives_no_tokens(spark, corpus, tmp_path):
 def test_the_language_stage_keeps_ordinary_documents(spark, medium_data):
     docs = table(spark, medium_data, "documents")
     assert STAGES[0][1](spark, docs, medium_data).count() >= 0.995 * docs.count()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["benchmark_overlap", corpus, str(tmp_path)])
+    assert rows(published(spark, tmp_path).where("contaminated"), "doc_id") == [(110,)]

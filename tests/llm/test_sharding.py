@@ -43,7 +43,8 @@ def test_the_job_sizes_and_places_every_document(spark, medium_data, tmp_path):
 
 def test_a_third_of_the_rows_being_copies_upsets_neither_shards_nor_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a much copied text', string(id * id)) AS text")
+    text = "if(id % 3 = 0, 'a much copied text', string(id * id)) AS text"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", text)
     sharded = assign_shards(docs, 2)
     assert_balanced_and_gapless(sharded, 2)
     per_task = sharded.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("slot") >= 0).alias("n"))
@@ -66,7 +67,8 @@ def test_shards_follow_the_given_keys_with_nulls_first(spark):
 
 
 def test_repeated_rows_share_a_shard_and_a_vast_text_leaves_others_empty(spark):
-    docs = small_table(spark, [(1, "a")] * 4 + [(None, None)] * 2 + [(2, "b" * 3_000_000)], "doc_id bigint, text string")
+    made_up = [(1, "a")] * 4 + [(None, None)] * 2 + [(2, "b" * 3_000_000)]
+    docs = small_table(spark, made_up, "doc_id bigint, text string")
     placed = rows(assign_shards(docs, 24), "doc_id", "shard", "slot")
     assert len({row[1:] for row in placed}) == 7
     assert len({row[:2] for row in placed}) == 3
