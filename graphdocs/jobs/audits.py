@@ -97,4 +97,5 @@ def align_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     ``declared`` are candidates for the ontology; until then, documents hold them under separate keys.
     """
     ontology = table(spark, data_dir, "ontology_triples")
-    return linking.align_predicates(main_graph(spark, data_dir), linked_graph(spark, data_dir), ontology, MAIN, VOCABULARY)
+    main, linked = main_graph(spark, data_dir), linked_graph(spark, data_dir)
+    return linking.align_predicates(main, linked, ontology, MAIN, VOCABULARY)

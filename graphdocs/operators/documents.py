@@ -129,8 +129,11 @@ def field_rows(documents: DataFrame) -> DataFrame:
 
     A document without values has one row with no field and no copies.
     """
-    features = "transform(coalesce(features, array()), f -> struct('features.' || f.feature_key AS feature_key, f.vals, f.copies))"
-    groups = ", ".join(f"struct('{name}' AS feature_key, {name}.vals, {name}.copies)" for name in SEARCH_GROUPS.values())
+    renamed = "struct('features.' || entry.feature_key AS feature_key, entry.vals, entry.copies)"
+    features = f"transform(coalesce(features, array()), entry -> {renamed})"
+    groups = ", ".join(
+        f"struct('{name}' AS feature_key, {name}.vals, {name}.copies)" for name in SEARCH_GROUPS.values()
+    )
     fields = F.expr(f"filter({features} || array({groups}), field -> size(field.vals) > 0)")
     return (
         flatten(documents.withColumn("features", fields))

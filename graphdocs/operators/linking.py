@@ -129,7 +129,8 @@ def align_predicates(
     of_main = skew_join(of_main, links.select("entity_uri").distinct(), "entity_uri", "semi")
     values = [materialize(side.distinct()) for side in (of_linked.drop("s"), of_main)]
 
-    agreeing = grid_join(*values, ["entity_uri", "o"]).groupBy(*pair).agg(F.count_distinct("entity_uri").alias("n_agree"))
+    shared = grid_join(*values, ["entity_uri", "o"])
+    agreeing = shared.groupBy(*pair).agg(F.count_distinct("entity_uri").alias("n_agree"))
     uses = [side.drop("o").distinct() for side in values]
     both = grid_join(*uses, ["entity_uri"]).groupBy(*pair).agg(F.count("*").alias("n_both"))
     axioms = axiom_pairs(ontology, vocabulary.equivalent_property)
@@ -139,7 +140,8 @@ def align_predicates(
         both.join(agreeing, pair)
         .join(declared, pair, "left")
         .withColumn("hit_rank", F.row_number().over(best_first))
-        .selectExpr(*pair, "n_both", "n_agree", "n_agree / n_both AS confidence", "hit_rank", "declared IS TRUE AS declared")
+        .withColumn("confidence", F.expr("n_agree / n_both"))
+        .selectExpr(*pair, "n_both", "n_agree", "confidence", "hit_rank", "declared IS TRUE AS declared")
     )
 
 

@@ -14,6 +14,9 @@ from graphdocs.functions.arrays import constant, range_of
 from graphdocs.operators.joins import shuffle_width
 from graphdocs.workspace import materialize
 
+# A budget that never runs out.
+UNLIMITED = 2**63 - 1
+
 # Blocks that are dealt to tasks by hash come out even only if every task gets several.
 _HASHED_BLOCKS_PER_TASK = 4
 
@@ -70,7 +73,7 @@ def with_offset(bag: DataFrame, group: str, order: Sequence[str], budget: Column
     With a ``budget``, which is constant within a group, only rows that start below it are kept. Blocks
     beyond it are not sorted again.
     """
-    budget = F.lit(2**63 - 1) if budget is None else budget
+    budget = F.lit(UNLIMITED) if budget is None else budget
     blocks = in_blocks(bag, [group, *order])
     starts = (
         blocks.groupBy(group, "block")
@@ -79,7 +82,8 @@ def with_offset(bag: DataFrame, group: str, order: Sequence[str], budget: Column
         .where("start < end")
     )
     offset = F.col("start") + total_before("copies", Window.partitionBy(group, "block").orderBy("place"))
-    return blocks.join(starts, [group, "block"]).select(*bag.columns, offset.alias("offset")).where(F.col("offset") < budget)
+    placed = blocks.join(starts, [group, "block"]).select(*bag.columns, offset.alias("offset"))
+    return placed.where(F.col("offset") < budget)
 
 
 def within_budget(bag: DataFrame, group: str, order: Sequence[str]) -> DataFrame:

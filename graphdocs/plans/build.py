@@ -37,7 +37,8 @@ class BuildReport:
 def open_store(spark: SparkSession, spec: StoreSpec, output_dir: str | None = None) -> FileStore | ConnectorStore:
     """The store that a spec names. A relative path lies under ``output_dir``."""
     if spec.path:
-        return FileStore(spark, locate(spec.path, output_dir), spec.options, spec.format or "parquet", spec.group_fields)
+        root = locate(spec.path, output_dir)
+        return FileStore(spark, root, spec.options, spec.format or "parquet", spec.group_fields)
     return ConnectorStore(spec.options, spec.format or CONNECTOR_FORMAT, spec.group_fields)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from graphdocs.config import ConfigError
 from graphdocs.model import BAG_SCHEMA, PAGE, RESPONSE_SCHEMA, SOURCE_SCHEMA, TRIPLE
 from graphdocs.operators.joins import grid_join, skew_join, union_all
-from graphdocs.operators.ordering import with_offset, within_budget
+from graphdocs.operators.ordering import UNLIMITED, with_offset, within_budget
 from graphdocs.operators.patterns import match_triples
 from graphdocs.operators.triples import count_copies, resolve, without_predicates
 from graphdocs.plans.sizing import match_sources
@@ -200,8 +200,9 @@ def harvest_listed(
 def _match_listed(
     sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The pool of table sources, and their outcomes. Equal sources are answered once, and count as often as they occur."""
-    sources, bags = match_sources(sources.withColumn("budget", F.coalesce("row_limit", F.lit(2**63 - 1))), graphs, prefixes)
+    """The pool of table sources, and their outcomes. Equal sources are answered once, and each counts."""
+    budgeted = sources.withColumn("budget", F.coalesce("row_limit", F.lit(UNLIMITED)))
+    sources, bags = match_sources(budgeted, graphs, prefixes)
     alike = sources.groupBy("query_no", "source_group", "exclude_patterns", "budget").count()
     numbered = materialize(resolve(with_offset(bags, "query_no", DELIVERY_ORDER)))
     pool = (
@@ -219,7 +220,8 @@ def _match_listed(
 
 
 def _fetch_outcomes(fetched: Fetched) -> DataFrame:
-    delivered = summarize_attempts(fetched.responses).groupBy("source_id").agg(F.sum("n_solutions").alias("n_solutions"))
+    pages = summarize_attempts(fetched.responses)
+    delivered = pages.groupBy("source_id").agg(F.sum("n_solutions").alias("n_solutions"))
     problems = fetched.failures.groupBy("source_id").agg(
         F.expr("if(some(cause = 'count_failed'), 'uncounted', 'incomplete') AS status"),
         F.expr("count(*) || ' failed, such as ' || min(concat_ws(': ', cause, left(error, 300))) AS problem"),

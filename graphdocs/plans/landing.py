@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.model import BAG_SCHEMA, PAGE, RESPONSE_SCHEMA, SOURCE_SCHEMA, TRIPLE
 from graphdocs.operators.joins import skew_join, union_all
-from graphdocs.operators.ordering import with_offset
+from graphdocs.operators.ordering import UNLIMITED, with_offset
 from graphdocs.operators.patterns import match_triples
 from graphdocs.operators.triples import resolve, without_predicates
 from graphdocs.plans.harvest import DELIVERY_ORDER, POOL_SCHEMA, read_graphs, source_rows
@@ -71,7 +71,8 @@ class PagedHarvest:
             if self._remote_ids:
                 is_fetched = F.col("source_id").isin(self._remote_ids)
                 attempts = self.spec.client.fetch(sources, pages.where(is_fetched))
-                full = pages.join(attempts.select(*PAGE, "n_solutions"), list(PAGE)).where("n_solutions >= expected_rows")
+                answered = pages.join(attempts.select(*PAGE, "n_solutions"), list(PAGE))
+                full = answered.where("n_solutions >= expected_rows")
                 doubtful.append(attempts.join(full, list(PAGE), "anti"))
                 pages = union_all([pages.where(~is_fetched), full])
                 solutions = union_all([solutions, self._decoded(attempts)])
@@ -138,7 +139,10 @@ class PagedHarvest:
         graphs = read_graphs(self.spark, list(tables.values()), self.data_dir, self.spec.rules.vocabulary)
         bags = union_all(
             match_triples(graphs[source.endpoint], source.pattern).selectExpr(
-                "*", f"{number}L AS source_id", f"{source.page_size}L AS page_size", f"{source.row_limit or 2**63 - 1}L AS budget"
+                "*",
+                f"{number}L AS source_id",
+                f"{source.page_size}L AS page_size",
+                f"{source.row_limit or UNLIMITED}L AS budget",
             )
             for number, source in tables.items()
         )
@@ -152,7 +156,7 @@ class PagedHarvest:
         return publish_table(cut.select(*PAGE, "page_no", *TRIPLE, "copies"), location)
 
     def _counted_sources(self, table_solutions: DataFrame) -> DataFrame:
-        """Each run publishes its sources. It keeps the counts of the run before, and asks for those that are lacking."""
+        """Each run publishes its sources. It keeps the counts of the run before, and asks for any that lack."""
         location = f"{self.folder}/sources"
         if list_editions(self.spark, location):
             sources = read_table(self.spark, location, f"{SOURCE_SCHEMA}, prologue string")

@@ -17,7 +17,7 @@ EXTERNAL = "external"
 
 
 class PropertyGraph(NamedTuple):
-    """``nodes`` hold their documents' features, in parts as a store does. ``edges`` join ``src`` to ``dst`` by ``p``."""
+    """``nodes`` hold their documents' features, in parts. ``edges`` lead from ``src`` to ``dst`` by ``p``."""
 
     nodes: DataFrame
     edges: DataFrame
@@ -36,7 +36,10 @@ class PropertyGraph(NamedTuple):
 def publish_property_graph(pool: DataFrame, rules: DocumentRules, folder: str) -> PropertyGraph:
     """Publish ``nodes`` and ``edges``. The nodes are the subjects and the objects of links, numbered in text order."""
     links = pool.where(is_link())
-    mentions = [pool.selectExpr("s AS node", "true AS is_subject"), links.selectExpr("o AS node", "false AS is_subject")]
+    mentions = [
+        pool.selectExpr("s AS node", "true AS is_subject"),
+        links.selectExpr("o AS node", "false AS is_subject"),
+    ]
     distinct = union_all(mentions).groupBy("node").agg(F.some("is_subject").alias("is_subject"))
     ids = materialize(with_position(distinct, ["node"]).withColumnRenamed("position", "node_id"))
 

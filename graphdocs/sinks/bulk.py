@@ -37,7 +37,11 @@ def batch_size(options: Mapping[str, str]) -> int:
 
 
 def write_bulk_files(
-    documents: DataFrame, folder: str, options: Mapping[str, str], group_fields: bool = False, row_bytes: int = PART_BYTES
+    documents: DataFrame,
+    folder: str,
+    options: Mapping[str, str],
+    group_fields: bool = False,
+    row_bytes: int = PART_BYTES,
 ) -> str:
     """Export documents as the newest edition of ``folder``, and return that edition's path.
 
@@ -47,7 +51,9 @@ def write_bulk_files(
     """
     spark = documents.sparkSession
     edition = next_edition(spark, folder)
-    n_bytes = f"aggregate(flatten({FILLED_ENTRIES}.items), 0D, (n, it) -> n + (octet_length(it.value) + 3D) * it.copies)"
+    # Each value also takes two quotes and a comma.
+    adding = "(n, item) -> n + (octet_length(item.value) + 3D) * item.copies"
+    n_bytes = f"aggregate(flatten({FILLED_ENTRIES}.items), 0D, {adding})"
     is_long = F.expr(f"n_parts > 1 OR {n_bytes} > {row_bytes}")
 
     indexed = index_documents(documents.where(~is_long), group_fields)
@@ -81,6 +87,7 @@ def _stream_documents(documents: DataFrame, location: str, options: Mapping[str,
     groups = sorted(SEARCH_GROUPS.values()) if group_fields else []
     fields = [F.lit("features"), *([search_group(F.col("feature_key"))] if group_fields else [])]
     file_system, path = hadoop_path(documents.sparkSession, location)
+    uri = file_system.makeQualified(path).toUri().toASCIIString()
     (
         flatten(documents)
         .withColumnsRenamed({"doc_uri": "id", "doc_type": "type"})
@@ -88,7 +95,7 @@ def _stream_documents(documents: DataFrame, location: str, options: Mapping[str,
         .repartition(shuffle_width(documents), "id")
         .sortWithinPartitions("id", "field", "feature_key", "feature_value")
         .select("id", "type", _action(options).alias("action"), "field", "feature_key", "feature_value", "copies")
-        .mapInArrow(partial(long_lines.write, file_system.makeQualified(path).toUri().toASCIIString(), groups), "n bigint")
+        .mapInArrow(partial(long_lines.write, uri, groups), "n bigint")
         .write.save(format="noop", mode="append")
     )
 

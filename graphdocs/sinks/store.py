@@ -135,6 +135,9 @@ def index_documents(whole: DataFrame, group_fields: bool = False) -> DataFrame:
         whole.selectExpr("doc_uri AS id", "doc_type AS type", f"sort_array({FILLED_ENTRIES}) AS entries")
         .withColumn("runs", runs("entries", "key"))
         .selectExpr(
-            "id", "type", f"map_from_entries(transform(runs, run -> struct(run[0].key, {values('run')}))) AS features", *groups
+            "id",
+            "type",
+            f"map_from_entries(transform(runs, run -> struct(run[0].key, {values('run')}))) AS features",
+            *groups,
         )
     )

@@ -87,7 +87,9 @@ class EndpointSource:
     client: EndpointClient = EndpointClient()
 
     def read(self, page_size: int | None, row_limit: int | None) -> PagedRead:
-        schema = "source_id bigint, endpoint string, query_text string, prologue string, row_limit bigint, page_size bigint"
+        schema = (
+            "source_id bigint, endpoint string, query_text string, prologue string, row_limit bigint, page_size bigint"
+        )
         settings = (0, self.endpoint, self.query_text, self.prologue, row_limit, page_size)
         source = materialize(self.client.count(small_table(self.spark, [settings], schema)))
         attempts = self.client.fetch(source, plan_pages(source))

@@ -102,11 +102,12 @@ def request_failures(sources: DataFrame, validated: DataFrame) -> DataFrame:
         .withColumn("owed", F.expr(_ROWS_OWED))
         .selectExpr(*PAGE, "endpoint", "query_text", "owed", "(n_solutions >= owed) IS TRUE AS recovered")
     )
+    request = ("source_id", "fetch_id", "page_offset", "endpoint", "query_text")
     attempts = (
         skew_join(validated.drop("solutions"), verdicts, PAGE)
         .withColumn("cause", F.expr("coalesce(fault, if(n_solutions < owed, 'short', NULL))"))
         .where("cause IS NOT NULL")
-        .select("source_id", "fetch_id", "page_offset", "endpoint", "query_text", "cause", "http_status", "response_body", "recovered")
+        .select(*request, "cause", "http_status", "response_body", "recovered")
     )
     counts = sources.where("row_limit IS NULL AND reported_count IS NULL").selectExpr(
         "source_id", "endpoint", "query_text", "'count_failed' AS cause", "false AS recovered"

@@ -75,7 +75,9 @@ class DocumentSync(FeedJob):
 
     def commit(self, batch: DataFrame) -> None:
         written = self.states.upsert(batch.withColumn("bucket", self.bucket))
-        edited, touched = materialize_measured(written.select("s", "bucket").distinct(), buckets=F.collect_set("bucket"))
+        edited, touched = materialize_measured(
+            written.select("s", "bucket").distinct(), buckets=F.collect_set("bucket")
+        )
         exported, states = (
             skew_join(rows.where(F.col("bucket").isin(touched["buckets"])), edited.select("s"), "s", "semi")
             for rows in (self.export, self.states.read())

@@ -200,7 +200,9 @@ def test_rebuilding_rewrites_only_what_differs_and_leaves_one_pool(spark, folder
 
     run_build(spark, write_spec(folder, store={"groupFields": True}))
     assert rows(documents.read(), "doc_uri", "labelsGroup", "namesGroup") == [
-        ("x/acme", ([], []), (["Acme"], [1])), ("x/bolt", ([], []), (["Bolt"], [1])), ("x/town", (["Town"], [2]), ([], []))
+        ("x/acme", ([], []), (["Acme"], [1])),
+        ("x/bolt", ([], []), (["Bolt"], [1])),
+        ("x/town", (["Town"], [2]), ([], [])),
     ]
 
 

@@ -47,7 +47,8 @@ def runs(request, spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", note_plan)
         yield {
-            (case["job"], case["data"]): pool.submit(run, case["job"], case["data"], request.getfixturevalue(case["data"]))
+            (job, data): pool.submit(run, job, data, request.getfixturevalue(data))
+            for job, data in ((case["job"], case["data"]) for case in selected)
             for case in selected
         }
         pool.shutdown(cancel_futures=True)

@@ -44,7 +44,8 @@ def test_a_restarted_harvest_lands_every_page_once_and_ends_as_the_pool(spark, m
 
 
 def test_copies_span_pages_and_a_page_that_dies_half_written_is_landed_again(spark, tmp_path, monkeypatch):
-    triples = [*(link(f"firm{n}", "x/seat", "town") for n in range(5)), literal("town", "a", "1"), link("town", "b", "_:x")]
+    seats = [link(f"firm{n}", "x/seat", "town") for n in range(5)]
+    triples = [*seats, literal("town", "a", "1"), link("town", "b", "_:x")]
     raw_graph(spark, triples).write.parquet(str(tmp_path / "graph"))
     source = Source("towns", "entities", "graph", f"?firm x:seat ?subject . {QUERY}", {"x": "x/"}, 9, page_size=4)
     harvest = PagedHarvest(spark, JobSpec((source,)), str(tmp_path), str(tmp_path))
@@ -53,7 +54,8 @@ def test_copies_span_pages_and_a_page_that_dies_half_written_is_landed_again(spa
         patch.setattr("graphdocs.plans.landing.complete_edition", lambda *_: 1 / 0)
         harvest.run()
     harvest.run(pages_per_edition=1)
-    assert rows(harvest.pages(), "page_no", "n_solutions", "n_triples", "run_no") == [(0, 4, 4, 1), (1, 4, 1, 3), (2, 1, 0, 3)]
+    pages = rows(harvest.pages(), "page_no", "n_solutions", "n_triples", "run_no")
+    assert pages == [(0, 4, 4, 1), (1, 4, 1, 3), (2, 1, 0, 3)]
     assert rows(harvest.triples(), "page_offset", "p", "copies") == [(0, "a", 4), (4, "a", 1)]
 
 
@@ -71,7 +73,8 @@ def test_failed_and_short_pages_are_reported_and_asked_for_again(spark, tmp_path
     faulty = harvest_from(FakeEndpoint(solutions, tmp_path / "first", **faults))
     with pytest.raises(HarvestError, match=failed[0][1]):
         faulty.run(pages_per_edition=2)
-    listed = rows(published(spark, f"{faulty.folder}/failed_requests"), "page_offset", "cause", "endpoint", "query_text")
+    failures = published(spark, f"{faulty.folder}/failed_requests")
+    listed = rows(failures, "page_offset", "cause", "endpoint", "query_text")
     assert listed == [(*failure, ADDRESS, QUERY) for failure in failed]
     assert faulty.pages().count() == n_pages - len(failed)
 
@@ -86,7 +89,8 @@ def test_the_property_graph_has_dense_ids_and_all_links_of_the_pool(spark, odd_d
     ids = dict(rows(found, "node", "node_id"))
     assert sorted(ids.values()) == list(range(len(ids)))
 
-    links = select(odd_data, "company_pool", "SELECT s, p, o, count(*) FROM company_pool WHERE o_kind = 'uri' GROUP BY ALL")
+    counted = "SELECT s, p, o, count(*) FROM company_pool WHERE o_kind = 'uri' GROUP BY ALL"
+    links = select(odd_data, "company_pool", counted)
     sizes = "SELECT doc_uri, doc_type, sum(copies) FROM build_company_graph GROUP BY ALL"
     nodes = {o: ("external", 0) for _, _, o, _ in links}
     nodes |= {row[0]: row[1:] for row in select(odd_data, "build_company_graph", sizes)}

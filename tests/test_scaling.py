@@ -102,7 +102,8 @@ def test_rekeying_a_resource_with_many_targets_is_spread(spark, tmp_path, withou
         return joins[-1]
 
     monkeypatch.setattr(patterns, "fan_out_join", watched_join)
-    hub = [link("hub", TYPE, f"{LINKED_ONTOLOGY}Organisation"), *(link("hub", SAME_AS, f"{ENTITY}{n}") for n in range(800))]
+    hub = [link("hub", SAME_AS, f"{ENTITY}{n}") for n in range(800)]
+    hub.append(link("hub", TYPE, f"{LINKED_ONTOLOGY}Organisation"))
     rekeyed = sameas_rekey(spark, write_dataset(spark, tmp_path, linked_triples=hub))
     assert rows(rekeyed.groupBy("n_solutions").count()) == [(1, 800 * 801)]
     assert largest_task_share(*joins) < 0.3

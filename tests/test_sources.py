@@ -51,7 +51,7 @@ def test_a_row_limit_replaces_the_count_and_is_never_overrun(spark, tmp_path, co
         ({"cap": 5}, [row for row in PAGED if row[1][-1] < "5"], [(0, "short"), (10, "short")], "2 requests.*too few"),
     ],
 )
-def test_a_failure_stops_the_job_unless_it_is_to_be_skipped(spark, tmp_path, configure, faults, kept, listed, complaint):
+def test_a_failure_stops_the_job_unless_it_is_skipped(spark, tmp_path, configure, faults, kept, listed, complaint):
     source, _ = remote(spark, tmp_path, **faults)
     with pytest.raises(HarvestError, match=complaint):
         read_paged(source, page_size=10)
@@ -85,7 +85,9 @@ def test_listed_sources_are_fetched_or_matched_within_each_endpoints_connections
         (6, "entities", ADDRESS, QUERY, None, 0, None, None),
     ]
     triples = [literal("a", "name", "A"), literal("b", "name", "B"), literal("b", "secret", "x")]
-    data = write_dataset(spark, tmp_path, harvest_sources=sources, entity_triples=triples, linked_triples=[], uri_prefixes=[])
+    data = write_dataset(
+        spark, tmp_path, harvest_sources=sources, entity_triples=triples, linked_triples=[], uri_prefixes=[]
+    )
     endpoint = FakeEndpoint([solution(triple) for triple in TRIPLES], tmp_path / "log", cap=3)
     client = EndpointClient(endpoint, connections=2, attempts=1, pages_per_task=3)
 
@@ -169,7 +171,7 @@ def test_a_body_that_is_not_utf_8_is_not_repaired(monkeypatch):
     "error, expected",
     [
         (HTTPError(ADDRESS, 503, "Busy", {}, None), (503, "Busy")),
-        (HTTPError(ADDRESS, 400, "Bad Request", {}, io.BytesIO(b"Line 2: no such prefix")), (400, "Line 2: no such prefix")),
+        (HTTPError(ADDRESS, 400, "Bad Request", {}, io.BytesIO(b"No such prefix")), (400, "No such prefix")),
         (TimeoutError("timed out"), (None, "TimeoutError: timed out")),
     ],
 )

@@ -162,7 +162,8 @@ def test_an_upsert_stamps_only_what_it_changes_and_a_second_changes_nothing(spar
     }
 
     files = set(tmp_path.rglob("*"))
-    assert set(rows(upkeep.upsert_documents(spark, small_data, str(tmp_path)), "outcome")) == {("kept",), ("unchanged",)}
+    again = upkeep.upsert_documents(spark, small_data, str(tmp_path))
+    assert set(rows(again, "outcome")) == {("kept",), ("unchanged",)}
     assert set(tmp_path.rglob("*")) == files
 
 

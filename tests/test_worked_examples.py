@@ -56,7 +56,8 @@ def test_history_ignores_idle_edits_and_keeps_periods_of_no_length(spark, tmp_pa
         (7, 1, "delete", never),
     ]
     changes = [(change_id, day(when), day(9), op, None, *triple) for change_id, when, op, triple in edits]
-    data = write_dataset(spark, tmp_path, entity_triples=[old, literal("bolt", "name", "x")], triple_changes=changes * 2)
+    exported = [old, literal("bolt", "name", "x")]
+    data = write_dataset(spark, tmp_path, entity_triples=exported, triple_changes=changes * 2)
     assert rows(upkeep.triple_history(spark, data), "o", "period_no", "valid_from", "valid_to") == [
         ("new", 1, day(5), day(5)),
         ("old", 1, None, day(3)),
@@ -68,7 +69,7 @@ def test_search_needs_every_token_and_prefers_short_names(spark, tmp_path):
     names = {"a": ("Firm", ["Acme", "Acme"]), "b": ("Firm", ["Acme Bolt Works"]), "c": ("Town", ["acme", "ACME"])}
     documents = [(uri, kind, 0, 1, [("x:name", texts, None)], None, None, None) for uri, (kind, texts) in names.items()]
     documents.append(("d", "Firm", 0, 1, [("x:motto", ["Acme"], None)], None, None, None))
-    lookups = [(1, "acme", None), (2, "Acme", "Firm"), (3, "works, ACME", None), (4, "acme unknown", None), (5, " ", None)]
+    lookups = [(1, "acme", None), (2, "Acme", "Firm"), (3, "works, ACME", None), (4, "acme ltd", None), (5, " ", None)]
     data = write_dataset(spark, tmp_path, stored_documents=documents, name_lookups=lookups)
 
     # Three documents have names, of 1, 3 and 2 tokens. All hold "acme", and one holds "works".
@@ -130,13 +131,15 @@ def test_drift_of_keys_and_of_whole_types(spark, tmp_path):
 @pytest.fixture
 def two_graphs(spark, tmp_path) -> str:
     """Five entities with the texts that the main and the linked graph give them, and a sixth linked by a literal."""
-    texts = {"agree": ("12", "21"), "overlap": ("12", "23"), "conflict": ("1", "2"), "main": ("1", ""), "linked": ("", "1")}
+    texts = {"agree": ("12", "21"), "overlap": ("12", "23"), "conflict": ("1", "2")}
+    texts |= {"main": ("1", ""), "linked": ("", "1")}
     main = [literal(ENTITY + name, "staff", text, "integer") for name, (own, _) in texts.items() for text in own]
     main += [literal(f"{ENTITY}unlinked", "staff", "1"), literal(f"{ENTITY}conflict", "floors", "2")]
     linked = [literal("lone", SAME_AS, f"{ENTITY}unlinked"), literal("lone", "crew", "1")]
     for name, (_, own) in texts.items():
         for place, text in enumerate([*own, NO_VALUE]):
-            linked += [link(f"{name}{place}", SAME_AS, ENTITY + name), literal(f"{name}{place}", "crew", text, lang="en")]
+            resource = f"{name}{place}"
+            linked += [link(resource, SAME_AS, ENTITY + name), literal(resource, "crew", text, lang="en")]
     axioms = [("crew", f"{OWL}equivalentProperty", "staff")] * 2
     return write_dataset(spark, tmp_path, entity_triples=main * 2, linked_triples=linked * 2, ontology_triples=axioms)
 
@@ -170,7 +173,8 @@ def test_short_pages_depend_on_the_count_the_plan_and_later_pages(spark, tmp_pat
         (fetch_id, source, offset, 2, day(1), 429 if n is None else 200, results_body([{}] * (n or 0)))
         for fetch_id, (source, offset, n) in enumerate(tried)
     ]
-    found = harvests.failed_request_causes(spark, write_dataset(spark, tmp_path, harvest_sources=sources, result_pages=pages * 2))
+    data = write_dataset(spark, tmp_path, harvest_sources=sources, result_pages=pages * 2)
+    found = harvests.failed_request_causes(spark, data)
     assert rows(found, "fetch_id", "endpoint", "cause", "recovered") == [
         (0, "counted", "short", True),
         (3, "counted", "short", False),
