@@ -25,6 +25,13 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def distinct_slices(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct byte strings between consecutive ``offsets``, and for every one its place among them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+
+
 def blocks(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
     """Cut ``values`` into slices whose sizes add up to at most ``limit``. A larger value stands alone."""
     ends = offsets_of(sizes)

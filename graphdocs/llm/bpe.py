@@ -1,20 +1,21 @@
 """Byte-level BPE by dynamic programming over prefixes (van Antwerpen and Neubeck, 2024).
 
 A sequence of tokens is the BPE encoding of its bytes exactly if each two neighbours are the encoding of
-theirs. So of all tokens that end a prefix, just one fits the last token of what precedes it. Keeping that
-token for every prefix encodes in one pass from left to right, without replaying merges. What is kept
-never depends on later bytes: a piece goes on from any prefix seen before, and an edit stays local.
+theirs. So of all tokens that end a prefix, just one fits the last token of what precedes it. Storing that
+token for each prefix encodes without replaying any merges. What is stored never depends on later bytes, so
+a new word is appended to the prefixes that other words have left, and an edit stays local.
 
 Token ids are stored as training loaders map them: little-endian unsigned 32-bit integers, packed.
 """
 
 import base64
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,29 +23,29 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.llm.arrays import as_lists, offsets_of
+from graphdocs.llm.arrays import as_lists, distinct_slices, offsets_of
 from graphdocs.llm.columns import text_or_empty
 from graphdocs.llm.texts import text_blocks
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No piece spans or looks across a space that follows anything but white space.
+# A text can be cut before any space that has something other than white space beside it: its pieces stay the same.
 _SEAM = r"(?<=\S) "
 
 ID_BYTES = 4
 
-# What a task remembers: at most so many pieces, none longer than so many bytes, and as many pairs of tokens.
-CACHE_ENTRIES = 300_000
-CACHED_PIECE_BYTES = 48
+# Each of a task's three memos holds at most so many keys of at most so many bytes.
+MEMO_ENTRIES = 400_000
+MEMO_KEY_BYTES = 48
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by id, with one character for each byte, and the two tokens that each is merged from."""
+    """Tokens by id, and the two tokens that each is merged from."""
 
-    tokens: list[str]
-    ids: dict[str, int]
+    tokens: list[bytes]
+    ids: dict[bytes, int]
     parts: list[tuple[int, int] | None]
 
     @classmethod
@@ -57,10 +58,10 @@ class Vocabulary:
         return cls.of([by_rank[rank] for rank in range(len(lines))])
 
     @classmethod
-    def of(cls, ranked: list[bytes]) -> "Vocabulary":
+    def of(cls, tokens: list[bytes]) -> "Vocabulary":
         """Recover the merges from tokens in the order of their ranks, which are also their ids."""
-        tokens = [token.decode("latin-1") for token in ranked]
-        vocabulary = cls(tokens, {token: id_ for id_, token in enumerate(tokens) if len(token) == 1}, [None] * len(tokens))
+        single_bytes = {token: id_ for id_, token in enumerate(tokens) if len(token) == 1}
+        vocabulary = cls(tokens, single_bytes, [None] * len(tokens))
         if len(vocabulary.ids) != 256:
             raise ValueError("Every byte must be a token")
         for id_, token in enumerate(tokens):
@@ -69,12 +70,12 @@ class Vocabulary:
                 vocabulary.ids[token] = id_
         return vocabulary
 
-    def _last_merge(self, token: str) -> tuple[int, int]:
+    def _last_merge(self, token: bytes) -> tuple[int, int]:
         for cut in range(1, len(token)):
             left, right = self.ids.get(token[:cut]), self.ids.get(token[cut:])
             if left is not None and right is not None and self.may_follow(left, right):
                 return left, right
-        raise ValueError(f"Merging earlier tokens never leads to {token.encode('latin-1')!r}")
+        raise ValueError(f"Merging earlier tokens never leads to {token!r}")
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether BPE would leave these two tokens side by side.
@@ -94,29 +95,53 @@ class Vocabulary:
         return False
 
 
-class Encoder(dict):
-    """Encodes texts within one task. As a mapping, it gives the packed ids of any piece."""
+class _Memo(dict):
+    """Remembers what ``compute`` gives for short keys, and starts afresh when it is full."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, compute: Callable[[bytes], Any]) -> None:
         super().__init__()
-        self._vocabulary = vocabulary
-        self._lengths = [len(token) for token in vocabulary.tokens]
-        self._packed = [id_.to_bytes(ID_BYTES, "little") for id_ in range(len(vocabulary.tokens))]
+        self._compute = compute
+
+    def __missing__(self, key: bytes) -> Any:
+        value = self._compute(key)
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        if len(key) <= MEMO_KEY_BYTES:
+            self[key] = value
+        return value
+
+
+class Encoder:
+    """Encodes texts to packed ids within one task."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._tokens = vocabulary.tokens
+        self._packed = {token: id_.to_bytes(ID_BYTES, "little") for token, id_ in vocabulary.ids.items()}
+        self._longest_ending_in = {token[-2:]: len(token) for token in sorted(vocabulary.tokens, key=len)}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._last_tokens: dict[str, tuple[int, ...]] = {}
-        self._fits: dict[int, bool] = {}
-        self._automaton = ahocorasick.Automaton()
-        for token, id_ in vocabulary.ids.items():
-            self._automaton.add_word(token, id_)
-        self._automaton.make_automaton()
+        self._fits = _Memo(lambda pair: vocabulary.may_follow(*struct.unpack("<II", pair)))
+        self._prefixes = _Memo(self._encode_prefix)
+        self._words = _Memo(lambda word: self.encode(word.decode()))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self._split(text, concurrent=False)))
+        return b"".join([self._prefixes[piece.encode()] for piece in self._split(text)])
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Encode several texts. They are cut into words at seams, and only the distinct words reach Python."""
+        text_starts = offsets_of(pc.binary_length(texts).to_numpy())
+        data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        is_visible = np.pad((data > ord(" ")) & (data < 0x7F), 1)
+        is_start = np.append((data == ord(" ")) & (is_visible[:-2] | is_visible[2:]), True)
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        words, places = distinct_slices(data, starts)
+        encoded = pa.array(list(map(self._words.__getitem__, words)), pa.binary()).take(places)
+        return pc.binary_join(as_lists(encoded, np.diff(np.searchsorted(starts, text_starts))), b"")
 
     def reencode(self, packed: bytes, edited: str) -> bytes:
         """The ids of ``edited``, given those of the text before. Only the words around the change are encoded."""
-        tokens = [self._vocabulary.tokens[id_] for id_ in np.frombuffer(packed, "<u4").tolist()]
-        text = "".join(tokens).encode("latin-1").decode()
+        tokens = [self._tokens[id_] for id_ in np.frombuffer(packed, "<u4").tolist()]
+        text = b"".join(tokens).decode()
         n_leading = len(os.path.commonprefix([text, edited]))
         n_trailing = len(os.path.commonprefix([text[n_leading:][::-1], edited[n_leading:][::-1]]))
         before = regex.search(_SEAM, edited, regex.REVERSE, endpos=n_leading)
@@ -128,47 +153,36 @@ class Encoder(dict):
         head, tail = np.searchsorted(token_starts, kept_bytes) * ID_BYTES
         return packed[:head] + self.encode(edited[start:stop]) + packed[tail:]
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        last = self._known_prefix(data)
-        self._extend(last, data)
+    def _encode_prefix(self, data: bytes) -> bytes:
+        """Append the one last token that fits to what is stored for the bytes before it.
 
+        Shorter prefixes are worked out only as they are asked for. Most have been already, for other pieces.
+        """
+        if len(data) > MEMO_KEY_BYTES:
+            return self._encode_long_piece(data)
+        packed = self._packed
+        if data in packed:
+            return packed[data]
+        for start in range(1, len(data)):
+            if token := packed.get(data[start:]):
+                before = self._prefixes[data[:start]]
+                if self._fits[before[-ID_BYTES:] + token]:
+                    return before + token
+        raise AssertionError(f"No last token fits {data!r}")
+
+    def _encode_long_piece(self, data: bytes) -> bytes:
+        """The same from left to right, with a table of every prefix's last token and its start, in linear time."""
+        last = [(b"", 0)]
+        for end in range(1, len(data) + 1):
+            for start in range(max(0, end - self._longest_ending_in.get(data[end - 2 : end], 1)), end):
+                if (token := self._packed.get(data[start:end])) and (not start or self._fits[last[start][0] + token]):
+                    last.append((token, start))
+                    break
         backwards, end = [], len(data)
         while end:
-            backwards.append(self._packed[last[end - 1]])
-            end -= self._lengths[last[end - 1]]
-        packed = b"".join(reversed(backwards))
-
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-            self._last_tokens.clear()
-        if len(data) <= CACHED_PIECE_BYTES:
-            self[piece], self._last_tokens[data] = packed, tuple(last)
-        return packed
-
-    def _known_prefix(self, data: str) -> list[int]:
-        """The last tokens of all prefixes of the longest remembered piece that ``data`` starts with."""
-        for length in range(min(len(data) - 1, CACHED_PIECE_BYTES), 0, -1):
-            if known := self._last_tokens.get(data[:length]):
-                return list(known)
-        return []
-
-    def _extend(self, last: list[int], data: str) -> None:
-        """Append the last token of each longer prefix of ``data``; ``last[i]`` is that of ``data[:i + 1]``."""
-        lengths, fits, wanted = self._lengths, self._fits, len(last)
-        for end, token in self._automaton.iter(data):
-            if end != wanted:
-                continue
-            if (before := end - lengths[token]) >= 0:
-                pair = last[before] * len(lengths) + token
-                if (fit := fits.get(pair)) is None:
-                    if len(fits) >= CACHE_ENTRIES:
-                        fits.clear()
-                    fit = fits[pair] = self._vocabulary.may_follow(last[before], token)
-                if not fit:
-                    continue
-            last.append(token)
-            wanted += 1
+            token, end = last[end]
+            backwards.append(token)
+        return b"".join(reversed(backwards))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -181,8 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            for block in text_blocks(texts):
-                yield pa.array([encoder.encode(each) for each in block.to_pylist()], pa.binary())
+            yield from map(encoder.encode_all, text_blocks(texts))
 
     return _with_ids(docs, encode.asNondeterministic()(text_or_empty(text)))
 
@@ -205,7 +218,7 @@ def reencode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text")
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. Null ids give none, and an unknown id is an error."""
-    tokens = pa.array([token.encode("latin-1") for token in vocabulary.tokens], pa.binary())
+    tokens = pa.array(vocabulary.tokens, pa.binary())
 
     def decode_block(packed: pa.Array) -> pa.Array:
         ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graphdocs.llm.arrays import blocks, offsets_of
+from graphdocs.llm.arrays import blocks, distinct_slices, offsets_of
 from graphdocs.llm.columns import text_or_empty
 
 # Working arrays are several times the size of their texts. In blocks of this size they stay in the CPU's cache.
@@ -59,9 +59,7 @@ class Words:
 
     def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
         """The distinct words, each with its space, and for every word its place among them."""
-        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers).dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+        return distinct_slices(self.data, self.starts)
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:

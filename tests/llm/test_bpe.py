@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -64,21 +66,22 @@ def test_the_job_gives_the_librarys_ids_and_the_texts_back(spark, small_data, tm
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(text=TRICKY_TEXT | st.text(st.characters(max_codepoint=0x7FF)))
-def test_any_text_is_encoded_as_the_library_does(encoder, expected, text):
-    assert encoder.encode(text) == packed(expected, text)
+@given(texts=st.lists(TRICKY_TEXT | st.text(st.characters(max_codepoint=0x7FF)), min_size=1, max_size=4))
+def test_any_texts_are_encoded_as_the_library_does(encoder, expected, texts):
+    assert encoder.encode_all(pa.array(texts)).to_pylist() == [packed(expected, text) for text in texts]
 
 
-def test_a_multilingual_vocabulary_with_a_cache_that_keeps_overflowing(monkeypatch):
-    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 20)
+def test_a_multilingual_vocabulary_with_memos_that_keep_overflowing(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 200)
     name = "byte_bpe_multi_50k.tiktoken"
     encoder = bpe.Encoder(bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / name))
     text = " ".join([*filter(None, ODD_TEXTS), prose(2, 2_000, "оеанитсρα한국어是的", 9)])
     assert encoder.encode(text) == packed(library(ranks_in(name)), text)
-    assert len(encoder) <= 20
 
 
-def test_runs_of_equal_tokens_merge_from_the_left():
+@pytest.mark.parametrize("long_from", [0, 48])
+def test_runs_of_equal_tokens_merge_from_the_left(monkeypatch, long_from):
+    monkeypatch.setattr(bpe, "MEMO_KEY_BYTES", long_from)
     ranked = [*BYTES, b"aa", b"ab", b"aaa", b"aaaa", b"ba", b"abab", b"bb", b"baa"]
     encoder = bpe.Encoder(bpe.Vocabulary.of(ranked))
     expected, draw = library({token: rank for rank, token in enumerate(ranked)}), random.Random(3)
@@ -93,10 +96,11 @@ def test_an_edit_gives_the_ids_of_the_edited_text(encoder, expected, head, old,
     assert encoder.reencode(packed(expected, head + old + tail), edited) == packed(expected, edited)
 
 
-def test_an_edit_encodes_only_the_words_around_it(vocabulary, expected):
-    head, tail, fresh = prose(4, 1_000), prose(5, 1_000), bpe.Encoder(vocabulary)
-    fresh.reencode(packed(expected, f"{head} colour {tail}"), f"{head} color {tail}")
-    assert list(fresh) == [" color"]
+def test_an_edit_encodes_only_the_words_around_it(encoder, expected):
+    head, tail = prose(4, 1_000), prose(5, 1_000)
+    with patch.object(encoder, "encode", wraps=encoder.encode) as encode:
+        encoder.reencode(packed(expected, f"{head} colour {tail}"), f"{head} color {tail}")
+    encode.assert_called_once_with(" color")
 
 
 def test_appending_to_a_table_of_encoded_texts(spark, vocabulary, expected):
