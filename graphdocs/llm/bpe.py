@@ -12,7 +12,9 @@ import base64
 import os
 import struct
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -36,7 +38,7 @@ _SEAM = r"(?<=\S) "
 ID_BYTES = 4
 
 # Each of a task's three memos holds at most so many keys of at most so many bytes.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 MEMO_KEY_BYTES = 48
 
 
@@ -123,6 +125,10 @@ class Encoder:
         self._prefixes = _Memo(self._encode_prefix)
         self._words = _Memo(lambda word: self.encode(word.decode()))
 
+    def close(self) -> None:
+        """Free the memos now. They refer back to the encoder, and would linger in a worker that is used again."""
+        del self._prefixes, self._words
+
     def encode(self, text: str) -> bytes:
         return b"".join([self._prefixes[piece.encode()] for piece in self._split(text)])
 
@@ -185,19 +191,24 @@ class Encoder:
         return b"".join(reversed(backwards))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, text: str = "text") -> DataFrame:
     """Add the packed ``token_ids`` of each whole text, and ``n_tokens``.
 
     There are no special tokens: their spellings are ordinary text. Null and empty texts have no tokens.
+    ``round_trip`` adds what ``decode_tokens`` would, without a second Python worker for each task.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("token_ids binary, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield from map(encoder.encode_all, text_blocks(texts))
+        tokens = pa.array(vocabulary.tokens, pa.binary())
+        with closing(Encoder(vocabulary)) as encoder:
+            for texts in chain.from_iterable(map(text_blocks, batches)):
+                ids = encoder.encode_all(texts)
+                decoded = _decode(tokens, ids) if round_trip else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
-    return _with_ids(docs, encode.asNondeterministic()(text_or_empty(text)))
+    encoded = encode(text_or_empty(text))
+    return docs.withColumns(_id_columns(encoded["token_ids"]) | ({"decoded": encoded["decoded"]} if round_trip else {}))
 
 
 def reencode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -209,29 +220,28 @@ def reencode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text")
 
     @F.arrow_udf("binary")
     def reencode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for ids, texts in batches:
-            yield pa.array(list(map(encoder.reencode, ids.to_pylist(), texts.to_pylist())), pa.binary())
+        with closing(Encoder(vocabulary)) as encoder:
+            for ids, texts in batches:
+                yield pa.array(list(map(encoder.reencode, ids.to_pylist(), texts.to_pylist())), pa.binary())
 
-    return _with_ids(docs, reencode.asNondeterministic()(F.coalesce("token_ids", F.lit(b"")), text_or_empty(text)))
+    return docs.withColumns(_id_columns(reencode(F.coalesce("token_ids", F.lit(b"")), text_or_empty(text))))
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. Null ids give none, and an unknown id is an error."""
     tokens = pa.array(vocabulary.tokens, pa.binary())
 
-    def decode_block(packed: pa.Array) -> pa.Array:
-        ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
-        return pc.binary_join(as_lists(tokens.take(ids), pc.binary_length(packed).to_numpy() // ID_BYTES), b"")
-
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_block(block) for block in text_blocks(packed)])
+        return pa.concat_arrays([_decode(tokens, block) for block in text_blocks(packed)])
 
     return docs.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
-def _with_ids(docs: DataFrame, ids: Column) -> DataFrame:
-    """``ids`` is declared nondeterministic only so that Spark never copies the call into each of its uses."""
-    n_tokens = (F.length("token_ids") / ID_BYTES).cast("bigint")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens)
+def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
+    ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+    return pc.binary_join(as_lists(tokens.take(ids), pc.binary_length(packed).to_numpy() // ID_BYTES), b"")
+
+
+def _id_columns(packed: Column) -> dict[str, Column]:
+    return {"token_ids": packed, "n_tokens": (F.length(packed) / ID_BYTES).cast("bigint")}

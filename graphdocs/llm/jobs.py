@@ -139,8 +139,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_texts(table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).selectExpr(
+    docs = table(spark, data_dir, "documents")
+    return bpe.encode_texts(docs, load_vocabulary(tokenizer_dir), round_trip=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
