@@ -52,8 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Digests of the ids, and of the bytes that they decode to, let a loader verify both against the source.
     """
     set_defaults(spark, CORPUS_DEFAULTS)
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_texts(docs, load_vocabulary(), round_trip=True)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("text", "decoded")
 
