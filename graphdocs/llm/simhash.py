@@ -22,13 +22,16 @@ from graphdocs.llm.arrays import blocks, ragged
 from graphdocs.llm.columns import spare_name
 from graphdocs.llm.texts import WHITE_SPACE, map_texts, split_words
 from graphdocs.operators.joins import shuffle_width, skew_join, union_all
-from graphdocs.workspace import materialize, materialize_counted, materialize_measured
+from graphdocs.workspace import discard, materialize, materialize_measured
 
 HASH_SEED = 42
 
 # The most fingerprints that are compared with each other. A larger bucket is split by further blocks.
 BUCKET_SIZE = 512
 
+# Up to this many rows to drop are broadcast, which spares the texts a shuffle. More are joined by one.
+BROADCAST_ROWS = 500_000
+
 # The number of fingerprints whose buckets a task verifies together.
 _VERIFIED_AT_ONCE = 1 << 14
 
@@ -71,16 +74,20 @@ def drop_near_duplicates(
     name = spare_name(docs, "identity")
     prints = materialize(docs.select(identity.alias(name), fingerprint(text, shingle_words).alias("fingerprint")))
     # Most rows of most corpora stay, so the others are listed, together with keepers that are repeated.
-    exceptions, n_repeated = materialize_counted(
+    exceptions, counts = materialize_measured(
         _with_least_of_component(prints, name, "keeper", max_distance)
         .groupBy(name, (F.col(name) == F.col("keeper")).alias("is_kept"))
         .count()
         .where("NOT is_kept OR count > 1"),
-        where=F.col("is_kept"),
+        listed=F.count("*"),
+        repeated=F.count_if("is_kept"),
     )
+    discard(prints)
+    if counts["listed"] <= BROADCAST_ROWS:
+        exceptions = F.broadcast(exceptions)
     identified = docs.withColumn(name, identity)
     kept = skew_join(identified, exceptions.select(name), name, "anti")
-    if n_repeated:
+    if counts["repeated"]:
         repeated = skew_join(identified, exceptions.where("is_kept").select(name), name, "semi")
         whole_rows = repeated.select(name, F.struct("*").alias("row"))
         one_each = whole_rows.groupBy(name).agg(F.min_by("row", F.to_json("row")).alias("row"))

@@ -10,7 +10,7 @@ from graphdocs.llm.jobs import near_duplicate_groups
 from graphdocs.llm.simhash import close_links, drop_near_duplicates, fingerprint, group_near_duplicates
 from graphdocs.workspace import small_table
 from tests.llm.corpus import ODD_TEXTS, column, documents, in_order, prose, write_corpus
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 def plain_fingerprint(text: str | None, length: int = 3) -> int:
@@ -69,7 +69,9 @@ def test_splitting_crowded_buckets_loses_no_link(spark, like_a_cluster, max_dist
     assert bucket_size < 512 or len(links) < len(close) / 4
 
 
-def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark, like_a_cluster, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("graphdocs.llm.simhash.BROADCAST_ROWS", broadcast_rows)
     first, second, third = (prose(seed, 300) for seed in range(3))
     docs = small_table(
         spark,
@@ -85,7 +87,9 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
         ],
         "doc_id bigint, text string, mark string",
     )
-    assert rows(drop_near_duplicates(docs), "mark", "doc_id") == [("a", 5), ("e", 7), ("f", None), ("g", 8)]
+    kept = drop_near_duplicates(docs)
+    assert rows(kept, "mark", "doc_id") == [("a", 5), ("e", 7), ("f", None), ("g", 8)]
+    assert ("BroadcastHashJoin" in executed_plan(kept)) == (broadcast_rows > 0)
     assert rows(group_near_duplicates(docs), "doc_id", "component_id") == [
         *[(5, 5)] * 3, (7, 5), (7, 7), (8, 8), (9, 8), (None, 5), *[(None, None)] * 2
     ]
