@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from graphdocs import model
 from graphdocs.functions.terms import link_to
-from graphdocs.operators.documents import with_parts
+from graphdocs.operators.documents import in_stored_form
 from graphdocs.operators.triples import normalize
 from graphdocs.plans.spec import load_spec
 from graphdocs.sources.tables import locate
@@ -68,7 +68,7 @@ def table_path(data_dir: str, name: str) -> str:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the dataset's tables, read with its declared schema."""
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return with_parts(rows) if name == "stored_documents" else rows
+    return in_stored_form(rows) if name == "stored_documents" else rows
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -37,7 +37,7 @@ def suggest_properties(triples: DataFrame, top: int, min_support: int, min_confi
     rules = materialize(predicate_rules(uses, min_support, min_confidence))
     present = uses.selectExpr("shape", "p AS suggested_p")
     candidates = (
-        skew_join(skew_join(uses, rules, "p"), present, ["shape", "suggested_p"], "anti")
+        skew_join(grid_join(uses, rules, ["p"]), present, ["shape", "suggested_p"], "anti")
         .groupBy("shape", "suggested_p")
         .agg(F.expr("min(struct(-confidence, p)).p AS because_of"), F.max("confidence").alias("confidence"))
     )

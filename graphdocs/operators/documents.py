@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graphdocs.functions.keys import SEARCH_GROUPS, feature_key
 from graphdocs.functions.terms import is_value
-from graphdocs.model import UNTYPED
+from graphdocs.model import DOCUMENT_SCHEMA, UNTYPED
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.operators.records import PART_BYTES, PART_HEADER, SubjectSizes, gather_runs
 from graphdocs.operators.triples import distinct_triples, resolve, subjects, with_type_name
@@ -109,9 +110,10 @@ class Documents:
         )
 
 
-def with_parts(documents: DataFrame) -> DataFrame:
-    """Make each row of an older store, which has null in place of parts, the only part of its document."""
-    return documents.withColumns({"part": F.expr("coalesce(part, 0)"), "n_parts": F.expr("coalesce(n_parts, 1)")})
+def in_stored_form(documents: DataFrame) -> DataFrame:
+    """Nested documents with exactly the store's columns. A row that names no part is its document's only one."""
+    parts = {"part": F.expr("coalesce(part, 0)"), "n_parts": F.expr("coalesce(n_parts, 1)")}
+    return documents.to(StructType.fromDDL(DOCUMENT_SCHEMA)).withColumns(parts)
 
 
 def with_group_fields(documents: DataFrame) -> DataFrame:
@@ -192,6 +194,7 @@ def summarize_documents(rows: DataFrame) -> DataFrame:
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """The ``n_keys`` and ``n_values`` of nested documents. Only those in several parts are shuffled."""
+    documents = in_stored_form(documents)
     n_values = "aggregate(flatten(entries.items).copies, 0L, (n, copies) -> n + copies) AS n_values"
     whole = (
         documents.where("n_parts = 1")

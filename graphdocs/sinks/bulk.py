@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdocs.functions.keys import SEARCH_GROUPS, search_group
-from graphdocs.operators.documents import FILLED_ENTRIES, flatten
+from graphdocs.operators.documents import FILLED_ENTRIES, flatten, in_stored_form
 from graphdocs.operators.joins import shuffle_width
 from graphdocs.operators.records import PART_BYTES
 from graphdocs.sinks import long_lines
@@ -49,7 +49,7 @@ def write_bulk_files(
     other. But they are streamed to a file value by value, and are never held in one piece. Earlier
     exports of this run are removed. Those of other runs are named in a warning.
     """
-    spark = documents.sparkSession
+    spark, documents = documents.sparkSession, in_stored_form(documents)
     edition = next_edition(spark, folder)
     # Each value also takes two quotes and a comma.
     adding = "(n, item) -> n + (octet_length(item.value) + 3D) * item.copies"

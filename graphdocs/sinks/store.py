@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphdocs.functions.arrays import runs
 from graphdocs.functions.keys import SEARCH_GROUPS
 from graphdocs.model import DOCUMENT_SCHEMA, TYPE_SCHEMA
-from graphdocs.operators.documents import FILLED_ENTRIES, compare_documents, with_group_fields
+from graphdocs.operators.documents import FILLED_ENTRIES, compare_documents, in_stored_form, with_group_fields
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.sinks.keyed_table import KeyedTable
 from graphdocs.workspace import discard, materialize, materialize_measured
@@ -87,7 +87,7 @@ class FileStore:
         """Nested documents as this store keeps them, with the present time in UTC as ``stored_at``."""
         now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         grouped = with_group_fields(documents) if self.group_fields else documents
-        return self.documents.conform(grouped.withColumn("stored_at", now))
+        return in_stored_form(grouped.withColumn("stored_at", now))
 
 
 class ConnectorStore:
@@ -107,7 +107,7 @@ class ConnectorStore:
         self._write(rows, {RESOURCE_OPTION: schema_resource(self.options), ID_FIELD_OPTION: "name"})
 
     def upsert_documents(self, documents: DataFrame) -> None:
-        documents = materialize(documents)
+        documents = materialize(in_stored_form(documents))
         features = F.flatten(F.collect_list("features")).alias("features")
         joined = documents.where("n_parts > 1").groupBy("doc_uri", "doc_type").agg(features)
         self._write(index_documents(union_all([documents.where("n_parts = 1"), joined]), self.group_fields), {})

@@ -16,7 +16,7 @@ from graphdocs.operators.documents import Documents, flatten
 from graphdocs.sinks.bulk import batch_size, read_bulk_files, write_bulk_files
 from graphdocs.sinks.editions import list_editions, publish_table
 from graphdocs.sinks.keyed_table import KeyedTable
-from graphdocs.sinks.store import FileStore
+from graphdocs.sinks.store import ConnectorStore, FileStore
 from graphdocs.workspace import small_table
 from tests.support import assert_matches_definition, graph, link, literal, published, rows
 
@@ -110,6 +110,18 @@ def test_a_document_is_exported_alike_whole_in_parts_or_with_many_copies(spark,
     assert exported[3]["features"]["a_b:name"] == sorted([f'"é\n{n}' for n in range(1, 300, 3)] * 2)
 
 
+def test_a_connector_gets_a_document_in_one_piece_and_its_refusal_is_the_jobs_error(spark, tmp_path):
+    values = [f"entry {n:03}" for n in range(200)]
+    triples = graph(spark, [literal("hub", "entry", value) for value in values])
+    split = Documents.of_graph(triples, replace(RULES, part_bytes=500)).nested()
+    ConnectorStore({"path": f"{tmp_path}/index"}, "parquet").upsert_documents(split)
+    assert rows(spark.read.parquet(f"{tmp_path}/index").selectExpr("id", "sort_array(features.entry)")) == [
+        ("hub", values)
+    ]
+    with pytest.raises(PySparkException, match="CSV datasource doesn't support"):
+        ConnectorStore({"path": f"{tmp_path}/flat"}, "csv").upsert_documents(split)
+
+
 def test_an_export_leaves_what_it_found_and_names_what_it_supersedes(spark, odd_data, tmp_path, caplog):
     found = [tmp_path / "notes.txt", tmp_path / "00000001-full/_SUCCESS"]
     for path in found:
@@ -121,7 +133,7 @@ def test_an_export_leaves_what_it_found_and_names_what_it_supersedes(spark, odd_
 
 
 def test_bulk_files_hold_whole_documents_in_batches(spark, odd_data, tmp_path):
-    documents = table(spark, odd_data, "stored_documents")
+    documents = table(spark, odd_data, "stored_documents").drop("part", "n_parts")
     options = {"es.resource": "firms/all", "es.batch.size.entries": "7"}
 
     exported = {}
