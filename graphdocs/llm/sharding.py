@@ -5,7 +5,7 @@ bytes in each. A bin in which a shard ought to end gets more probes, until a pro
 serve as a splitter. These passes read only keys and sizes. The documents themselves move once.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +25,7 @@ RECORD_OVERHEAD = 8
 # The number of parts into which a pass cuts a bin, for each splitter that is still sought in it.
 FAN_OUT = 32
 
-# Bins are dealt to tasks by hash, which is even only if every task gets several.
+# Tasks get runs of whole bins, which come out even if each has several.
 BINS_PER_TASK = 8
 
 Key = tuple[int, ...]
@@ -73,28 +73,33 @@ def assign_shards(
     keys = keys or [F.xxhash64(text), F.xxhash64(doc_id)]
     key = F.array(*(F.coalesce(part.cast("bigint"), F.lit(-(2**63))) for part in keys))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + RECORD_OVERHEAD
+    n_tasks = shuffle_width(docs)
 
     with temporary_steps(docs.sparkSession):
         histogram = partial(_histogram, materialize(docs.select(key.alias("key"), size.alias("size"))), len(keys))
         bins = _refine(histogram, histogram([()]), partial(_parts_for_splitters, n_shards, tolerance))
         splitters = _splitters(bins, n_shards)
-        bins = _refine(histogram, bins, partial(_parts_for_tasks, BINS_PER_TASK * shuffle_width(docs)))
-
-    # A shard can be far larger than a task. Each bin is sorted on its own, and its exact count places the next.
-    shards, first_slots, filled = [], [], [0] * n_shards
-    for each in bins:
-        shards.append(shard := bisect_right(splitters, each.start))
-        first_slots.append(filled[shard])
-        filled[shard] += each.n_rows
-    bin_name = spare_name(docs, "bin")
-    place_in_bin = F.row_number().over(Window.partitionBy(bin_name).orderBy(*keys)) - 1
+        bins = _refine(histogram, bins, partial(_parts_for_tasks, BINS_PER_TASK * n_tasks))
+
+    # A shard can be far larger than a task. So tasks get key ranges of equal bytes of their own, and the exact
+    # counts turn a row's place in its task into its slot.
+    shards, shard_starts = _ranges_of(bins, splitters)
+    tasks, task_starts = _ranges_of(bins, _splitters(bins, n_tasks))
+    shifts = [task_start - shard_start for task_start, shard_start in zip(task_starts, shard_starts, strict=True)]
+    bin_name, task_name = spare_name(docs, "bin"), spare_name(docs, "task")
+    place_in_task = F.row_number().over(Window.partitionBy(task_name).orderBy(*keys)) - 1
     placement = {
         "size": size,
         "shard": constant(shards, "array<int>")[F.col(bin_name)],
-        "slot": constant(first_slots, "array<bigint>")[F.col(bin_name)] + place_in_bin,
+        "slot": constant(shifts, "array<bigint>")[F.col(bin_name)] + place_in_task,
     }
-    binned = docs.withColumn(bin_name, _bin_of(key, [each.start for each in bins]))
-    return binned.withColumns(placement).drop(bin_name)
+    return (
+        docs.withColumn(bin_name, _bin_of(key, [each.start for each in bins]))
+        .withColumn(task_name, constant(tasks, "array<int>")[F.col(bin_name)])
+        .repartitionById(n_tasks, task_name)
+        .withColumns(placement)
+        .drop(bin_name, task_name)
+    )
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -152,11 +157,18 @@ def _parts_for_tasks(n_bins: int, bins: list[_Bin]) -> list[int]:
     return [2 * each.size // limit if each.size > 2 * limit else 0 for each in bins]
 
 
-def _splitters(bins: list[_Bin], n_shards: int) -> list[Key]:
-    """The probes at which shards 1, 2, ... start. A bin belongs to the shard that its middle falls in."""
+def _splitters(bins: list[_Bin], n_ranges: int) -> list[Key]:
+    """The probes at which ranges 1, 2, ... of equal bytes start. A bin belongs where its middle falls."""
     total, before, splitters = sum(each.size for each in bins), 0, []
     for each in bins:
-        shard = (2 * before + each.size) * n_shards // (2 * total)
-        splitters += [each.start] * (shard - len(splitters))
+        number = (2 * before + each.size) * n_ranges // (2 * total)
+        splitters += [each.start] * (number - len(splitters))
         before += each.size
     return splitters
+
+
+def _ranges_of(bins: list[_Bin], splitters: list[Key]) -> tuple[list[int], list[int]]:
+    """For each bin: the number of its range, and how many rows come before that range."""
+    numbers = [bisect_right(splitters, each.start) for each in bins]
+    rows_before = [0, *accumulate(each.n_rows for each in bins)]
+    return numbers, [rows_before[bisect_left(numbers, number)] for number in numbers]
