@@ -9,7 +9,6 @@ The index is a constant of the plan, as small as the templates. A scan shuffles
 
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from graphdocs.functions.arrays import bind, constant
 from graphdocs.llm.license_templates import TEMPLATES, Template
 
-# Anything but ASCII punctuation, white space and controls, once A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Listed one by one, they become a lookup table in Java's regular expressions.
+SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The votes that make a candidate. Wording that may vary is indexed under more words, as some may be missing.
 QUORUM = 2
@@ -33,7 +32,9 @@ NOTICE_SLACK = 12
 _TEMPLATE_STEP = 1 << 33
 _START_BIAS = 1 << 32
 
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# The only character outside ASCII that lower-casing would turn into an ASCII letter alone, and its stand-in.
+_KELVIN_SIGN, _STAND_IN = "\u212a", "\ufffd"
+
 _ENTRY = (
     "struct<label: string, length: int, slack: int, quorum: int, phrases: array<string>,"
     " weights: array<struct<word: string, share: double>>>"
@@ -71,12 +72,12 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Sequence[str], tex
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit(_KELVIN_SIGN), F.lit(_STAND_IN)))
+    return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(WORD, wording.translate(_LOWER_CASE))
+    return [word for word in re.split(SEPARATORS, wording.replace(_KELVIN_SIGN, _STAND_IN).lower()) if word]
 
 
 def _index(templates: Sequence[Template], idf: Mapping[str, float]) -> tuple[Column, dict[str, list[int]]]:
