@@ -194,10 +194,9 @@ def summarize_documents(rows: DataFrame) -> DataFrame:
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """The ``n_keys`` and ``n_values`` of nested documents. Only those in several parts are shuffled."""
-    documents = in_stored_form(documents)
     n_values = "aggregate(flatten(entries.items).copies, 0L, (n, copies) -> n + copies) AS n_values"
     whole = (
-        documents.where("n_parts = 1")
+        documents.where("coalesce(n_parts, 1) = 1")
         .selectExpr("doc_uri", "doc_type", f"{FILLED_ENTRIES} AS entries")
         .selectExpr("doc_uri", "doc_type", "bigint(size(array_distinct(entries.key))) AS n_keys", n_values)
     )
