@@ -40,19 +40,24 @@ def count_sources(sources: DataFrame, graphs: Mapping[str, DataFrame], prefixes:
     spark = sources.sparkSession
 
     def counted(batch: Sequence[_Query]) -> DataFrame:
-        factors = [
-            match(graphs[query.endpoint], part, []).withColumn("query_no", F.lit(query.query_no))
+        parts = [
+            match(graphs[query.endpoint], part, []).select(F.lit(query.query_no).alias("query_no"), "copies")
             for query in batch
             for part in (query.pattern.components() if query.pattern else ())
         ]
-        product = "aggregate(sort_array(collect_list(copies)), 1L, (so_far, n) -> try_multiply(so_far, n))"
-        products = union_all([small_table(spark, [], "copies bigint, query_no bigint"), *factors])
-        products = products.groupBy("query_no").agg(F.expr(f"{product} AS n_solutions"))
-        problem = F.expr("if(n_solutions IS NULL, coalesce(problem, 'too many solutions'), NULL)")
-        return _listed(spark, batch).join(products, "query_no", "left").withColumn("problem", problem)
+        totals: dict[int, int] = {}
+        for query_no, count in union_all(parts).collect() if parts else []:
+            totals[query_no] = totals.get(query_no, 1) * count
+        rows = [
+            (*query[:-1], total) if (total or 0) < 2**63 else (*query[:-2], "too many solutions", None)
+            for query in batch
+            for total in [totals.get(query.query_no)]
+        ]
+        return small_table(spark, rows, f"{_QUERY_SCHEMA}, n_solutions bigint")
 
+    query = ["endpoint", "query_text"]
     counts = materialize_in_turn(map(counted, _query_batches(sources, graphs, prefixes, must_bind=())))
-    return skew_join(sources, counts.drop("query_no"), ["endpoint", "query_text"])
+    return skew_join(sources, counts.select(*query, "n_solutions", "problem"), query)
 
 
 def match_sources(

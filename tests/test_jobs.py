@@ -49,7 +49,6 @@ def runs(request, spark):
         yield {
             (job, data): pool.submit(run, job, data, request.getfixturevalue(data))
             for job, data in ((case["job"], case["data"]) for case in selected)
-            for case in selected
         }
         pool.shutdown(cancel_futures=True)
 
