@@ -3,22 +3,19 @@
 A sequence of tokens is the BPE encoding of its bytes exactly if each two neighbours are the encoding of
 theirs. So of all tokens that end a prefix, just one fits the last token of what precedes it. Storing that
 token for each prefix encodes without replaying any merges. What is stored never depends on later bytes, so
-a new word is appended to the prefixes that other words have left, and an edit stays local.
+words share the work for their common prefixes, appending is exact, and an edit stays local.
 
 Token ids are stored as training loaders map them: little-endian unsigned 32-bit integers, packed.
 """
 
 import base64
 import os
-import struct
-from collections.abc import Callable, Iterator
-from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
-from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.llm.arrays import as_lists, distinct_slices, offsets_of
 from graphdocs.llm.columns import text_or_empty
-from graphdocs.llm.texts import text_blocks
+from graphdocs.llm.texts import map_texts, text_blocks
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,11 +32,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A text can be cut before any space that has something other than white space beside it: its pieces stay the same.
 _SEAM = r"(?<=\S) "
 
+# Most words are a single piece of this form, and need not be split.
+_PLAIN_WORD = r"^ ?\p{L}+$"
+
 ID_BYTES = 4
 
-# Each of a task's three memos holds at most so many keys of at most so many bytes.
-MEMO_ENTRIES = 250_000
-MEMO_KEY_BYTES = 48
+# The more text is encoded together, the more of its words and prefixes are repeats.
+BLOCK_BYTES = 4 << 20
+
+# Pieces grow by one byte in each array operation. That pays only while at least this many are unfinished.
+MIN_PIECES_IN_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -97,56 +99,70 @@ class Vocabulary:
         return False
 
 
-class _Memo(dict):
-    """Remembers what ``compute`` gives for short keys, and starts afresh when it is full."""
+class _TokenFinder:
+    """An Aho-Corasick automaton whose states are the prefixes of tokens, the empty one being 0.
 
-    def __init__(self, compute: Callable[[bytes], Any]) -> None:
-        super().__init__()
-        self._compute = compute
+    The tokens that end in a state are its ``longest``, the next ``shorter`` than that, and so on.
+    """
 
-    def __missing__(self, key: bytes) -> Any:
-        value = self._compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= MEMO_KEY_BYTES:
-            self[key] = value
-        return value
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        def longest_suffix(data: bytes, among: dict[bytes, int]) -> int:
+            while data and data not in among:
+                data = data[1:]
+            return among.get(data, -1)
+
+        prefixes = sorted({token[:end] for token in vocabulary.tokens for end in range(len(token) + 1)})
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self._arrivals = pd.Index([-1, *(states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:])])
+        self._fallback = np.array([longest_suffix(prefix[1:], states) for prefix in prefixes])
+        self.longest = np.array([longest_suffix(prefix, vocabulary.ids) for prefix in prefixes])
+        self.shorter = np.array([longest_suffix(token[1:], vocabulary.ids) for token in vocabulary.tokens])
+
+    def advance(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The states after one more byte each."""
+        reached = self._arrivals.get_indexer(states << 8 | data)
+        if len(stuck := np.flatnonzero(reached < 0)):
+            reached[stuck] = self.advance(self._fallback[states[stuck]], data[stuck])
+        return reached
 
 
 class Encoder:
-    """Encodes texts to packed ids within one task."""
+    """Encodes texts to packed ids. It keeps nothing between calls, so memory follows the texts of one call."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._tokens = vocabulary.tokens
-        self._packed = {token: id_.to_bytes(ID_BYTES, "little") for token, id_ in vocabulary.ids.items()}
-        self._longest_ending_in = {token[-2:]: len(token) for token in sorted(vocabulary.tokens, key=len)}
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._fits = _Memo(lambda pair: vocabulary.may_follow(*struct.unpack("<II", pair)))
-        self._prefixes = _Memo(self._encode_prefix)
-        self._words = _Memo(lambda word: self.encode(word.decode()))
-
-    def close(self) -> None:
-        """Free the memos now. They refer back to the encoder, and would linger in a worker that is used again."""
-        del self._prefixes, self._words
+        tokens, ids = vocabulary.tokens, vocabulary.ids
+        self._vocabulary = vocabulary
+        self._finder = _TokenFinder(vocabulary)
+        self._lengths = np.array([len(token) for token in tokens])
+        self._longest_ending_in = {token[-2:]: len(token) for token in sorted(tokens, key=len)}
+        self._heads, self._tails = np.array([parts or (-1, -1) for parts in vocabulary.parts]).T.copy()
+        merges = {
+            ids[token[:cut]] * len(tokens) + ids[token[cut:]]: id_
+            for id_, token in enumerate(tokens)
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        }
+        self._pairs = pd.Index(list(merges))
+        # A pair that is not listed is found at -1, where it gets a rank after all others.
+        self._ranks = np.array([*merges.values(), len(tokens)])
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self._prefixes[piece.encode()] for piece in self._split(text)])
+        return self.encode_all(pa.array([text]))[0].as_py()
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        """Encode several texts. They are cut into words at seams, and only the distinct words reach Python."""
-        text_starts = offsets_of(pc.binary_length(texts).to_numpy())
-        data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        """Encode several texts. They are cut into words at seams, and only the distinct words are split further."""
+        data, text_starts = _joined(texts)
         is_visible = np.pad((data > ord(" ")) & (data < 0x7F), 1)
         is_start = np.append((data == ord(" ")) & (is_visible[:-2] | is_visible[2:]), True)
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         words, places = distinct_slices(data, starts)
-        encoded = pa.array(list(map(self._words.__getitem__, words)), pa.binary()).take(places)
+        encoded = self._encode_words(words).take(places)
         return pc.binary_join(as_lists(encoded, np.diff(np.searchsorted(starts, text_starts))), b"")
 
     def reencode(self, packed: bytes, edited: str) -> bytes:
         """The ids of ``edited``, given those of the text before. Only the words around the change are encoded."""
-        tokens = [self._tokens[id_] for id_ in np.frombuffer(packed, "<u4").tolist()]
+        tokens = [self._vocabulary.tokens[id_] for id_ in np.frombuffer(packed, "<u4").tolist()]
         text = b"".join(tokens).decode()
         n_leading = len(os.path.commonprefix([text, edited]))
         n_trailing = len(os.path.commonprefix([text[n_leading:][::-1], edited[n_leading:][::-1]]))
@@ -159,36 +175,82 @@ class Encoder:
         head, tail = np.searchsorted(token_starts, kept_bytes) * ID_BYTES
         return packed[:head] + self.encode(edited[start:stop]) + packed[tail:]
 
-    def _encode_prefix(self, data: bytes) -> bytes:
-        """Append the one last token that fits to what is stored for the bytes before it.
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        spelt = pa.array(words, pa.binary()).cast(pa.string())
+        data, word_starts = _joined(spelt)
+        starts = _piece_starts(spelt, word_starts)
+        last = self._last_tokens(data, starts)
+        ends = self._token_ends(last, starts)
+        offsets = np.searchsorted(ends, word_starts).astype(np.int32) * ID_BYTES
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(last[ends].astype("<u4"))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _last_tokens(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each byte of consecutive pieces, the last token of the prefix that it ends.
 
-        Shorter prefixes are worked out only as they are asked for. Most have been already, for other pieces.
+        A prefix that several pieces share is worked out once. The few longest pieces are finished one by one.
         """
-        if len(data) > MEMO_KEY_BYTES:
-            return self._encode_long_piece(data)
-        packed = self._packed
-        if data in packed:
-            return packed[data]
-        for start in range(1, len(data)):
-            if token := packed.get(data[start:]):
-                before = self._prefixes[data[:start]]
-                if self._fits[before[-ID_BYTES:] + token]:
-                    return before + token
-        raise AssertionError(f"No last token fits {data!r}")
-
-    def _encode_long_piece(self, data: bytes) -> bytes:
-        """The same from left to right, with a table of every prefix's last token and its start, in linear time."""
-        last = [(b"", 0)]
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self._longest_ending_in.get(data[end - 2 : end], 1)), end):
-                if (token := self._packed.get(data[start:end])) and (not start or self._fits[last[start][0] + token]):
-                    last.append((token, start))
+        last = np.empty(len(data), np.int64)
+        at, ends, length = starts[:-1], starts[1:], 0
+        prefix, states = np.zeros(len(at), np.int64), np.zeros(1, np.int64)
+        while len(at) >= MIN_PIECES_IN_STEP:
+            length += 1
+            prefix, extensions = pd.factorize(prefix << 8 | data[at])
+            states = self._finder.advance(states[extensions >> 8], extensions & 0xFF)
+            places = np.empty(len(extensions), np.int64)
+            places[prefix] = at
+            last[at] = self._fitting(last, places, length, self._finder.longest[states])[prefix]
+            unfinished = np.flatnonzero(at + 1 < ends)
+            at, ends, prefix = at[unfinished] + 1, ends[unfinished], prefix[unfinished]
+        for start, end in zip(at - length, ends, strict=True):
+            last[start:end] = self._append(data[start:end].tobytes(), last[start : start + length].tolist())
+        return last
+
+    def _fitting(self, last: np.ndarray, places: np.ndarray, length: int, tokens: np.ndarray) -> np.ndarray:
+        """Shorten the ``tokens`` that end prefixes of this ``length``, until each fits what is stored before it."""
+        unsure = np.flatnonzero(self._lengths[tokens] < length)
+        while len(unsure):
+            tried = tokens[unsure]
+            unsure = unsure[~self._may_follow(last[places[unsure] - self._lengths[tried]], tried)]
+            tokens[unsure] = self._finder.shorter[tokens[unsure]]
+        return tokens
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``Vocabulary.may_follow`` for many pairs."""
+        n_tokens = len(self._lengths)
+        pair_of, pairs = pd.factorize(left * n_tokens + right)
+        left, right = np.divmod(pairs, n_tokens)
+        fits, unsure, deadline = np.empty(len(pairs), bool), np.arange(len(pairs)), n_tokens
+        while len(unsure):
+            fits[unsure] = stay_apart = self._ranks[self._pairs.get_indexer(left * n_tokens + right)] >= deadline
+            tail, head = self._tails[left], self._heads[right]
+            undo_left = (tail >= 0) & ((left > right) | (head < 0))
+            going = np.flatnonzero(stay_apart & (undo_left | (head >= 0)))
+            unsure, deadline = unsure[going], np.where(undo_left, left, right + 1)[going]
+            left, right = np.where(undo_left, tail, left)[going], np.where(undo_left, right, head)[going]
+        return fits[pair_of]
+
+    def _append(self, piece: bytes, last: list[int]) -> list[int]:
+        """Extend the last tokens of a piece's first prefixes to all its prefixes, in linear time."""
+        ids, may_follow = self._vocabulary.ids, lru_cache(1 << 16)(self._vocabulary.may_follow)
+        for end in range(len(last) + 1, len(piece) + 1):
+            for start in range(max(0, end - self._longest_ending_in.get(piece[end - 2 : end], 1)), end):
+                token = ids.get(piece[start:end])
+                if token is not None and (not start or may_follow(last[start - 1], token)):
+                    last.append(token)
                     break
-        backwards, end = [], len(data)
-        while end:
-            token, end = last[end]
-            backwards.append(token)
-        return b"".join(reversed(backwards))
+        return last
+
+    def _token_ends(self, last: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The bytes that end a token of their whole piece, found by walking back from its end."""
+        is_end = np.zeros(len(last), bool)
+        first, at = starts[:-1], starts[1:] - 1
+        while len(at):
+            is_end[at] = True
+            at = at - self._lengths[last[at]]
+            inside = at >= first
+            first, at = first[inside], at[inside]
+        return np.flatnonzero(is_end)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, text: str = "text") -> DataFrame:
@@ -197,17 +259,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fal
     There are no special tokens: their spellings are ordinary text. Null and empty texts have no tokens.
     ``round_trip`` adds what ``decode_tokens`` would, without a second Python worker for each task.
     """
+    encoder, tokens = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
 
-    @F.arrow_udf("token_ids binary, decoded binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary.tokens, pa.binary())
-        with closing(Encoder(vocabulary)) as encoder:
-            for texts in chain.from_iterable(map(text_blocks, batches)):
-                ids = encoder.encode_all(texts)
-                decoded = _decode(tokens, ids) if round_trip else pa.nulls(len(ids), pa.binary())
-                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_all(texts)
+        decoded = _decode(tokens, ids) if round_trip else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
-    encoded = encode(text_or_empty(text))
+    encoded = map_texts(encode, "token_ids binary, decoded binary", text, BLOCK_BYTES)
     return docs.withColumns(_id_columns(encoded["token_ids"]) | ({"decoded": encoded["decoded"]} if round_trip else {}))
 
 
@@ -217,12 +276,11 @@ def reencode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text")
     The result is that of ``encode_texts``, but ids before and after the changed stretch are reused. Null
     ids stand for a text that was empty.
     """
+    encoder = Encoder(vocabulary)
 
     @F.arrow_udf("binary")
-    def reencode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with closing(Encoder(vocabulary)) as encoder:
-            for ids, texts in batches:
-                yield pa.array(list(map(encoder.reencode, ids.to_pylist(), texts.to_pylist())), pa.binary())
+    def reencode(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(encoder.reencode, ids.to_pylist(), texts.to_pylist())), pa.binary())
 
     return docs.withColumns(_id_columns(reencode(F.coalesce("token_ids", F.lit(b"")), text_or_empty(text))))
 
@@ -238,9 +296,29 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and where each starts and the last one ends."""
+    encoded = values.cast(pa.large_binary())
+    _, offsets, data = encoded.buffers()
+    starts = np.frombuffer(offsets, np.int64)[encoded.offset :][: len(encoded) + 1]
+    return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+def _piece_starts(words: pa.Array, word_starts: np.ndarray) -> np.ndarray:
+    """Where in the bytes of consecutive words each piece starts, and where the last one ends."""
+    is_start = np.zeros(word_starts[-1] + 1, bool)
+    is_start[word_starts] = True
+    is_mixed = ~pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    split = regex.compile(SPLIT_PATTERN).findall
+    sizes = [len(piece.encode()) for word in words.filter(is_mixed).to_pylist() for piece in split(word)]
+    mixed_bytes = np.flatnonzero(np.repeat(is_mixed, np.diff(word_starts)))
+    is_start[mixed_bytes[offsets_of(sizes)[:-1]]] = True
+    return np.flatnonzero(is_start)
+
+
 def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
-    ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
-    return pc.binary_join(as_lists(tokens.take(ids), pc.binary_length(packed).to_numpy() // ID_BYTES), b"")
+    data, starts = _joined(packed)
+    return pc.binary_join(as_lists(tokens.take(data.view("<u4")), np.diff(starts) // ID_BYTES), b"")
 
 
 def _id_columns(packed: Column) -> dict[str, Column]:

@@ -22,12 +22,14 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _SPACE = ord(" ")
 
 
-def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts in slices of about ``BLOCK_BYTES``."""
-    return blocks(texts, pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Whole texts in slices of about ``block_bytes``."""
+    return blocks(texts, pc.binary_length(texts).to_numpy(), block_bytes)
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], schema: str, text: Column | str) -> Column:
+def map_texts(
+    compute: Callable[[pa.Array], pa.Array], schema: str, text: Column | str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """Apply ``compute`` to blocks of whole texts. It gets no nulls, and gives one value for each text.
 
     Only the texts go to Python. A task's memory follows the longest text, not the partition.
@@ -35,7 +37,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], schema: str, text: Column
 
     @F.arrow_udf(schema)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in text_blocks(texts)])
+        return pa.concat_arrays([compute(block) for block in text_blocks(texts, block_bytes)])
 
     return over_texts(text_or_empty(text))
 

@@ -62,31 +62,38 @@ def test_the_job_gives_the_librarys_ids_and_the_texts_back(spark, small_data, tm
         for text in texts
         for ids in [packed(expected, text)]
     ]
-    assert executed_plan(result).count("[encode(") == 1
+    assert executed_plan(result).count("[over_texts(") == 1
 
 
+@pytest.mark.parametrize("in_step", [1, 3, 1_000])
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(TRICKY_TEXT | st.text(st.characters(max_codepoint=0x7FF)), min_size=1, max_size=4))
-def test_any_texts_are_encoded_as_the_library_does(encoder, expected, texts):
-    assert encoder.encode_all(pa.array(texts)).to_pylist() == [packed(expected, text) for text in texts]
+def test_any_texts_are_encoded_as_the_library_does(encoder, expected, in_step, texts):
+    with patch.object(bpe, "MIN_PIECES_IN_STEP", in_step):
+        assert encoder.encode_all(pa.array(texts)).to_pylist() == [packed(expected, text) for text in texts]
+
 
+def test_a_slice_of_a_batch_is_encoded_without_its_neighbours(encoder, expected):
+    texts = ["before", "", prose(6, 300), " \n", "after"]
+    assert encoder.encode_all(pa.array(texts)[1:4]).to_pylist() == [packed(expected, text) for text in texts[1:4]]
 
-def test_a_multilingual_vocabulary_with_memos_that_keep_overflowing(monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 200)
+
+def test_a_multilingual_vocabulary_with_short_and_long_words():
     name = "byte_bpe_multi_50k.tiktoken"
     encoder = bpe.Encoder(bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / name))
-    text = " ".join([*filter(None, ODD_TEXTS), prose(2, 2_000, "оеанитсρα한국어是的", 9)])
+    letters = "оеанитсρα한국어是的"
+    text = " ".join([*filter(None, ODD_TEXTS), prose(2, 2_000, letters, 9), prose(3, 200, letters, 300)])
     assert encoder.encode(text) == packed(library(ranks_in(name)), text)
 
 
-@pytest.mark.parametrize("long_from", [0, 48])
-def test_runs_of_equal_tokens_merge_from_the_left(monkeypatch, long_from):
-    monkeypatch.setattr(bpe, "MEMO_KEY_BYTES", long_from)
+@pytest.mark.parametrize("in_step", [1, 500, 10_000])
+def test_runs_of_equal_tokens_merge_from_the_left(monkeypatch, in_step):
+    monkeypatch.setattr(bpe, "MIN_PIECES_IN_STEP", in_step)
     ranked = [*BYTES, b"aa", b"ab", b"aaa", b"aaaa", b"ba", b"abab", b"bb", b"baa"]
     encoder = bpe.Encoder(bpe.Vocabulary.of(ranked))
     expected, draw = library({token: rank for rank, token in enumerate(ranked)}), random.Random(3)
-    for text in ("".join(draw.choices("aab", k=draw.randint(1, 14))) for _ in range(3_000)):
-        assert encoder.encode(text) == packed(expected, text)
+    texts = ["".join(draw.choices("aab", k=draw.randint(1, 14))) for _ in range(3_000)]
+    assert encoder.encode_all(pa.array(texts)).to_pylist() == [packed(expected, text) for text in texts]
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
