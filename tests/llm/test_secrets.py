@@ -21,7 +21,7 @@ def made_up(seed: int, length: int, letters: str = string.ascii_letters + string
 def plain_findings(text: str | None) -> tuple:
     text = text or ""
     by_kind = {
-        "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 12],
+        "assign": [m.span() for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
@@ -52,6 +52,15 @@ def test_the_job_finds_every_form_at_its_code_points(spark, medium_data, tmp_pat
     assert all(sum(row[kind] for row in found) > 10 for kind in range(3))
 
 
+def test_an_assignment_is_found_with_its_name_and_redacted_without(spark, tmp_path):
+    texts = [f'é token = "{"0a" * 8}"', f"AKIA{'Z' * 14}TOKEN={'x' * 12}"]
+    found = secret_findings(spark, write_corpus(tmp_path, documents=documents(spark, texts)))
+    listed = ["assign:2:27,hex:11:27", "access:0:23,assign:18:36"]
+    assert in_order(found, "base_sha256") == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    redacted = in_order(redact_secrets(documents(spark, texts)), "text")
+    assert redacted == ['é token = "<REDACTED>"', "<REDACTED>=<REDACTED>"]
+
+
 @pytest.mark.parametrize(
     "before, prefix, after",
     [
