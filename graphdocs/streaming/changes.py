@@ -74,12 +74,13 @@ class DocumentSync(FeedJob):
         return latest_edits(resolve(feed))
 
     def commit(self, batch: DataFrame) -> None:
-        written = self.states.upsert(batch.withColumn("bucket", self.bucket))
-        edited, touched = materialize_measured(
-            written.select("s", "bucket").distinct(), buckets=F.collect_set("bucket")
-        )
+        # A stream's own session has no adaptive execution. There, every task would write a file to every bucket.
+        batch = materialize(batch, self.spark).withColumn("bucket", self.bucket)
+        self.states.upsert(batch)
+        edited, touched = materialize_measured(batch.select("s", "bucket").distinct(), buckets=F.collect_set("bucket"))
+        is_touched = f"bucket IN ({', '.join(map(str, touched['buckets'])) or 'NULL'})"
         exported, states = (
-            skew_join(rows.where(F.col("bucket").isin(touched["buckets"])), edited.select("s"), "s", "semi")
+            skew_join(rows.where(is_touched), edited.select("s"), "s", "semi")
             for rows in (self.export, self.states.read())
         )
         triples = materialize(apply_edits(exported, states).withColumn("copies", F.expr("1L")))

@@ -49,16 +49,19 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back. The table goes when the application ends, at the latest."""
-    return materialize_in_turn([rows])
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and read them back, in ``spark`` or else in their own session.
 
+    The table goes when the application ends, at the latest.
+    """
+    return materialize_in_turn([rows], spark)
 
-def materialize_in_turn(frames: Iterable[DataFrame]) -> DataFrame:
+
+def materialize_in_turn(frames: Iterable[DataFrame], spark: SparkSession | None = None) -> DataFrame:
     """Materialize at least one frame into a single table. Each is written before the next is begun."""
     frames = iter(frames)
     first = next(frames)
-    spark = first.sparkSession
+    spark = spark or first.sparkSession
     folder = new_folder(spark, "step")
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)

@@ -1,18 +1,19 @@
 """Streaming jobs must end in the same state however their feed is batched and wherever they stop."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from graphdocs.jobs import streams
+from graphdocs.jobs import dataset, streams
 from graphdocs.jobs.dataset import RULES
 from graphdocs.operators.documents import flatten
 from graphdocs.sinks.keyed_table import KeyedTable
 from graphdocs.streaming.changes import DocumentSync
-from tests.support import assert_matches_definition, graph, literal, rows
+from tests.support import assert_matches_definition, graph, literal, rows, write_dataset
 
 
 @pytest.mark.parametrize(
@@ -69,3 +70,14 @@ def test_a_small_batch_reads_only_its_own_share_of_the_export(spark, tmp_path):
 
     sync.commit(graph(spark, [literal("s7", "name", "new")]).selectExpr("*", "true AS is_present", "1L AS change_id"))
     assert rows(flatten(sync.result()).where("doc_uri = 's7'"), "feature_value") == [("new",), ("old",)]
+
+
+def test_streamed_edits_are_written_as_one_file_per_bucket(spark, tmp_path):
+    now = datetime(2024, 3, 1)
+    changes = [(n, now, now, "add", None, *literal(f"s{n}", "name", "new", "string")) for n in range(100)]
+    data = write_dataset(spark, tmp_path, triple_changes=changes)
+    exported = graph(spark, [literal(f"s{n}", "name", "old") for n in range(100)])
+    sync = DocumentSync(spark, str(tmp_path / "output"), exported, RULES, bucket_rows=20)
+    store = sync.catch_up(dataset.feed(spark, data, "triple_changes"))
+    assert rows(flatten(store).groupBy("feature_value").count()) == [("new", 100), ("old", 100)]
+    assert len(list(tmp_path.glob("output/triple_states/*/bucket=*/*.parquet"))) == 6
