@@ -87,6 +87,22 @@ def test_a_partition_of_copies_is_salted_and_ties_go_to_smaller_ids(spark, monke
     }
 
 
+def test_a_cell_is_ranked_exactly_without_rereading_its_scores_for_every_rank():
+    searched = []
+
+    class Watched(np.ndarray):
+        def argmax(self, **options):
+            searched.append(self.size)
+            return np.asarray(self).argmax(**options)
+
+    # Small whole numbers give exact products, with many ties and copies.
+    points, ids = np.random.default_rng(3).integers(-2, 3, size=(2_001, 5)).astype(float), np.arange(2_001) // 2
+    query, row = neighbours._best_pairs(10, ids[:50], points[:50].view(Watched), ids, points)
+    scores = np.where(ids[:50, None] == ids, -np.inf, points[:50] @ points.T)
+    assert [row[query == n].tolist() for n in range(50)] == np.argsort(-scores, kind="stable")[:, :10].tolist()
+    assert 0 < sum(searched) < scores.size
+
+
 def test_unusable_rows_take_no_part_and_extra_columns_do_no_harm(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1e300, 0.0]), (1, [3e-300, 4e-300]), (1, [3e-300, 4e-300]), (2, [-1.0, 0.0])]
