@@ -4,6 +4,10 @@ Similarity is the Jaccard index of two names' trigram sets. With trigrams sorted
 sets that overlap enough must share two trigrams among their first few (the extended prefix filter
 of Wang, Li and Feng, SIGMOD 2012). Only names that share such a pair are compared, and none that is
 similar enough is missed.
+
+Most names that meet in this way are still far apart. Each carries a sketch, in which every trigram flips one
+of 64 bits. Two sketches differ in no more bits than their sets do in trigrams (the bitmap filter of Sandes,
+Teodoro and Melo, 2020), so such pairs are dropped within the join and are never shuffled.
 """
 
 import math
@@ -12,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.text import trigrams
-from graphdocs.operators.grouping import with_group_totals
 from graphdocs.operators.joins import grid_join, skew_join, union_all
 from graphdocs.workspace import materialize
 
@@ -22,6 +25,9 @@ _MOST_TRIGRAMS_FOR_PAIRS = 60
 # Keeps a bound that is exact in decimals from being missed by a floating-point hair.
 _SLACK = 1e-9
 
+# Sketches are compared in a few instructions and few pairs pass, so a cell of the join can be large.
+_CELL_NAMES = 4_000
+
 
 def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Join two tables on their ``name`` columns having a ``similarity`` of at least ``threshold``.
@@ -31,7 +37,21 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     left, right = materialize(left), materialize(right)
-    names = _rarest_first(left, right)
+    candidates = _candidates(_rarest_first(left, right), threshold)
+    shared = F.size(F.array_intersect(trigrams(F.col("left_name")), trigrams(F.col("right_name"))))
+    # Behind a generator the sets are compared once per distinct pair, not once per signature.
+    similar = (
+        candidates.withColumn("shared", F.explode(F.array(shared)))
+        .selectExpr("left_name", "right_name", "shared / (left_size + right_size - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
+    )
+    bearers = materialize(skew_join(left.withColumnRenamed("name", "left_name"), similar, "left_name"))
+    matched = grid_join(bearers, right.withColumnRenamed("name", "right_name"), ["right_name"])
+    return matched.drop("left_name", "right_name")
+
+
+def _candidates(names: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of names, with their sizes, that neither signatures, sizes nor sketches rule out."""
     size = F.col("size")
 
     # The left name decides how a pair is found. A right name offers what any fitting left may use.
@@ -45,30 +65,23 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     # Sizes within the ratio of the threshold lie in the same band or in neighbouring ones.
     band = F.floor(F.log(size) / (_SLACK - math.log(threshold)))
     left_keys = left_keys.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
-    candidates = (
+    may_differ = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold)) + _SLACK
+    return (
         grid_join(
-            left_keys.toDF("left_name", "left_size", "signature", "band"),
-            right_keys.withColumn("band", band).toDF("right_name", "right_size", "signature", "band"),
+            left_keys.toDF("left_name", "left_size", "left_sketch", "signature", "band"),
+            right_keys.withColumn("band", band).toDF("right_name", "right_size", "right_sketch", "signature", "band"),
             ["signature", "band"],
+            _CELL_NAMES,
         )
+        .where(F.expr("bit_count(left_sketch ^ right_sketch)") <= may_differ)
         .where(F.least("left_size", "right_size") + _SLACK >= threshold * F.greatest("left_size", "right_size"))
-        .drop("signature")
+        .select("left_name", "left_size", "right_name", "right_size")
         .distinct()
     )
-    shared = F.size(F.array_intersect(trigrams(F.col("left_name")), trigrams(F.col("right_name"))))
-    # Behind a generator the sets are compared once per distinct pair, not once per signature.
-    similar = (
-        candidates.withColumn("shared", F.explode(F.array(shared)))
-        .selectExpr("left_name", "right_name", "shared / (left_size + right_size - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
-    bearers = materialize(skew_join(left.withColumnRenamed("name", "left_name"), similar, "left_name"))
-    matched = grid_join(bearers, right.withColumnRenamed("name", "right_name"), ["right_name"])
-    return matched.drop("left_name", "right_name")
 
 
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct name, the sides it is on, and its trigrams ordered by how few names have them."""
+    """Each distinct name, the sides it is on, its sketch, and its trigrams ordered by how few names have them."""
     sides = [left.selectExpr("name", "true AS is_left"), right.selectExpr("name", "false AS is_left")]
     occurrences = (
         union_all(sides)
@@ -76,25 +89,31 @@ def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
         .agg(F.expr("some(is_left) AS on_left"), F.expr("some(NOT is_left) AS on_right"))
         .withColumn("gram", F.explode(trigrams(F.col("name"))))
     )
+    frequencies = materialize(occurrences.groupBy("gram").agg(F.count("*").alias("frequency")))
     return materialize(
-        with_group_totals(occurrences, ["gram"], F.count("*").alias("frequency"))
+        skew_join(occurrences, frequencies, "gram", "left")
         .groupBy("name", "on_left", "on_right")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams"), F.count("*").alias("size"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams"),
+            F.count("*").alias("size"),
+            F.expr("bit_xor(shiftleft(1L, int(pmod(xxhash64(gram), 64)))) AS sketch"),
+        )
     )
 
 
 def _signatures(names: DataFrame, least_overlap: Column, pairs: Column, singles: Column) -> DataFrame:
     """Hashes of the leading trigrams, two by two where ``pairs`` holds and singly where ``singles``."""
+    kept = ("name", "size", "sketch")
 
     def leading(where: Column, shared: int) -> DataFrame:
         length = (F.col("size") - F.greatest(least_overlap, F.lit(shared)) + shared).cast("int")
-        prefixes = names.where(where).select("name", "size", F.slice("grams", 1, length).alias("prefix"))
+        prefixes = names.where(where).select(*kept, F.slice("grams", 1, length).alias("prefix"))
         return prefixes.select("*", F.posexplode("prefix").alias("place", "first"))
 
     both = union_all(
         [
-            leading(pairs, 2).selectExpr("name", "size", "first", "explode(slice(prefix, 1, place)) AS second"),
-            leading(singles, 1).select("name", "size", "first"),
+            leading(pairs, 2).selectExpr(*kept, "first", "explode(slice(prefix, 1, place)) AS second"),
+            leading(singles, 1).select(*kept, "first"),
         ]
     )
-    return both.select("name", "size", F.xxhash64("first", "second").alias("signature"))
+    return both.select(*kept, F.xxhash64("first", "second").alias("signature"))
