@@ -22,6 +22,7 @@ from graphdocs.functions.terms import link_to
 from graphdocs.operators.documents import in_stored_form
 from graphdocs.operators.triples import normalize
 from graphdocs.plans.spec import load_spec
+from graphdocs.session import size_tasks
 from graphdocs.sources.tables import locate
 from graphdocs.streaming.base import read_feed
 from graphdocs.workspace import new_folder
@@ -66,7 +67,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the dataset's tables, read with its declared schema."""
+    """One of the dataset's tables, read with its declared schema, in a session whose tasks are sized for it."""
+    size_tasks(spark, table_path(data_dir, name))
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
     return in_stored_form(rows) if name == "stored_documents" else rows
 

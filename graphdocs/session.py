@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from graphdocs.workspace import hadoop_path
+
 # Settings that Spark reads only when it starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +17,15 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and triples take some fifteen times as much in a sort or a hash table.
+TASK_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A hub's rows compress better still, so its partition is split sooner than usual.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "24m",
+}
+
 # URIs compress very well. A file holds much more than its size suggests when a join side is chosen for
 # broadcasting, and a single megabyte is enough work to be worth spreading.
 QUERY_DEFAULTS = {
@@ -22,11 +33,17 @@ QUERY_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A hub's rows compress better still, so its partition is split sooner than usual.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    **TASK_DEFAULTS,
 }
 
+# So many bytes of triples in Parquet fill about one task once they are shuffled.
+STORED_BYTES_PER_PARTITION = 4 << 20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# The value that ``size_tasks`` last gave to that setting. Any other is the user's.
+_OWN_INITIAL_PARTITIONS = "spark.graphdocs.ownInitialPartitionNum"
+
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply the settings that the user has not chosen, and return their names."""
@@ -36,6 +53,24 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def size_tasks(spark: SparkSession, location: str) -> None:
+    """Keep tasks small however large the table at ``location`` is, also in a session that was started elsewhere.
+
+    Adaptive execution merges small partitions but cannot split those of an aggregation, so shuffles must start
+    with enough of them. Task sizes and an initial number of partitions that the user has chosen stay.
+    """
+    set_defaults(spark, TASK_DEFAULTS)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if initial not in (None, spark.conf.get(_OWN_INITIAL_PARTITIONS, None)):
+        return
+    file_system, pattern = hadoop_path(spark, location)
+    sizes = (file_system.getContentSummary(found.getPath()) for found in file_system.globStatus(pattern) or [])
+    needed = sum(size.getLength() for size in sizes) // STORED_BYTES_PER_PARTITION
+    if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
+        for name in (_INITIAL_PARTITIONS, _OWN_INITIAL_PARTITIONS):
+            spark.conf.set(name, str(needed))
+
+
 def get_session(
     app_name: str = "graphdocs", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphdocs.model import EXPORT_SCHEMA
 from graphdocs.operators.triples import normalize
-from graphdocs.sinks.editions import read_table
+from graphdocs.session import size_tasks
+from graphdocs.sinks.editions import current_path, read_table
 from graphdocs.vocabulary import Vocabulary
 
 
@@ -17,6 +18,7 @@ def locate(location: str, base: str | None) -> str:
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows of a triples table as they are. It may be plain Parquet or a published table."""
+    size_tasks(spark, current_path(spark, location))
     return read_table(spark, location, EXPORT_SCHEMA)
 
 
