@@ -203,15 +203,16 @@ def _match_listed(
     """The pool of table sources, and their outcomes. Equal sources are answered once, and each counts."""
     budgeted = sources.withColumn("budget", F.coalesce("row_limit", F.lit(UNLIMITED)))
     sources, bags = match_sources(budgeted, graphs, prefixes)
-    alike = sources.groupBy("query_no", "source_group", "exclude_patterns", "budget").count()
-    numbered = materialize(resolve(with_offset(bags, "query_no", DELIVERY_ORDER)))
-    pool = (
-        without_predicates(grid_join(numbered, alike, ["query_no"]).where("offset < budget"), F.col("exclude_patterns"))
-        .groupBy("source_group", *TRIPLE)
-        .agg(F.expr("sum(count * least(copies, budget - offset)) AS copies"))
-    )
-    totals = bags.groupBy("query_no").agg(F.sum("copies").alias("total"))
-    return pool, skew_join(sources, totals, "query_no", "left").selectExpr(
+    sizes = materialize(bags.groupBy("query_no", "s").agg(F.sum("copies").alias("copies")))
+    totals = sizes.groupBy("query_no").agg(F.sum("copies").alias("total"))
+    sources = materialize(skew_join(sources, totals, "query_no", "left"))
+    alike = sources.groupBy("query_no", "source_group", "exclude_patterns", "budget", "total").count()
+    deliveries = [
+        _whole_deliveries(bags, alike.where("budget >= total")),
+        _leading_deliveries(bags, sizes, alike.where("budget > 0 AND budget < total")),
+    ]
+    pool = union_all(deliveries).groupBy("source_group", *TRIPLE).agg(F.sum("copies").alias("copies"))
+    return pool, sources.selectExpr(
         "source_id",
         "if(problem IS NULL, 'complete', 'rejected') AS status",
         "least(coalesce(total, 0), budget) AS n_solutions",
@@ -219,6 +220,41 @@ def _match_listed(
     )
 
 
+def _whole_deliveries(bags: DataFrame, alike: DataFrame) -> DataFrame:
+    """What the sources deliver that take all solutions of their query, for which no order is needed.
+
+    They are counted per predicate first, so a triple meets one row per source group however many they are.
+    """
+    takers = alike.groupBy("query_no", "source_group", "exclude_patterns").agg(F.sum("count").alias("count"))
+    predicates = materialize(bags.select("query_no", "p").distinct())
+    weights = materialize(
+        without_predicates(grid_join(predicates, takers, ["query_no"]), F.col("exclude_patterns"))
+        .groupBy("query_no", "p", "source_group")
+        .agg(F.sum("count").alias("count"))
+    )
+    weighted = skew_join(resolve(bags), weights, ["query_no", "p"])
+    return weighted.selectExpr("source_group", *TRIPLE, "count * copies AS copies")
+
+
+def _leading_deliveries(bags: DataFrame, sizes: DataFrame, alike: DataFrame) -> DataFrame:
+    """What the sources deliver whose budget runs out. ``sizes`` has the ``copies`` of each query and subject.
+
+    Only the solutions of subjects that some budget reaches are sorted.
+    """
+    furthest = materialize(alike.groupBy("query_no").agg(F.max("budget").alias("budget")))
+    reached = materialize(within_budget(sizes.join(furthest, "query_no"), "query_no", ["s"]).select("query_no", "s"))
+    leading = materialize(skew_join(bags, reached, ["query_no", "s"], "semi"))
+    numbered = materialize(resolve(with_offset(leading, "query_no", DELIVERY_ORDER)))
+    # A budget meets only offsets with no more binary digits than its own, so a small one meets few.
+    pairs = grid_join(
+        numbered.selectExpr("*", "length(bin(offset)) AS digits"),
+        alike.selectExpr("*", "explode(sequence(1, length(bin(budget)))) AS digits"),
+        ["query_no", "digits"],
+    )
+    delivered = without_predicates(pairs.where("offset < budget"), F.col("exclude_patterns"))
+    return delivered.selectExpr("source_group", *TRIPLE, "count * least(copies, budget - offset) AS copies")
+
+
 def _fetch_outcomes(fetched: Fetched) -> DataFrame:
     pages = summarize_attempts(fetched.responses)
     delivered = pages.groupBy("source_id").agg(F.sum("n_solutions").alias("n_solutions"))
