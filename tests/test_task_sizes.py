@@ -15,6 +15,7 @@ TASK_BYTES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryP
 JOBS = [
     "class_members",
     "class_neighbours",
+    "enrichment_union",
 ]
 
 
