@@ -16,6 +16,7 @@ JOBS = [
     "class_members",
     "class_neighbours",
     "enrichment_union",
+    "incremental_document_refresh",
 ]
 
 
