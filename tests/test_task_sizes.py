@@ -17,6 +17,7 @@ JOBS = [
     "class_neighbours",
     "enrichment_union",
     "incremental_document_refresh",
+    "build_neighbour_graph",
 ]
 
 
