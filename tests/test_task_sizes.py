@@ -18,6 +18,7 @@ JOBS = [
     "enrichment_union",
     "incremental_document_refresh",
     "build_neighbour_graph",
+    "type_link_schema",
 ]
 
 
