@@ -9,7 +9,7 @@ from graphdocs.model import OBJECT, TRIPLE
 from graphdocs.operators.grouping import with_group_totals
 from graphdocs.operators.joins import common_items, fan_out_join, grid_join, skew_join, union_all
 from graphdocs.operators.ontology import axiom_pairs
-from graphdocs.operators.triples import distinct_triples, resolve, subjects
+from graphdocs.operators.triples import resolve, subjects
 from graphdocs.vocabulary import Vocabulary
 from graphdocs.workspace import materialize
 
@@ -164,15 +164,21 @@ def equal_nodes(triples: DataFrame, preferred: str, vocabulary: Vocabulary) -> D
 def fuse(triples: DataFrame, canonical: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Rewrite resolved triples from ``node`` to ``canonical_uri``, and drop the sameAs links.
 
-    ``n_merged`` counts the distinct triples that became one.
+    ``n_merged`` counts the distinct triples that became one. Each row keeps the names that it lost, so one
+    shuffle both drops repeats and counts the rest.
     """
     renames = canonical.where("node <> canonical_uri")
-    graph = distinct_triples(resolve(triples).where(~link_by(vocabulary.same_as)))
-    graph = skew_join(graph, renames.selectExpr("node AS s", "canonical_uri AS new_s"), "s", "left")
-    new_objects = renames.selectExpr("node AS o", "'uri' AS o_kind", "canonical_uri AS new_o")
+
+    def renamed(rows: DataFrame, term: str) -> DataFrame:
+        joined = skew_join(rows, renames.selectExpr(f"node AS {term}", "canonical_uri"), term, "left")
+        lost = F.when(F.isnotnull("canonical_uri"), F.col(term))
+        return joined.withColumns({term: F.coalesce("canonical_uri", term), f"old_{term}": lost}).drop("canonical_uri")
+
+    graph = resolve(triples).where(~link_by(vocabulary.same_as)).select(*TRIPLE)
     return (
-        skew_join(graph, new_objects, ["o", "o_kind"], "left")
-        .withColumns({"s": F.coalesce("new_s", "s"), "o": F.coalesce("new_o", "o")})
+        renamed(union_all([renamed(graph.where(is_link()), "o"), graph.where(~is_link())]), "s")
+        .repartition(*TRIPLE)
+        .distinct()
         .groupBy(*TRIPLE)
         .agg(F.count("*").alias("n_merged"))
     )
