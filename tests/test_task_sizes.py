@@ -19,6 +19,7 @@ JOBS = [
     "incremental_document_refresh",
     "build_neighbour_graph",
     "type_link_schema",
+    "harvest_resume_by_page",
 ]
 
 
