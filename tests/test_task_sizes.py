@@ -21,6 +21,7 @@ JOBS = [
     "type_link_schema",
     "harvest_resume_by_page",
     "build_budgeted_graph",
+    "build_property_graph",
 ]
 
 
