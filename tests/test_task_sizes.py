@@ -22,6 +22,7 @@ JOBS = [
     "harvest_resume_by_page",
     "build_budgeted_graph",
     "build_property_graph",
+    "graph_as_of",
 ]
 
 
