@@ -23,6 +23,7 @@ JOBS = [
     "build_budgeted_graph",
     "build_property_graph",
     "graph_as_of",
+    "apply_changes",
 ]
 
 
