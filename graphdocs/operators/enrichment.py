@@ -47,28 +47,38 @@ def apply_hooks(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
     return graph
 
 
+def _produced(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
+    """The output of ``apply_hooks``, less the rows of ``triples`` that only ``Adding`` hooks have passed on."""
+    graph = triples.select(*TRIPLE)
+    produced = graph.limit(0)
+    for hook in hooks:
+        if isinstance(hook, Adding):
+            derived = apply_hooks(graph, [hook.derive])
+            graph, produced = graph.unionByName(derived), produced.unionByName(derived)
+        else:
+            graph = produced = apply_hooks(graph, [hook])
+    return produced
+
+
 def added_by_hooks(triples: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
     """The distinct triples that the hooks produce and ``triples`` lacks.
 
     What an ``Adding`` hook passes on cannot be new. So only what it derives is looked up, and only
     among the triples with the same predicates.
     """
-    graph = triples.select(*TRIPLE)
-    candidates = graph.limit(0)
-    for hook in hooks:
-        if isinstance(hook, Adding):
-            derived = _run_hook(hook.derive, graph)
-            graph, candidates = graph.unionByName(derived), candidates.unionByName(derived)
-        else:
-            graph = candidates = _run_hook(hook, graph)
-    candidates = materialize(candidates)
+    candidates = materialize(_produced(triples, hooks))
     predicates = materialize(candidates.select("p").distinct())
     return new_triples(candidates, skew_join(triples, predicates, "p", "semi"))
 
 
 def enrich_bag(bag: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
-    """Run hooks on a bag. Triples that stay keep their copies, and new ones have one."""
-    sides = [bag.select(*TRIPLE, "copies"), apply_hooks(bag, hooks).selectExpr(*TRIPLE, "true AS stays")]
+    """Run hooks on a bag. Triples that stay keep their copies, and new ones have one.
+
+    If all hooks are ``Adding``, the whole bag stays, and is not shuffled a second time as their output.
+    """
+    hooks = list(hooks)
+    all_stay = F.lit(all(isinstance(hook, Adding) for hook in hooks)).alias("stays")
+    sides = [bag.select(*TRIPLE, "copies", all_stay), _produced(bag, hooks).selectExpr(*TRIPLE, "true AS stays")]
     return (
         union_all(sides)
         .groupBy(*TRIPLE)
