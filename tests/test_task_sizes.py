@@ -24,6 +24,7 @@ JOBS = [
     "build_property_graph",
     "graph_as_of",
     "apply_changes",
+    "source_counts",
 ]
 
 
