@@ -25,6 +25,7 @@ JOBS = [
     "graph_as_of",
     "apply_changes",
     "source_counts",
+    "budget_losses",
 ]
 
 
