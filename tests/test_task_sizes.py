@@ -26,6 +26,7 @@ JOBS = [
     "apply_changes",
     "source_counts",
     "budget_losses",
+    "subject_shapes",
 ]
 
 
