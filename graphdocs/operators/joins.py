@@ -20,6 +20,9 @@ _BANDS_PER_TASK = 4
 # A join that multiplies no key's rows by more than this is about as even as its input.
 _MODEST_FAN_OUT = 16
 
+# A key with more rows than this is a hub, which is not left to a single task.
+HUB_ROWS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. Columns that a frame lacks are null."""
@@ -55,6 +58,21 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
+def distinct_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of the distinct ``rows`` with ``targets``, which has one row for each key. Null keys are equal.
+
+    Ordinary keys lose their repeats in the task that joins them, which spares a second shuffle. Hubs are found
+    by their number of rows, since these compress too well for their bytes to tell, and are spread by the whole row.
+    Both sides are read more than once.
+    """
+    is_hub = " OR ".join([f"count > {HUB_ROWS}", *(f"`{key}` IS NULL" for key in on)])
+    crowded = rows.groupBy(*on).count().where(is_hub).drop("count")
+    hubs = materialize(skew_join(crowded, targets.withColumn("_is_target", F.lit(True)), on, "left"))
+    hub_rows, other_rows = (skew_join(rows, F.broadcast(hubs.select(*on)), on, how) for how in ("semi", "anti"))
+    of_hubs = skew_join(hub_rows, hubs.where("_is_target").drop("_is_target"), on)
+    return union_all([of_hubs.distinct(), other_rows.join(targets, list(on)).distinct()])
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], cell_rows: int = CELL_ROWS
 ) -> DataFrame:

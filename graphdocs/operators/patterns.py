@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_node
 from graphdocs.model import OBJECT, TRIPLE
-from graphdocs.operators.joins import common_items, fan_out_join, grid_join, skew_join, union_all
+from graphdocs.operators.joins import common_items, distinct_join, fan_out_join, grid_join, skew_join, union_all
+from graphdocs.workspace import materialize
 
 TriplePattern = tuple[str, str, str]
 
@@ -153,7 +154,9 @@ def _describe(graph: DataFrame, patterns: Sequence[GraphPattern]) -> DataFrame:
     if len(patterns) > 1:
         nodes = nodes.groupBy("s", "subject").agg(copies)
     if all(pattern.description[0] == "?subject" for pattern in patterns):
-        return skew_join(graph.select(*TRIPLE), nodes.drop("subject"), "s").distinct()
+        nodes = nodes.drop("subject")
+        is_joined = any(len(pattern.triples) > 2 for pattern in patterns)
+        return distinct_join(graph.select(*TRIPLE), materialize(nodes) if is_joined else nodes, ["s"])
     described = fan_out_join(graph.select(*TRIPLE), nodes, ["s"])
     return described.distinct().groupBy(F.col("subject").alias("s"), "p", *OBJECT).agg(copies)
 
@@ -243,6 +246,8 @@ def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFram
     shared = [name for name in rows.columns if name in solutions.columns]
     carried = set(solutions.columns) - set(shared)
     new_variables = {name.partition("_")[0] for name in rows.columns} - set(shared)
+    if not carried and len(new_variables) > 1 and new_variables & needed:
+        return distinct_join(rows, solutions, shared)
     # With variables of their own on both sides, a shared node can have many rows in each.
     join = grid_join if carried - {"copies"} and new_variables & needed else skew_join
     if new_variables <= needed or (carried <= {"copies"} and new_variables & needed):
