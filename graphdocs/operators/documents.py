@@ -93,20 +93,21 @@ class Documents:
         return SubjectSizes(self.resolved, rules.is_feature(), rules.vocabulary, rules.part_bytes, *extras)
 
     def nested(self, sizes: SubjectSizes | None = None) -> DataFrame:
-        """Documents as the store holds them, with keys and values in sorted order."""
+        """Documents as the store holds them, with keys and values in sorted order, and what ``sizes`` carries."""
         sizes = sizes or self.measure()
         entries = (
             sizes.in_parts(self._keyed_values(), ["feature_key", "feature_value"])
-            .groupBy(*PART_HEADER, "feature_key", "feature_value")
+            .groupBy(*PART_HEADER, *sizes.carried, "feature_key", "feature_value")
             .agg(F.sum("copies").alias("copies"))
         )
         feature = "struct(run[0].feature_key AS feature_key, run.feature_value AS vals, run.copies AS copies)"
-        return gather_runs(entries, "feature_key", "feature_value", "copies").selectExpr(
+        return gather_runs(entries, "feature_key", "feature_value", "copies", carried=sizes.carried).selectExpr(
             "s AS doc_uri",
             f"coalesce(subject_type, '{UNTYPED}') AS doc_type",
             "part",
             "n_parts",
             f"transform(runs, run -> {feature}) AS features",
+            *sizes.carried,
         )
 
 

@@ -5,6 +5,7 @@ row has its ``part`` from 0 and the subject's ``n_parts``, and is assembled by i
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,23 @@ class SubjectSizes:
             *extras,
         )
         self.table, self._n_split = materialize_counted(sizes, where=F.col("n_parts") > 1)
+        self.carried: Sequence[str] = ()
+
+    def carrying(self, table: DataFrame, *carried: str) -> "SubjectSizes":
+        """These sizes from a ``table`` that has the same rows and more columns, of which parts get the ``carried``."""
+        sizes = copy(self)
+        sizes.table, sizes.carried = table, carried
+        return sizes
 
     def in_parts(self, entries: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give entries their ``part`` and partition them by it, for grouping without a shuffle.
 
         Entries that agree in ``spread_by`` share a part. Every part gets one more row, which holds only
-        the ``subject_type`` and ``n_parts``, so it exists even if no entry falls to it.
+        the ``subject_type``, ``n_parts`` and what is carried, so it exists even if no entry falls to it.
         """
-        parts = self.table.selectExpr("s", "subject_type", "n_parts", "explode(sequence(0, n_parts - 1)) AS part")
+        parts = self.table.selectExpr(
+            "s", "subject_type", "n_parts", *self.carried, "explode(sequence(0, n_parts - 1)) AS part"
+        )
         entries = entries.withColumn("part", F.lit(0))
         if self._n_split:
             split = self.table.where("n_parts > 1").select("s", "n_parts")
@@ -63,8 +73,8 @@ class SubjectSizes:
         return union_all([entries, parts]).repartition("s", "part")
 
 
-def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFrame:
-    """Fold entries that are ``in_parts`` into one row per subject and part.
+def gather_runs(entries: DataFrame, key: str, *fields: Column | str, carried: Sequence[str] = ()) -> DataFrame:
+    """Fold entries that are ``in_parts`` into one row per subject and part, with any ``carried`` columns.
 
     Its ``runs`` hold one sorted list of entries for each ``key``. Sorting the whole row once and
     cutting it where the key changes is much cheaper than collecting a list per key.
@@ -73,11 +83,10 @@ def gather_runs(entries: DataFrame, key: str, *fields: Column | str) -> DataFram
     rows = aggregate_by(
         entries,
         ["s", "part"],
-        F.max("n_parts").alias("n_parts"),
-        F.max("subject_type").alias("subject_type"),
+        *(F.max(name).alias(name) for name in ("n_parts", "subject_type", *carried)),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    return rows.select(*PART_HEADER, runs("entries", key).alias("runs"))
+    return rows.select(*PART_HEADER, *carried, runs("entries", key).alias("runs"))
 
 
 def nest_records(triples: DataFrame, vocabulary: Vocabulary, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link
 from graphdocs.operators.documents import DocumentRules, Documents
-from graphdocs.operators.joins import skew_join, union_all
+from graphdocs.operators.joins import HUB_ROWS, skew_join, union_all
 from graphdocs.operators.ordering import with_position
 from graphdocs.sinks.editions import publish_table
 from graphdocs.workspace import materialize
@@ -24,8 +24,11 @@ class PropertyGraph(NamedTuple):
 
     def adjacency(self) -> DataFrame:
         """One row per edge with both ends spelled out, and one without a target for a node that has no edge."""
-        n_values = F.expr("coalesce(sum(aggregate(flatten(features.copies), 0L, (n, copies) -> n + copies)), 0)")
-        nodes = materialize(self.nodes.groupBy("node", "node_id", "node_type").agg(n_values.alias("n_values")))
+        node = ["node", "node_id", "node_type"]
+        n_values = F.expr("coalesce(aggregate(flatten(features.copies), 0L, (n, copies) -> n + copies), 0)")
+        whole = self.nodes.where("n_parts = 1").select(*node, n_values.alias("n_values"))
+        added_up = self.nodes.where("n_parts > 1").groupBy(*node).agg(F.sum(n_values).alias("n_values"))
+        nodes = materialize(union_all([whole, added_up]))
         edges = self.edges.selectExpr("src AS node_id", "p", "dst AS target_id", "copies")
         outgoing = skew_join(edges, nodes.selectExpr("node_id AS target_id", "node AS target"), "target_id")
         dead_ends = nodes.join(edges.select("node_id").distinct(), "node_id", "anti").withColumn("copies", F.lit(0))
@@ -34,23 +37,44 @@ class PropertyGraph(NamedTuple):
 
 
 def publish_property_graph(pool: DataFrame, rules: DocumentRules, folder: str) -> PropertyGraph:
-    """Publish ``nodes`` and ``edges``. The nodes are the subjects and the objects of links, numbered in text order."""
-    links = pool.where(is_link())
-    mentions = [
-        pool.selectExpr("s AS node", "true AS is_subject"),
-        links.selectExpr("o AS node", "false AS is_subject"),
-    ]
-    distinct = union_all(mentions).groupBy("node").agg(F.some("is_subject").alias("is_subject"))
-    ids = materialize(with_position(distinct, ["node"]).withColumnRenamed("position", "node_id"))
-
-    documents = Documents.of_bag(pool, rules).nested().withColumnsRenamed({"doc_uri": "node", "doc_type": "node_type"})
-    external = ids.where("NOT is_subject").selectExpr("*", f"'{EXTERNAL}' AS node_type", "0 AS part", "1 AS n_parts")
-    nodes = union_all([skew_join(documents, ids, "node"), external])
-
-    edges = links.groupBy("s", "p", "o").agg(F.sum("copies").alias("copies"))
-    for term, end in (("s", "src"), ("o", "dst")):
-        edges = skew_join(edges, ids.selectExpr(f"node AS {term}", f"node_id AS {end}"), term)
+    """Publish ``nodes`` and ``edges``. The nodes are the subjects and the objects of links, numbered in text order.
+
+    Nodes are numbered before their documents are assembled, so the features are shuffled only once.
+    """
+    links, documents = pool.where(is_link()), Documents.of_bag(pool, rules)
+    sizes = documents.measure(F.ceil(F.count_if(is_link()) / HUB_ROWS).alias("n_bands"))
+    undescribed = skew_join(links.selectExpr("o AS s").distinct(), sizes.table.select("s"), "s", "anti")
+    numbered = with_position(union_all([sizes.table, undescribed]), ["s"])
+    ids = materialize(numbered.withColumnRenamed("position", "node_id"))
+
+    described = documents.nested(sizes.carrying(ids.where("n_parts IS NOT NULL"), "node_id"))
+    external = ids.where("n_parts IS NULL").selectExpr(
+        "node_id", "s AS doc_uri", f"'{EXTERNAL}' AS doc_type", "0 AS part", "1 AS n_parts"
+    )
+    nodes = union_all([described, external]).selectExpr(
+        "node_id", "doc_uri AS node", "doc_type AS node_type", "part", "n_parts", "features"
+    )
+    edges = skew_join(_summed_by_source(links, ids), ids.selectExpr("s AS o", "node_id AS dst"), "o")
     return PropertyGraph(
-        publish_table(nodes.select("node_id", "node", "node_type", "part", "n_parts", "features"), f"{folder}/nodes"),
+        publish_table(nodes, f"{folder}/nodes"),
         publish_table(edges.select("src", "p", "dst", "copies"), f"{folder}/edges"),
     )
+
+
+def _summed_by_source(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct links with their summed ``copies``, and the id of their subject as ``src``.
+
+    A subject's links are shared by hash among its ``n_bands``. Equal links share a band, so one shuffle
+    serves both the join and the sum, and no task gets a whole hub.
+    """
+    hubs = F.broadcast(ids.where("n_bands > 1").select("s", "n_bands"))
+    band = F.expr("pmod(xxhash64(p, o), coalesce(n_bands, 1))")
+    sources = ids.where("n_bands > 0").selectExpr("s", "node_id AS src", "explode(sequence(0L, n_bands - 1)) AS band")
+    return (
+        links.join(hubs, "s", "left")
+        .withColumn("band", band)
+        .join(sources, ["s", "band"])
+        .groupBy("s", "band", "src", "p", "o")
+        .agg(F.sum("copies").alias("copies"))
+        .drop("s", "band")
+    )
