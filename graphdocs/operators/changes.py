@@ -37,10 +37,12 @@ def latest_edits(changes: DataFrame) -> DataFrame:
 def apply_edits(graph: DataFrame, latest: DataFrame) -> DataFrame:
     """The distinct triples after the ``latest_edits``, each with the ``change_id`` that added it.
 
-    A single shuffle both removes repeats from the graph and lays the edits over it.
+    A single shuffle both removes repeats from the graph and lays the edits over it. It comes before
+    any grouping, so that no task holds all the triples that it scans.
     """
     return (
         union_all([graph.select(*TRIPLE), latest.select(*TRIPLE, "is_present", "change_id")])
+        .repartition(*TRIPLE)
         .groupBy(*TRIPLE)
         .agg(F.max("change_id").alias("change_id"), F.max("is_present").alias("is_present"))
         .where("is_present IS NOT FALSE")
