@@ -17,6 +17,15 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """``distinct`` for rows that seldom repeat, such as whole triples.
+
+    Spark would first gather all the rows of a scan in a hash table, to remove next to none. Shuffled first,
+    they take the memory of one shuffle partition, however large the files' row groups are.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Give each row aggregates over its group. Unlike a window, this lets a large group be split."""
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)

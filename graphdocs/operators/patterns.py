@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.terms import is_link, is_node
 from graphdocs.model import OBJECT, TRIPLE
+from graphdocs.operators.grouping import without_repeats
 from graphdocs.operators.joins import common_items, distinct_join, fan_out_join, grid_join, skew_join, union_all
 from graphdocs.workspace import materialize
 
@@ -252,7 +253,7 @@ def _extend(solutions: DataFrame, rows: DataFrame, needed: set[str]) -> DataFram
     join = grid_join if carried - {"copies"} and new_variables & needed else skew_join
     if new_variables <= needed or (carried <= {"copies"} and new_variables & needed):
         return (join(rows, solutions, shared) if carried else skew_join(rows, solutions, shared, "semi")).distinct()
-    counted = _sum_onto(rows.distinct(), needed | set(shared)).withColumnRenamed("copies", "ways")
+    counted = _sum_onto(without_repeats(rows), needed | set(shared)).withColumnRenamed("copies", "ways")
     joined = join(counted, solutions, shared)
     return joined.withColumn("copies", F.expr(f"{_copies(solutions)} * ways")).drop("ways")
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from graphdocs.operators.changes import apply_edits
+from graphdocs.operators.patterns import GraphPattern, match
 from tests.support import executed_plan, graph, link, literal, rows
 
 
@@ -25,3 +26,9 @@ def test_edits_are_laid_over_the_graph_after_the_shuffle(repeated):
     edited = apply_edits(repeated, latest)
     assert rows(edited, "s", "o", "change_id") == [("a", "A", 7), ("a", "Firm", None)]
     assert not groups_triples_while_scanning(edited)
+
+
+def test_solutions_lose_their_repeats_after_the_shuffle(repeated):
+    counted = match(repeated, GraphPattern((("?s", "is", "Firm"), ("?s", "?p", "?o"))), [])
+    assert rows(counted) == [(2,)]
+    assert not groups_triples_while_scanning(counted)
