@@ -15,7 +15,7 @@ from graphdocs.functions.terms import (
     value_of,
 )
 from graphdocs.model import TRIPLE, UNTYPED
-from graphdocs.operators.grouping import aggregate_by
+from graphdocs.operators.grouping import aggregate_by, without_repeats
 from graphdocs.operators.joins import skew_join, union_all
 from graphdocs.vocabulary import Vocabulary
 
@@ -60,7 +60,7 @@ def without_predicates(triples: DataFrame, patterns: Iterable[str] | Column | No
 
 def distinct_triples(triples: DataFrame) -> DataFrame:
     """The graph of a table: each triple once."""
-    return triples.select(*TRIPLE).distinct()
+    return without_repeats(triples.select(*TRIPLE))
 
 
 def new_triples(candidates: DataFrame, known: DataFrame) -> DataFrame:

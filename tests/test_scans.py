@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from graphdocs.jobs.dataset import VOCABULARY
 from graphdocs.operators.changes import apply_edits
 from graphdocs.operators.patterns import GraphPattern, match
+from graphdocs.operators.profiles import summarize_shapes
 from tests.support import executed_plan, graph, link, literal, rows
 
 
@@ -32,3 +34,9 @@ def test_solutions_lose_their_repeats_after_the_shuffle(repeated):
     counted = match(repeated, GraphPattern((("?s", "is", "Firm"), ("?s", "?p", "?o"))), [])
     assert rows(counted) == [(2,)]
     assert not groups_triples_while_scanning(counted)
+
+
+def test_shapes_lose_their_repeats_after_the_shuffle(repeated):
+    shapes = summarize_shapes(repeated, VOCABULARY)
+    assert rows(shapes) == [("is name", 1, 2, "a", "none"), ("name", 1, 1, "b", "none")]
+    assert not groups_triples_while_scanning(shapes)
