@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions.arrays import constant, range_of
 from graphdocs.operators.joins import shuffle_width
-from graphdocs.workspace import materialize
+from graphdocs.workspace import materialize, materialize_measured
 
 # A budget that never runs out.
 UNLIMITED = 2**63 - 1
@@ -71,7 +71,7 @@ def with_offset(bag: DataFrame, group: str, order: Sequence[str], budget: Column
     """Add to each row of a bag its ``offset``: the copies before it in its ``group`` along ``order``.
 
     With a ``budget``, which is constant within a group, only rows that start below it are kept. Blocks
-    beyond it are not sorted again.
+    beyond it are not sorted again. Each of the others gets a task of its own; by hash, several would share one.
     """
     budget = F.lit(UNLIMITED) if budget is None else budget
     blocks = in_blocks(bag, [group, *order])
@@ -81,9 +81,10 @@ def with_offset(bag: DataFrame, group: str, order: Sequence[str], budget: Column
         .withColumn("start", total_before("size", Window.partitionBy(group).orderBy("block")))
         .where("start < end")
     )
+    starts, reached = materialize_measured(starts, n_blocks=F.expr("coalesce(max(block), 0) + 1"))
     offset = F.col("start") + total_before("copies", Window.partitionBy(group, "block").orderBy("place"))
-    placed = blocks.join(starts, [group, "block"]).select(*bag.columns, offset.alias("offset"))
-    return placed.where(F.col("offset") < budget)
+    dealt = blocks.join(starts, [group, "block"]).repartitionById(reached["n_blocks"], "block")
+    return dealt.select(*bag.columns, offset.alias("offset")).where(F.col("offset") < budget)
 
 
 def within_budget(bag: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
