@@ -23,6 +23,9 @@ _MODEST_FAN_OUT = 16
 # A key with more rows than this is a hub, which is not left to a single task.
 HUB_ROWS = 10_000
 
+# A lookup side with more keys than this is not worth broadcasting.
+BROADCAST_KEYS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. Columns that a frame lacks are null."""
@@ -58,6 +61,15 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
+def as_lookup(keyed: DataFrame) -> DataFrame:
+    """Prepare a join side that has one row for each key, so that the other side streams past it.
+
+    The keys are counted now, and few are left for Spark to broadcast. For many it would sort both sides, and a
+    task would hold all the rows that it reads. Hashed, it holds only its share of the keys, which no hub enlarges.
+    """
+    return keyed.hint("shuffle_hash") if keyed.count() > BROADCAST_KEYS else keyed
+
+
 def distinct_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of the distinct ``rows`` with ``targets``, which has one row for each key. Null keys are equal.
 
@@ -70,7 +82,7 @@ def distinct_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> Dat
     hubs = materialize(skew_join(crowded, targets.withColumn("_is_target", F.lit(True)), on, "left"))
     hub_rows, other_rows = (skew_join(rows, F.broadcast(hubs.select(*on)), on, how) for how in ("semi", "anti"))
     of_hubs = skew_join(hub_rows, hubs.where("_is_target").drop("_is_target"), on)
-    return union_all([of_hubs.distinct(), other_rows.join(targets, list(on)).distinct()])
+    return union_all([of_hubs.distinct(), other_rows.join(as_lookup(targets), list(on)).distinct()])
 
 
 def grid_join(
