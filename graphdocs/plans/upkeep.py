@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators.changes import apply_edits, latest_edits
 from graphdocs.operators.documents import DocumentRules, Documents, document_sizes, flatten, summarize_documents
-from graphdocs.operators.joins import skew_join, union_all
+from graphdocs.operators.joins import as_lookup, skew_join, union_all
 from graphdocs.operators.schemas import definition_rows
 from graphdocs.operators.triples import resolve, subjects
 from graphdocs.sinks.editions import publish_table
@@ -65,7 +65,7 @@ def prepare_refresh(graph: DataFrame, changes: DataFrame, rules: DocumentRules,
     """
     edits = materialize(latest_edits(changes))
     edited = subjects(edits)
-    old_triples = materialize(skew_join(resolve(graph), edited, "s", "semi"))
+    old_triples = materialize(skew_join(resolve(graph), as_lookup(edited), "s", "semi"))
     new_triples = materialize(apply_edits(old_triples, edits).withColumn("copies", F.expr("1L")))
     new_documents = materialize(Documents.of_bag(new_triples, rules).nested())
 
@@ -87,6 +87,6 @@ def prepare_refresh(graph: DataFrame, changes: DataFrame, rules: DocumentRules,
         )
     )
     changed = outcomes.where("outcome IN ('created', 'updated')").select("doc_uri")
-    publish_table(skew_join(new_documents, changed, "doc_uri", "semi"), f"{folder}/upserts")
+    publish_table(skew_join(new_documents, as_lookup(changed), "doc_uri", "semi"), f"{folder}/upserts")
     publish_table(outcomes.where("outcome = 'deleted'").select("doc_uri"), f"{folder}/deletes")
     return outcomes

@@ -1,6 +1,7 @@
 """Triples stream past many keys, and are not held in a sort. All triples are made up for the tests."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -61,3 +62,12 @@ def test_members_are_enriched_without_sorting_the_graph(run):
     gain, plans = run("enrichment_union")
     assert rows(gain) == [(FIRM, "both", 3, 3, 2, 2)]
     assert set(JOINS_BY_NODE.findall(plans)) == {"ShuffledHash"}
+
+
+def test_edited_subjects_are_found_without_sorting_the_graph(run):
+    moment = datetime(2024, 3, 1)
+    edits = [("add", literal(FIRM, NAME, "Firm")), ("delete", literal(TOWN, NAME, "Town"))]
+    changes = [(number, moment, moment, op, None, *triple) for number, (op, triple) in enumerate(edits)]
+    outcomes, plans = run("incremental_document_refresh", triple_changes=changes)
+    assert rows(outcomes) == [(FIRM, "unchanged", "none", 1, 1), (TOWN, "updated", "Place", 0, 0)]
+    assert set(re.findall(r"(\w+)Join .*LeftSemi", plans)) == {"ShuffledHash"}
