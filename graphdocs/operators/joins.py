@@ -74,14 +74,14 @@ def distinct_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> Dat
     """Inner join of the distinct ``rows`` with ``targets``, which has one row for each key. Null keys are equal.
 
     Ordinary keys lose their repeats in the task that joins them, which spares a second shuffle. Hubs are found
-    by their number of rows, since these compress too well for their bytes to tell, and are spread by the whole row.
-    Both sides are read more than once.
+    by their number of rows, since these compress too well for their bytes to tell, and are spread by the whole row
+    before any task gathers them. Both sides are read more than once.
     """
     is_hub = " OR ".join([f"count > {HUB_ROWS}", *(f"`{key}` IS NULL" for key in on)])
     crowded = rows.groupBy(*on).count().where(is_hub).drop("count")
     hubs = materialize(skew_join(crowded, targets.withColumn("_is_target", F.lit(True)), on, "left"))
     hub_rows, other_rows = (skew_join(rows, F.broadcast(hubs.select(*on)), on, how) for how in ("semi", "anti"))
-    of_hubs = skew_join(hub_rows, hubs.where("_is_target").drop("_is_target"), on)
+    of_hubs = skew_join(hub_rows, hubs.where("_is_target").drop("_is_target"), on).repartition(*rows.columns)
     return union_all([of_hubs.distinct(), other_rows.join(as_lookup(targets), list(on)).distinct()])
 
 

@@ -71,3 +71,9 @@ def test_edited_subjects_are_found_without_sorting_the_graph(run):
     outcomes, plans = run("incremental_document_refresh", triple_changes=changes)
     assert rows(outcomes) == [(FIRM, "unchanged", "none", 1, 1), (TOWN, "updated", "Place", 0, 0)]
     assert set(re.findall(r"(\w+)Join .*LeftSemi", plans)) == {"ShuffledHash"}
+
+
+def test_neighbours_are_stored_without_sorting_the_graph(run):
+    features, plans = run("build_neighbour_graph")
+    assert rows(features, "doc_uri", "doc_type", "feature_value", "copies") == [(TOWN, "Place", "Town", 1)]
+    assert set(JOINS_BY_NODE.findall(plans)) == {"ShuffledHash"}

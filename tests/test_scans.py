@@ -5,8 +5,9 @@ import re
 import pytest
 
 from graphdocs.jobs.dataset import VOCABULARY
+from graphdocs.operators import joins
 from graphdocs.operators.changes import apply_edits
-from graphdocs.operators.patterns import GraphPattern, match
+from graphdocs.operators.patterns import GraphPattern, match, match_triples
 from graphdocs.operators.profiles import summarize_shapes
 from tests.support import executed_plan, graph, link, literal, rows
 
@@ -40,3 +41,13 @@ def test_shapes_lose_their_repeats_after_the_shuffle(repeated):
     shapes = summarize_shapes(repeated, VOCABULARY)
     assert rows(shapes) == [("is name", 1, 2, "a", "none"), ("name", 1, 1, "b", "none")]
     assert not groups_triples_while_scanning(shapes)
+
+
+def test_a_hub_loses_its_repeats_after_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HUB_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    triples = [link("firm", "in", "hub"), *(link("hub", "lists", f"item{n}") for n in range(1_000))]
+    pattern = GraphPattern((("?firm", "in", "?subject"), ("?subject", "?predicate", "?object")))
+    described = match_triples(graph(spark, 2 * triples), pattern)
+    assert rows(described, "o", "copies") == sorted((f"item{n}", 1) for n in range(1_000))
+    assert not groups_triples_while_scanning(described)
