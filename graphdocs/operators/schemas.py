@@ -11,8 +11,8 @@ from graphdocs.functions.keys import feature_key
 from graphdocs.functions.terms import is_link, is_literal, is_value, link_by
 from graphdocs.model import UNTYPED
 from graphdocs.operators.documents import DocumentRules
-from graphdocs.operators.grouping import aggregate_by
-from graphdocs.operators.joins import skew_join, union_all
+from graphdocs.operators.grouping import aggregate_by, without_repeats
+from graphdocs.operators.joins import as_lookup, skew_join, union_all
 from graphdocs.operators.triples import (
     distinct_triples,
     resolve,
@@ -22,6 +22,7 @@ from graphdocs.operators.triples import (
     with_type_name,
 )
 from graphdocs.vocabulary import Vocabulary
+from graphdocs.workspace import materialize
 
 
 def property_types(triples: DataFrame, rules: DocumentRules) -> DataFrame:
@@ -171,9 +172,14 @@ def property_coverage(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def type_links(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Which type links to which, by what predicate. Undescribed objects are ``external``."""
-    links = triples.where(is_link() & (F.col("p") != vocabulary.type)).select("s", "p", "o").distinct()
-    types = aggregate_by(triples, ["s"], F.coalesce(smallest_type(vocabulary), F.lit(UNTYPED)))
+    """Which type links to which, by what predicate. Undescribed objects are ``external``.
+
+    The least text is found by sorting, so a subject's type is taken from its type links and not from all its triples.
+    """
+    links = without_repeats(triples.where(is_link() & (F.col("p") != vocabulary.type)).select("s", "p", "o"))
+    stated = triples.where(link_by(vocabulary.type)).selectExpr("s", "o AS type_name")
+    smallest = F.coalesce(F.min("type_name"), F.lit(UNTYPED)).alias("type_name")
+    types = as_lookup(materialize(aggregate_by(union_all([stated, subjects(triples)]), ["s"], smallest)))
     from_type = skew_join(links, types.toDF("s", "subject_type"), "s", "left")
     return (
         skew_join(from_type, types.toDF("o", "object_type"), "o", "left")

@@ -77,3 +77,9 @@ def test_neighbours_are_stored_without_sorting_the_graph(run):
     features, plans = run("build_neighbour_graph")
     assert rows(features, "doc_uri", "doc_type", "feature_value", "copies") == [(TOWN, "Place", "Town", 1)]
     assert set(JOINS_BY_NODE.findall(plans)) == {"ShuffledHash"}
+
+
+def test_links_get_their_types_without_being_sorted(run):
+    relations, plans = run("type_link_schema")
+    assert rows(relations) == [("none", f"{DIRECT}instanceOf", "external", 1, 1, 1), ("none", SEAT, "Place", 1, 1, 1)]
+    assert re.findall(r"(\w+)Join ", plans) == ["ShuffledHash", "ShuffledHash"]
