@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.session import initial_partitions
 from graphdocs.workspace import materialize
 
 # Rows per side in one cell of a many-to-many join; a cell yields about the square of this.
@@ -95,9 +96,10 @@ def grid_join(
     cell of its own. Ordinary keys have one cell and are not copied. Null keys are equal.
 
     Both sides are partitioned by exactly the columns that they are joined on. Otherwise Spark would
-    shuffle them again, and merge the small cells back into one task.
+    shuffle them again, and merge the small cells back into one task. Nor can it split these partitions, so
+    their number grows with the graph, like that of other shuffles.
     """
-    width = shuffle_width(left)
+    width = max(shuffle_width(left), initial_partitions(left.sparkSession))
     sides = union_all(side.select(*on, F.lit(name).alias("_side")) for side, name in ((left, "left"), (right, "right")))
     n_bands = (
         F.least(F.ceil(F.count_if(F.col("_side") == name) / cell_rows), F.lit(_BANDS_PER_TASK * width))

@@ -53,6 +53,11 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def initial_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts, before small ones are merged."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_tasks(spark: SparkSession, location: str) -> None:
     """Keep tasks small however large the table at ``location`` is, also in a session that was started elsewhere.
 
@@ -66,7 +71,7 @@ def size_tasks(spark: SparkSession, location: str) -> None:
     file_system, pattern = hadoop_path(spark, location)
     sizes = (file_system.getContentSummary(found.getPath()) for found in file_system.globStatus(pattern) or [])
     needed = sum(size.getLength() for size in sizes) // STORED_BYTES_PER_PARTITION
-    if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
+    if needed > initial_partitions(spark):
         for name in (_INITIAL_PARTITIONS, _OWN_INITIAL_PARTITIONS):
             spark.conf.set(name, str(needed))
 

@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphdocs import session
 from graphdocs.cli import find_jobs
+from graphdocs.jobs.dataset import linked_graph
 from graphdocs.jobs.selections import class_members
+from graphdocs.operators.joins import fan_out_join
 from tests.support import executed_plan
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -58,6 +61,17 @@ def test_shuffles_widen_with_the_graph(plain, small_data, medium_data, monkeypat
         assert f", {width}), ENSURE_REQUIREMENTS" in executed_plan(class_members(plain, data))
 
 
+def test_a_join_with_many_targets_widens_with_the_graph(plain, medium_data, monkeypatch):
+    size = Path(medium_data, "linked_triples.parquet").stat().st_size
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", size // 20)
+    triples = linked_graph(plain, medium_data)
+    subject, n_triples = triples.groupBy("s").count().first()
+    targets = plain.range(17).withColumn("s", F.lit(subject))
+    joined = fan_out_join(triples, targets, ["s"])
+    assert joined.count() == 17 * n_triples
+    assert ", 20), REPARTITION_BY_NUM" in executed_plan(joined)
+
+
 def test_the_sizes_that_a_user_has_chosen_stay(plain, small_data, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1_000)
     chosen = {INITIAL_PARTITIONS: "3", **dict.fromkeys(TASK_BYTES, "1g")}
