@@ -83,3 +83,11 @@ def test_links_get_their_types_without_being_sorted(run):
     relations, plans = run("type_link_schema")
     assert rows(relations) == [("none", f"{DIRECT}instanceOf", "external", 1, 1, 1), ("none", SEAT, "Place", 1, 1, 1)]
     assert re.findall(r"(\w+)Join ", plans) == ["ShuffledHash", "ShuffledHash"]
+
+
+def test_losses_are_counted_without_sorting_the_graph(run):
+    paths = [link(FIRM, f"{SEAT}{n}", TOWN) for n in range(249)]
+    names = [literal(TOWN, NAME, str(n)) for n in range(198)]
+    losses, plans = run("budget_losses", entity_triples=MAIN_GRAPH + paths + names)
+    assert rows(losses) == [("class_neighbours", TOWN, "cut", 250 * 201, 50_000)]
+    assert set(JOINS_BY_NODE.findall(plans)) == {"ShuffledHash"}
