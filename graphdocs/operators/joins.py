@@ -6,7 +6,7 @@ Graphs are full of such keys: a register that lists everything, a class, a count
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.session import initial_partitions
@@ -71,19 +71,46 @@ def as_lookup(keyed: DataFrame) -> DataFrame:
     return keyed.hint("shuffle_hash") if keyed.count() > BROADCAST_KEYS else keyed
 
 
+def _distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct`` in the task that has all rows of a key, with no new shuffle if they are there already.
+
+    Spark would hold every row in two hash tables, the first of them in the task that scans or joins it. Here a
+    single sort, led by a hash, makes equal rows neighbours.
+    """
+    alike = Window.partitionBy("_hash", *rows.columns).orderBy("_hash")
+    return (
+        rows.repartition(*keys)
+        .withColumn("_hash", F.xxhash64(*rows.columns))
+        .withColumn("_is_first", F.lag("_hash").over(alike).isNull())
+        .where("_is_first")
+        .select(*rows.columns)
+    )
+
+
+def _as_constants(keys: DataFrame) -> DataFrame:
+    """A few keys as part of the plan. Unlike two tables of equal keys, Spark can tell that they are the same."""
+    listed = keys.toArrow().sort_by([(name, "ascending") for name in keys.columns])
+    return keys.sparkSession.createDataFrame(listed, keys.schema)
+
+
 def distinct_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of the distinct ``rows`` with ``targets``, which has one row for each key. Null keys are equal.
 
     Ordinary keys lose their repeats in the task that joins them, which spares a second shuffle. Hubs are found
     by their number of rows, since these compress too well for their bytes to tell, and are spread by the whole row
     before any task gathers them. Both sides are read more than once.
+
+    Joins of the same ``rows`` in one plan share their shuffle, as they leave out the same list of hubs. That list
+    has at most one key for every ``HUB_ROWS`` rows.
     """
     is_hub = " OR ".join([f"count > {HUB_ROWS}", *(f"`{key}` IS NULL" for key in on)])
     crowded = rows.groupBy(*on).count().where(is_hub).drop("count")
     hubs = materialize(skew_join(crowded, targets.withColumn("_is_target", F.lit(True)), on, "left"))
-    hub_rows, other_rows = (skew_join(rows, F.broadcast(hubs.select(*on)), on, how) for how in ("semi", "anti"))
+    hub_rows = skew_join(rows, F.broadcast(hubs.select(*on)), on, "semi")
+    other_rows = skew_join(rows, F.broadcast(_as_constants(hubs.select(*on).dropna())), on, "anti")
     of_hubs = skew_join(hub_rows, hubs.where("_is_target").drop("_is_target"), on).repartition(*rows.columns)
-    return union_all([of_hubs.distinct(), other_rows.join(as_lookup(targets), list(on)).distinct()])
+    of_others = other_rows.join(as_lookup(targets), list(on))
+    return union_all([of_hubs.distinct(), _distinct_within(of_others, on)])
 
 
 def grid_join(
